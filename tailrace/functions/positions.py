@@ -81,6 +81,11 @@ def recency() -> Column:
     return F.struct(OFFSET, PARTITION)
 
 
+def in_position_order(records: DataFrame) -> DataFrame:
+    """Sort records into even, consecutive ranges, so that their files can be skipped by cursor."""
+    return records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
+
+
 def as_source_rows(records: DataFrame) -> DataFrame:
     """Records as rows for another table: their position becomes their source position."""
     renamed = dict(zip(POSITION, SOURCE_POSITION, strict=True))

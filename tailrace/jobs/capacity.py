@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.positions import KEY
 from tailrace.jobs.workspace import FIRST_DAY, Workspace
-from tailrace.operators.exchange import balanced_assignment, consumer_receipts, deliver_to_consumers
+from tailrace.operators.exchange import Inboxes, balanced_assignment, consumer_receipts
 from tailrace.operators.profiles import active_keys, daily_key_sketches, delay_quantiles, partition_loads
 from tailrace.operators.traffic import busiest_period, forecast_week, hourly_counts, load_anomalies
 from tailrace.sources.dataset import Dataset
@@ -19,8 +19,10 @@ CONSUMERS = 32
 def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every reading to one of 32 consumers by key, and report what each one received."""
     work = Workspace(spark, data_dir, "repartition_by_key")
-    delivered = deliver_to_consumers(work.data.rows("reading_log"), CONSUMERS, work.folder / "inboxes")
-    return consumer_receipts(delivered)
+    readings = work.data.rows("reading_log")
+    inboxes = Inboxes(work.folder / "inboxes", readings.schema, CONSUMERS)
+    inboxes.write(readings, batch_no=0)
+    return consumer_receipts(inboxes.read())
 
 
 def balance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail the readings and report the keys with 1 percent or more of them, from 1,000 counters."""
     work = Workspace(spark, data_dir, "approx_hot_keys")
-    reader = work.stepwise_reader("reading_log", HeavyKeys.COLUMNS)
+    reader = work.reader("reading_log", HeavyKeys.COLUMNS, stepwise=True)
     heavy = HeavyKeys(work.folder / "counters", reader.schema, share=0.01, counters=1_000)
     reader.drain(heavy.merge)
     return heavy.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.amounts import amount_total
 from tailrace.functions.positions import ENVELOPE, KEY, SOURCE_POSITION, as_source_rows
-from tailrace.jobs.workspace import MAX_FETCH_SIZE, READING_PAYLOAD, Workspace
+from tailrace.jobs.workspace import FETCH_SIZE, READING_PAYLOAD, Workspace
 from tailrace.operators.sampling import in_sample, records_per_key
 from tailrace.session import together
 from tailrace.streaming.reader import tail
@@ -20,7 +20,7 @@ from tailrace.streaming.runs import drain, drain_until_failure
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate `reading_log` into 24 partitions, stopping after the first fetch and restarting."""
     work = Workspace(spark, data_dir, "copy_table")
-    settings = {"checkpoint": work.checkpoint(), "fetch_size": work.stepwise_fetch_size("reading_log")}
+    settings = {"checkpoint": work.checkpoint(), "fetch_size": work.step_size("reading_log")}
     replicate(work.data, "reading_log", work.store, "replica", 24, **settings, max_fetches=1)
     replica = replicate(work.data, "reading_log", work.store, "replica", 24, **settings)
     return replica.read().select(*SOURCE_POSITION, *ENVELOPE, *READING_PAYLOAD)
@@ -29,7 +29,7 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy `device_log` into a table keyed on `site`, so that readers get each site together."""
     work = Workspace(spark, data_dir, "rekey_table")
-    settings = {"checkpoint": work.checkpoint(), "fetch_size": MAX_FETCH_SIZE}
+    settings = {"checkpoint": work.checkpoint(), "fetch_size": FETCH_SIZE}
     by_site = replicate(work.data, "device_log", work.store, "site_log", 6, **settings, key_column="site")
     return by_site.read().select(*SOURCE_POSITION, *ENVELOPE, "device_id", "change_id")
 
@@ -66,7 +66,7 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive `reading_log` in a folder per day, with a restart on the way, and total each folder."""
     work = Workspace(spark, data_dir, "export_day_folders")
-    reader = work.stepwise_reader("reading_log")
+    reader = work.reader("reading_log", stepwise=True)
     archive = DayArchive(work.folder / "days", reader.schema, "taken_at")
     reader.drain(archive.write, max_fetches=1)
     reader.drain(archive.write)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace.functions.positions import ENVELOPE, KEY, SOURCE_POSITION, as_source_rows
-from tailrace.jobs.workspace import MAX_FETCH_SIZE, Workspace
+from tailrace.jobs.workspace import Workspace
 from tailrace.operators.versions import net_changes, version_history, version_timeline, with_version_at
 from tailrace.session import cached
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.follow_ups import FollowUpJoin
-from tailrace.streaming.reader import Reader, tail
+from tailrace.streaming.reader import tail
 from tailrace.streaming.rollups import CurrentRows
 from tailrace.streaming.routing import downstream_sink
 from tailrace.streaming.runs import drain
@@ -23,7 +23,7 @@ from tailrace.streaming.runs import drain
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the devices in use up to date from the log, with a restart on the way."""
     work = Workspace(spark, data_dir, "upsert_latest")
-    reader = work.stepwise_reader("device_log")
+    reader = work.reader("device_log", stepwise=True)
     devices = CurrentRows(work.folder / "devices", reader.schema, tombstone="retired")
     reader.drain(devices.merge, max_fetches=1)
     reader.drain(devices.merge)
@@ -49,9 +49,7 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = ("change_id", "site", "firmware", "retired")
     versions = work.data.rows("device_log")
     timeline = (work.folder / "timeline").save(version_timeline(versions, "changed_at", settings))
-    reader = Reader(
-        work.data, "reading_log", MAX_FETCH_SIZE, work.checkpoint(), columns=["taken_at"], by_key=False
-    )
+    reader = work.reader("reading_log", ["taken_at"])
     columns = StructType([reader.schema["taken_at"], *versions.select(*settings).schema])
     sink = downstream_sink(work.store, "enriched", columns, 16, work.checkpoint())
 

@@ -8,12 +8,19 @@ from pyspark.sql.types import StructType
 
 from tailrace.functions.amounts import amount_total
 from tailrace.functions.positions import ENVELOPE, PARTITION
-from tailrace.jobs.workspace import MAX_FETCH_SIZE, READING_PAYLOAD, Workspace, arrival_table
+from tailrace.jobs.workspace import (
+    FETCH_SIZE,
+    READING_PAYLOAD,
+    TAIL_CONSUMERS,
+    Workspace,
+    arrival_table,
+)
 from tailrace.operators.catalog import offset_range
 from tailrace.operators.inserts import apply_column_lists, insert
 from tailrace.sources.feed import Feed
 from tailrace.sources.structure import Structure
 from tailrace.streaming.reader import Reader
+from tailrace.streaming.routing import deliver_by_key
 
 EVENTS_CURSOR = {0: 99, 2: 1999}
 IN_FIRST_FORTNIGHT = "arrived_at < TIMESTAMP_NTZ '2025-03-17 00:00:00'"
@@ -25,11 +32,10 @@ def insert_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     events = work.data.rows("events").select("event_id", "ts", "user_id", "event_type", "value", "props")
     table = work.store.declare("events", Structure(events.schema, "user_id", 4, "modulo"))
     insert(table, events, order_by=events.columns)
-
-    reader = Reader(work.store, "events", MAX_FETCH_SIZE, work.checkpoint(), EVENTS_CURSOR)
-    delivered = Feed(work.folder / "delivered", reader.schema)
-    reader.drain(delivered.write)
-    return delivered.read()
+    inboxes = deliver_by_key(
+        work.store, "events", FETCH_SIZE, EVENTS_CURSOR, consumers=TAIL_CONSUMERS, folder=work.folder
+    )
+    return inboxes.read().drop("consumer")
 
 
 def batch_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def add_partitions_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run_reader(run_no: int) -> DataFrame:
         reader = Reader(
-            work.store, "arrivals", MAX_FETCH_SIZE, work.checkpoint(), columns=["amount"], by_key=False
+            work.store, "arrivals", FETCH_SIZE, work.checkpoint(), columns=["amount"], by_key=False
         )
         delivered = Feed(work.folder / f"run-{run_no}", reader.schema)
         reader.drain(delivered.write)

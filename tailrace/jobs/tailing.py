@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import BEGINNING, ENVELOPE, OFFSET, PARTITION, Cursor, per_partition
-from tailrace.jobs.workspace import MAX_FETCH_SIZE, Workspace
+from tailrace.jobs.workspace import FETCH_SIZE, TAIL_CONSUMERS, Workspace
 from tailrace.operators.catalog import partition_codes
 from tailrace.operators.saved_state import effective_cursors
 from tailrace.sources.dataset import collect_cursor
 from tailrace.sources.feed import Feed
 from tailrace.streaming.reader import Reader, tail
 from tailrace.streaming.rollups import DeliveryCounts
-from tailrace.streaming.routing import bootstrap
+from tailrace.streaming.routing import bootstrap, deliver_by_key
 from tailrace.streaming.runs import drain_to_parquet
 
 BILLED_COLUMNS = ("reading_id", "amount")
@@ -23,13 +23,13 @@ BILLED_COLUMNS = ("reading_id", "amount")
 
 def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail all of `reading_log` from its beginning, handing the records on by key."""
-    return _drain_readings(Workspace(spark, data_dir, "stream_scan"), cursor=None)
+    return _deliver_readings(Workspace(spark, data_dir, "stream_scan"), cursor=None)
 
 
 def stream_scan_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail `reading_log` from the cursor that `billing` saved, to get what it has not seen."""
     work = Workspace(spark, data_dir, "stream_scan_from_offsets")
-    return _drain_readings(work, work.data.cursor("billing"))
+    return _deliver_readings(work, work.data.cursor("billing"))
 
 
 def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,10 @@ def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "resume_from_saved_state")
     saved = effective_cursors(work.data.rows("reader_checkpoints"), work.data.rows("reader_cursors"))
     cursor = collect_cursor(saved.where(F.col("reader") == "billing"))
-    return _drain_readings(work, cursor, BILLED_COLUMNS)
+    reader = work.reader("reading_log", BILLED_COLUMNS, cursor=cursor)
+    delivered = Feed(work.folder / "delivered", reader.schema)
+    reader.drain(delivered.write)
+    return delivered.read()
 
 
 def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +50,14 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir, "independent_readers")
 
-    def subscribe(name: str, fetch_size: int) -> tuple[Reader, Feed]:
-        checkpoint, cursor = work.checkpoint(name), work.data.cursor(name)
-        reader = Reader(work.data, "reading_log", fetch_size, checkpoint, cursor, columns=BILLED_COLUMNS)
+    def subscribe(name: str, stepwise: bool) -> tuple[Reader, Feed]:
+        cursor = work.data.cursor(name)
+        reader = work.reader("reading_log", BILLED_COLUMNS, name=name, cursor=cursor, stepwise=stepwise)
         return reader, Feed(work.folder / name, reader.schema)
 
-    archive, archived = subscribe("archive", MAX_FETCH_SIZE)
+    archive, archived = subscribe("archive", stepwise=False)
     with archive.start(archived.write) as archiving:
-        billing, billed = subscribe("billing", work.stepwise_fetch_size("reading_log"))
+        billing, billed = subscribe("billing", stepwise=True)
         billing.drain(billed.write, max_fetches=1)
         billing.drain(billed.write)
         archiving.catch_up()
@@ -92,7 +95,7 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "offset_progress")
     start = work.data.cursor("billing")
     reader = Reader(
-        work.data, "reading_log", MAX_FETCH_SIZE, work.checkpoint(), start, columns=(), by_key=False
+        work.data, "reading_log", FETCH_SIZE, work.checkpoint(), start, columns=(), by_key=False
     )
     counts = DeliveryCounts(work.folder / "deliveries", reader.schema)
     reader.drain(counts.merge)
@@ -116,10 +119,8 @@ def bootstrap_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.unionByName(later.withColumn("phase", F.lit("tail")))
 
 
-def _drain_readings(
-    work: Workspace, cursor: Cursor | None, columns: tuple[str, ...] | None = None
-) -> DataFrame:
-    reader = Reader(work.data, "reading_log", MAX_FETCH_SIZE, work.checkpoint(), cursor, columns=columns)
-    delivered = Feed(work.folder / "delivered", reader.schema)
-    reader.drain(delivered.write)
-    return delivered.read()
+def _deliver_readings(work: Workspace, cursor: Cursor | None) -> DataFrame:
+    inboxes = deliver_by_key(
+        work.data, "reading_log", FETCH_SIZE, cursor, consumers=TAIL_CONSUMERS, folder=work.folder
+    )
+    return inboxes.read().drop("consumer")

@@ -12,7 +12,7 @@ from tailrace.streaming.rollups import HourlyTotals, KeyTotals, Sessions
 def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running totals per key, stopping after the first fetch and restarting."""
     work = Workspace(spark, data_dir, "stream_key_totals")
-    reader = work.stepwise_reader("reading_log", KeyTotals.COLUMNS)
+    reader = work.reader("reading_log", KeyTotals.COLUMNS, stepwise=True)
     totals = KeyTotals(work.folder / "totals", reader.schema)
     reader.drain(totals.merge, max_fetches=1)
     reader.drain(totals.merge)
@@ -22,7 +22,7 @@ def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the readings up by hour and metric, correcting old hours when late ones arrive."""
     work = Workspace(spark, data_dir, "stream_hourly_totals")
-    reader = work.stepwise_reader("reading_log")
+    reader = work.reader("reading_log", stepwise=True)
     totals = HourlyTotals(work.folder / "totals", reader.schema)
     reader.drain(totals.merge)
     return totals.read()
@@ -31,7 +31,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each key's readings into sessions that end after more than 30 quiet minutes."""
     work = Workspace(spark, data_dir, "stream_sessions")
-    reader = work.stepwise_reader("reading_log", Sessions.COLUMNS)
+    reader = work.reader("reading_log", Sessions.COLUMNS, stepwise=True)
     sessions = Sessions(work.folder / "sessions", reader.schema, gap_minutes=30)
     reader.drain(sessions.merge)
     return sessions.read()
@@ -40,7 +40,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a row whenever a key's status changes, stopping after the first fetch and restarting."""
     work = Workspace(spark, data_dir, "stream_status_changes")
-    reader = work.stepwise_reader("reading_log", ["status"])
+    reader = work.reader("reading_log", ["status"], stepwise=True)
     changes = ValueChanges(work.folder / "status", reader.schema, "status")
     reader.drain(changes.write, max_fetches=1)
     reader.drain(changes.write)

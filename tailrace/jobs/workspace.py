@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import StructType
 
+from tailrace.functions.positions import SavedCursor
 from tailrace.operators.inserts import restore_records
 from tailrace.sources.dataset import SCHEMAS, Dataset
 from tailrace.sources.folders import Folder, work_folder
@@ -16,9 +18,11 @@ from tailrace.sources.table import Store, Table
 from tailrace.streaming.reader import Reader
 
 # The most records per partition that a job fetches at once.
-MAX_FETCH_SIZE = 5_000_000
+FETCH_SIZE = 5_000_000
 # Incremental jobs work off even a small backlog in this many steps.
 STEPS = 3
+# How many parallel consumers share the records of a tailed table.
+TAIL_CONSUMERS = 8
 
 # The Monday on which the four weeks of readings begin.
 FIRST_DAY = date(2025, 3, 3)
@@ -46,15 +50,27 @@ class Workspace:
         restore_records(copy, source.read() if only is None else source.read().where(only))
         return copy
 
-    def stepwise_fetch_size(self, table_name: str) -> int:
-        """A fetch size that takes `STEPS` fetches through a stored table, or more if it is huge."""
+    def reader(
+        self,
+        table_name: str,
+        columns: Sequence[str] | None = None,
+        *,
+        name: str = "main",
+        cursor: SavedCursor | None = None,
+        stepwise: bool = False,
+    ) -> Reader:
+        """A reader of a stored table that leaves any shuffling to its consumer.
+
+        A `stepwise` one takes `STEPS` fetches even through a small table.
+        """
+        size = self.step_size(table_name) if stepwise else FETCH_SIZE
+        checkpoint = self.checkpoint(name)
+        return Reader(self.data, table_name, size, checkpoint, cursor, columns=columns, by_key=False)
+
+    def step_size(self, table_name: str) -> int:
+        """The fetch size that takes `STEPS` fetches through a stored table, up to `FETCH_SIZE`."""
         largest_partition = self.data.table(table_name).backlog({})
-        return min(max(1, -(-largest_partition // STEPS)), MAX_FETCH_SIZE)
-
-    def stepwise_reader(self, table_name: str, columns: Sequence[str] | None = None) -> Reader:
-        """A reader for consumers that aggregate: several fetches, and no shuffle of raw records."""
-        fetch_size = self.stepwise_fetch_size(table_name)
-        return Reader(self.data, table_name, fetch_size, self.checkpoint(), columns=columns, by_key=False)
+        return min(max(1, math.ceil(largest_partition / STEPS)), FETCH_SIZE)
 
 
 def arrival_table(*columns: str, partition_count: int = 16, placement: str = "hash") -> Structure:

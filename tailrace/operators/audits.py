@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION
@@ -14,16 +14,29 @@ from tailrace.sources.structure import Structure
 
 
 def offset_gaps(positions: DataFrame, group: Sequence[str] = (PARTITION,)) -> DataFrame:
-    """One row per range of unused offsets between two neighbouring records of a group."""
-    offsets = positions.select(*group, OFFSET)
-    window = SplitWindow(offsets, group, [OFFSET], offset_block())
-    neighbours = window.running(offsets, previous=highest(F.col(OFFSET)).before())
-    return neighbours.select(
-        *group,
-        (F.col("previous") + 1).alias("gap_start"),
-        (F.col(OFFSET) - 1).alias("gap_end"),
-        (F.col(OFFSET) - F.col("previous") - 1).alias("missing"),
-    ).where("missing > 0")
+    """One row per range of unused offsets between two neighbouring records of a group.
+
+    The offsets are first packed into 64-bit words and read back as unbroken runs, so that
+    only about one row in 64 is shuffled and sorted.
+    """
+    words = positions.groupBy(*group, F.expr(f"{OFFSET} - {OFFSET} % 64").alias("base")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({OFFSET} % 64)))").alias("word")
+    )
+
+    def offsets(bits: str, if_full: int) -> Column:
+        set_bits = f"filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1)"
+        return F.expr(f"transform(if(word = -1, array({if_full}), {set_bits}), bit -> base + bit)")
+
+    firsts = offsets("word & ~shiftleft(word, 1)", 0)
+    lasts = offsets("word & ~shiftrightunsigned(word, 1)", 63)
+    runs = words.select(*group, F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+    window = SplitWindow(positions, group, ["first"], offset_block("first"))
+    return (
+        window.running(runs, previous=highest(F.col("last")).before())
+        .selectExpr(*group, "previous + 1 AS gap_start", "first - 1 AS gap_end")
+        .withColumn("missing", F.expr("gap_end - gap_start + 1"))
+        .where("missing > 0")
+    )
 
 
 def misplaced_records(records: DataFrame, structure: Structure) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import heapq
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tailrace.errors import require_positive
 from tailrace.functions.keys import key_bucket
 from tailrace.functions.positions import KEY, PARTITION
 from tailrace.plans.windows import SplitWindow, total
+from tailrace.sources.feed import Feed
 from tailrace.sources.folders import Folder
 
 # A key is heavy if it has more than this fraction of the mean load, so there are at most
@@ -23,21 +25,28 @@ def by_key(records: DataFrame, tasks: int | None = None) -> DataFrame:
     """Shuffle so that equal keys reach the same task; batch or stream.
 
     A later aggregation or window by key needs no second shuffle. A hot key cannot be split
-    here, so bound what passes through, as a `Reader` does, or use `deliver_to_consumers`.
+    here, so bound what passes through, as a `Reader` does, or use `Inboxes`.
     """
     return records.repartition(KEY) if tasks is None else records.repartition(tasks, KEY)
 
 
-def deliver_to_consumers(records: DataFrame, consumers: int, inboxes: Folder) -> DataFrame:
-    """Write each record to the folder `consumer=<n>` of its key, and return what arrived.
+class Inboxes(Feed):
+    """A feed that sorts each batch into one folder per consumer, by key.
 
-    A consumer is a folder rather than a task, so that Spark can fill the inbox of a hot key
-    from as many tasks as it takes.
+    Equal keys always reach the same consumer, whose number is in the column `consumer`;
+    a filter on it reads only that consumer's folders. Since a consumer is a folder and not a
+    task, Spark fills the inbox of a hot key from as many tasks as it takes.
     """
-    require_positive(consumers=consumers)
-    addressed = records.withColumn("consumer", key_bucket(consumers, "consumer"))
-    addressed.hint("rebalance", "consumer").write.partitionBy("consumer").parquet(inboxes.path)
-    return inboxes.read(addressed.schema)
+
+    def __init__(self, folder: Folder, schema: StructType, consumers: int):
+        require_positive(consumers=consumers)
+        super().__init__(folder, schema)
+        self._schema.add("consumer", "integer")
+        self._consumers = consumers
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        addressed = rows.withColumn("consumer", key_bucket(self._consumers, "consumer"))
+        return addressed.hint("rebalance", "consumer").write.partitionBy("consumer")
 
 
 def consumer_receipts(delivered: DataFrame) -> DataFrame:

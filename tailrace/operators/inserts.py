@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.cells import column_list_fault
-from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION, between, per_partition
+from tailrace.functions.positions import (
+    KEY,
+    OFFSET,
+    PARTITION,
+    between,
+    in_position_order,
+    per_partition,
+)
 from tailrace.plans.numbering import ROW_NO, GroupSizes, numbered
 from tailrace.plans.skew import spread_join
 from tailrace.session import together
@@ -106,8 +113,7 @@ def restore_records(table: Table, records: DataFrame, rows_per_file: int = 0) ->
     """
     schema = table.structure.record_schema
     with table.folder.draft() as draft:
-        clustered = records.select(*schema.names).repartitionByRange(*POSITION)
-        write_records(clustered, draft, "insert", rows_per_file)
+        write_records(in_position_order(records.select(*schema.names)), draft, "insert", rows_per_file)
         spans = draft.read(schema).groupBy(PARTITION).agg(F.min(OFFSET), F.max(OFFSET))
         spans = spans.take(table.structure.partition_count + 1)
         while spans:
@@ -117,8 +123,9 @@ def restore_records(table: Table, records: DataFrame, rows_per_file: int = 0) ->
                     raise ValueError(f"partition {code} is not declared")
                 if first < head.next_offsets.get(code, 0):
                     raise ValueError(f"offset {first} of partition {code} has been passed already")
-            ends = {code: last + 1 for code, _, last in spans}
-            if table.commit(draft, head, next_offsets=head.next_offsets | ends):
+            firsts = {code: first for code, first, _ in spans} | head.first_offsets
+            nexts = head.next_offsets | {code: last + 1 for code, _, last in spans}
+            if table.commit(draft, head, first_offsets=firsts, next_offsets=nexts):
                 return
 
 
@@ -200,6 +207,7 @@ def _fill(
 
 def _progress(head: Snapshot, receipt: Receipt, writer: str | None, batch_no: int) -> dict:
     return {
+        "first_offsets": receipt.first_offsets | head.first_offsets,
         "next_offsets": head.next_offsets | receipt.next_offsets,
         "writers": head.writers | ({} if writer is None else {writer: batch_no}),
         "quarantined": head.quarantined + receipt.quarantined,

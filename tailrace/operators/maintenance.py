@@ -140,7 +140,7 @@ def _replace(
         return
     with table.folder.draft() as draft:
         records = replacement.select(*snapshot.structure.record_schema.names)
-        write_records(records, draft, "rewrite", rows_per_file)
+        write_records(records.sortWithinPartitions(*POSITION), draft, "rewrite", rows_per_file)
         table.commit_rewrite(draft, snapshot, kept=set(segments) - set(affected))
 
 

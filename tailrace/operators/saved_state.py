@@ -70,21 +70,25 @@ def checkpoint_progress(checkpoints: DataFrame) -> DataFrame:
     window = SplitWindow(ids, ["reader"], ["checkpoint_id"], quotient(number, IDS_PER_SLICE))
     steps = window.running(ids, previous_id=highest(number).before()).dropna(subset="previous_id")
 
-    offsets = saved_offsets(completed, "checkpoint_id")
-    earlier = offsets.withColumnsRenamed({"checkpoint_id": "previous_id", OFFSET: "previous_offset"})
-    now, then = F.col(OFFSET), F.col("previous_offset")
+    # A step looks up both of its ends in one join, so that every list is parsed only once.
+    step = ["checkpoint_id", "reader", "previous_id"]
+    ends = steps.withColumn("end_id", F.explode(F.array("checkpoint_id", "previous_id")))
+    offsets = saved_offsets(completed.withColumnRenamed("checkpoint_id", "end_id"), "end_id")
+    is_later, offset = F.col("end_id") == number, F.col(OFFSET)
+    move = F.max(F.when(is_later, offset)) - F.max(F.when(~is_later, offset))
     verdict = (
         F.when(F.col("rewound_partitions") > 0, "rewound")
         .when(F.col("advanced") > 0, "moving")
         .otherwise("stalled")
     )
     return (
-        steps.join(offsets, "checkpoint_id", "left")
-        .join(earlier, ["previous_id", PARTITION], "left")
-        .groupBy("checkpoint_id", "reader", "previous_id")
+        ends.join(offsets, "end_id", "left")
+        .groupBy(*step, PARTITION)
+        .agg(move.alias("move"))
+        .groupBy(*step)
         .agg(
-            F.sum(F.when(now > then, now - then).otherwise(0)).alias("advanced"),
-            F.count_if(now < then).alias("rewound_partitions"),
+            F.sum(F.greatest("move", F.lit(0))).alias("advanced"),
+            F.count_if(F.col("move") < 0).alias("rewound_partitions"),
         )
         .withColumn("verdict", verdict)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
-from tailrace.functions.positions import PARTITION, SavedCursor, after, between
+from tailrace.functions.positions import PARTITION, Cursor, SavedCursor, after, between
 from tailrace.plans.offset_index import page_ends
 from tailrace.sources.bookmark import Bookmark
 
@@ -65,16 +65,27 @@ def drain_pages(
     """
     require_positive(page_size=page_size)
     finish_fetch(records, bookmark, consumer)
-    while keep_going():
+    while True:
         ends = page_ends(scan(records, bookmark.progress.cursor), page_size, PAGES_PER_PLAN)
-        for end in ends:
-            if not keep_going():
-                return False
-            bookmark.save(fetching=end)
-            finish_fetch(records, bookmark, consumer)
-        if len(ends) < PAGES_PER_PLAN:
-            return True
-    return False
+        delivered_all = deliver_pages(records, ends, bookmark, consumer, keep_going)
+        if not delivered_all or len(ends) < PAGES_PER_PLAN:
+            return delivered_all
+
+
+def deliver_pages(
+    records: DataFrame,
+    ends: Iterable[Cursor],
+    bookmark: Bookmark,
+    consumer: Consumer,
+    keep_going: Callable[[], bool],
+) -> bool:
+    """Deliver the pages that stop at `ends`; returns False if `keep_going` cut that short."""
+    for end in ends:
+        if not keep_going():
+            return False
+        bookmark.save(fetching=end)
+        finish_fetch(records, bookmark, consumer)
+    return True
 
 
 def finish_fetch(records: DataFrame, bookmark: Bookmark, consumer: Consumer) -> None:

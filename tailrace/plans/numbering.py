@@ -1,19 +1,29 @@
-"""Gapless row numbers per group, however large a group is and however many rows tie."""
+"""Gapless row numbers per group, however large a group is and however many rows tie.
+
+A window gives each group to one task. Large inputs are instead cut into evenly sized *runs*
+along group and order, and each run counts on from the runs before it.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
+from tailrace.functions.arithmetic import micros
 from tailrace.session import broadcast_rows, hot_group_rows
 from tailrace.sources.folders import Folder
 
 ROW_NO = "_row_no"
 ROWS_PER_RUN = 2_000_000
 MAX_RUNS = 100_000
+CELLS_PER_RUN = 8
 
 
 class GroupSizes(NamedTuple):
@@ -39,33 +49,101 @@ def numbered(
 ) -> DataFrame:
     """Add `ROW_NO`, counting from 0 in each group by `order`. Ties are numbered in any order.
 
-    If every group fits a task, this is a plain window. Otherwise the rows are range-sorted
-    into evenly sized runs, which cut through hot groups, and each run counts on from the
-    runs before it. The runs are written to `spill`, because their borders come from a
-    sample and must not move when a lost task is run again. The result reads from `spill`.
-    The group columns must be of fixed width and not null.
+    The rows are shuffled once and come out in stretches of rising numbers. The group columns
+    must be whole numbers and not null. The result may read from the new folder `spill`,
+    which must stay for as long as the result is used.
     """
-    spark = rows.sparkSession
+    spark, group = rows.sparkSession, list(group)
     sizes = sizes or group_sizes(rows, group)
     if sizes.largest <= hot_group_rows(spark):
         in_order = Window.partitionBy(*group).orderBy(*(order or group))
         return rows.withColumn(ROW_NO, F.row_number().over(in_order).cast("long") - 1)
+    runs = min(max(spark.sparkContext.defaultParallelism, sizes.rows // ROWS_PER_RUN), MAX_RUNS)
+    counted = _by_counted_cells(rows, group, order, sizes, runs)
+    return _by_written_runs(rows, group, order, sizes, runs, spill) if counted is None else counted
+
+
+def _by_counted_cells(
+    rows: DataFrame, group: list[str], order: Sequence[str], sizes: GroupSizes, runs: int
+) -> DataFrame | None:
+    """Count the rows in small cells that depend on their values alone, and pack those into runs.
+
+    Returns None if the values cannot tell enough rows apart, or the cells would be too many
+    to broadcast.
+    """
+    spark, run_size = rows.sparkSession, math.ceil(sizes.rows / runs)
+    cell_count = min(CELLS_PER_RUN * runs, broadcast_rows(spark) // sizes.groups)
+    celled = _with_cell(rows, order, cell_count) if sizes.largest <= cell_count * run_size else None
+    if celled is None:
+        return None
+    cell = [*group, "_cell"]
+    cells = celled.groupBy(*cell).count().toArrow().to_pandas().sort_values(cell)
+    size = cells.pop("count")
+    if size.max() > run_size:
+        return None
+    start = size.cumsum() - size
+    cells["_run"] = (start // run_size).astype("int32")
+    run_start = start.groupby(cells["_run"]).transform("min")
+    cells["_shift"] = run_start - start.groupby([cells[name] for name in group]).transform("min")
+    plan = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(cells, preserve_index=False)))
+    return (
+        celled.join(plan, cell, "left")
+        .repartitionById(runs, "_run")
+        .sortWithinPartitions(*group, *order)
+        .select(*rows.columns, (_place_in_task() + F.col("_shift")).alias(ROW_NO))
+    )
+
+
+def _with_cell(rows: DataFrame, order: Sequence[str], cell_count: int) -> DataFrame | None:
+    """Add a `_cell` that never falls as `order` rises; None if the order's type has no quantiles."""
+    if not order:
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return rows.withColumn("_cell", F.pmod(F.hash(*hashable), F.lit(cell_count)))
+    match rows.schema[order[0]].dataType:
+        case TimestampNTZType():
+            lead = micros(order[0])
+        case IntegralType():
+            lead = F.col(order[0])
+        case _:
+            return None
+    led = rows.withColumn("_lead", F.coalesce(lead, F.lit(-(2**63))).cast("double"))
+    ranks = [step / cell_count for step in range(1, cell_count + 1)]
+    borders = sorted(set(led.approxQuantile("_lead", ranks, 1 / (2 * cell_count))))
+    splits = [-math.inf, *borders, math.inf]
+    return Bucketizer(splits=splits, inputCol="_lead", outputCol="_cell").transform(led)
 
-    run_count = max(2 * spark.sparkContext.defaultParallelism, sizes.rows // ROWS_PER_RUN)
-    run_count = min(run_count, MAX_RUNS)
-    runs = spill.save(
+
+def _by_written_runs(
+    rows: DataFrame,
+    group: list[str],
+    order: Sequence[str],
+    sizes: GroupSizes,
+    runs: int,
+    spill: Folder,
+) -> DataFrame:
+    """Range-sort into runs, parting even identical rows by the task that they come from.
+
+    The runs are written to `spill`, because their borders come from a sample and must not
+    move between counting and numbering, or when a lost task is run again.
+    """
+    written = spill.save(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(run_count, *group, *order, "_origin")
+        .repartitionByRange(runs, *group, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*group, *order)
-        .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .withColumns({"_run": F.spark_partition_id(), "_place": _place_in_task()})
     )
-    pieces = runs.groupBy(*group, "_run").agg(
-        F.count("*").alias("_size"), F.max("_serial").alias("_last_serial")
+    pieces = written.groupBy(*group, "_run").agg(
+        F.count("*").alias("_size"), F.max("_place").alias("_last_place")
     )
     last_row_no = F.sum("_size").over(Window.partitionBy(*group).orderBy("_run")) - 1
-    shifts = pieces.select(*group, "_run", (last_row_no - F.col("_last_serial")).alias("_shift"))
-    if sizes.groups + run_count <= broadcast_rows(spark):
+    shifts = pieces.select(*group, "_run", (last_row_no - F.col("_last_place")).alias("_shift"))
+    if sizes.groups + runs <= broadcast_rows(rows.sparkSession):
         shifts = F.broadcast(shifts)
-    row_no = (F.col("_serial") + F.col("_shift")).alias(ROW_NO)
-    return runs.join(shifts, [*group, "_run"]).select(*rows.columns, row_no)
+    row_no = (F.col("_place") + F.col("_shift")).alias(ROW_NO)
+    return written.join(shifts, [*group, "_run"]).select(*rows.columns, row_no)
+
+
+def _place_in_task() -> Column:
+    """Counts a task's rows from 0. Spark keeps that count in the low 33 bits of this id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

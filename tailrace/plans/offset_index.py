@@ -46,7 +46,7 @@ def page_ends(records: DataFrame, page_size: int, max_pages: int) -> list[Cursor
     One pass plans them all, and at most `max_pages` offsets per partition are collected.
     A page has no entry for the partitions that ran out before it.
     """
-    parts = _paged_blocks(records, page_size, max_pages).select(PARTITION, F.inline("_pages"))
+    parts = _page_parts(records, page_size, max_pages)
     ends: dict[int, Cursor] = {}
     for code, page, last in parts.groupBy(PARTITION, "page").max("last_offset").collect():
         ends.setdefault(page, {})[code] = last
@@ -59,12 +59,13 @@ def with_page_no(records: DataFrame, page_size: int, name: str, max_blocks: int)
     `max_blocks` is an upper bound on the occupied blocks. If it is small, nothing but the
     index is shuffled.
     """
-    blocks = _paged_blocks(records, page_size)
-    if max_blocks * (1 + BLOCK_SIZE // page_size) <= broadcast_rows(records.sparkSession):
-        blocks = F.broadcast(blocks)
-    page = F.expr(f"filter(_pages, part -> part.last_offset >= {OFFSET})[0].page")
-    located = records.withColumn(BLOCK, offset_block()).join(blocks, [PARTITION, BLOCK])
-    return located.select(*records.columns, page.alias(name))
+    parts = _page_parts(records, page_size).withColumnsRenamed(
+        {"page": name, "first_offset": "_first", "last_offset": "_last"}
+    )
+    if max_blocks * (2 + BLOCK_SIZE // page_size) <= broadcast_rows(records.sparkSession):
+        parts = F.broadcast(parts)
+    located = records.withColumn(BLOCK, offset_block()).join(parts, [PARTITION, BLOCK])
+    return located.where(f"{OFFSET} BETWEEN _first AND _last").select(*records.columns, name)
 
 
 def count_above(
@@ -104,8 +105,8 @@ def without_offsets(
     return masked.where(f"NOT ({is_set})").select(*records.columns)
 
 
-def _paged_blocks(records: DataFrame, page_size: int, max_pages: int | None = None) -> DataFrame:
-    """Per block, `_pages`: each page with records in it, and that page's last offset there."""
+def _page_parts(records: DataFrame, page_size: int, max_pages: int | None = None) -> DataFrame:
+    """Per block and `page` with records in it, that page's first and last offset there."""
     through = F.sum("records").over(Window.partitionBy(PARTITION).orderBy(BLOCK))
     blocks = offset_bitmaps(records, [PARTITION]).withColumn("earlier", through - F.col("records"))
     first_page = quotient(F.col("earlier"), page_size)
@@ -113,10 +114,14 @@ def _paged_blocks(records: DataFrame, page_size: int, max_pages: int | None = No
     if max_pages is not None:
         blocks = blocks.where(first_page < max_pages)
         last_page = F.least(last_page, F.lit(max_pages - 1))
+    first_bit = _nth_bit(f"greatest(page * {page_size} - earlier + 1, 1)")
     last_bit = _nth_bit(f"least((page + 1) * {page_size} - earlier, records)")
-    part = f"named_struct('page', page, 'last_offset', {BLOCK} * {BLOCK_SIZE} + {last_bit})"
-    return blocks.withColumn("pages", F.sequence(first_page, last_page)).select(
-        PARTITION, BLOCK, F.expr(f"transform(pages, page -> {part})").alias("_pages")
+    return blocks.withColumn("page", F.explode(F.sequence(first_page, last_page))).selectExpr(
+        PARTITION,
+        BLOCK,
+        "page",
+        f"{BLOCK} * {BLOCK_SIZE} + {first_bit} AS first_offset",
+        f"{BLOCK} * {BLOCK_SIZE} + {last_bit} AS last_offset",
     )
 
 

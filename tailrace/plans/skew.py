@@ -28,15 +28,14 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
-    def complete(self) -> bool:
-        """False if there were too many hot groups to list them all."""
-        return len(self.hashes) < MAX_HOT_GROUPS
-
     def contains_row(self) -> Column:
         """Whether the row belongs to a listed group."""
-        columns = ", ".join(f"`{name}`" for name in self.columns)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({_listed(self.columns)}) IN ({hashes})")
+
+    def may_contain_row(self) -> Column:
+        """Like `contains_row`, but true for every row if there were too many groups to list."""
+        return self.contains_row() if len(self.hashes) < MAX_HOT_GROUPS else F.lit(True)
 
 
 def hot_groups(rows: DataFrame, columns: Sequence[str]) -> HotGroups:
@@ -67,13 +66,18 @@ def spread_join(
 
 
 def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Shed rows of `history` that cannot match `batch`, before they reach a shuffle.
+    """Shed most rows of `history` that cannot match `batch`, before they reach a shuffle.
 
-    The hashes of a small batch are broadcast as a filter. A large batch would match most
-    of the history anyway, so the history is then returned as it is.
+    The batch is broadcast as a Bloom filter of a fixed number of 64-bit words. The larger
+    the batch, the more rows slip through in vain, but a matching row is never shed.
     """
-    limit = broadcast_rows(batch.sparkSession)
-    hashes = batch.select(F.xxhash64(*on).alias("_hash"))
-    if hashes.count() > limit:
-        return history
-    return history.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
+    hashed = f"xxhash64({_listed(on)})"
+    word = F.expr(f"pmod({hashed}, {max(1, broadcast_rows(batch.sparkSession))})")
+    bits = F.expr(f"shiftleft(1L, int({hashed} >>> 58)) | shiftleft(1L, int({hashed} >>> 52) & 63)")
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return history.join(F.broadcast(words), may_match, "left_semi")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in columns)

@@ -73,7 +73,7 @@ class SplitWindow:
         """Add one column per fold to `rows`: the counted rows, or rows derived from them."""
         if not self.hot:
             return rows.withColumns({name: self._within(self._group, f) for name, f in folds.items()})
-        is_hot = self.hot.contains_row() if self.hot.complete else F.lit(True)
+        is_hot = self.hot.may_contain_row()
         piece = [*self._group, SLICE]
         sliced = rows.withColumn(SLICE, F.when(is_hot, self._slices).otherwise(0))
         carried = self._carried_in(sliced.where(is_hot), folds)
@@ -124,7 +124,7 @@ def as_of(
         return window.running(timeline, **folds).where(ASKING).select(*asked.columns, *folds)
 
     spot = [*group, point]
-    crowded = window.hot and hot_groups(questions, spot)
+    crowded = window.hot and hot_groups(questions.where(window.hot.may_contain_row()), spot)
     if not crowded:
         return answered(questions)
     # No slice can part questions about one and the same point, so each is asked only once.

@@ -95,7 +95,7 @@ class Dataset:
         return reader.parquet(self._files(name).path)
 
     def stream(self, name: str, *, schema: StructType | None = None, steps: int = 1) -> DataFrame:
-        """Any table of the dataset, as a stream of about `steps` micro-batches.
+        """Any table of the dataset, as a stream of `steps` or a few more micro-batches.
 
         A file stream cannot cut a file. A table of enough files is streamed in place; one
         of fewer is first split into as many as it takes.
@@ -109,7 +109,7 @@ class Dataset:
             files = work_folder(self.spark, name)
             rows.write.option("maxRecordsPerFile", -(-rows.count() // steps)).parquet(files.path)
             rows = files.read(schema)
-        files_per_step = max(1, -(-len(rows.inputFiles()) // steps))
+        files_per_step = max(1, len(rows.inputFiles()) // steps)
         return _stream_files(files, schema, maxFilesPerTrigger=files_per_step)
 
     def table(self, name: str) -> ExportedTable:

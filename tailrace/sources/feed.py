@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ class Feed:
         if self.has_batch(batch_no):
             return
         with self.folder.draft() as draft:
-            rows.write.parquet(draft.path)
+            self._writer(rows).parquet(draft.path)
             if draft.publish(self._batch_folder(batch_no)):
                 self._own_batches[batch_no] = draft
 
@@ -58,5 +58,8 @@ class Feed:
         for number in [number for number in self._own_batches if number < batch_no]:
             self._own_batches.pop(number).remove()
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _batch_folder(self, batch_no: int) -> Folder:
         return self.folder / f"{BATCH}={batch_no:010d}"

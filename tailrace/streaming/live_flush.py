@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tailrace.errors import require_positive
 from tailrace.functions.arithmetic import quotient
+from tailrace.operators.flushes import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_MS
 from tailrace.plans.numbering import ROW_NO, numbered
 from tailrace.plans.skew import spread_join
 from tailrace.sources.feed import Feed
@@ -28,7 +30,7 @@ FLUSH_COLUMNS = "flush_poll bigint, flush_batch bigint, flush_reason string"
 
 
 class LiveFlush:
-    """Feeds `stream` to `sink`, with the sink's count and interval applied per writer.
+    """Feeds `stream` to `sink`: a writer's rows go when it has `flush_count`, or every `flush_ms`.
 
     The timer starts now, and count flushes do not move it. Held rows survive a failure.
     As a context manager, it is closed at the end of the block.
@@ -38,9 +40,18 @@ class LiveFlush:
     """
 
     def __init__(
-        self, sink: Sink, stream: DataFrame, writer_column: str, poll_ms: int = runs.DEFAULT_POLL_MS
+        self,
+        sink: Sink,
+        stream: DataFrame,
+        writer_column: str,
+        flush_count: int = DEFAULT_FLUSH_COUNT,
+        flush_ms: int = DEFAULT_FLUSH_MS,
+        poll_ms: int = runs.DEFAULT_POLL_MS,
     ):
+        require_positive(flush_count=flush_count, flush_ms=flush_ms, poll_ms=poll_ms)
         self._sink = sink
+        self._flush_count = flush_count
+        self._flush_ms = flush_ms
         self._writer = writer_column
         self._columns = stream.columns
         marks = StructType.fromDDL(f"_since bigint, {FLUSH_COLUMNS}")
@@ -82,7 +93,7 @@ class LiveFlush:
                 continue
 
     def _poll(self, arrived: DataFrame, poll_no: int) -> None:
-        tick = int((time.monotonic() - self._opened_at) * 1_000) // self._sink.flush_ms
+        tick = int((time.monotonic() - self._opened_at) * 1_000) // self._flush_ms
         is_due, self._tick = tick > self._tick or self._closing, tick
         is_replay = self._buffer.has_batch(poll_no)
         has_work = is_replay or (is_due and self._holding) or not arrived.isEmpty()
@@ -104,7 +115,7 @@ class LiveFlush:
         if self._holding:
             held = self._buffer.read_batch(self._latest).where("flush_reason IS NULL")
             rows = rows.unionByName(held.select(*rows.columns))
-        count = self._sink.flush_count
+        count = self._flush_count
         with self._sink.checkpoint.draft() as spill:
             queued = numbered(rows, [self._writer], ["_since", *self._sink.order_by], spill)
             full = rows.groupBy(self._writer).agg(quotient(F.count("*"), count).alias("_full"))

@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tailrace.errors import require_positive
-from tailrace.functions.positions import ENVELOPE, Cursor, SavedCursor, full_cursor
+from tailrace.functions.positions import (
+    ENVELOPE,
+    Cursor,
+    SavedCursor,
+    full_cursor,
+    in_position_order,
+)
 from tailrace.operators import exchange
-from tailrace.operators.inserts import restore_records
-from tailrace.operators.scans import Consumer, drain_pages, finish_fetch, scan
-from tailrace.session import cached
+from tailrace.operators.scans import Consumer, deliver_pages, drain_pages, finish_fetch, scan
+from tailrace.plans.offset_index import page_ends
 from tailrace.sources.bookmark import Bookmark, pinned
 from tailrace.sources.dataset import Dataset
 from tailrace.sources.folders import Folder
-from tailrace.sources.table import Store, Table
+from tailrace.sources.table import Snapshot, Store
 from tailrace.streaming import runs
 
-# A micro-batch of up to this many fetches is cut up directly; see `Tailing._pending`.
+# A micro-batch of up to this many fetches is cut up directly; see `Tailing._fetch_all`.
 MAX_FETCHES_PER_BATCH = 4
 
 
@@ -153,35 +157,30 @@ class Tailing:
 
     def _take(self, batch: DataFrame, _: int) -> None:
         with self._delivering:
-            if self._keep_going():
-                with self._pending(batch) as records:
-                    size = self._reader.fetch_size
-                    if drain_pages(records, size, self._bookmark, self._deliver, self._keep_going):
-                        return
-            self._bookmark.save(file_log=self._bookmark.progress.file_log + 1)
-
-    @contextmanager
-    def _pending(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """The records to cut fetches from.
-
-        Normally that is the micro-batch. But filters do not reach its files, so every fetch
-        passes over all of it. A deep backlog is therefore fetched from files sorted by
-        position, where each fetch reads only its own range. The table is also the only safe
-        source once it was rewritten under this run, as the batch may name discarded files.
+            if not (self._keep_going() and self._fetch_all(batch)):
+                self._bookmark.save(file_log=self._bookmark.progress.file_log + 1)
+
+    def _fetch_all(self, batch: DataFrame) -> bool:
+        """Cut a micro-batch into fetches and deliver them; returns False if stopped early.
+
+        Filters on a micro-batch do not reach its files, so every fetch passes over all of it.
+        A deep backlog is therefore fetched from files sorted by position, where each fetch
+        reads only its own range. The table is also the only safe source once it has been
+        rewritten under this run, because the batch may then name discarded files.
         """
-        table, cursor = self._reader.table, self._bookmark.progress.cursor
-        now = table.snapshot()
-        is_deep = now.backlog(cursor) > MAX_FETCHES_PER_BATCH * self._reader.fetch_size
-        if not is_deep and now.horizon == self._opened.horizon:
-            with cached(batch):
-                yield batch
-        elif isinstance(table, Table):
-            yield now.read()
-        else:
-            with self._reader.checkpoint.draft() as scratch:
-                in_order = Store(scratch.spark, scratch).declare("backlog", now.structure)
-                restore_records(in_order, scan(now.read(), cursor))
-                yield in_order.read()
+        reader, cursor = self._reader, self._bookmark.progress.cursor
+        delivery = (self._bookmark, self._deliver, self._keep_going)
+        now = reader.table.snapshot()
+        if isinstance(now, Snapshot):
+            is_deep = now.backlog(cursor) > MAX_FETCHES_PER_BATCH * reader.fetch_size
+            if is_deep or now.horizon != self._opened.horizon:
+                return drain_pages(now.read(), reader.fetch_size, *delivery)
+        ends = page_ends(scan(batch, cursor), reader.fetch_size, MAX_FETCHES_PER_BATCH + 1)
+        if len(ends) <= MAX_FETCHES_PER_BATCH:
+            return deliver_pages(batch, ends, *delivery)
+        with reader.checkpoint.draft() as scratch:
+            backlog = scratch.save(in_position_order(scan(batch, cursor)))
+            return drain_pages(backlog, reader.fetch_size, *delivery)
 
     def _deliver(self, records: DataFrame, fetch_no: int) -> None:
         records = records.select(*self._reader.schema.names)

@@ -1,4 +1,4 @@
-"""From table to table: replicas, fan-out, day archives and snapshots for new consumers."""
+"""Passing tailed records on: to consumers, replicas, several tables or a day archive."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace.functions.positions import KEY, Cursor, SavedCursor, as_source_rows, between
+from tailrace.operators.exchange import Inboxes
 from tailrace.operators.versions import current_rows
 from tailrace.session import cached, together
 from tailrace.sources.dataset import Dataset
@@ -24,6 +25,25 @@ from tailrace.streaming.sink import Sink
 CURSOR_FILE = "_cursor.json"
 
 
+def deliver_by_key(
+    store: Store | Dataset,
+    table_name: str,
+    fetch_size: int,
+    cursor: SavedCursor | None = None,
+    *,
+    consumers: int,
+    folder: Folder,
+) -> Inboxes:
+    """Tail a table into the `Inboxes` of `consumers` parallel consumers until it is drained.
+
+    Inboxes and checkpoint are kept in `folder`, so the next call delivers only what is new.
+    """
+    reader = Reader(store, table_name, fetch_size, folder / "checkpoint", cursor, by_key=False)
+    inboxes = Inboxes(folder / "inboxes", reader.schema, consumers)
+    reader.drain(inboxes.write)
+    return inboxes
+
+
 def downstream_sink(
     store: Store,
     table_name: str,
