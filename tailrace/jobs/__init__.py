@@ -4,3 +4,31 @@ Every job is a function of a session and the dataset's folder, and returns a Dat
 dataset is only read: whatever a job writes goes to a new folder under `spark.checkpoint.dir`.
 `sql/<job>.sql` states the expected result in DuckDB's SQL, for the jobs that have just one.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job in this package, by name."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                jobs[name] = function
+    return jobs
+
+
+def expected_sql(job_name: str) -> str | None:
+    """The DuckDB query that states a job's result, or None if several results are right."""
+    file = resources.files(__name__) / "sql" / f"{job_name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -55,10 +55,11 @@ def numbered(
     """
     spark, group = rows.sparkSession, list(group)
     sizes = sizes or group_sizes(rows, group)
+    runs = min(max(spark.sparkContext.defaultParallelism, sizes.rows // ROWS_PER_RUN), MAX_RUNS)
     if sizes.largest <= hot_group_rows(spark):
         in_order = Window.partitionBy(*group).orderBy(*(order or group))
-        return rows.withColumn(ROW_NO, F.row_number().over(in_order).cast("long") - 1)
-    runs = min(max(spark.sparkContext.defaultParallelism, sizes.rows // ROWS_PER_RUN), MAX_RUNS)
+        whole_groups = rows.repartition(max(1, min(runs, sizes.groups)), *group)
+        return whole_groups.withColumn(ROW_NO, F.row_number().over(in_order).cast("long") - 1)
     counted = _by_counted_cells(rows, group, order, sizes, runs)
     return _by_written_runs(rows, group, order, sizes, runs, spill) if counted is None else counted
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -15,6 +15,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 HOT_GROUP_SETTING = "spark.tailrace.hotGroupRows"
 BROADCAST_SETTING = "spark.tailrace.broadcastRows"
 
+# Streams run many short Spark jobs, so on one machine their fixed costs are what counts.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream has a class loader of its own and compiles all code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes several JVM calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine. The library works with any other session too."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("tailrace")
+    return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The row count above which a key or partition is split over several tasks."""
