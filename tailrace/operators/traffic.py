@@ -6,19 +6,19 @@ and hour, however many records there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
-from tailrace.functions.arithmetic import HOUR, hour_start, micros
+from tailrace.functions.arithmetic import hour_start
 from tailrace.functions.positions import PARTITION
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-MAD_TO_SIGMA = 1.4826
-# An outage need not be remarkable in any one hour, so runs of this length are scored too.
-RUN_HOURS = 5
+RUN_HOURS = 3
+# Even an hour that has always been silent may see a stray record.
+LEAST_EXPECTED = 0.05
 # A stretch of history ends where more days than this pass without a record.
 MAX_SILENT_DAYS = 7
 
@@ -82,47 +82,73 @@ def busiest_period(records: DataFrame, time: str) -> tuple[date, int] | None:
     return (busiest["first"], (busiest["last"] - busiest["first"]).days + 1) if busiest else None
 
 
-def load_anomalies(hours: DataFrame, threshold: float = 3.5) -> DataFrame:
+def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0) -> DataFrame:
     """The `hourly_counts` that are a `surge` or a `drought` for their partition.
 
-    An hour is expected to follow its partition's daily and weekly profile. Departures are
-    measured on a square-root scale, where counts of any size scatter alike, in units of the
-    partition's own typical scatter. An hour is flagged if it passes `threshold` alone, or
-    if it leans the same way as a run of hours around it that does.
+    An hour is expected to follow its partition's daily and weekly profile. It is flagged if
+    it is off by `factor` and that is no chance: the `score`, in standard deviations, passes
+    `threshold`. A quiet partition's outage may not stand out in any one hour, so the score
+    is the strongest among the hour, the runs of hours through it, and the same for the table
+    as a whole. `scope` tells whether the whole table was affected.
     """
-    partition = Window.partitionBy(PARTITION)
-    in_time = partition.orderBy(micros("hour_start"))
-    span = (RUN_HOURS - 1) * HOUR
-    departure = 2 * (F.sqrt(F.col("records") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
-    scatter = F.greatest(MAD_TO_SIGMA * F.median(F.abs("departure")).over(partition), F.lit(1.0))
-    own = F.col("own_score")
-    runs_through = in_time.rangeBetween(0, span)
-    score = (
-        F.when(own >= 1, F.greatest(own, F.max("run_score").over(runs_through)))
-        .when(own <= -1, F.least(own, F.min("run_score").over(runs_through)))
-        .otherwise(own)
+    partition, same_hour = Window.partitionBy(PARTITION), Window.partitionBy("hour_start")
+    in_time = partition.orderBy("hour_start")
+    run, runs_through = in_time.rowsBetween(1 - RUN_HOURS, 0), in_time.rowsBetween(0, RUN_HOURS - 1)
+    measures = ("records", "expected", "variance")
+    in_table = {f"table_{name}": F.sum(name).over(same_hour) for name in measures}
+    records, expected, side = F.col("records"), F.col("expected"), F.col("side")
+
+    def evidence(names: Iterable[str], run_score: str) -> Column:
+        runs = (F.max(run_score).over(runs_through), F.min(run_score).over(runs_through))
+        return F.greatest(*(side * score for score in (_surprise(*map(F.col, names)), *runs)))
+
+    scored = (
+        _with_expectation(hours)
+        .withColumns(in_table)
+        .withColumns(
+            {
+                "side": F.when(records > expected * factor, 1).when(records < expected / factor, -1),
+                "own_run": _surprise(*(F.sum(name).over(run) for name in measures)),
+                "table_run": _surprise(*(F.sum(name).over(run) for name in in_table)),
+            }
+        )
+        .withColumns({"own": evidence(measures, "own_run"), "table": evidence(in_table, "table_run")})
+    )
+    return scored.where(F.greatest("own", "table") >= threshold).select(
+        PARTITION,
+        "hour_start",
+        F.when(side > 0, "surge").otherwise("drought").alias("kind"),
+        F.when(F.col("table") >= threshold, "table").otherwise("partition").alias("scope"),
+        "records",
+        F.round("expected", 4).alias("expected"),
+        F.round(side * F.greatest("own", "table"), 2).alias("score"),
     )
-    clipped = F.least(F.greatest(own, F.lit(-threshold)), F.lit(threshold))
+
+
+def _with_expectation(hours: DataFrame) -> DataFrame:
+    """Add each hour's `expected` count and its `variance`.
+
+    The top percent of hours are capped first, so that a surge does not become the norm.
+    Records come in bursts, so counts scatter by a learned multiple of Poisson's variance.
+    """
+    partition = Window.partitionBy(PARTITION)
+    cap = F.greatest(F.percentile("records", 0.99).over(partition), F.lit(1))
+    squares = F.sum((F.col("usual") - F.col("expected")) ** 2).over(partition)
+    burstiness = F.greatest(squares / F.sum("expected").over(partition), F.lit(1.0))
     return (
         _with_calendar(hours)
-        .withColumn("expected", _profile("records"))
-        .withColumn("departure", departure)
-        .withColumn("departure", F.col("departure") - F.median("departure").over(partition))
-        .withColumn("own_score", F.col("departure") / scatter)
-        .withColumn("run_score", F.sum(clipped).over(in_time.rangeBetween(-span, 0)) / RUN_HOURS**0.5)
-        .withColumn("score", score)
-        .where(F.abs("score") >= threshold)
-        .select(
-            PARTITION,
-            "hour_start",
-            F.when(F.col("score") > 0, "surge").otherwise("drought").alias("kind"),
-            "records",
-            F.round("expected", 2).alias("expected"),
-            F.round("score", 2).alias("score"),
-        )
+        .withColumn("usual", F.least("records", cap))
+        .withColumn("expected", F.greatest(_profile("usual"), F.lit(LEAST_EXPECTED)))
+        .withColumn("variance", F.col("expected") * burstiness)
     )
 
 
+def _surprise(count: Column, expected: Column, variance: Column) -> Column:
+    """The signed deviance of a count, which is close to standard normal even for small ones."""
+    deviance = 2 * (F.zeroifnull(count * F.log(count / expected)) - count + expected)
+    return F.signum(count - expected) * F.sqrt(F.abs(deviance) * expected / variance)
+
+
 def _with_calendar(hours: DataFrame) -> DataFrame:
     """Add `weekday` and `hour`; one shuffle here serves every later step per partition."""
     calendar = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}

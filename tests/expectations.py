@@ -35,6 +35,13 @@ class Tables:
         assert bag(rows) == bag(expected.fetchall())
 
 
+def assert_right(sql: str | None, name: str, columns: list[str], rows: list[Row], tables: Tables) -> None:
+    if sql:
+        tables.assert_gives(sql, columns, rows)
+    else:
+        PROPERTIES[name](rows, tables)
+
+
 def describes(check: Callable) -> Callable:
     """Register `check` for the job of the same name."""
     PROPERTIES[check.__name__] = check

@@ -71,6 +71,18 @@ def assert_well_placed(records: Iterable) -> None:
         assert sorted(found) == list(range(len(found)))
 
 
+def interfere_once(table, monkeypatch, action):
+    """Let `action` get in just before the table handle's next commit."""
+    commit = table.commit
+
+    def late_commit(*arguments, **changes):
+        monkeypatch.undo()
+        action()
+        return commit(*arguments, **changes)
+
+    monkeypatch.setattr(table, "commit", late_commit)
+
+
 def wait_for(condition: Callable[[], object], seconds: float = 60) -> None:
     deadline = time.monotonic() + seconds
     while not condition():

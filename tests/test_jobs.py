@@ -8,7 +8,7 @@ import pytest
 
 from tailrace.__main__ import main
 from tailrace.jobs import all_jobs, expected_sql
-from tests.expectations import PROPERTIES, Tables
+from tests.expectations import PROPERTIES, Tables, assert_right
 
 JOBS = all_jobs()
 
@@ -36,11 +36,7 @@ def outcomes(request, spark, skewed):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_the_right_result(outcomes, name):
     tables, running = outcomes
-    columns, rows = running[name].result()
-    if sql := expected_sql(name):
-        tables.assert_gives(sql, columns, rows)
-    else:
-        PROPERTIES[name](rows, tables)
+    assert_right(expected_sql(name), name, *running[name].result(), tables)
 
 
 @pytest.mark.parametrize(
