@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.amounts import amount_total
 from tailrace.functions.positions import ENVELOPE, KEY, SOURCE_POSITION, as_source_rows
-from tailrace.jobs.workspace import FETCH_SIZE, READING_PAYLOAD, Workspace
+from tailrace.jobs.workspace import READING_PAYLOAD, Workspace
 from tailrace.operators.sampling import in_sample, records_per_key
 from tailrace.session import together
 from tailrace.streaming.reader import tail
@@ -29,7 +29,7 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy `device_log` into a table keyed on `site`, so that readers get each site together."""
     work = Workspace(spark, data_dir, "rekey_table")
-    settings = {"checkpoint": work.checkpoint(), "fetch_size": FETCH_SIZE}
+    settings = {"checkpoint": work.checkpoint(), "fetch_size": work.fetch_size}
     by_site = replicate(work.data, "device_log", work.store, "site_log", 6, **settings, key_column="site")
     return by_site.read().select(*SOURCE_POSITION, *ENVELOPE, "device_id", "change_id")
 

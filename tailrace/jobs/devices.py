@@ -49,15 +49,16 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = ("change_id", "site", "firmware", "retired")
     versions = work.data.rows("device_log")
     timeline = (work.folder / "timeline").save(version_timeline(versions, "changed_at", settings))
-    reader = work.reader("reading_log", ["taken_at"])
-    columns = StructType([reader.schema["taken_at"], *versions.select(*settings).schema])
+    stream = tail(work.data, "reading_log", checkpoint=work.checkpoint(), by_key=False)
+    readings = as_source_rows(stream).select(*SOURCE_POSITION, KEY, "taken_at")
+    columns = StructType([readings.schema["taken_at"], *versions.select(*settings).schema])
     sink = downstream_sink(work.store, "enriched", columns, 16, work.checkpoint())
 
-    def enrich(readings: DataFrame, fetch_no: int) -> None:
-        with cached(with_version_at(as_source_rows(readings), "taken_at", timeline)) as enriched:
-            sink.write(enriched, fetch_no)
+    def enrich(batch: DataFrame, batch_no: int) -> None:
+        with cached(with_version_at(batch, "taken_at", timeline)) as enriched:
+            sink.write(enriched, batch_no)
 
-    reader.drain(enrich)
+    drain(readings, enrich, work.checkpoint())
     return sink.table.read().select(*SOURCE_POSITION, KEY, *columns.names)
 
 

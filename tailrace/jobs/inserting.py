@@ -8,15 +8,10 @@ from pyspark.sql.types import StructType
 
 from tailrace.functions.amounts import amount_total
 from tailrace.functions.positions import ENVELOPE, PARTITION
-from tailrace.jobs.workspace import (
-    FETCH_SIZE,
-    READING_PAYLOAD,
-    TAIL_CONSUMERS,
-    Workspace,
-    arrival_table,
-)
+from tailrace.jobs.workspace import READING_PAYLOAD, TAIL_CONSUMERS, Workspace, arrival_table
 from tailrace.operators.catalog import offset_range
 from tailrace.operators.inserts import apply_column_lists, insert
+from tailrace.operators.repairs import resubmit_quarantine
 from tailrace.sources.feed import Feed
 from tailrace.sources.structure import Structure
 from tailrace.streaming.reader import Reader
@@ -33,7 +28,7 @@ def insert_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.store.declare("events", Structure(events.schema, "user_id", 4, "modulo"))
     insert(table, events, order_by=events.columns)
     inboxes = deliver_by_key(
-        work.store, "events", FETCH_SIZE, EVENTS_CURSOR, consumers=TAIL_CONSUMERS, folder=work.folder
+        work.store, "events", work.fetch_size, EVENTS_CURSOR, consumers=TAIL_CONSUMERS, folder=work.folder
     )
     return inboxes.read().drop("consumer")
 
@@ -71,6 +66,25 @@ def insert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*READING_PAYLOAD)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the arrivals, correct the faulty column lists, and replay the rows that were refused.
+
+    A corrected list has the key and each declared column that the faulty one named. Rows of
+    unknown writers and rows without a key stay in quarantine. Returns the payloads recovered.
+    """
+    work = Workspace(spark, data_dir, "replay_quarantine")
+    structure = arrival_table(*READING_PAYLOAD)
+    table = work.store.declare("readings", structure)
+    writers = work.data.rows("writers")
+    insert(table, apply_column_lists(work.data.rows("inbound_readings"), writers, structure))
+
+    named = F.array_append(F.coalesce("insert_columns", F.array()), structure.key_column)
+    corrected = F.array_intersect(named, F.lit(structure.columns.names))
+    writers = writers.withColumn("insert_columns", corrected)
+    receipt = resubmit_quarantine(table, lambda rows: apply_column_lists(rows, writers, structure))
+    return table.read().where(receipt.covers()).select(*READING_PAYLOAD)
+
+
 def add_partitions_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a table from 8 to 16 partitions between two loads, with a reader run after each.
 
@@ -83,7 +97,7 @@ def add_partitions_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run_reader(run_no: int) -> DataFrame:
         reader = Reader(
-            work.store, "arrivals", FETCH_SIZE, work.checkpoint(), columns=["amount"], by_key=False
+            work.store, "arrivals", work.fetch_size, work.checkpoint(), columns=["amount"], by_key=False
         )
         delivered = Feed(work.folder / f"run-{run_no}", reader.schema)
         reader.drain(delivered.write)

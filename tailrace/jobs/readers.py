@@ -14,7 +14,7 @@ from tailrace.operators.cursors import (
     unread_records,
 )
 from tailrace.operators.resize import rebuild, translate_cursors
-from tailrace.operators.saved_state import checkpoint_progress, restart_points
+from tailrace.operators.saved_state import as_entries, checkpoint_progress, restart_points
 from tailrace.sources.dataset import STORED_TABLES, Dataset
 
 
@@ -29,6 +29,15 @@ def restore_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_reader_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every reader's restart point as a fresh state list with one entry per partition.
+
+    It replaces lists that have grown for months, and hands a reader over to another system.
+    """
+    work = Workspace(spark, data_dir, "export_reader_state")
+    return (work.folder / "reader_state").save(as_entries(restore_cursors(spark, data_dir)))
+
+
 def validate_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every saved cursor entry before a restart, to find those that would skip records."""
     data = Dataset(spark, data_dir)
@@ -53,9 +62,11 @@ def reader_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cursor_for_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day of four weeks, give the cursor that replays `reading_log` from that day on."""
-    readings = Dataset(spark, data_dir).rows("reading_log")
-    return replay_costs(day_cursors(readings, "taken_at", FIRST_DAY, days=28), readings)
+    """For each day of four weeks, save the cursor that replays `reading_log` from that day on."""
+    work = Workspace(spark, data_dir, "cursor_for_time")
+    readings = work.data.rows("reading_log")
+    cursors = (work.folder / "cursors").save(day_cursors(readings, "taken_at", FIRST_DAY, days=28))
+    return replay_costs(cursors, readings)
 
 
 def resize_table_and_cursors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import ENVELOPE, KEY, POSITION, after
-from tailrace.jobs.workspace import FETCH_SIZE, READING_PAYLOAD, STEPS, Workspace, arrival_table
+from tailrace.jobs.workspace import READING_PAYLOAD, STEPS, Workspace, arrival_table
 from tailrace.session import together
 from tailrace.sources.feed import Feed
 from tailrace.streaming.reader import Reader, tail
@@ -85,7 +85,7 @@ def tail_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = Reader(
         work.store,
         "readings",
-        FETCH_SIZE,
+        work.fetch_size,
         work.checkpoint("reader"),
         columns=KeyTotals.COLUMNS,
         by_key=False,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import BEGINNING, ENVELOPE, OFFSET, PARTITION, Cursor, per_partition
-from tailrace.jobs.workspace import FETCH_SIZE, TAIL_CONSUMERS, Workspace
+from tailrace.jobs.workspace import TAIL_CONSUMERS, Workspace
 from tailrace.operators.catalog import partition_codes
 from tailrace.operators.saved_state import effective_cursors
 from tailrace.sources.dataset import collect_cursor
@@ -94,9 +94,7 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir, "offset_progress")
     start = work.data.cursor("billing")
-    reader = Reader(
-        work.data, "reading_log", FETCH_SIZE, work.checkpoint(), start, columns=(), by_key=False
-    )
+    reader = work.reader("reading_log", columns=(), cursor=start)
     counts = DeliveryCounts(work.folder / "deliveries", reader.schema)
     reader.drain(counts.merge)
     partitions = partition_codes(spark, reader.table.structure.partition_count)
@@ -121,6 +119,6 @@ def bootstrap_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver_readings(work: Workspace, cursor: Cursor | None) -> DataFrame:
     inboxes = deliver_by_key(
-        work.data, "reading_log", FETCH_SIZE, cursor, consumers=TAIL_CONSUMERS, folder=work.folder
+        work.data, "reading_log", work.fetch_size, cursor, consumers=TAIL_CONSUMERS, folder=work.folder
     )
     return inboxes.read().drop("consumer")

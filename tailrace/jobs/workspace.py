@@ -17,8 +17,8 @@ from tailrace.sources.structure import Structure
 from tailrace.sources.table import Store, Table
 from tailrace.streaming.reader import Reader
 
-# The most records per partition that a job fetches at once.
-FETCH_SIZE = 5_000_000
+# Fetches grow with the cluster, so that even one partition's backlog keeps every core busy.
+FETCH_SIZE_PER_CORE = 5_000_000
 # Incremental jobs work off even a small backlog in this many steps.
 STEPS = 3
 # How many parallel consumers share the records of a tailed table.
@@ -38,6 +38,7 @@ class Workspace:
         self.data = Dataset(spark, data_dir)
         self.folder = work_folder(spark, job)
         self.store = Store(spark, self.folder / "tables")
+        self.fetch_size = FETCH_SIZE_PER_CORE * spark.sparkContext.defaultParallelism
 
     def checkpoint(self, name: str = "main") -> Folder:
         """The checkpoint folder of one of the job's streams."""
@@ -63,14 +64,14 @@ class Workspace:
 
         A `stepwise` one takes `STEPS` fetches even through a small table.
         """
-        size = self.step_size(table_name) if stepwise else FETCH_SIZE
+        size = self.step_size(table_name) if stepwise else self.fetch_size
         checkpoint = self.checkpoint(name)
         return Reader(self.data, table_name, size, checkpoint, cursor, columns=columns, by_key=False)
 
     def step_size(self, table_name: str) -> int:
-        """The fetch size that takes `STEPS` fetches through a stored table, up to `FETCH_SIZE`."""
+        """The fetch size that takes `STEPS` fetches through a stored table, up to `fetch_size`."""
         largest_partition = self.data.table(table_name).backlog({})
-        return min(max(1, math.ceil(largest_partition / STEPS)), FETCH_SIZE)
+        return min(max(1, math.ceil(largest_partition / STEPS)), self.fetch_size)
 
 
 def arrival_table(*columns: str, partition_count: int = 16, placement: str = "hash") -> Structure:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION
 from tailrace.plans.offset_index import offset_block
+from tailrace.plans.skew import find_groups
 from tailrace.plans.windows import SplitWindow, highest, lowest, total
 from tailrace.sources.structure import Structure
 
@@ -30,7 +31,7 @@ def offset_gaps(positions: DataFrame, group: Sequence[str] = (PARTITION,)) -> Da
     firsts = offsets("word & ~shiftleft(word, 1)", 0)
     lasts = offsets("word & ~shiftrightunsigned(word, 1)", 63)
     runs = words.select(*group, F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
-    window = SplitWindow(positions, group, ["first"], offset_block("first"))
+    window = SplitWindow(find_groups(positions, group), ["first"], offset_block("first"))
     return (
         window.running(runs, previous=highest(F.col("last")).before())
         .selectExpr(*group, "previous + 1 AS gap_start", "first - 1 AS gap_end")
@@ -67,7 +68,7 @@ def resent_records(records: DataFrame, payload: Sequence[str]) -> DataFrame:
     Each comes with the `original_offset` and its `copy_no`, from 1. Null equals null.
     """
     contents = records.select(*POSITION, F.struct(*payload).alias("_payload"))
-    window = SplitWindow(contents, [PARTITION, "_payload"], [OFFSET], offset_block())
+    window = SplitWindow(find_groups(contents, [PARTITION, "_payload"]), [OFFSET], offset_block())
     copies = window.running(
         contents, original_offset=lowest(F.col(OFFSET)).before(), copy_no=total(F.lit(1)).before()
     )

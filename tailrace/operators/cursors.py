@@ -17,6 +17,7 @@ from tailrace.functions.arithmetic import quotient_up
 from tailrace.functions.positions import BEGINNING, OFFSET, PARTITION, POSITION, Cursor
 from tailrace.operators.catalog import TABLE_PARTITION, declared_partitions, offset_ranges
 from tailrace.plans.offset_index import count_above
+from tailrace.plans.windows import with_every_step
 from tailrace.sources.dataset import collect_cursor
 
 READER_PARTITION = ["reader", PARTITION]
@@ -64,12 +65,9 @@ def cursor_verdicts(
 
 def unread_records(starts: DataFrame, positions: DataFrame) -> DataFrame:
     """For each of the `reader_starts`: the records still to read, and the fetches that takes."""
-    ends = positions.groupBy(*TABLE_PARTITION).agg(F.max(OFFSET).alias("end_offset"))
     fetches = F.when(F.col("read_count") > 0, quotient_up(F.col("unread"), F.col("read_count")))
-    return (
-        count_above(starts, positions, TABLE_PARTITION, "start_offset", "unread")
-        .join(ends, TABLE_PARTITION, "left")
-        .select(*READER_PARTITION, "start_offset", "end_offset", "unread", fetches.alias("fetches"))
+    return count_above(starts, positions, TABLE_PARTITION, "start_offset", "unread").select(
+        *READER_PARTITION, "start_offset", "end_offset", "unread", fetches.alias("fetches")
     )
 
 
@@ -82,15 +80,16 @@ def day_cursors(records: DataFrame, time: str, first_day: date, days: int) -> Da
     require_positive(days=days)
     day_no = F.least(F.greatest(F.datediff(time, F.lit(first_day)), F.lit(-1)), F.lit(days - 1))
     daily = offset_ranges(records.withColumn("day_no", day_no), PARTITION, "day_no")
-    calendar = daily.groupBy(PARTITION).agg(F.max("last_offset").alias("end_offset"))
-    calendar = calendar.withColumn("day_no", F.expr(f"explode(sequence(0, {days - 1}))"))
-    onward = Window.partitionBy(PARTITION).orderBy(F.desc("day_no"))
-    return calendar.join(daily, [PARTITION, "day_no"], "left").select(
+    partition = Window.partitionBy(PARTITION)
+    onward = partition.orderBy(F.desc("day_no"))
+    cursor = F.coalesce(F.min("first_offset").over(onward) - 1, F.max("last_offset").over(partition))
+    calendar = with_every_step(daily, PARTITION, "day_no", -1, days - 1).select(
         F.date_add(F.lit(first_day), "day_no").alias("from_day"),
         PARTITION,
-        F.coalesce(F.min("first_offset").over(onward) - 1, "end_offset").alias(OFFSET),
+        cursor.alias(OFFSET),
         F.coalesce(F.sum("records").over(onward), F.lit(0)).alias("wanted"),
     )
+    return calendar.where(F.col("from_day") >= first_day)
 
 
 def replay_costs(cursors: DataFrame, records: DataFrame) -> DataFrame:
@@ -99,4 +98,4 @@ def replay_costs(cursors: DataFrame, records: DataFrame) -> DataFrame:
     Times need not rise with offsets, so a replay also brings late records of earlier days.
     """
     replays = count_above(cursors, records, [PARTITION], OFFSET, "replayed")
-    return replays.withColumn("unwanted", F.col("replayed") - F.col("wanted")).drop("wanted")
+    return replays.selectExpr("from_day", *POSITION, "replayed", "replayed - wanted AS unwanted")

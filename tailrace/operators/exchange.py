@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tailrace.errors import require_positive
 from tailrace.functions.keys import key_bucket
 from tailrace.functions.positions import KEY, PARTITION
+from tailrace.plans.skew import find_groups
 from tailrace.plans.windows import SplitWindow, total
 from tailrace.sources.feed import Feed
 from tailrace.sources.folders import Folder
@@ -74,7 +75,7 @@ def balanced_assignment(key_loads: DataFrame, consumers: int) -> DataFrame:
     heavy = classed.where("_heavy").withColumn("consumer", F.element_at(_numbers(owners), rank))
 
     light = classed.where("NOT _heavy")
-    window = SplitWindow(light, ["_heavy"], ["_lot", KEY], F.col("_lot"))
+    window = SplitWindow(find_groups(light, ["_heavy"]), ["_lot", KEY], F.col("_lot"))
     poured = window.running(light, _poured=total(F.col("records")))
     brims = list(accumulate(_room_to_level(loads, all_records - sum(heavy_sizes))))
     filled = F.size(F.filter(_numbers(brims), lambda brim: brim < F.col("_poured")))

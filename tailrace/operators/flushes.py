@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.arithmetic import micros, quotient, quotient_up
 from tailrace.plans.numbering import ROW_NO, numbered
-from tailrace.plans.skew import spread_join
+from tailrace.plans.skew import Groups, find_groups, spread_join
 from tailrace.plans.windows import SplitWindow, total
 from tailrace.session import together
 from tailrace.sources.folders import Folder
@@ -38,8 +38,8 @@ class BatchArchive:
     """Arrivals stored batch by batch, under `writer_id` and `batch_no`.
 
     Batches can be as small as one row, so a file for each would drown any file system.
-    Instead each batch is one unbroken stretch of range-sorted files, and reading it skips
-    all others by their Parquet statistics.
+    Instead a batch's rows lie together in sorted files, and `read_batch` skips the other
+    batches by their Parquet statistics.
     """
 
     def __init__(self, folder: Folder):
@@ -52,17 +52,17 @@ class BatchArchive:
 
         Batches are numbered from 0 per writer. Under the timer alone, they bear their tick.
         """
-        judged = _with_settings(arrivals, writers, flush_on)
+        by_writer = find_groups(arrivals, ["writer_id"])
+        judged = _with_settings(arrivals, by_writer, writers, flush_on)
+        accepted = judged.where(F.col(REFUSAL).isNull())
         refused = judged.where(F.col(REFUSAL).isNotNull()).select(*arrivals.columns, REFUSAL)
-        layout = ("writer_id", "batch_no", *ARRIVAL_ORDER)
 
         def store_batches() -> None:
             with self._folder.draft() as spill:
-                batched = _with_batch_no(judged.where(F.col(REFUSAL).isNull()), flush_on, spill)
+                batched = _with_batch_no(accepted, by_writer, flush_on, spill)
                 rows = batched.select(*arrivals.columns, "batch_no", "tick", "flush_count")
-                spread = rows.withColumn("_origin", F.spark_partition_id())
-                clustered = spread.repartitionByRange(*layout, "_origin").drop("_origin")
-                clustered.sortWithinPartitions(*layout).write.parquet(self._batches.path)
+                in_order = rows.sortWithinPartitions("writer_id", "batch_no", *ARRIVAL_ORDER)
+                in_order.write.parquet(self._batches.path)
 
         together(self._folder.spark, store_batches, lambda: self._quarantine.save(refused))
 
@@ -93,7 +93,9 @@ class BatchArchive:
         return self._folder.spark.read.parquet(self._batches.path)
 
 
-def _with_settings(arrivals: DataFrame, writers: DataFrame, flush_on: FlushOn) -> DataFrame:
+def _with_settings(
+    arrivals: DataFrame, by_writer: Groups, writers: DataFrame, flush_on: FlushOn
+) -> DataFrame:
     """Add each row's `flush_count` and `tick`, null if that rule is off, or a refusal."""
     limit = F.coalesce("flush_count", F.lit(DEFAULT_FLUSH_COUNT))
     interval = F.coalesce("flush_ms", F.lit(DEFAULT_FLUSH_MS))
@@ -110,20 +112,23 @@ def _with_settings(arrivals: DataFrame, writers: DataFrame, flush_on: FlushOn) -
     )
     open_ms = quotient(F.greatest(micros("arrived_at") - F.col("_opened"), F.lit(0)), 1_000)
     tick = F.when(F.col("_interval") > 0, quotient(open_ms, F.col("_interval")) + 1)
-    return spread_join(arrivals, settings, ["writer_id"]).withColumns({REFUSAL: refusal, "tick": tick})
+    return spread_join(arrivals, settings, by_writer).withColumns({REFUSAL: refusal, "tick": tick})
 
 
-def _with_batch_no(rows: DataFrame, flush_on: FlushOn, spill: Folder) -> DataFrame:
+def _with_batch_no(
+    rows: DataFrame, by_writer: Groups, flush_on: FlushOn, spill: Folder
+) -> DataFrame:
+    """Add `batch_no`, and bring the rows of each batch together."""
     if flush_on == FlushOn.TIME:
-        return rows.withColumn("batch_no", F.col("tick"))
+        return rows.hint("rebalance", "writer_id", "tick").withColumn("batch_no", F.col("tick"))
     by_count = quotient(F.col(ROW_NO), F.col("flush_count"))
     if flush_on == FlushOn.COUNT:
-        return numbered(rows, ["writer_id"], ARRIVAL_ORDER, spill).withColumn("batch_no", by_count)
+        return numbered(rows, by_writer, ARRIVAL_ORDER, spill).withColumn("batch_no", by_count)
 
-    period = ["writer_id", "tick"]
-    rows = numbered(rows, period, ARRIVAL_ORDER, spill)
-    ticks = rows.groupBy(*period).agg(quotient_up(F.count("*"), F.max("flush_count")).alias("_batches"))
-    window = SplitWindow(ticks, ["writer_id"], ["tick"], quotient(F.col("tick"), TICKS_PER_SLICE))
+    by_tick = by_writer.refined(rows, "tick")
+    batches = quotient_up(F.count("*"), F.max("flush_count"))
+    ticks = rows.groupBy(*by_tick.columns).agg(batches.alias("_batches"))
+    window = SplitWindow(by_writer, ["tick"], quotient(F.col("tick"), TICKS_PER_SLICE))
     earlier = window.running(ticks, _earlier=total(F.col("_batches")).before())
-    batch_no = F.coalesce("_earlier", F.lit(0)) + by_count
-    return spread_join(rows, earlier, period).withColumn("batch_no", batch_no)
+    in_ticks = spread_join(numbered(rows, by_tick, ARRIVAL_ORDER, spill), earlier, by_tick)
+    return in_ticks.withColumn("batch_no", F.zeroifnull("_earlier") + by_count)

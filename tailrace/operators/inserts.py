@@ -17,9 +17,9 @@ from tailrace.functions.positions import (
     in_position_order,
     per_partition,
 )
-from tailrace.plans.numbering import ROW_NO, GroupSizes, numbered
-from tailrace.plans.skew import spread_join
-from tailrace.session import together
+from tailrace.plans.numbering import ROW_NO, numbered, run_count
+from tailrace.plans.skew import Groups, find_groups, spread_join
+from tailrace.session import hot_group_rows, together
 from tailrace.sources.folders import Draft
 from tailrace.sources.structure import Structure
 from tailrace.sources.table import QUARANTINE, REFUSAL, Snapshot, Table, write_records
@@ -91,9 +91,7 @@ def insert(
         if not counts and not refused:
             break
         with table.folder.draft() as spill:
-            sizes = GroupSizes(len(counts), sum(counts.values()), max(counts.values(), default=0))
-            accepted = placed.where(F.col(PARTITION).isNotNull())
-            records = numbered(accepted, [PARTITION], order, spill, sizes)
+            records = _numbered(placed.where(F.col(PARTITION).isNotNull()), counts, order, spill)
             # Losing the race for a commit shifts the offsets, but the numbering stays good.
             while head.structure == structure and not head.has_batch(writer, batch_no):
                 receipt = Receipt({p: head.next_offsets.get(p, 0) for p in counts}, counts, refused)
@@ -147,7 +145,7 @@ def apply_column_lists(rows: DataFrame, writers: DataFrame, structure: Structure
         name: F.when(refusal.isNotNull() | F.col("_supplies")[place], F.col(name))
         for place, name in enumerate(declared)
     }
-    listed = spread_join(rows, lists, ["writer_id"])
+    listed = spread_join(rows, lists, find_groups(rows, ["writer_id"]))
     return listed.withColumns(values | {REFUSAL: refusal}).drop("_fault", "_supplies")
 
 
@@ -182,6 +180,16 @@ def _placed(
     return typed.withColumn(PARTITION, partition).drop(REFUSAL), order
 
 
+def _numbered(rows: DataFrame, counts: dict[int, int], order: list[str], spill: Draft) -> DataFrame:
+    """Number each partition's rows: in one task each, or all in even runs if any is hot."""
+    spark, sizes = rows.sparkSession, list(counts.values())
+    if any(size > hot_group_rows(spark) for size in sizes):
+        return numbered(rows, Groups([PARTITION], sizes, F.lit(True)), order, spill)
+    # Left to itself, Spark would write a small insert's files one after another in one task.
+    spread = rows.repartition(min(run_count(spark, sum(sizes)), len(sizes) or 1), PARTITION)
+    return numbered(spread, Groups([PARTITION], [], F.lit(False)), order, spill)
+
+
 def _fill(
     draft: Draft,
     records: DataFrame,

@@ -26,7 +26,7 @@ from tailrace.functions.positions import (
 )
 from tailrace.operators.catalog import offset_range, offset_ranges, partition_codes
 from tailrace.plans.offset_index import offset_bitmaps, offset_block, with_page_no, without_offsets
-from tailrace.plans.skew import spread_join
+from tailrace.plans.skew import find_groups, spread_join
 from tailrace.session import cached
 from tailrace.sources.table import SEGMENT, Snapshot, Table, in_segments, write_records
 
@@ -60,7 +60,8 @@ def erase(table: Table, keys: DataFrame) -> Rewrite:
     snapshot = table.snapshot()
     places = snapshot.read_segments().select(KEY, SEGMENT, OFFSET)
     listed = keys.select(KEY).distinct().withColumn("listed", F.lit(True))
-    return _delete(table, snapshot, spread_join(places, listed, [KEY]).where("listed"))
+    marked = spread_join(places, listed, find_groups(places, [KEY]))
+    return _delete(table, snapshot, marked.where("listed"))
 
 
 def drop_superseded(table: Table, passed: SavedCursor) -> Rewrite:
@@ -118,8 +119,9 @@ def _delete(table: Table, snapshot: Snapshot, doomed: DataFrame) -> Rewrite:
     """Delete the records at the segments and offsets in `doomed`."""
     records = snapshot.read_segments()
     with cached(offset_bitmaps(doomed, [SEGMENT])) as bitmaps:
-        with_unaffected = bitmaps.unionByName(records.select(SEGMENT), allowMissingColumns=True)
-        found = with_unaffected.groupBy(SEGMENT).agg(F.sum("records"), F.count("records")).collect()
+        sizes = bitmaps.select(SEGMENT, F.bitmap_count("bitmap").alias("size"))
+        with_unaffected = sizes.unionByName(records.select(SEGMENT), allowMissingColumns=True)
+        found = with_unaffected.groupBy(SEGMENT).agg(F.sum("size"), F.count("size")).collect()
         counts = {segment: count or 0 for segment, count, _ in found}
         affected = [segment for segment, count in counts.items() if count]
         blocks = sum(blocks for _, _, blocks in found)

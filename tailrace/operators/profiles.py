@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.arithmetic import DAY, HOUR, MINUTE, micros
 from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION
 from tailrace.operators.catalog import partition_codes
 from tailrace.plans.offset_index import offset_block
+from tailrace.plans.skew import find_groups
 from tailrace.plans.windows import SplitWindow, highest
 
 # Each band with the most lateness that it takes; anything beyond is "older".
 LATENESS_BANDS = {"in_order": 0, "minute": MINUTE, "hour": HOUR, "day": DAY}
 
-# 2^15 registers give a standard error of 0.6 percent in 16 KB per day.
-DISTINCT_SKETCH_BITS = 15
+# A theta sketch of 2^14 hashes is exact up to that many keys, and errs by 0.8 percent beyond.
+DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size errs by under 0.15 percent in rank, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 2_048
 
@@ -43,7 +44,7 @@ def partition_loads(records: DataFrame, partition_count: int) -> DataFrame:
 def lateness_bands(records: DataFrame, time: str) -> DataFrame:
     """Per partition and band: how many records ran that far behind the latest time before them."""
     moments = records.select(*POSITION, micros(time).alias("moment"))
-    window = SplitWindow(moments, [PARTITION], [OFFSET], offset_block())
+    window = SplitWindow(find_groups(records, [PARTITION]), [OFFSET], offset_block())
     lateness = F.col("latest") - F.col("moment")
     band = F.when(F.col("moment").isNull(), "no_time")
     for name, limit in LATENESS_BANDS.items():
@@ -56,14 +57,15 @@ def lateness_bands(records: DataFrame, time: str) -> DataFrame:
 
 
 def daily_key_sketches(records: DataFrame, time: str) -> DataFrame:
-    """Per day: its exact `records` and a HyperLogLog sketch of its `keys`.
+    """Per day: its exact `records` and a theta sketch of its `keys`.
 
-    The sketch would ignore an empty text, which is a valid key, so it is fed hashes.
+    Unlike HyperLogLog's, its estimates depend on the set of keys alone, not on their order.
+    It would ignore an empty text, which is a valid key, so it is fed hashes.
     """
     timed = records.where(F.col(time).isNotNull())
     return timed.groupBy(F.to_date(time).alias("on_day")).agg(
         F.count("*").alias("records"),
-        F.hll_sketch_agg(F.xxhash64(KEY), DISTINCT_SKETCH_BITS).alias("keys"),
+        F.theta_sketch_agg(F.xxhash64(KEY), DISTINCT_SKETCH_BITS).alias("keys"),
     )
 
 
@@ -72,14 +74,14 @@ def active_keys(sketches: DataFrame) -> DataFrame:
 
     A day may have several sketches, such as one per load.
     """
+
+    def keys(name: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg("keys", DISTINCT_SKETCH_BITS)).alias(name)
+
+    days = sketches.groupBy("on_day").agg(F.sum("records").alias("records"), keys("day_keys"))
     in_weeks = sketches.withColumn("age", F.expr("explode(sequence(0, 6))"))
-    today = F.col("age") == 0
-    weeks = in_weeks.groupBy(F.date_add("on_day", "age").alias("on_day")).agg(
-        F.sum(F.when(today, F.col("records"))).alias("records"),
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(today, F.col("keys")), True)).alias("day_keys"),
-        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("week_keys"),
-    )
-    return weeks.where(F.col("records").isNotNull())
+    weeks = in_weeks.groupBy(F.date_add("on_day", "age").alias("on_day")).agg(keys("week_keys"))
+    return days.join(weeks, "on_day")
 
 
 def delay_quantiles(

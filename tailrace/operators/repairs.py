@@ -1,18 +1,18 @@
-"""Finding what a table lacks, compared with writers' buffers or with the table it mirrors."""
+"""Adding what a table lacks: from writers' buffers, its quarantine or the table it mirrors."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import KEY, PARTITION, POSITION
-from tailrace.operators.inserts import insert
+from tailrace.operators.inserts import Receipt, insert
 from tailrace.operators.versions import last_records
 from tailrace.plans.skew import narrowed
 from tailrace.sources.folders import Folder
-from tailrace.sources.table import REFUSAL, Table
+from tailrace.sources.table import REFUSAL, REPLAYER, Table
 
 
 def new_payloads(rows: DataFrame, stored: DataFrame, payload: Sequence[str]) -> DataFrame:
@@ -52,6 +52,19 @@ def recover_buffers(table: Table, buffers: DataFrame, row_id: str, log: Folder)
     return table.read().where(receipt.covers()).join(origins, row_id)
 
 
+def resubmit_quarantine(table: Table, mend: Callable[[DataFrame], DataFrame]) -> Receipt:
+    """Offer the quarantined rows to the table again, after `mend` has corrected them.
+
+    One commit takes them out of the quarantine and stores them, so none goes in twice.
+    Rows that are refused again stay in quarantine, as `mend` left them.
+    """
+    snapshot = table.snapshot()
+    if not snapshot.quarantined:
+        return Receipt()
+    rows = mend(snapshot.read_quarantine().drop(REFUSAL))
+    return insert(table, rows, writer=REPLAYER, batch_no=snapshot.number)
+
+
 def mirror_differences(source: DataFrame, mirror: DataFrame, payload: Sequence[str]) -> DataFrame:
     """The payloads that do not occur equally often in both tables, wherever they lie."""
     both = source.select(*payload, F.lit(True).alias("_in_source")).unionByName(

@@ -13,6 +13,7 @@ from tailrace.functions.arithmetic import quotient
 from tailrace.functions.cells import WHOLE_NUMBER, matches_whole
 from tailrace.functions.positions import BEGINNING, OFFSET, PARTITION, POSITION
 from tailrace.operators.cursors import READER_PARTITION, reader_partitions
+from tailrace.plans.skew import find_groups
 from tailrace.plans.windows import SplitWindow, highest
 
 ENTRY = rf"[0-9]{{1,9}}_{WHOLE_NUMBER}"
@@ -58,6 +59,16 @@ def restart_points(
     )
 
 
+def as_entries(cursors: DataFrame) -> DataFrame:
+    """Each reader's cursor as a list of `entries`, one per partition; `saved_offsets` reads it back.
+
+    `cursors` holds declared partitions only, which bounds the length of a list.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*POSITION)))
+    entries = F.transform(in_order, lambda place: F.concat_ws("_", place[PARTITION], place[OFFSET]))
+    return cursors.groupBy("reader").agg(entries.alias("entries"))
+
+
 def checkpoint_progress(checkpoints: DataFrame) -> DataFrame:
     """Compare each completed checkpoint with its reader's previous one.
 
@@ -67,7 +78,8 @@ def checkpoint_progress(checkpoints: DataFrame) -> DataFrame:
     completed = checkpoints.where("completed")
     ids = completed.select("reader", "checkpoint_id")
     number = F.col("checkpoint_id")
-    window = SplitWindow(ids, ["reader"], ["checkpoint_id"], quotient(number, IDS_PER_SLICE))
+    by_reader = find_groups(ids, ["reader"])
+    window = SplitWindow(by_reader, ["checkpoint_id"], quotient(number, IDS_PER_SLICE))
     steps = window.running(ids, previous_id=highest(number).before()).dropna(subset="previous_id")
 
     # A step looks up both of its ends in one join, so that every list is parsed only once.

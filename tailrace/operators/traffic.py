@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
-from tailrace.functions.arithmetic import hour_start
 from tailrace.functions.positions import PARTITION
+from tailrace.plans.windows import with_every_step
 
 RUN_HOURS = 3
 # Even an hour that has always been silent may see a stray record.
@@ -28,12 +28,12 @@ def hourly_counts(records: DataFrame, time: str, first_day: date, days: int) ->
     require_positive(days=days)
     start = F.lit(first_day).cast("timestamp_ntz")
     in_period = (F.col(time) >= start) & (F.col(time) < start + timedelta(days=days))
-    counts = records.where(in_period).groupBy(PARTITION, hour_start(time).alias("hour_start")).count()
-    hours = counts.groupBy(PARTITION).agg(F.sum("count").alias("all_records")).where("all_records > 0")
-    hours = hours.select(PARTITION, F.expr(f"explode(sequence(0, {24 * days - 1}))").alias("hour_no"))
-    hours = hours.select(PARTITION, (start + F.make_dt_interval(hours="hour_no")).alias("hour_start"))
-    return hours.join(counts, [PARTITION, "hour_start"], "left").select(
-        PARTITION, "hour_start", F.zeroifnull("count").alias("records")
+    hour_no = (24 * F.datediff(time, F.lit(first_day)) + F.hour(time)).alias("hour_no")
+    counts = records.where(in_period).groupBy(PARTITION, hour_no).count()
+    return with_every_step(counts, PARTITION, "hour_no", 0, 24 * days - 1).select(
+        PARTITION,
+        (start + F.make_dt_interval(hours="hour_no")).alias("hour_start"),
+        F.zeroifnull("count").alias("records"),
     )
 
 
@@ -150,9 +150,7 @@ def _surprise(count: Column, expected: Column, variance: Column) -> Column:
 
 
 def _with_calendar(hours: DataFrame) -> DataFrame:
-    """Add `weekday` and `hour`; one shuffle here serves every later step per partition."""
-    calendar = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}
-    return hours.repartition(PARTITION).withColumns(calendar)
+    return hours.withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
 
 
 def _profile(counts: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tailrace.functions.arithmetic import MINUTE, micros, quotient
 from tailrace.functions.positions import KEY, OFFSET, PARTITION, SavedCursor, after, recency
 from tailrace.plans.offset_index import offset_block
+from tailrace.plans.skew import find_groups, narrowed
 from tailrace.plans.windows import SplitWindow, as_of, highest, lowest, total
 
 
@@ -65,7 +66,7 @@ def net_changes(
 def version_history(records: DataFrame, tracked: Sequence[str], time: str) -> DataFrame:
     """One row per stretch in which a key's `tracked` values stayed the same, with its validity."""
     versions = records.select(KEY, OFFSET, PARTITION, time, F.struct(*tracked).alias("state"))
-    window = SplitWindow(versions, [KEY], [OFFSET, PARTITION], offset_block())
+    window = SplitWindow(find_groups(records, [KEY]), [OFFSET, PARTITION], offset_block())
     compared = window.running(versions, previous=highest(F.struct(OFFSET, PARTITION, "state")).before())
     openings = compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
     return window.running(
@@ -95,5 +96,6 @@ def with_version_at(rows: DataFrame, time: str, timeline: DataFrame) -> DataFram
     in_effect = highest(F.when(F.col("_version").isNotNull(), F.struct("_moment", "_version")))
     questions = rows.withColumn("_moment", micros(time))
     minute = quotient(F.col("_moment"), MINUTE)
-    found = as_of(questions, timeline, [KEY], "_moment", minute, _in_effect=in_effect)
+    versions = narrowed(timeline, rows, [KEY])
+    found = as_of(questions, versions, [KEY], "_moment", minute, _in_effect=in_effect)
     return found.select(*rows.columns, "_in_effect._version.*")

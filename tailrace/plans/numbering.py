@@ -1,6 +1,6 @@
 """Gapless row numbers per group, however large a group is and however many rows tie.
 
-A window gives each group to one task. Large inputs are instead cut into evenly sized *runs*
+A window gives each group to one task. Hot groups are instead cut into evenly sized *runs*
 along group and order, and each run counts on from the runs before it.
 """
 
@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from tailrace.functions.arithmetic import micros
-from tailrace.session import broadcast_rows, hot_group_rows
+from tailrace.plans.skew import Groups
+from tailrace.session import broadcast_rows
 from tailrace.sources.folders import Folder
 
 ROW_NO = "_row_no"
@@ -26,55 +26,41 @@ MAX_RUNS = 100_000
 CELLS_PER_RUN = 8
 
 
-class GroupSizes(NamedTuple):
-    """How many groups and rows there are, and how many rows the largest group has."""
-
-    groups: int
-    rows: int
-    largest: int
-
-
-def group_sizes(rows: DataFrame, group: Sequence[str]) -> GroupSizes:
-    """Measure the groups in one pre-aggregated pass."""
-    found = rows.groupBy(*group).count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    return GroupSizes(*(value or 0 for value in found))
-
-
-def numbered(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    spill: Folder,
-    sizes: GroupSizes | None = None,
-) -> DataFrame:
+def numbered(rows: DataFrame, groups: Groups, order: Sequence[str], spill: Folder) -> DataFrame:
     """Add `ROW_NO`, counting from 0 in each group by `order`. Ties are numbered in any order.
 
     The rows are shuffled once and come out in stretches of rising numbers. The group columns
     must be whole numbers and not null. The result may read from the new folder `spill`,
     which must stay for as long as the result is used.
     """
-    spark, group = rows.sparkSession, list(group)
-    sizes = sizes or group_sizes(rows, group)
-    runs = min(max(spark.sparkContext.defaultParallelism, sizes.rows // ROWS_PER_RUN), MAX_RUNS)
-    if sizes.largest <= hot_group_rows(spark):
-        in_order = Window.partitionBy(*group).orderBy(*(order or group))
-        whole_groups = rows.repartition(max(1, min(runs, sizes.groups)), *group)
-        return whole_groups.withColumn(ROW_NO, F.row_number().over(in_order).cast("long") - 1)
-    counted = _by_counted_cells(rows, group, order, sizes, runs)
-    return _by_written_runs(rows, group, order, sizes, runs, spill) if counted is None else counted
+    in_order = Window.partitionBy(*groups.columns).orderBy(*(order or groups.columns))
+    row_no = F.row_number().over(in_order).cast("long") - 1
+    if not groups.hot_sizes:
+        return rows.withColumn(ROW_NO, row_no)
+    hot, runs = rows.where(groups.is_hot), run_count(rows.sparkSession, sum(groups.hot_sizes))
+    in_runs = _by_counted_cells(hot, groups, order, runs)
+    if in_runs is None:
+        in_runs = _by_written_runs(hot, groups.columns, order, runs, spill)
+    return in_runs.unionByName(rows.where(~groups.is_hot).withColumn(ROW_NO, row_no))
+
+
+def run_count(spark: SparkSession, rows: int) -> int:
+    """Enough runs to keep every core busy, and to let each be sorted in memory."""
+    return min(max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_RUN), MAX_RUNS)
 
 
 def _by_counted_cells(
-    rows: DataFrame, group: list[str], order: Sequence[str], sizes: GroupSizes, runs: int
+    rows: DataFrame, groups: Groups, order: Sequence[str], runs: int
 ) -> DataFrame | None:
     """Count the rows in small cells that depend on their values alone, and pack those into runs.
 
-    Returns None if the values cannot tell enough rows apart, or the cells would be too many
-    to broadcast.
+    Returns None if the values cannot tell enough rows apart, or if it would take more cells
+    than may be broadcast.
     """
-    spark, run_size = rows.sparkSession, math.ceil(sizes.rows / runs)
-    cell_count = min(CELLS_PER_RUN * runs, broadcast_rows(spark) // sizes.groups)
-    celled = _with_cell(rows, order, cell_count) if sizes.largest <= cell_count * run_size else None
+    spark, group, sizes = rows.sparkSession, groups.columns, groups.hot_sizes
+    run_size = math.ceil(sum(sizes) / runs)
+    cell_count = min(CELLS_PER_RUN * runs, broadcast_rows(spark) // len(sizes))
+    celled = _with_cell(rows, order, cell_count) if max(sizes) <= cell_count * run_size else None
     if celled is None:
         return None
     cell = [*group, "_cell"]
@@ -89,7 +75,7 @@ def _by_counted_cells(
     plan = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(cells, preserve_index=False)))
     return (
         celled.join(plan, cell, "left")
-        .repartitionById(runs, "_run")
+        .repartitionById(max(cells["_run"].tolist(), default=0) + 1, "_run")
         .sortWithinPartitions(*group, *order)
         .select(*rows.columns, (_place_in_task() + F.col("_shift")).alias(ROW_NO))
     )
@@ -109,18 +95,13 @@ def _with_cell(rows: DataFrame, order: Sequence[str], cell_count: int) -> DataFr
             return None
     led = rows.withColumn("_lead", F.coalesce(lead, F.lit(-(2**63))).cast("double"))
     ranks = [step / cell_count for step in range(1, cell_count + 1)]
-    borders = sorted(set(led.approxQuantile("_lead", ranks, 1 / (2 * cell_count))))
-    splits = [-math.inf, *borders, math.inf]
+    borders = led.approxQuantile("_lead", ranks, 1 / (2 * cell_count)) or [0.0]
+    splits = [-math.inf, *sorted(set(borders)), math.inf]
     return Bucketizer(splits=splits, inputCol="_lead", outputCol="_cell").transform(led)
 
 
 def _by_written_runs(
-    rows: DataFrame,
-    group: list[str],
-    order: Sequence[str],
-    sizes: GroupSizes,
-    runs: int,
-    spill: Folder,
+    rows: DataFrame, group: list[str], order: Sequence[str], runs: int, spill: Folder
 ) -> DataFrame:
     """Range-sort into runs, parting even identical rows by the task that they come from.
 
@@ -139,10 +120,9 @@ def _by_written_runs(
     )
     last_row_no = F.sum("_size").over(Window.partitionBy(*group).orderBy("_run")) - 1
     shifts = pieces.select(*group, "_run", (last_row_no - F.col("_last_place")).alias("_shift"))
-    if sizes.groups + runs <= broadcast_rows(rows.sparkSession):
-        shifts = F.broadcast(shifts)
     row_no = (F.col("_place") + F.col("_shift")).alias(ROW_NO)
-    return written.join(shifts, [*group, "_run"]).select(*rows.columns, row_no)
+    # There are no more pieces than hot groups plus runs, and both numbers are capped.
+    return written.join(F.broadcast(shifts), [*group, "_run"]).select(*rows.columns, row_no)
 
 
 def _place_in_task() -> Column:

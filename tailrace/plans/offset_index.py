@@ -1,8 +1,9 @@
-"""Counting and selecting records by position without sorting them.
+"""Counting and selecting records by position without shuffling them.
 
-Offsets have gaps, so "the next 500 records" is not a matter of subtraction. The index keeps
-one bit per offset, in blocks that are pre-aggregated in the scan: a trillion records come
-down to some thirty million rows before anything is shuffled.
+Offsets have gaps, so "the next 500 records" is not a matter of subtraction. Records are
+therefore counted per block of offsets, and where a border falls inside a block, a bitmap of
+that block settles it. Both are pre-aggregated in the scan: a trillion records come down to
+some thirty million rows.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.arithmetic import quotient
 from tailrace.functions.positions import OFFSET, PARTITION, Cursor
-from tailrace.plans.skew import spread_join
+from tailrace.plans.skew import find_groups, narrowed, spread_join
 from tailrace.session import broadcast_rows
 
 # The size of the bitmaps that Spark's bitmap functions build.
 BLOCK_BITS = 15
 BLOCK_SIZE = 1 << BLOCK_BITS
-BLOCK_BYTES = BLOCK_SIZE // 8
 BLOCK = "_block"
 
 # A broadcast block mask takes about as much memory as this many narrow rows.
@@ -33,22 +33,31 @@ def offset_block(offset: str = OFFSET) -> Column:
 
 
 def offset_bitmaps(positions: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group and occupied block: a `bitmap` of its offsets and their number, `records`."""
-    blocks = positions.groupBy(*group, offset_block().alias(BLOCK)).agg(
-        F.bitmap_construct_agg(_bit(OFFSET)).alias("bitmap")
-    )
-    return blocks.withColumn("records", F.bitmap_count("bitmap"))
+    """Per group and occupied block, a `bitmap` with one bit set for each of its offsets."""
+    blocks = positions.groupBy(*group, offset_block().alias(BLOCK))
+    return blocks.agg(F.expr(f"bitmap_construct_agg({_bit(OFFSET)})").alias("bitmap"))
 
 
 def page_ends(records: DataFrame, page_size: int, max_pages: int) -> list[Cursor]:
     """Where the first pages end, if each takes `page_size` records from every partition.
 
-    One pass plans them all, and at most `max_pages` offsets per partition are collected.
+    At most two passes plan them all, and at most `max_pages` rows per partition are collected.
     A page has no entry for the partitions that ran out before it.
     """
-    parts = _page_parts(records, page_size, max_pages)
+    first_page = quotient(F.col("earlier"), page_size)
+    fills_page = quotient(F.expr("earlier + records"), page_size) > first_page
+    blocks = _counted_blocks(records).where((first_page < max_pages) & (fills_page | F.col("is_last")))
+    borders = blocks.toArrow()
+    if all(b["is_last"] and b["earlier"] + b["records"] <= page_size for b in borders.to_pylist()):
+        only_page = {block[PARTITION]: block["highest"] for block in borders.to_pylist()}
+        return [only_page] if only_page else []
+
+    blocks = F.broadcast(records.sparkSession.createDataFrame(borders))
+    inside = records.withColumn(BLOCK, offset_block()).join(blocks, [PARTITION, BLOCK])
+    bitmaps = offset_bitmaps(inside, [PARTITION, "earlier", "records", "is_last"])
+    parts = _page_parts(bitmaps, page_size, max_pages).where("ends_page")
     ends: dict[int, Cursor] = {}
-    for code, page, last in parts.groupBy(PARTITION, "page").max("last_offset").collect():
+    for page, code, last in parts.select("page", PARTITION, "last_offset").collect():
         ends.setdefault(page, {})[code] = last
     return [ends[page] for page in sorted(ends)]
 
@@ -59,12 +68,14 @@ def with_page_no(records: DataFrame, page_size: int, name: str, max_blocks: int)
     `max_blocks` is an upper bound on the occupied blocks. If it is small, nothing but the
     index is shuffled.
     """
-    parts = _page_parts(records, page_size).withColumnsRenamed(
-        {"page": name, "first_offset": "_first", "last_offset": "_last"}
+    place = [PARTITION, BLOCK]
+    blocks = offset_bitmaps(records, [PARTITION]).join(_counted_blocks(records), place)
+    parts = _page_parts(blocks, page_size).selectExpr(
+        *place, f"page AS `{name}`", "first_offset AS _first", "last_offset AS _last"
     )
     if max_blocks * (2 + BLOCK_SIZE // page_size) <= broadcast_rows(records.sparkSession):
         parts = F.broadcast(parts)
-    located = records.withColumn(BLOCK, offset_block()).join(parts, [PARTITION, BLOCK])
+    located = records.withColumn(BLOCK, offset_block()).join(parts, place)
     return located.where(f"{OFFSET} BETWEEN _first AND _last").select(*records.columns, name)
 
 
@@ -74,19 +85,24 @@ def count_above(
     """Add column `name`: how many of the group's `positions` lie strictly above `cursor`.
 
     Each row of `cursors` looks up one block, so the work is their sum, not their product.
+    The group's highest offset comes along as `end_offset`.
     """
     place = [*group, BLOCK]
-    asked = cursors.withColumns({BLOCK: offset_block(cursor), "_bit": _bit(cursor).cast("int")})
-    bits = positions.select(*group, offset_block().alias(BLOCK), _bit(OFFSET).alias("bit"))
-    blocks = (
-        bits.unionByName(asked.select(*place), allowMissingColumns=True)
+    asked = cursors.withColumn(BLOCK, offset_block(cursor))
+    stored = positions.select(*group, offset_block().alias(BLOCK), OFFSET)
+    whole_group = Window.partitionBy(*group)
+    counts = (
+        stored.unionByName(asked.select(*place), allowMissingColumns=True)
         .groupBy(*place)
-        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        .agg(
+            F.sum(F.count(OFFSET)).over(whole_group.orderBy(F.desc(BLOCK))).alias("_onward"),
+            F.max(F.max(OFFSET)).over(whole_group).alias("end_offset"),
+        )
     )
-    from_the_end = Window.partitionBy(*group).orderBy(F.desc(BLOCK))
-    blocks = blocks.withColumn("_onward", F.sum(F.bitmap_count("bitmap")).over(from_the_end))
-    above = F.expr(f"_onward - {_bits_through('_bit')}")
-    return spread_join(asked, blocks, place).select(*cursors.columns, above.alias(name))
+    blocks = counts.join(offset_bitmaps(narrowed(stored, asked, place), group), place, "left")
+    above = F.expr(f"_onward - coalesce({_bits_through(_bit(cursor))}, 0)")
+    found = spread_join(asked, blocks, find_groups(asked, place))
+    return found.select(*cursors.columns, "end_offset", above.alias(name))
 
 
 def without_offsets(
@@ -96,37 +112,48 @@ def without_offsets(
 
     Unlike an anti-join by key, this cannot skew, and it keeps neighbouring records together.
     """
-    mask = F.expr(f"transform(sequence(0, {BLOCK_BYTES - 1}), n -> smallint({_byte('n')}))")
+    mask = F.expr(f"transform(sequence(0, {BLOCK_SIZE // 8 - 1}), n -> smallint({_byte('n')}))")
     masks = bitmaps.select(*group, BLOCK, mask.alias("_mask"))
     if blocks * ROWS_PER_MASK <= broadcast_rows(records.sparkSession):
         masks = F.broadcast(masks)
-    is_set = f"getbit(_mask[int(({OFFSET} & {BLOCK_SIZE - 1}) div 8)], int({OFFSET} & 7)) <=> 1"
+    is_set = f"getbit(_mask[shiftright({_bit(OFFSET)}, 3)], {_bit(OFFSET)} & 7) <=> 1"
     masked = records.withColumn(BLOCK, offset_block()).join(masks, [*group, BLOCK], "left")
     return masked.where(f"NOT ({is_set})").select(*records.columns)
 
 
-def _page_parts(records: DataFrame, page_size: int, max_pages: int | None = None) -> DataFrame:
-    """Per block and `page` with records in it, that page's first and last offset there."""
-    through = F.sum("records").over(Window.partitionBy(PARTITION).orderBy(BLOCK))
-    blocks = offset_bitmaps(records, [PARTITION]).withColumn("earlier", through - F.col("records"))
+def _counted_blocks(records: DataFrame) -> DataFrame:
+    """Per block: its `records`, its `highest` offset, and how many lie `earlier` in the partition."""
+    blocks = records.groupBy(PARTITION, offset_block().alias(BLOCK)).agg(
+        F.count("*").alias("records"), F.max(OFFSET).alias("highest")
+    )
+    in_order = Window.partitionBy(PARTITION).orderBy(BLOCK)
+    return blocks.select(
+        "*",
+        (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
+        F.lead(BLOCK).over(in_order).isNull().alias("is_last"),
+    )
+
+
+def _page_parts(blocks: DataFrame, page_size: int, max_pages: int | None = None) -> DataFrame:
+    """Per counted block with a bitmap, each `page` in it, and that page's offsets there."""
     first_page = quotient(F.col("earlier"), page_size)
     last_page = quotient(F.expr("earlier + records - 1"), page_size)
     if max_pages is not None:
-        blocks = blocks.where(first_page < max_pages)
         last_page = F.least(last_page, F.lit(max_pages - 1))
-    first_bit = _nth_bit(f"greatest(page * {page_size} - earlier + 1, 1)")
-    last_bit = _nth_bit(f"least((page + 1) * {page_size} - earlier, records)")
+    before_page, through_page = f"page * {page_size} - earlier", f"(page + 1) * {page_size} - earlier"
     return blocks.withColumn("page", F.explode(F.sequence(first_page, last_page))).selectExpr(
         PARTITION,
         BLOCK,
         "page",
-        f"{BLOCK} * {BLOCK_SIZE} + {first_bit} AS first_offset",
-        f"{BLOCK} * {BLOCK_SIZE} + {last_bit} AS last_offset",
+        f"{_nth_offset(f'greatest({before_page}, 0) + 1')} AS first_offset",
+        f"{_nth_offset(f'least({through_page}, records)')} AS last_offset",
+        f"is_last OR {through_page} <= records AS ends_page",
     )
 
 
-def _bit(offset: str) -> Column:
-    return F.col(offset).bitwiseAND(BLOCK_SIZE - 1)
+def _bit(offset: str) -> str:
+    """SQL for the place of an offset within its block."""
+    return f"int(`{offset}` & {BLOCK_SIZE - 1})"
 
 
 def _byte(index: str) -> str:
@@ -141,8 +168,9 @@ def _bits_through(bit: str) -> str:
     return f"(bitmap_count(substring(bitmap, 1, {whole_bytes})) + {in_last_byte})"
 
 
-def _nth_bit(count: str) -> str:
-    """SQL for the lowest bit of `bitmap` through which `count` bits are set, by bisection."""
+def _nth_offset(count: str) -> str:
+    """SQL for the offset of the block's record number `count`, from 1, found by bisection."""
     steps = ", ".join(str(BLOCK_SIZE >> halvings) for halvings in range(1, BLOCK_BITS + 1))
     too_few = f"{_bits_through('low + step - 1')} < {count}"
-    return f"aggregate(array({steps}), 0, (low, step) -> if({too_few}, low + step, low))"
+    bit = f"aggregate(array({steps}), 0, (low, step) -> if({too_few}, low + step, low))"
+    return f"{BLOCK} * {BLOCK_SIZE} + {bit}"

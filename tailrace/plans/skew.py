@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,74 +11,78 @@ from pyspark.sql import functions as F
 
 from tailrace.session import broadcast_rows, hot_group_rows
 
-MAX_HOT_GROUPS = 2_000
+MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 4_096
 
 
 @dataclass(frozen=True)
-class HotGroups:
-    """The largest groups among those too big for one task, known by their hashes.
-
-    A cold group that shares a hash is merely treated as hot, which never changes a result.
+class Groups:
+    """How some rows are grouped, and which of the groups are too big for one task.
+
+    Attributes:
+        columns: The columns that form a group.
+        hot_sizes: The row counts of the hot groups, or of the `MAX_HOT_GROUPS` largest.
+        is_hot: True for the rows of those groups. It may be true for other rows as well,
+            which costs a little time but never changes a result.
     """
 
-    columns: Sequence[str]
-    hashes: Sequence[int]
-    largest: int
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
+    columns: list[str]
+    hot_sizes: list[int]
+    is_hot: Column
 
-    def contains_row(self) -> Column:
-        """Whether the row belongs to a listed group."""
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({_listed(self.columns)}) IN ({hashes})")
+    @property
+    def may_be_hot(self) -> Column:
+        """Like `is_hot`, but true for every row if the hot groups were too many to list."""
+        return self.is_hot if len(self.hot_sizes) < MAX_HOT_GROUPS else F.lit(True)
 
-    def may_contain_row(self) -> Column:
-        """Like `contains_row`, but true for every row if there were too many groups to list."""
-        return self.contains_row() if len(self.hashes) < MAX_HOT_GROUPS else F.lit(True)
+    def refined(self, rows: DataFrame, *columns: str) -> Groups:
+        """Divide the groups further by `columns`. Only the hot ones need to be counted again."""
+        if not self.hot_sizes:
+            return Groups([*self.columns, *columns], [], self.is_hot)
+        return find_groups(rows.where(self.may_be_hot), [*self.columns, *columns])
 
 
-def hot_groups(rows: DataFrame, columns: Sequence[str]) -> HotGroups:
-    """Count the groups in a pass that reads only `columns` and pre-aggregates their hashes."""
-    sizes = rows.groupBy(F.xxhash64(*columns)).count()
+def find_groups(rows: DataFrame, columns: Sequence[str]) -> Groups:
+    """Count the groups, in a pass that reads only `columns` and pre-aggregates their hashes."""
+    sizes = rows.groupBy(F.expr(_hash_of(columns))).count()
     hot = sizes.where(F.col("count") > hot_group_rows(rows.sparkSession))
-    found = hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
-    return HotGroups(columns, [group for group, _ in found], found[0][1] if found else 0)
+    found = dict(hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS))
+    hashes = ", ".join(f"{value}L" for value in found)
+    is_hot = F.expr(f"{_hash_of(columns)} IN ({hashes})" if found else "false")
+    return Groups(list(columns), list(found.values()), is_hot)
 
 
-def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotGroups | None = None
-) -> DataFrame:
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Groups) -> DataFrame:
     """Left-join `rows` to a `lookup` that has at most one row per key, of the same types.
 
     A hot key's rows are salted with the number of the task they come from, and only that
     key's lookup row is repeated. The salt does not depend on row order, so a task that is
     run again after losing its executor salts its rows the same way.
     """
-    hot = hot_groups(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(on), "left")
-    salts = min(MAX_SALTS, 8 * -(-hot.largest // hot_group_rows(rows.sparkSession)))
-    copies = F.when(hot.contains_row(), salts).otherwise(1)
+    if not keys.hot_sizes:
+        return rows.join(lookup, keys.columns, "left")
+    tasks_needed = math.ceil(max(keys.hot_sizes) / hot_group_rows(rows.sparkSession))
+    copies = F.when(keys.is_hot, min(8 * tasks_needed, MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(repeated, [*on, "_salt"], "left").drop("_salt")
+    return salted.join(repeated, [*keys.columns, "_salt"], "left").drop("_salt")
 
 
 def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Shed most rows of `history` that cannot match `batch`, before they reach a shuffle.
 
     The batch is broadcast as a Bloom filter of a fixed number of 64-bit words. The larger
-    the batch, the more rows slip through in vain, but a matching row is never shed.
+    the batch, the more rows slip through in vain, but a matching row is never shed. The
+    columns `on` must have the same types on both sides.
     """
-    hashed = f"xxhash64({_listed(on)})"
+    hashed = _hash_of(on)
     word = F.expr(f"pmod({hashed}, {max(1, broadcast_rows(batch.sparkSession))})")
-    bits = F.expr(f"shiftleft(1L, int({hashed} >>> 58)) | shiftleft(1L, int({hashed} >>> 52) & 63)")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (52, 58)))
     words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return history.join(F.broadcast(words), may_match, "left_semi")
 
 
-def _listed(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in columns)
+def _hash_of(columns: Sequence[str]) -> str:
+    quoted = ", ".join(f"`{name}`" for name in columns)
+    return f"xxhash64({quoted})"

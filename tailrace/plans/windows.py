@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tailrace.plans.skew import hot_groups, spread_join
+from tailrace.plans.skew import Groups, find_groups, spread_join
 
 SLICE = "_slice"
 ASKING = "_asking"
@@ -54,34 +54,32 @@ def lowest(value: Column) -> Fold:
 
 
 class SplitWindow:
-    """An ordered window over the groups of `rows`.
+    """An ordered window over `groups`.
 
     Args:
-        rows: Counted once, here, to find the hot groups.
-        group: The columns that form a group. None may be null; wrap nullable ones in a struct.
+        groups: None of its columns may be null; wrap nullable ones in a struct.
         order: The columns that order a group.
-        slices: Cuts a hot group into pieces that fit a task. It must never fall as `order` rises.
+        slices: Cuts a hot group into pieces that fit a task. It must not fall as `order` rises.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: Column):
-        self.hot = hot_groups(rows, group)
-        self._group = list(group)
+    def __init__(self, groups: Groups, order: Sequence[str], slices: Column):
+        self._groups = groups
+        self._group = groups.columns
         self._order = list(order)
         self._slices = slices
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold to `rows`: the counted rows, or rows derived from them."""
-        if not self.hot:
-            return rows.withColumns({name: self._within(self._group, f) for name, f in folds.items()})
-        is_hot = self.hot.may_contain_row()
-        piece = [*self._group, SLICE]
+        """Add one column per fold to `rows`."""
+        if not self._groups.hot_sizes:
+            return rows.withColumns({n: self._within(self._group, f) for n, f in folds.items()})
+        is_hot, piece = self._groups.may_be_hot, [*self._group, SLICE]
         sliced = rows.withColumn(SLICE, F.when(is_hot, self._slices).otherwise(0))
         carried = self._carried_in(sliced.where(is_hot), folds)
-        columns = {
-            name: fold.merge(F.col(f"_carried_{name}"), self._within(piece, fold))
+        folded = (
+            fold.merge(F.col(f"_carried_{name}"), self._within(piece, fold)).alias(name)
             for name, fold in folds.items()
-        }
-        return sliced.join(carried, piece, "left").withColumns(columns).select(*rows.columns, *folds)
+        )
+        return sliced.join(carried, piece, "left").select(*rows.columns, *folded)
 
     def _within(self, piece: list[str], fold: Fold) -> Column:
         return fold.aggregate(fold.value).over(_frame(piece, self._order, fold))
@@ -114,8 +112,8 @@ def as_of(
     be null where the columns that only `facts` has are null. To look forward instead of
     back, negate the points.
     """
-    groups = questions.select(*group).unionByName(facts.select(*group))
-    window = SplitWindow(groups, group, [point, ASKING], slices)
+    groups = find_groups(questions.select(*group).unionByName(facts.select(*group)), group)
+    window = SplitWindow(groups, [point, ASKING], slices)
 
     def answered(asked: DataFrame) -> DataFrame:
         timeline = facts.withColumn(ASKING, F.lit(False)).unionByName(
@@ -123,12 +121,25 @@ def as_of(
         )
         return window.running(timeline, **folds).where(ASKING).select(*asked.columns, *folds)
 
-    spot = [*group, point]
-    crowded = window.hot and hot_groups(questions.where(window.hot.may_contain_row()), spot)
-    if not crowded:
+    spots = groups.refined(questions, point)
+    if not spots.hot_sizes:
         return answered(questions)
     # No slice can part questions about one and the same point, so each is asked only once.
-    return spread_join(questions, answered(questions.select(*spot).distinct()), spot, crowded)
+    return spread_join(questions, answered(questions.select(*spots.columns).distinct()), spots)
+
+
+def with_every_step(rows: DataFrame, group: str, step: str, first: int, last: int) -> DataFrame:
+    """Give each group a row for every `step` from `first` to `last`; added rows are otherwise null.
+
+    `rows` has at most one row per group and step, all within that range.
+    """
+    in_order = Window.partitionBy(group).orderBy(step)
+    start = F.when(F.lag(step).over(in_order).isNull(), first).otherwise(F.col(step))
+    end = F.coalesce(F.lead(step).over(in_order) - 1, F.lit(last))
+    spread = rows.withColumn("_step", F.sequence(start, end)).withColumn("_step", F.explode("_step"))
+    is_given = F.col("_step") == F.col(step)
+    blanked = {name: F.when(is_given, F.col(name)) for name in rows.columns if name != group}
+    return spread.withColumns(blanked | {step: F.col("_step")}).drop("_step")
 
 
 def _frame(piece: list[str], order: list[str], fold: Fold) -> WindowSpec:

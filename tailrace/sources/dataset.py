@@ -6,6 +6,7 @@ about its readers and writers. Its stored tables are read and tailed in place.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -105,12 +106,13 @@ class Dataset:
         if steps == 1:
             return _stream_files(files, schema)
         rows = files.read(schema)
-        if len(rows.inputFiles()) < steps:
+        file_count = len(rows.inputFiles())
+        if file_count < steps:
             files = work_folder(self.spark, name)
-            rows.write.option("maxRecordsPerFile", -(-rows.count() // steps)).parquet(files.path)
-            rows = files.read(schema)
-        files_per_step = max(1, len(rows.inputFiles()) // steps)
-        return _stream_files(files, schema, maxFilesPerTrigger=files_per_step)
+            rows_per_file = math.ceil(rows.count() / steps)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.path)
+            file_count = len(files.names("part-"))
+        return _stream_files(files, schema, maxFilesPerTrigger=max(1, file_count // steps))
 
     def table(self, name: str) -> ExportedTable:
         """A table that the catalog declares. One without a file is empty."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tailrace.functions.positions import ENVELOPE, KEY, OFFSET, PARTITION
 from tailrace.plans.offset_index import offset_block
-from tailrace.plans.skew import narrowed
+from tailrace.plans.skew import find_groups, narrowed
 from tailrace.plans.windows import SplitWindow, highest
 from tailrace.sources.feed import Feed
 from tailrace.sources.folders import Folder
@@ -44,7 +44,7 @@ class ValueChanges:
         return self._changes.read()
 
     def _changes_in(self, values: DataFrame, fetch_no: int) -> DataFrame:
-        window = SplitWindow(values, SERIES, [OFFSET], offset_block())
+        window = SplitWindow(find_groups(values, SERIES), [OFFSET], offset_block())
         if fetch_no > 0:
             # A carried-over value comes first in its series, so it is never a change itself.
             values = values.unionByName(narrowed(self._last.read(), values, SERIES))

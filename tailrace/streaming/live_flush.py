@@ -19,7 +19,7 @@ from tailrace.errors import require_positive
 from tailrace.functions.arithmetic import quotient
 from tailrace.operators.flushes import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_MS
 from tailrace.plans.numbering import ROW_NO, numbered
-from tailrace.plans.skew import spread_join
+from tailrace.plans.skew import find_groups, spread_join
 from tailrace.sources.feed import Feed
 from tailrace.streaming import runs
 from tailrace.streaming.sink import Sink
@@ -115,13 +115,13 @@ class LiveFlush:
         if self._holding:
             held = self._buffer.read_batch(self._latest).where("flush_reason IS NULL")
             rows = rows.unionByName(held.select(*rows.columns))
-        count = self._flush_count
+        count, by_writer = self._flush_count, find_groups(rows, [self._writer])
         with self._sink.checkpoint.draft() as spill:
-            queued = numbered(rows, [self._writer], ["_since", *self._sink.order_by], spill)
+            queued = numbered(rows, by_writer, ["_since", *self._sink.order_by], spill)
             full = rows.groupBy(self._writer).agg(quotient(F.count("*"), count).alias("_full"))
             batch = quotient(F.col(ROW_NO), count)
             reason = F.when(batch < F.col("_full"), "count").when(F.lit(is_due), "time")
-            decided = spread_join(queued, full, [self._writer]).select(
+            decided = spread_join(queued, full, by_writer).select(
                 *self._columns,
                 "_since",
                 F.lit(poll_no).cast("long").alias("flush_poll"),

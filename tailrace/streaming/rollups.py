@@ -186,4 +186,4 @@ class HeavyKeys(ResultTable):
         keys = summary.where(F.col(KEY).isNotNull())
         estimates = keys.select(KEY, F.col("counter").alias("estimated_records"), total.alias("total"))
         least_share = self._share - 1 / (self._counters + 1)
-        return estimates.where(F.col("estimated_records") >= F.floor(F.col("total") * least_share))
+        return estimates.where(F.col("estimated_records") >= F.col("total") * least_share)

@@ -123,7 +123,7 @@ def test_count_above(skewed, stored, asked):
         ["partition_code"],
         "start",
         "above",
-    )
+    ).drop("end_offset")
     assert bag(counted) == bag((p, c, sum(q == p and o > c for q, o in stored)) for p, c in cursors)
 
 

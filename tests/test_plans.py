@@ -18,7 +18,6 @@ READ_ONLY_JOBS = (
     "audit_key_placement",
     "audit_offset_gaps",
     "changes_since_cursor",
-    "cursor_for_time",
     "describe_table",
     "detect_load_anomalies",
     "find_resent_records",

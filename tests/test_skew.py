@@ -42,17 +42,28 @@ def largest_share_of_a_task(rows) -> float:
 )
 def test_numbering_follows_the_order(skewed, tmp_path, order, is_spilled):
     spill = Folder(skewed, tmp_path / "spill")
-    result = numbered(lopsided(skewed, o=order), ["g"], ["o", "id"], spill)
+    rows = lopsided(skewed, o=order)
+    result = numbered(rows, skew.find_groups(rows, ["g"]), ["o", "id"], spill)
     expected = F.expr("row_number() OVER (PARTITION BY g ORDER BY o, id) - 1")
-    assert bag(result) == bag(lopsided(skewed, o=order).withColumn(ROW_NO, expected))
+    assert bag(result) == bag(rows.withColumn(ROW_NO, expected))
     assert spill.exists() == is_spilled
     assert largest_share_of_a_task(result) < 0.6
 
 
+def test_numbering_of_hot_and_cold_groups_together(skewed, tmp_path):
+    rows = lopsided(skewed, g="if(id % 3 = 0, -1, id div 4)")
+    groups = skew.find_groups(rows, ["g"])
+    assert groups.hot_sizes == [1_000]
+    expected = rows.withColumn(ROW_NO, F.expr("row_number() OVER (PARTITION BY g ORDER BY id) - 1"))
+    for kept in ("true", "g >= 0"):
+        result = numbered(rows.where(kept), groups, ["id"], Folder(skewed, tmp_path / "spill"))
+        assert bag(result) == bag(expected.where(kept))
+
+
 @pytest.mark.parametrize("payload", ["id", "0", "map(id, id)"])
 def test_numbering_without_an_order_spreads_even_identical_rows(skewed, tmp_path, payload):
     rows = lopsided(skewed, payload=payload).drop("id")
-    result = numbered(rows, ["g"], [], Folder(skewed, tmp_path / "spill"))
+    result = numbered(rows, skew.find_groups(rows, ["g"]), [], Folder(skewed, tmp_path / "spill"))
     sizes = Counter(values(rows, "g"))
     assert bag(result.select("g", ROW_NO)) == bag((g, n) for g in sizes for n in range(sizes[g]))
     assert bag(result.drop(ROW_NO)) == bag(rows)
@@ -65,7 +76,7 @@ def test_running_folds_equal_plain_windows(either, monkeypatch, listed_groups):
     rows = lopsided(either, v="if(id % 7 = 0 OR id BETWEEN 500 AND 900, NULL, hash(id) % 100)")
     rows = rows.withColumn("g", F.expr("if(id % 50 = 1, id, g)"))
     value = F.col("v")
-    folded = SplitWindow(rows, ["g"], ["id"], F.expr("id div 100")).running(
+    folded = SplitWindow(skew.find_groups(rows, ["g"]), ["id"], F.expr("id div 100")).running(
         rows, so_far=total(value), top=highest(value).before(), least_later=lowest(value).after()
     )
     window = "OVER (PARTITION BY g ORDER BY id ROWS BETWEEN {} AND {})".format
@@ -81,11 +92,11 @@ def test_running_folds_equal_plain_windows(either, monkeypatch, listed_groups):
 def test_a_split_window_and_a_spread_join_share_out_the_hot_group(spark):
     session = with_settings(spark, SPLIT_EVERYTHING | NO_COALESCING)
     rows = lopsided(session)
-    window = SplitWindow(rows, ["g"], ["id"], F.expr("id div 50"))
+    window = SplitWindow(skew.find_groups(rows, ["g"]), ["id"], F.expr("id div 50"))
     assert largest_share_of_a_task(window.running(rows, n=total(F.lit(1)))) < 0.6
 
     lookup = session.range(0, 30).selectExpr("id AS g", "-id AS found")
-    joined = skew.spread_join(rows, lookup, ["g"])
+    joined = skew.spread_join(rows, lookup, skew.find_groups(rows, ["g"]))
     assert bag(joined) == bag(rows.join(lookup, "g", "left"))
     assert largest_share_of_a_task(joined) < 0.6
 

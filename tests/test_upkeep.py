@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tailrace import ConflictError, Folder, Store, insert, restore_records, scan
 from tailrace.operators.flushes import BatchArchive, FlushOn
 from tailrace.operators.maintenance import compact_files, describe_files, drop_superseded, erase, trim
-from tailrace.operators.repairs import recover_buffers, repair
+from tailrace.operators.repairs import recover_buffers, repair, resubmit_quarantine
 from tailrace.operators.resize import rebuild, translate_cursors
 from tailrace.operators.versions import last_records
 from tailrace.sources.dataset import SCHEMAS, collect_cursor
@@ -143,6 +143,18 @@ def test_recovery_takes_the_latest_row_of_any_snapshot_and_is_needed_only_once(s
     assert recover_buffers(filled, buffers, "seq", folder / "second").isEmpty()
 
 
+def test_a_quarantined_row_goes_in_once_when_it_has_been_mended(spark, notes):
+    def mend_up_to(last_seq: int):
+        return lambda rows: rows.withColumn("id", F.when(F.col("seq") <= last_seq, F.col("seq")))
+
+    assert resubmit_quarantine(notes, mend_up_to(9)).inserted == 0
+    insert(notes, frame(spark, [(0, None, "a"), (1, None, "b"), (2, 2, "c")], NOTES.columns))
+    for last_seq, stored, left in [(0, [0, 2], [1]), (9, [0, 1, 2], []), (9, [0, 1, 2], [])]:
+        resubmit_quarantine(notes, mend_up_to(last_seq))
+        assert values(notes.read(), "seq") == stored
+        assert values(notes.read_quarantine(), "seq") == left
+
+
 def test_a_translated_cursor_misses_nothing_and_knows_what_it_rereads(spark, store, filled):
     old = {0: 7, 1: 2, 2: 99}
     rebuild(filled, store, "rebuilt", 2)
