@@ -10,7 +10,7 @@ from tailrace.sources.structure import Structure
 from tailrace.sources.table import Store, Table
 from tailrace.streaming.live_flush import LiveFlush
 from tailrace.streaming.reader import Reader, tail
-from tailrace.streaming.routing import replicate
+from tailrace.streaming.routing import deliver_by_key, replicate
 from tailrace.streaming.sink import DistinctSink, Sink
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "Structure",
     "Table",
     "UnknownTableError",
+    "deliver_by_key",
     "fetch_page",
     "insert",
     "replicate",

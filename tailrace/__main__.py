@@ -12,10 +12,14 @@ from tailrace.jobs import all_jobs
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, and show its result or write it as Parquet."""
-    parser = argparse.ArgumentParser(prog="tailrace", description="Run a job over an exported dataset.")
+    parser = argparse.ArgumentParser(
+        prog="tailrace", description="Run a job over an exported dataset."
+    )
     commands = parser.add_subparsers(dest="name", metavar="job", required=True)
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        command = commands.add_parser(
+            name, help=job.__doc__.splitlines()[0], description=job.__doc__
+        )
         command.add_argument("data_dir", help="the folder that holds the dataset's tables")
         command.add_argument("--output", help="a new folder for the result; otherwise it is shown")
         command.set_defaults(job=job)

@@ -27,7 +27,9 @@ def quotient_up(dividend: Column, divisor: Column | int) -> Column:
 
 def micros(time: str) -> Column:
     """Microseconds since 1970 on the wall clock; `MINUTE`, `HOUR` and `DAY` share the unit."""
-    return F.expr(f"(`{time}` - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
+    return F.expr(
+        f"(`{time}` - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND"
+    )
 
 
 def hour_start(time: str) -> Column:

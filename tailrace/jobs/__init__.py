@@ -22,7 +22,8 @@ def all_jobs() -> dict[str, Job]:
     """Every job in this package, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
                 jobs[name] = function
     return jobs

@@ -37,5 +37,5 @@ def reconcile_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late the readings of each partition run, to decide how long consumers must wait."""
+    """Measure how late each partition's readings run, to decide how long consumers must wait."""
     return lateness_bands(Dataset(spark, data_dir).rows("reading_log"), "taken_at")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tailrace.functions.positions import KEY
 from tailrace.jobs.workspace import FIRST_DAY, Workspace
 from tailrace.operators.exchange import Inboxes, balanced_assignment, consumer_receipts
-from tailrace.operators.profiles import active_keys, daily_key_sketches, delay_quantiles, partition_loads
+from tailrace.operators.profiles import (
+    active_keys,
+    daily_key_sketches,
+    delay_quantiles,
+    partition_loads,
+)
 from tailrace.operators.traffic import busiest_period, forecast_week, hourly_counts, load_anomalies
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.rollups import HeavyKeys
@@ -64,7 +69,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each partition's rhythm from three weeks and forecast every hour of the fourth."""
-    return forecast_week(Dataset(spark, data_dir).rows("reading_log"), "taken_at", FIRST_DAY, weeks=3)
+    readings = Dataset(spark, data_dir).rows("reading_log")
+    return forecast_week(readings, "taken_at", FIRST_DAY, weeks=3)
 
 
 def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from tailrace.functions.positions import ENVELOPE, KEY, SOURCE_POSITION, as_sour
 from tailrace.jobs.workspace import READING_PAYLOAD, Workspace
 from tailrace.operators.sampling import in_sample, records_per_key
 from tailrace.session import together
-from tailrace.streaming.reader import tail
 from tailrace.streaming.routing import DayArchive, FanOut, Route, downstream_sink, replicate
 from tailrace.streaming.runs import drain, drain_until_failure
 
@@ -30,7 +29,9 @@ def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy `device_log` into a table keyed on `site`, so that readers get each site together."""
     work = Workspace(spark, data_dir, "rekey_table")
     settings = {"checkpoint": work.checkpoint(), "fetch_size": work.fetch_size}
-    by_site = replicate(work.data, "device_log", work.store, "site_log", 6, **settings, key_column="site")
+    by_site = replicate(
+        work.data, "device_log", work.store, "site_log", 6, **settings, key_column="site"
+    )
     return by_site.read().select(*SOURCE_POSITION, *ENVELOPE, "device_id", "change_id")
 
 
@@ -40,7 +41,7 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     As a drill, the first attempt crashes when only the first table has been written.
     """
     work = Workspace(spark, data_dir, "fan_out_tables")
-    readings = as_source_rows(tail(work.data, "reading_log", checkpoint=work.checkpoint(), by_key=False))
+    readings = as_source_rows(work.tail("reading_log"))
     readings = readings.select(*SOURCE_POSITION, KEY, "status", "amount", "note")
 
     def route(name: str, condition: Column, *columns: str) -> Route:
@@ -64,7 +65,7 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive `reading_log` in a folder per day, with a restart on the way, and total each folder."""
+    """Archive `reading_log` in a folder per day, restarting on the way, and total each folder."""
     work = Workspace(spark, data_dir, "export_day_folders")
     reader = work.reader("reading_log", stepwise=True)
     archive = DayArchive(work.folder / "days", reader.schema, "taken_at")
@@ -84,7 +85,9 @@ def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "sample_keys")
     chosen = in_sample(one_in=10)
     readings, devices = together(
-        spark, partial(work.copy_of, "reading_log", chosen), partial(work.copy_of, "device_log", chosen)
+        spark, partial(
+            work.copy_of, "reading_log", chosen
+        ), partial(work.copy_of, "device_log", chosen)
     )
     tables = {
         "reading_records": work.data.rows("reading_log"),

@@ -10,15 +10,21 @@ from pyspark.sql.types import StructType
 
 from tailrace.functions.positions import ENVELOPE, KEY, SOURCE_POSITION, as_source_rows
 from tailrace.jobs.workspace import Workspace
-from tailrace.operators.versions import net_changes, version_history, version_timeline, with_version_at
+from tailrace.operators.versions import (
+    net_changes,
+    version_history,
+    version_timeline,
+    with_version_at,
+)
 from tailrace.session import cached
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.follow_ups import FollowUpJoin
-from tailrace.streaming.reader import tail
 from tailrace.streaming.rollups import CurrentRows
 from tailrace.streaming.routing import downstream_sink
 from tailrace.streaming.runs import drain
 
+SETTINGS = ("site", "firmware")
+
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the devices in use up to date from the log, with a restart on the way."""
@@ -33,25 +39,25 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each device's history: one row per real change of its settings, with its validity."""
     work = Workspace(spark, data_dir, "key_history")
-    history = version_history(work.data.rows("device_log"), ("site", "firmware", "retired"), "changed_at")
+    history = version_history(work.data.rows("device_log"), (*SETTINGS, "retired"), "changed_at")
     return (work.folder / "history").save(history)
 
 
 def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the net inserts, updates and deletes that `registry` needs to get back in step."""
     data = Dataset(spark, data_dir)
-    return net_changes(data.rows("device_log"), data.cursor("registry"), ("site", "firmware"), "retired")
+    return net_changes(data.rows("device_log"), data.cursor("registry"), SETTINGS, "retired")
 
 
 def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail the readings and write each on with the settings its device had when it was taken."""
     work = Workspace(spark, data_dir, "stream_enrich_as_of")
-    settings = ("change_id", "site", "firmware", "retired")
+    added = ("change_id", *SETTINGS, "retired")
     versions = work.data.rows("device_log")
-    timeline = (work.folder / "timeline").save(version_timeline(versions, "changed_at", settings))
-    stream = tail(work.data, "reading_log", checkpoint=work.checkpoint(), by_key=False)
+    timeline = (work.folder / "timeline").save(version_timeline(versions, "changed_at", added))
+    stream = work.tail("reading_log")
     readings = as_source_rows(stream).select(*SOURCE_POSITION, KEY, "taken_at")
-    columns = StructType([readings.schema["taken_at"], *versions.select(*settings).schema])
+    columns = StructType([readings.schema["taken_at"], *versions.select(*added).schema])
     sink = downstream_sink(work.store, "enriched", columns, 16, work.checkpoint())
 
     def enrich(batch: DataFrame, batch_no: int) -> None:
@@ -65,8 +71,8 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail both logs and count, for each change of settings, the faults in the next six hours."""
     work = Workspace(spark, data_dir, "stream_join_tables")
-    changes = tail(work.data, "device_log", checkpoint=work.checkpoint(), by_key=False)
-    readings = tail(work.data, "reading_log", checkpoint=work.checkpoint(), by_key=False)
+    changes = work.tail("device_log")
+    readings = work.tail("reading_log")
     faults = readings.where(F.col("status") == "fault")
     join = FollowUpJoin(work.folder / "faults", within=timedelta(hours=6))
     drain(join.interleave(changes, "changed_at", faults, "taken_at"), join.write, work.checkpoint())

@@ -14,17 +14,20 @@ from tailrace.operators.flushes import BatchArchive, FlushOn
 
 def flush_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each writer's batch as soon as it holds the writer's `flush_count` rows."""
-    return _backfill(Workspace(spark, data_dir, "flush_by_count"), FlushOn.COUNT).drop("tick", "reason")
+    work = Workspace(spark, data_dir, "flush_by_count")
+    return _backfill(work, FlushOn.COUNT).drop("tick", "reason")
 
 
 def flush_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each writer's batch at the next tick of its timer, with arrival time as the clock."""
-    return _backfill(Workspace(spark, data_dir, "flush_by_time"), FlushOn.TIME).drop("batch_no", "reason")
+    work = Workspace(spark, data_dir, "flush_by_time")
+    return _backfill(work, FlushOn.TIME).drop("batch_no", "reason")
 
 
 def flush_by_count_or_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each writer's batch by count or by timer, whichever comes first."""
-    return _backfill(Workspace(spark, data_dir, "flush_by_count_or_time"), FlushOn.COUNT | FlushOn.TIME)
+    work = Workspace(spark, data_dir, "flush_by_count_or_time")
+    return _backfill(work, FlushOn.COUNT | FlushOn.TIME)
 
 
 def _backfill(work: Workspace, flush_on: FlushOn) -> DataFrame:

@@ -17,6 +17,7 @@ from tailrace.sources.structure import Structure
 from tailrace.streaming.reader import Reader
 from tailrace.streaming.routing import deliver_by_key
 
+EVENT_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value", "props")
 EVENTS_CURSOR = {0: 99, 2: 1999}
 IN_FIRST_FORTNIGHT = "arrived_at < TIMESTAMP_NTZ '2025-03-17 00:00:00'"
 
@@ -24,11 +25,16 @@ IN_FIRST_FORTNIGHT = "arrived_at < TIMESTAMP_NTZ '2025-03-17 00:00:00'"
 def insert_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest whole job: insert `events` by user, then tail what lies above a saved cursor."""
     work = Workspace(spark, data_dir, "insert_then_tail")
-    events = work.data.rows("events").select("event_id", "ts", "user_id", "event_type", "value", "props")
+    events = work.data.rows("events").select(*EVENT_COLUMNS)
     table = work.store.declare("events", Structure(events.schema, "user_id", 4, "modulo"))
-    insert(table, events, order_by=events.columns)
+    insert(table, events, order_by=EVENT_COLUMNS)
     inboxes = deliver_by_key(
-        work.store, "events", work.fetch_size, EVENTS_CURSOR, consumers=TAIL_CONSUMERS, folder=work.folder
+        work.store,
+        "events",
+        work.fetch_size,
+        EVENTS_CURSOR,
+        consumers=TAIL_CONSUMERS,
+        folder=work.folder,
     )
     return inboxes.read().drop("consumer")
 
@@ -97,7 +103,7 @@ def add_partitions_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run_reader(run_no: int) -> DataFrame:
         reader = Reader(
-            work.store, "arrivals", work.fetch_size, work.checkpoint(), columns=["amount"], by_key=False
+            work.store, "arrivals", work.fetch_size, work.checkpoint(), columns=["amount"]
         )
         delivered = Feed(work.folder / f"run-{run_no}", reader.schema)
         reader.drain(delivered.write)

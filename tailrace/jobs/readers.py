@@ -52,7 +52,9 @@ def validate_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records, and the fetches, that every reader has left in each partition."""
     data = Dataset(spark, data_dir)
-    starts = reader_starts(data.rows("readers"), data.rows("store_tables"), data.rows("reader_cursors"))
+    starts = reader_starts(
+        data.rows("readers"), data.rows("store_tables"), data.rows("reader_cursors")
+    )
     return unread_records(starts, data.positions(*STORED_TABLES))
 
 
@@ -74,5 +76,7 @@ def resize_table_and_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "resize_table_and_cursors")
     rebuilt = rebuild(work.data.table("reading_log"), work.store, "reading_log", 32)
     readers = work.data.rows("readers").where(F.col("table_name") == "reading_log")
-    starts = reader_starts(readers, work.data.rows("store_tables"), work.data.rows("reader_cursors"))
+    starts = reader_starts(
+        readers, work.data.rows("store_tables"), work.data.rows("reader_cursors")
+    )
     return (work.folder / "reader_cursors").save(translate_cursors(rebuilt, starts))

@@ -37,7 +37,7 @@ def sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.store.declare("arrivals", arrival_table())
     arrivals = work.data.stream("inbound_readings", steps=STEPS)
     identity = ["arrival_id", "device_id"]
-    following = tail(work.store, "arrivals", checkpoint=work.checkpoint("reader"), by_key=False)
+    following = tail(work.store, "arrivals", checkpoint=work.checkpoint("reader"))
     following = following.select(*identity)
     tailed = Feed(work.folder / "tailed", following.schema)
 
@@ -88,7 +88,6 @@ def tail_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
         work.fetch_size,
         work.checkpoint("reader"),
         columns=KeyTotals.COLUMNS,
-        by_key=False,
     )
     totals = KeyTotals(work.folder / "totals", reader.schema)
     with reader.start(totals.merge) as tailing:
@@ -105,10 +104,12 @@ def typed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "typed_round_trip")
     structure = work.data.table("typed_log").structure
     work.store.declare("typed_log", structure)
-    sink = Sink(work.store, "typed_log", structure.columns.names, checkpoint=work.checkpoint("sink"))
+    sink = Sink(
+        work.store, "typed_log", structure.columns.names, checkpoint=work.checkpoint("sink")
+    )
     sink.drain(work.data.stream("typed_rows", schema=structure.columns))
 
-    stream = tail(work.store, "typed_log", checkpoint=work.checkpoint("reader"), by_key=False)
+    stream = tail(work.store, "typed_log", checkpoint=work.checkpoint("reader"))
     delivered = drain_to_parquet(stream, work.folder / "delivered", work.checkpoint("reader"))
     entries = F.sort_array(F.map_entries("attrs"))
     return delivered.drop(*POSITION, structure.key_column).withColumn("attrs", entries)

@@ -7,13 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.functions.positions import BEGINNING, ENVELOPE, OFFSET, PARTITION, Cursor, per_partition
+from tailrace.functions.positions import (
+    BEGINNING,
+    ENVELOPE,
+    OFFSET,
+    PARTITION,
+    Cursor,
+    per_partition,
+)
 from tailrace.jobs.workspace import TAIL_CONSUMERS, Workspace
 from tailrace.operators.catalog import partition_codes
 from tailrace.operators.saved_state import effective_cursors
 from tailrace.sources.dataset import collect_cursor
 from tailrace.sources.feed import Feed
-from tailrace.streaming.reader import Reader, tail
+from tailrace.streaming.reader import Reader
 from tailrace.streaming.rollups import DeliveryCounts
 from tailrace.streaming.routing import bootstrap, deliver_by_key
 from tailrace.streaming.runs import drain_to_parquet
@@ -35,7 +42,9 @@ def stream_scan_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over `billing` from its last completed checkpoint and go on where it stopped."""
     work = Workspace(spark, data_dir, "resume_from_saved_state")
-    saved = effective_cursors(work.data.rows("reader_checkpoints"), work.data.rows("reader_cursors"))
+    saved = effective_cursors(
+        work.data.rows("reader_checkpoints"), work.data.rows("reader_cursors")
+    )
     cursor = collect_cursor(saved.where(F.col("reader") == "billing"))
     reader = work.reader("reading_log", BILLED_COLUMNS, cursor=cursor)
     delivered = Feed(work.folder / "delivered", reader.schema)
@@ -52,7 +61,9 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def subscribe(name: str, stepwise: bool) -> tuple[Reader, Feed]:
         cursor = work.data.cursor(name)
-        reader = work.reader("reading_log", BILLED_COLUMNS, name=name, cursor=cursor, stepwise=stepwise)
+        reader = work.reader(
+            "reading_log", BILLED_COLUMNS, name=name, cursor=cursor, stepwise=stepwise
+        )
         return reader, Feed(work.folder / name, reader.schema)
 
     archive, archived = subscribe("archive", stepwise=False)
@@ -70,7 +81,7 @@ def tail_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "tail_many_tables")
 
     def events(table_name: str, cursor: Cursor | None, row_id: str, time: str) -> DataFrame:
-        records = tail(work.data, table_name, cursor, checkpoint=work.checkpoint(), by_key=False)
+        records = work.tail(table_name, cursor)
         return records.select(
             F.lit(table_name).alias("table_name"),
             *ENVELOPE,
@@ -111,7 +122,7 @@ def bootstrap_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "bootstrap_then_tail")
     versions, cursor = work.data.rows("device_log"), work.data.cursor("registry")
     snapshot = bootstrap(versions, cursor, "retired", work.folder / "snapshot")
-    stream = tail(work.data, "device_log", snapshot.cursor, checkpoint=work.checkpoint(), by_key=False)
+    stream = work.tail("device_log", snapshot.cursor)
     later = drain_to_parquet(stream, work.folder / "tail", work.checkpoint())
     first = snapshot.rows.select(F.lit("snapshot").alias("phase"), "*")
     return first.unionByName(later.withColumn("phase", F.lit("tail")))
@@ -119,6 +130,11 @@ def bootstrap_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver_readings(work: Workspace, cursor: Cursor | None) -> DataFrame:
     inboxes = deliver_by_key(
-        work.data, "reading_log", work.fetch_size, cursor, consumers=TAIL_CONSUMERS, folder=work.folder
+        work.data,
+        "reading_log",
+        work.fetch_size,
+        cursor,
+        consumers=TAIL_CONSUMERS,
+        folder=work.folder,
     )
     return inboxes.read().drop("consumer")

@@ -29,19 +29,24 @@ def trim_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free the space of the readings that every reader who holds data has passed."""
     work = Workspace(spark, data_dir, "trim_consumed")
     holders = work.data.rows("readers").where("table_name = 'reading_log' AND holds_data")
-    starts = reader_starts(holders, work.data.rows("store_tables"), work.data.rows("reader_cursors"))
+    starts = reader_starts(
+        holders, work.data.rows("store_tables"), work.data.rows("reader_cursors")
+    )
     safe = slowest_cursor(starts)
     table = work.copy_of("reading_log")
     trimmed = trim(table, safe)
     table.discard(trimmed.replaced)
     safe_offset = per_partition(safe, BEGINNING).alias("safe_offset")
-    return deletion_report(table, trimmed).select(PARTITION, safe_offset, "removed", "kept", "first_offset")
+    report = deletion_report(table, trimmed)
+    return report.select(PARTITION, safe_offset, "removed", "kept", "first_offset")
 
 
 def erase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase every record of the retired devices from all stored tables, and report per partition."""
+    """Erase the retired devices from all stored tables, and report what each partition lost."""
     work = Workspace(spark, data_dir, "erase_keys")
-    retired = (work.folder / "erased_keys").save(deleted_keys(work.data.rows("device_log"), "retired"))
+    retired = (work.folder / "erased_keys").save(
+        deleted_keys(work.data.rows("device_log"), "retired")
+    )
 
     def erase_from(table_name: str) -> DataFrame:
         table = work.copy_of(table_name)

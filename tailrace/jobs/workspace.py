@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tailrace.functions.positions import SavedCursor
@@ -15,7 +15,7 @@ from tailrace.sources.dataset import SCHEMAS, Dataset
 from tailrace.sources.folders import Folder, work_folder
 from tailrace.sources.structure import Structure
 from tailrace.sources.table import Store, Table
-from tailrace.streaming.reader import Reader
+from tailrace.streaming.reader import Reader, tail
 
 # Fetches grow with the cluster, so that even one partition's backlog keeps every core busy.
 FETCH_SIZE_PER_CORE = 5_000_000
@@ -66,7 +66,11 @@ class Workspace:
         """
         size = self.step_size(table_name) if stepwise else self.fetch_size
         checkpoint = self.checkpoint(name)
-        return Reader(self.data, table_name, size, checkpoint, cursor, columns=columns, by_key=False)
+        return Reader(self.data, table_name, size, checkpoint, cursor, columns=columns)
+
+    def tail(self, table_name: str, cursor: SavedCursor | None = None) -> DataFrame:
+        """A stored table as a stream, for a query that runs on the main checkpoint."""
+        return tail(self.data, table_name, cursor, checkpoint=self.checkpoint())
 
     def step_size(self, table_name: str) -> int:
         """The fetch size that takes `STEPS` fetches through a stored table, up to `fetch_size`."""

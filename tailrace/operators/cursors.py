@@ -82,7 +82,9 @@ def day_cursors(records: DataFrame, time: str, first_day: date, days: int) -> Da
     daily = offset_ranges(records.withColumn("day_no", day_no), PARTITION, "day_no")
     partition = Window.partitionBy(PARTITION)
     onward = partition.orderBy(F.desc("day_no"))
-    cursor = F.coalesce(F.min("first_offset").over(onward) - 1, F.max("last_offset").over(partition))
+    cursor = F.coalesce(
+        F.min("first_offset").over(onward) - 1, F.max("last_offset").over(partition)
+    )
     calendar = with_every_step(daily, PARTITION, "day_no", -1, days - 1).select(
         F.date_add(F.lit(first_day), "day_no").alias("from_day"),
         PARTITION,

@@ -68,7 +68,9 @@ class BatchArchive:
 
     def read_batch(self, writer_id: int, batch_no: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read().where((F.col("writer_id") == writer_id) & (F.col("batch_no") == batch_no))
+        return self._read().where(
+            (F.col("writer_id") == writer_id) & (F.col("batch_no") == batch_no)
+        )
 
     def read_quarantine(self) -> DataFrame:
         """The rows that were set aside, with the reason in `_refusal`."""

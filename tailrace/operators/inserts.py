@@ -111,7 +111,9 @@ def restore_records(table: Table, records: DataFrame, rows_per_file: int = 0) ->
     """
     schema = table.structure.record_schema
     with table.folder.draft() as draft:
-        write_records(in_position_order(records.select(*schema.names)), draft, "insert", rows_per_file)
+        write_records(
+            in_position_order(records.select(*schema.names)), draft, "insert", rows_per_file
+        )
         spans = draft.read(schema).groupBy(PARTITION).agg(F.min(OFFSET), F.max(OFFSET))
         spans = spans.take(table.structure.partition_count + 1)
         while spans:

@@ -65,7 +65,7 @@ def erase(table: Table, keys: DataFrame) -> Rewrite:
 
 
 def drop_superseded(table: Table, passed: SavedCursor) -> Rewrite:
-    """Delete the records at or below `passed` that a later one of their key and partition replaces."""
+    """Delete the records up to `passed` that are not the last of their key in their partition."""
     snapshot = table.snapshot()
     records = snapshot.read_segments()
     latest = records.groupBy(PARTITION, KEY).agg(F.max(OFFSET).alias(OFFSET)).select(*POSITION)
@@ -97,7 +97,7 @@ def describe_files(table: Table, *measures: Column) -> DataFrame:
 
 
 def deletion_report(table: Table, rewrite: Rewrite) -> DataFrame:
-    """Per partition that held records: what was `removed`, and what reading it back finds `kept`."""
+    """Per partition that held records: what was `removed`, and what a new read finds `kept`."""
     snapshot = table.snapshot()
     return (
         partition_codes(table.spark, snapshot.structure.partition_count)
@@ -125,7 +125,9 @@ def _delete(table: Table, snapshot: Snapshot, doomed: DataFrame) -> Rewrite:
         counts = {segment: count or 0 for segment, count, _ in found}
         affected = [segment for segment, count in counts.items() if count]
         blocks = sum(blocks for _, _, blocks in found)
-        survivors = without_offsets(records.where(in_segments(affected)), bitmaps, [SEGMENT], blocks)
+        survivors = without_offsets(
+            records.where(in_segments(affected)), bitmaps, [SEGMENT], blocks
+        )
         _replace(table, snapshot, counts, affected, survivors)
     return Rewrite(_per_partition(counts), affected)
 

@@ -25,7 +25,9 @@ def rebuild(source: Table | ExportedTable, store: Store, name: str, partition_co
     """
     old = source.snapshot()
     columns = with_source_position(old.structure.columns)
-    rebuilt = store.declare(name, replace(old.structure, columns=columns, partition_count=partition_count))
+    rebuilt = store.declare(
+        name, replace(old.structure, columns=columns, partition_count=partition_count)
+    )
     rows = as_source_rows(old.read())
     insert(rebuilt, rows, order_by=SOURCE_ORDER, writer="rebuild", keep_placement=True)
     return rebuilt
@@ -43,7 +45,9 @@ def translate_cursors(rebuilt: Table, starts: DataFrame) -> DataFrame:
     # With negated offsets, the records above a cursor are those at or before its point.
     moved = snapshot.read().select(*route, (-F.col("source_offset")).alias("point"), OFFSET)
     questions = starts.select(
-        "reader", F.col(PARTITION).alias("source_partition"), (-1 - F.col("start_offset")).alias("point")
+        "reader", F.col(PARTITION).alias("source_partition"), (
+            -1 - F.col("start_offset")
+        ).alias("point")
     ).join(moved.select(*route).distinct(), "source_partition")
     unread = as_of(
         questions,

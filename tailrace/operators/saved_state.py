@@ -60,7 +60,7 @@ def restart_points(
 
 
 def as_entries(cursors: DataFrame) -> DataFrame:
-    """Each reader's cursor as a list of `entries`, one per partition; `saved_offsets` reads it back.
+    """Each reader's cursor as a list of `entries` that `saved_offsets` reads back.
 
     `cursors` holds declared partitions only, which bounds the length of a list.
     """

@@ -107,12 +107,16 @@ def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0
         .withColumns(in_table)
         .withColumns(
             {
-                "side": F.when(records > expected * factor, 1).when(records < expected / factor, -1),
+                "side": F.when(records > expected * factor, 1).when(
+                    records < expected / factor, -1
+                ),
                 "own_run": _surprise(*(F.sum(name).over(run) for name in measures)),
                 "table_run": _surprise(*(F.sum(name).over(run) for name in in_table)),
             }
         )
-        .withColumns({"own": evidence(measures, "own_run"), "table": evidence(in_table, "table_run")})
+        .withColumns(
+            {"own": evidence(measures, "own_run"), "table": evidence(in_table, "table_run")}
+        )
     )
     return scored.where(F.greatest("own", "table") >= threshold).select(
         PARTITION,

@@ -19,7 +19,7 @@ from tailrace.plans.windows import SplitWindow, as_of, highest, lowest, total
 
 
 def last_records(records: DataFrame) -> DataFrame:
-    """Each key's last record, found by an aggregate so that a hot key shrinks before the shuffle."""
+    """Each key's last record. As an aggregate, this shrinks a hot key before the shuffle."""
     others = [name for name in records.columns if name != KEY]
     last = records.groupBy(KEY).agg(F.max_by(F.struct(*others), recency()).alias("_last"))
     return last.select(KEY, "_last.*").select(*records.columns)
@@ -67,7 +67,9 @@ def version_history(records: DataFrame, tracked: Sequence[str], time: str) -> Da
     """One row per stretch in which a key's `tracked` values stayed the same, with its validity."""
     versions = records.select(KEY, OFFSET, PARTITION, time, F.struct(*tracked).alias("state"))
     window = SplitWindow(find_groups(records, [KEY]), [OFFSET, PARTITION], offset_block())
-    compared = window.running(versions, previous=highest(F.struct(OFFSET, PARTITION, "state")).before())
+    compared = window.running(
+        versions, previous=highest(F.struct(OFFSET, PARTITION, "state")).before()
+    )
     openings = compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
     return window.running(
         openings,

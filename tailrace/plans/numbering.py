@@ -82,9 +82,11 @@ def _by_counted_cells(
 
 
 def _with_cell(rows: DataFrame, order: Sequence[str], cell_count: int) -> DataFrame | None:
-    """Add a `_cell` that never falls as `order` rises; None if the order's type has no quantiles."""
+    """Add a `_cell` that never falls as `order` rises; None if its type has no quantiles."""
     if not order:
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        hashable = [
+            name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind
+        ]
         return rows.withColumn("_cell", F.pmod(F.hash(*hashable), F.lit(cell_count)))
     match rows.schema[order[0]].dataType:
         case TimestampNTZType():

@@ -46,7 +46,9 @@ def page_ends(records: DataFrame, page_size: int, max_pages: int) -> list[Cursor
     """
     first_page = quotient(F.col("earlier"), page_size)
     fills_page = quotient(F.expr("earlier + records"), page_size) > first_page
-    blocks = _counted_blocks(records).where((first_page < max_pages) & (fills_page | F.col("is_last")))
+    blocks = _counted_blocks(records).where(
+        (first_page < max_pages) & (fills_page | F.col("is_last"))
+    )
     borders = blocks.toArrow()
     if all(b["is_last"] and b["earlier"] + b["records"] <= page_size for b in borders.to_pylist()):
         only_page = {block[PARTITION]: block["highest"] for block in borders.to_pylist()}
@@ -122,7 +124,7 @@ def without_offsets(
 
 
 def _counted_blocks(records: DataFrame) -> DataFrame:
-    """Per block: its `records`, its `highest` offset, and how many lie `earlier` in the partition."""
+    """Per block: its `records`, its `highest` offset, and the partition's `earlier` records."""
     blocks = records.groupBy(PARTITION, offset_block().alias(BLOCK)).agg(
         F.count("*").alias("records"), F.max(OFFSET).alias("highest")
     )
@@ -140,7 +142,8 @@ def _page_parts(blocks: DataFrame, page_size: int, max_pages: int | None = None)
     last_page = quotient(F.expr("earlier + records - 1"), page_size)
     if max_pages is not None:
         last_page = F.least(last_page, F.lit(max_pages - 1))
-    before_page, through_page = f"page * {page_size} - earlier", f"(page + 1) * {page_size} - earlier"
+    before_page = f"page * {page_size} - earlier"
+    through_page = f"(page + 1) * {page_size} - earlier"
     return blocks.withColumn("page", F.explode(F.sequence(first_page, last_page))).selectExpr(
         PARTITION,
         BLOCK,

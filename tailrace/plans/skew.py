@@ -77,7 +77,9 @@ def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     """
     hashed = _hash_of(on)
     word = F.expr(f"pmod({hashed}, {max(1, broadcast_rows(batch.sparkSession))})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (52, 58)))
+    bits = F.expr(
+        " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (52, 58))
+    )
     words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return history.join(F.broadcast(words), may_match, "left_semi")

@@ -28,7 +28,9 @@ LOCAL_SETTINGS = {
 }
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine. The library works with any other session too."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tailrace")
     return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()

@@ -51,7 +51,8 @@ class Feed:
 
     def read_stream(self) -> DataFrame:
         """The batches as a stream, present and future."""
-        return self.folder.spark.readStream.schema(self._schema).parquet(self.folder.path).drop(BATCH)
+        reader = self.folder.spark.readStream.schema(self._schema)
+        return reader.parquet(self.folder.path).drop(BATCH)
 
     def discard_before(self, batch_no: int) -> None:
         """Delete the earlier batches that this very object wrote."""

@@ -57,7 +57,9 @@ class Folder:
         """The sorted names of the entries that begin with `prefix`."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        found = (
+            entry.getPath().getName() for entry in self._file_system.listStatus(self._location)
+        )
         return sorted(name for name in found if name.startswith(prefix))
 
     def size(self) -> int:

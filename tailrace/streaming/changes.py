@@ -67,4 +67,6 @@ class _LastInSeries(ResultTable):
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         others = [name for name in summaries.columns if name not in SERIES]
-        return summaries.groupBy(*SERIES).agg(*(F.max_by(name, OFFSET).alias(name) for name in others))
+        return summaries.groupBy(*SERIES).agg(
+            *(F.max_by(name, OFFSET).alias(name) for name in others)
+        )

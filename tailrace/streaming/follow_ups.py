@@ -64,11 +64,13 @@ class FollowUpJoin:
         self._within = within
 
     @staticmethod
-    def interleave(causes: DataFrame, cause_time: str, events: DataFrame, event_time: str) -> DataFrame:
+    def interleave(
+        causes: DataFrame, cause_time: str, events: DataFrame, event_time: str
+    ) -> DataFrame:
         """Both streams of records as the one stream that `write` takes."""
-        return causes.selectExpr(*ENVELOPE, f"`{cause_time}` AS at", "true AS is_cause").unionByName(
-            events.selectExpr(*ENVELOPE, f"`{event_time}` AS at", "false AS is_cause")
-        )
+        causes = causes.selectExpr(*ENVELOPE, f"`{cause_time}` AS at", "true AS is_cause")
+        events = events.selectExpr(*ENVELOPE, f"`{event_time}` AS at", "false AS is_cause")
+        return causes.unionByName(events)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Join new causes with all events, and earlier causes with the new events."""

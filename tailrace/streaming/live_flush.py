@@ -65,8 +65,8 @@ class LiveFlush:
         self._polled = threading.Condition()
 
         pulse = stream.sparkSession.readStream.format("rate-micro-batch")
-        heartbeat = pulse.options(rowsPerBatch=1, numPartitions=1).load().selectExpr("true AS _beat")
-        polled = stream.unionByName(heartbeat, allowMissingColumns=True).where("_beat IS NULL")
+        beats = pulse.options(rowsPerBatch=1, numPartitions=1).load().selectExpr("true AS _beat")
+        polled = stream.unionByName(beats, allowMissingColumns=True).where("_beat IS NULL")
         self.query = runs.start(polled.drop("_beat"), self._poll, sink.checkpoint, poll_ms)
 
     def __enter__(self) -> Self:
@@ -103,7 +103,8 @@ class LiveFlush:
                 self._decide(arrived, poll_no, is_due)
             decided = self._buffer.read_batch(poll_no)
             self._sink.write(decided.where("flush_reason IS NOT NULL").drop("_since"), poll_no)
-            self._latest, self._holding = poll_no, not decided.where("flush_reason IS NULL").isEmpty()
+            self._latest = poll_no
+            self._holding = not decided.where("flush_reason IS NULL").isEmpty()
             self._buffer.discard_before(poll_no)
         with self._polled:
             self._idle_polls = 0 if has_work or self._holding else self._idle_polls + 1

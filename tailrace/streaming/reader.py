@@ -37,7 +37,7 @@ def tail(
     *,
     checkpoint: object = None,
     partitions: Iterable[int] | None = None,
-    by_key: bool = True,
+    by_key: bool = False,
 ) -> DataFrame:
     """The records above `cursor`, present and future, as a streaming DataFrame.
 
@@ -47,15 +47,17 @@ def tail(
         checkpoint: The checkpoint location of the query that will run the stream. The start
             is saved there, so that after a restart it overrides whatever `cursor` is passed.
         partitions: The partitions to read; by default all, including those added later.
-        by_key: Whether equal keys are brought to the same task. Turn it off ahead of an
-            aggregation, which shuffles far less by itself.
+        by_key: Bring equal keys to the same task, for code that handles a key's records in
+            one place. Aggregations do not need it, and `deliver_by_key` copes better with hot keys.
     """
     table = store.table(table_name)
     snapshot = table.snapshot()
-    origin = [snapshot.number, list(full_cursor(cursor, snapshot.structure.partition_count).items())]
+    commit = snapshot.number
+    start = list(full_cursor(cursor, snapshot.structure.partition_count).items())
     if checkpoint is not None:
-        origin = pinned(Folder(store.spark, checkpoint) / f"start-{table_name}", origin)
-    records = scan(table.read_stream(as_of=origin[0]), dict(origin[1]), partitions)
+        saved_start = Folder(store.spark, checkpoint) / f"start-{table_name}"
+        commit, start = pinned(saved_start, [commit, start])
+    records = scan(table.read_stream(as_of=commit), dict(start), partitions)
     return exchange.by_key(records) if by_key else records
 
 
@@ -70,8 +72,8 @@ class Reader:
         checkpoint: A folder of this reader's own. Progress saved there overrides `cursor`.
         cursor: Where to begin the first time; by default, at the beginning.
         columns: The payload columns to read; by default all.
-        by_key: Whether equal keys of a fetch are brought to the same task. Turn it off for
-            consumers that aggregate, or that shuffle in their own way.
+        by_key: Bring equal keys of a fetch to the same task. The fetch size bounds what
+            the task of a hot key gets at a time.
     """
 
     def __init__(
@@ -83,7 +85,7 @@ class Reader:
         cursor: SavedCursor | None = None,
         *,
         columns: Sequence[str] | None = None,
-        by_key: bool = True,
+        by_key: bool = False,
     ):
         require_positive(fetch_size=fetch_size)
         self.table = store.table(table_name)

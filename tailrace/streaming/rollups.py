@@ -136,7 +136,9 @@ class Sessions(ResultTable):
         begins = micros("first_taken_at")
         slots = self._merged(summaries, quotient(begins - F.pmod(begins, self._gap), self._gap))
         in_time = Window.partitionBy(KEY).orderBy("first_taken_at")
-        reach = F.max(micros("last_taken_at")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        reach = F.max(micros("last_taken_at")).over(
+            in_time.rowsBetween(Window.unboundedPreceding, -1)
+        )
         breaks = slots.withColumn("_breaks", begins - reach > self._gap)
         return self._merged(breaks, F.count_if("_breaks").over(in_time))
 
@@ -184,6 +186,8 @@ class HeavyKeys(ResultTable):
     def finish(self, summary: DataFrame) -> DataFrame:
         total = summary.where(F.col(KEY).isNull()).select(F.max("counter")).scalar()
         keys = summary.where(F.col(KEY).isNotNull())
-        estimates = keys.select(KEY, F.col("counter").alias("estimated_records"), total.alias("total"))
+        estimates = keys.select(
+            KEY, F.col("counter").alias("estimated_records"), total.alias("total")
+        )
         least_share = self._share - 1 / (self._counters + 1)
         return estimates.where(F.col("estimated_records") >= F.col("total") * least_share)

@@ -38,7 +38,7 @@ def deliver_by_key(
 
     Inboxes and checkpoint are kept in `folder`, so the next call delivers only what is new.
     """
-    reader = Reader(store, table_name, fetch_size, folder / "checkpoint", cursor, by_key=False)
+    reader = Reader(store, table_name, fetch_size, folder / "checkpoint", cursor)
     inboxes = Inboxes(folder / "inboxes", reader.schema, consumers)
     reader.drain(inboxes.write)
     return inboxes
@@ -52,7 +52,7 @@ def downstream_sink(
     checkpoint: object,
     key_column: str = KEY,
 ) -> Sink:
-    """Declare a table for rows made by `as_source_rows`, and return a sink that keeps their order."""
+    """Declare a table for rows from `as_source_rows`, and return a sink that keeps their order."""
     structure = Structure(with_source_position(columns), key_column, partition_count)
     store.declare(table_name, structure)
     names = structure.writable.names
@@ -77,10 +77,12 @@ def replicate(
     share a key and a source partition keep their order. The next call goes on from the
     checkpoint, whether this one finished, failed or stopped after `max_fetches`.
     """
-    reader = Reader(source, source_name, fetch_size, checkpoint, by_key=False)
+    reader = Reader(source, source_name, fetch_size, checkpoint)
     columns = reader.table.structure.columns
     sink = downstream_sink(target, target_name, columns, partition_count, checkpoint, key_column)
-    reader.drain(lambda records, fetch_no: sink.write(as_source_rows(records), fetch_no), max_fetches)
+    reader.drain(
+        lambda records, fetch_no: sink.write(as_source_rows(records), fetch_no), max_fetches
+    )
     return sink.table
 
 
@@ -104,7 +106,9 @@ class FanOut:
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Publish one numbered batch to every route."""
         with cached(rows):
-            writes = (partial(sink.write, rows.where(wanted), batch_no) for sink, wanted in self._routes)
+            writes = (
+                partial(sink.write, rows.where(wanted), batch_no) for sink, wanted in self._routes
+            )
             together(rows.sparkSession, *writes)
 
 

@@ -40,13 +40,23 @@ CATALOG = [
 ]
 
 DEVICES = [5] * 8 + [-1, -16, 0, 2, 9, 18, 21, 25, 37, 53, 2**40 + 9, 2**63 - 1, -(2**63)]
-TEXTS = [None, "", " ", "a", "A", "a ", "line\nbreak", "é", "é", "温度", "a/b=4", "😀", "￿"]
+TEXTS = [None, "", " ", "a", "A", "a ", "a\nb", "\xe9", "é", "温度", "a/b=4", "😀", "￿"]
 AMOUNTS = [None, *map(Decimal, ["0", "-0.0001", "12.5", "99999999999999.9999"])]
 DOUBLES = [None, 0.0, 1.5, -1e308, math.nan, math.inf, -math.inf]
 # New York's clocks skip this hour.
 SKIPPED_HOUR = datetime(2025, 3, 9, 2)
-ODD_TIMES = [None, None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 45), datetime(1970, 1, 1, 0, 20)]
-FAR_TIMES = [datetime(1500, 6, 1, 0, 0, 0, 1), datetime(9000, 1, 1, 0, 0, 0, 7), datetime(2025, 3, 17)]
+ODD_TIMES = [
+    None,
+    None,
+    datetime(2000, 1, 1),
+    datetime(1969, 12, 31, 23, 45),
+    datetime(1970, 1, 1, 0, 20),
+]
+FAR_TIMES = [
+    datetime(1500, 6, 1, 0, 0, 0, 1),
+    datetime(9000, 1, 1, 0, 0, 0, 7),
+    datetime(2025, 3, 17),
+]
 NUDGES = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(minutes=1)]
 CELLS = {
     "bigint": ["5", "5", "007", "-0", "-16", "9" * 18, "9" * 19, "+1", " 1", "1\n", "１", "1.0", ""],
@@ -65,7 +75,18 @@ CELLS = {
     ],
     "string": TEXTS,
 }
-BAD_ENTRIES = [None, "", "1_5\n", " 1_5", "1_5_9", "-1_5", "1_+5", "１_5", f"{'9' * 10}_1", f"1_{'9' * 19}"]
+BAD_ENTRIES = [
+    None,
+    "",
+    "1_5\n",
+    " 1_5",
+    "1_5_9",
+    "-1_5",
+    "1_+5",
+    "１_5",
+    f"{'9' * 10}_1",
+    f"1_{'9' * 19}",
+]
 
 
 def write(tables: dict[str, list[tuple]], folder: Path) -> Path:
@@ -94,7 +115,9 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         "reader_checkpoints": maker.checkpoints([name for name, *_ in readers[::2]]),
         "writers": [maker.writer(writer_id) for writer_id in range(-3, 12)],
         "inbound_readings": maker.with_copies([maker.arrival(n, readings) for n in range(250)]),
-        "writer_buffers": [(n // 7, n % 7, n % 3, SKIPPED_HOUR, *maker.offer(readings)) for n in range(80)],
+        "writer_buffers": [
+            (n // 7, n % 7, n % 3, SKIPPED_HOUR, *maker.offer(readings)) for n in range(80)
+        ],
         "insert_batches": maker.with_copies([maker.raw_batch(n) for n in range(-20, 200)]),
         "typed_rows": maker.with_copies([maker.typed_row() for _ in range(40)]),
         "events": maker.with_copies([maker.event() for _ in range(600)]),
@@ -121,18 +144,27 @@ class _Maker(random.Random):
     def reading(self) -> tuple:
         status = ["ok", "ok", "warn", "fault", "fault", "Fault", " ok", "", None]
         reading_id = self.choice([None, *self.sample(range(500), 9)])
-        return (reading_id, self.choice(DEVICES), self.any_time(), *self.pick(TEXTS, AMOUNTS, status, TEXTS))
+        return (
+            reading_id,
+            self.choice(DEVICES),
+            self.any_time(),
+            *self.pick(TEXTS, AMOUNTS, status, TEXTS),
+        )
 
     def version(self) -> tuple:
         settings = self.pick(TEXTS[:5], [None, "1.0"], [None, False, False, True])
         return (self.choice([None, 1, 2, 3]), self.choice(DEVICES[:-2]), self.any_time(), *settings)
 
     def log(self, payloads: list[tuple], partition_count: int) -> list[tuple]:
-        next_offsets = [self.choice([0, 0, 32_760, 2**32 + 5, 2**61]) for _ in range(partition_count)]
+        next_offsets = [
+            self.choice([0, 0, 32_760, 2**32 + 5, 2**61]) for _ in range(partition_count)
+        ]
         records = []
         for payload in payloads:
             device = payload[1]
-            key = self.choice([f" {device}", f"0{device}", ""]) if self.random() < 0.08 else str(device)
+            key = self.choice(
+                [f" {device}", f"0{device}", ""]
+            ) if self.random() < 0.08 else str(device)
             code = (device + (self.random() < 0.08)) % partition_count
             records.append((key, code, next_offsets[code], *payload))
             next_offsets[code] += self.choice([1] * 12 + [2, 63, 32_768, 10**12])
@@ -150,18 +182,26 @@ class _Maker(random.Random):
             for code in self.sample([-1, *range(17), 10**9], 17):
                 stored = [offset for _, at, offset, *_ in logs.get(table, []) if at == code]
                 if stored and self.random() < 0.75:
-                    entries.append((reader, code, self.choice(stored) + self.choice([-2, -1, 0, 0, 1])))
+                    entries.append(
+                        (reader, code, self.choice(stored) + self.choice([-2, -1, 0, 0, 1]))
+                    )
                 else:
-                    entries.append((reader, code, self.choice([None, -1, -7, 0, 2**63 - 1, -(2**63)])))
+                    entries.append(
+                        (reader, code, self.choice([None, -1, -7, 0, 2**63 - 1, -(2**63)]))
+                    )
         return entries
 
     def checkpoints(self, readers: list[str]) -> list[tuple]:
         def entry() -> str | None:
-            code, offset = self.pick(["0", "2", "5", "005", "999999999"], [-5, -1, 3, 32_770, 10**17])
+            code, offset = self.pick(
+                ["0", "2", "5", "005", "999999999"], [-5, -1, 3, 32_770, 10**17]
+            )
             return self.choice(BAD_ENTRIES) if self.random() < 0.3 else f"{code}_{offset}"
 
         def checkpoint(number: int) -> tuple:
-            reader, entries = self.choice(["billing", *readers]), [entry() for _ in range(self.randrange(9))]
+            reader, entries = self.choice(["billing", *readers]), [
+                entry() for _ in range(self.randrange(9))
+            ]
             return (number * 400_000, reader, self.time(), self.random() < 0.8, entries)
 
         return [checkpoint(number) for number in range(-5, 45)]
@@ -174,8 +214,15 @@ class _Maker(random.Random):
     def writer(self, writer_id: int) -> tuple:
         if writer_id == 1:
             return (1, SKIPPED_HOUR, ["amount", "device_id"], 4, 1_800_000)
-        settings = self.pick([None, 0, -1, 1, 2, 3, 2**31 - 1], [None, 0, 1, 7, 3_600_000, 2**63 - 1])
-        return (writer_id, self.time(), self.column_list([name for name, _ in CATALOG[0][3]]), *settings)
+        settings = self.pick(
+            [None, 0, -1, 1, 2, 3, 2**31 - 1], [None, 0, 1, 7, 3_600_000, 2**63 - 1]
+        )
+        return (
+            writer_id,
+            self.time(),
+            self.column_list([name for name, _ in CATALOG[0][3]]),
+            *settings,
+        )
 
     def offer(self, stored: list[tuple]) -> tuple:
         reading_id, device, *rest = self.choice(stored) if self.random() < 0.3 else self.reading()

@@ -35,7 +35,9 @@ class Tables:
         assert bag(rows) == bag(expected.fetchall())
 
 
-def assert_right(sql: str | None, name: str, columns: list[str], rows: list[Row], tables: Tables) -> None:
+def assert_right(
+    sql: str | None, name: str, columns: list[str], rows: list[Row], tables: Tables
+) -> None:
     if sql:
         tables.assert_gives(sql, columns, rows)
     else:
@@ -110,7 +112,8 @@ def rekey_table(rows, tables):
 
 @describes
 def repartition_by_key(rows, tables):
-    whole_keys = "SELECT record_key, count(*), count(DISTINCT partition_code) FROM reading_log GROUP BY 1"
+    whole_keys = """SELECT record_key, count(*), count(DISTINCT partition_code)
+                    FROM reading_log GROUP BY 1"""
     assert only(rows, "record_key, records, source_partitions") == bag(tables(whole_keys))
     keys = Counter(row.consumer for row in rows)
     assert set(keys) <= set(range(32))
@@ -157,12 +160,15 @@ def approx_hot_keys(rows, tables):
 
 @describes
 def approx_distinct_keys(rows, tables):
-    by_day = "SELECT taken_at::DATE, list(record_key) FROM reading_log WHERE taken_at NOTNULL GROUP BY 1"
+    by_day = """SELECT taken_at::DATE, list(record_key)
+                FROM reading_log WHERE taken_at NOTNULL GROUP BY 1"""
     keys = dict(tables(by_day))
     assert only(rows, "on_day, records") == bag((day, len(found)) for day, found in keys.items())
     for row in rows:
         for estimate, days in ((row.day_keys, 1), (row.week_keys, 7)):
-            exact = len({key for age in range(days) for key in keys.get(row.on_day - timedelta(age), [])})
+            exact = len(
+                {key for age in range(days) for key in keys.get(row.on_day - timedelta(age), [])}
+            )
             assert abs(estimate - exact) <= max(2, exact * 0.05)
 
 
@@ -176,7 +182,11 @@ def approx_delay_quantiles(rows, tables):
     for row in rows:
         found = delays[row.writer_id]
         assert row.p50_micros <= row.p95_micros <= row.p99_micros
-        for rank, estimate in ((0.5, row.p50_micros), (0.95, row.p95_micros), (0.99, row.p99_micros)):
+        for rank, estimate in (
+            (0.5, row.p50_micros),
+            (0.95, row.p95_micros),
+            (0.99, row.p99_micros),
+        ):
             assert estimate in found
             assert sum(delay < estimate for delay in found) / len(found) <= rank + 0.005
             assert sum(delay <= estimate for delay in found) / len(found) >= rank - 0.005

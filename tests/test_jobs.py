@@ -15,7 +15,7 @@ JOBS = all_jobs()
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark, skewed):
-    """The dataset, and the selected jobs already running on it: they mostly wait, so they overlap."""
+    """The dataset, and the selected jobs running on it; small jobs mostly wait, so they overlap."""
     if request.param == "sample":
         data_dir = request.getfixturevalue("data_root") / "sf0.001"
     else:
@@ -27,7 +27,11 @@ def outcomes(request, spark, skewed):
         return result.columns, result.collect()
 
     cases = (getattr(item, "callspec", None) for item in request.session.items)
-    names = [case.params["name"] for case in cases if case and case.params.get("outcomes") == request.param]
+    names = [
+        case.params["name"]
+        for case in cases
+        if case and case.params.get("outcomes") == request.param
+    ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield Tables(data_dir), {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

@@ -46,11 +46,15 @@ def shuffles(text: str) -> int:
 @pytest.mark.parametrize("job", ["scan_partitions", "read_between_cursors", "scan_page"])
 def test_cursors_reach_parquet_and_nothing_is_shuffled(plan_of, job):
     text = plan_of(job)
-    assert re.search(r"PushedFilters: .*EqualTo\(partition_code,\d+\),GreaterThan\(record_offset", text)
+    assert re.search(
+        r"PushedFilters: .*EqualTo\(partition_code,\d+\),GreaterThan\(record_offset", text
+    )
     assert shuffles(text) == 0
 
 
-@pytest.mark.parametrize("job", ["scan_metadata", "describe_table", "reader_lag", "audit_offset_gaps"])
+@pytest.mark.parametrize(
+    "job", ["scan_metadata", "describe_table", "reader_lag", "audit_offset_gaps"]
+)
 def test_position_reports_read_no_payload(plan_of, job):
     assert not re.search(r"ReadSchema: .*device_id", plan_of(job))
 

@@ -64,7 +64,10 @@ def test_a_deep_backlog_of_an_exported_table_arrives_whole_and_in_order(spark, a
     assert len(got.batches) > 4
     assert sum(map(bag, got.batches.values()), bag([])) == bag(data.rows("device_log"))
     for code in range(8):
-        pages = [sorted(r.record_offset for r in rows if r.partition_code == code) for rows in got.batches.values()]
+        pages = [
+            sorted(r.record_offset for r in rows if r.partition_code == code)
+            for rows in got.batches.values()
+        ]
         assert max(map(len, pages)) <= 10
         assert sum(pages, []) == sorted(sum(pages, []))
 
@@ -78,7 +81,7 @@ def test_equal_keys_reach_one_task(spark, store, append, folder):
     append(range(20, 40))
     session = with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
     got = Recorder()
-    Reader(Store(session, store.root), "notes", 100, folder / "checkpoint").drain(
+    Reader(Store(session, store.root), "notes", 100, folder / "checkpoint", by_key=True).drain(
         lambda records, number: got(records.withColumn("task", F.spark_partition_id()), number)
     )
     assert len({(row.record_key, row.task) for row in got.batches[0]}) == 5
@@ -197,7 +200,7 @@ def test_a_plain_stream_keeps_its_first_start_and_skips_rewrites(store, notes, a
     assert got.seqs() == list(range(1, 10))
 
 
-def test_a_plain_stream_of_chosen_partitions_starts_from_the_rewritten_table(store, notes, append, folder):
+def test_a_stream_of_chosen_partitions_starts_after_a_rewrite(store, notes, append, folder):
     append(range(10))
     trim(notes, {1: 1})
     got = Recorder()

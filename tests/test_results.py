@@ -73,14 +73,19 @@ def test_a_late_reading_bridges_two_sessions(spark, folder):
     sessions.merge(early, 0)
     assert sessions.read().count() == 3
     sessions.merge(frame(spark, [("a", start + gap, Decimal(2))], READINGS), 1)
-    assert bag(sessions.read()) == bag([("a", start, start + 2 * gap, 3, 2), ("a", beyond, beyond, 1, None)])
+    assert bag(sessions.read()) == bag(
+        [("a", start, start + 2 * gap, 3, 2), ("a", beyond, beyond, 1, None)]
+    )
 
 
 def test_heavy_keys_are_found_with_bounded_state_even_if_they_come_first(spark, folder):
     def keys(count: int, name: str):
         return spark.range(count).selectExpr(f"{name} AS record_key")
 
-    batches = [keys(400, "if(id < 250, '', 'warm')"), *(keys(600, f"'{n}-' || id % 30") for n in range(3))]
+    batches = [
+        keys(400, "if(id < 250, '', 'warm')"),
+        *(keys(600, f"'{n}-' || id % 30") for n in range(3)),
+    ]
     heavy = HeavyKeys(folder, batches[0].schema, share=0.1, counters=40)
     for batch_no, batch in enumerate(batches):
         heavy.merge(batch, batch_no)
@@ -90,7 +95,9 @@ def test_heavy_keys_are_found_with_bounded_state_even_if_they_come_first(spark,
     assert 250 - total / 41 <= estimate < 250
 
 
-@pytest.mark.parametrize("arrival", ["int(is_cause)", "int(NOT is_cause)", "pmod(hash(record_offset), 2)"])
+@pytest.mark.parametrize(
+    "arrival", ["int(is_cause)", "int(NOT is_cause)", "pmod(hash(record_offset), 2)"]
+)
 def test_either_side_of_a_join_may_arrive_first(spark, awkward_dir, folder, arrival):
     data = Dataset(spark, awkward_dir)
     faults = data.rows("reading_log").where("status = 'fault'")
@@ -107,7 +114,9 @@ def test_changes_are_found_across_fetches_and_not_again_on_a_replay(either, tmp_
     statuses = ["ok", None, "ok", "OK", None, None, "ok"]
     records = frame(
         either,
-        [("a", 0, offset, status) for offset, status in enumerate(statuses)] + [("a", 1, 4, "warn")],
+        [
+            ("a", 0, offset, status) for offset, status in enumerate(statuses)
+        ] + [("a", 1, 4, "warn")],
         "record_key string, partition_code int, record_offset bigint, status string",
     )
     changes = ValueChanges(Folder(either, tmp_path), records.schema, "status")

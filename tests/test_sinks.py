@@ -96,7 +96,9 @@ def test_the_timer_flushes_a_partial_batch_but_never_an_empty_one(notes, sink, s
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_crash_around_publishing_neither_loses_nor_repeats(spark, notes, sink, source, send, published):
+def test_a_crash_around_publishing_neither_loses_nor_repeats(
+    spark, notes, sink, source, send, published
+):
     source.write(frame(spark, [(0, 1, "a"), (0, 1, "a"), (1, None, "b")], NOTE_COLUMNS), 0)
     crashing = sink()
     drain_until_failure(source.read_stream(), crashing.write, crashing.checkpoint, 0, published)
@@ -132,7 +134,9 @@ def test_a_single_file_can_be_streamed_in_steps(spark, awkward_dir, folder):
 
 def test_a_distinct_sink_adds_a_payload_once_whatever_the_batches(spark, notes, sink, source, send):
     insert(notes, frame(spark, [(0, 0, "note 0"), (None, 1, None)], NOTE_COLUMNS))
-    source.write(frame(spark, [(None, 1, None), (0, 0, "Note 0"), (9, None, "")] * 2, NOTE_COLUMNS), 0)
+    source.write(
+        frame(spark, [(None, 1, None), (0, 0, "Note 0"), (9, None, "")] * 2, NOTE_COLUMNS), 0
+    )
     for seqs in ([0, 1, 1], [1, 2]):
         send(seqs)
         sink(kind=DistinctSink).drain(source.read_stream())
@@ -165,7 +169,9 @@ def test_live_flush_fires_its_timer_while_the_input_pauses(notes, sink, source,
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_live_flush_carries_held_rows_across_a_crash(notes, sink, source, send, monkeypatch, published):
+def test_live_flush_carries_held_rows_across_a_crash(
+    notes, sink, source, send, monkeypatch, published
+):
     crashing = sink()
     write = crashing.write
 
@@ -189,7 +195,9 @@ def test_live_flush_carries_held_rows_across_a_crash(notes, sink, source, send,
 
 def test_a_replica_follows_its_source_and_can_be_replicated_in_turn(spark, store, notes, folder):
     def follow(source: str, target: str, **options):
-        return replicate(store, source, store, target, 2, checkpoint=folder / target, fetch_size=4, **options)
+        return replicate(
+            store, source, store, target, 2, checkpoint=folder / target, fetch_size=4, **options
+        )
 
     insert(notes, note_rows(spark, range(15)), order_by=["seq"])
     assert follow("notes", "replica", max_fetches=1).read().count() == 11
@@ -216,7 +224,12 @@ def test_a_replayed_batch_goes_only_to_the_tables_that_lack_it(spark, store, not
 def test_a_day_archive_completes_a_half_published_batch_and_takes_late_records(spark, folder):
     rows = frame(
         spark,
-        [(0, datetime(2025, 3, 9, 23, 59)), (1, datetime(2025, 3, 10)), (2, None), (3, datetime(2025, 3, 9))],
+        [
+            (0, datetime(2025, 3, 9, 23, 59)),
+            (1, datetime(2025, 3, 10)),
+            (2, None),
+            (3, datetime(2025, 3, 9)),
+        ],
         "seq int, at timestamp_ntz",
     )
     archive = DayArchive(folder, rows.schema, "at")
@@ -236,9 +249,14 @@ def test_a_bootstrap_keeps_the_cursor_it_was_made_for(spark, notes, folder):
     assert (values(again.rows, "seq"), again.cursor) == ([5], {0: 2})
 
 
-def test_the_loader_counts_a_batch_once_across_steps_and_gives_reasons(spark, store, awkward_dir, folder):
+def test_the_loader_counts_a_batch_once_across_steps_and_gives_reasons(
+    spark, store, awkward_dir, folder
+):
     def batches(*sent):
-        rows = [(number, table, datetime(2025, 3, 3), names, cells) for number, table, names, cells in sent]
+        rows = [
+            (number, table, datetime(2025, 3, 3), names, cells)
+            for number, table, names, cells in sent
+        ]
         return frame(spark, rows, SCHEMAS["insert_batches"])
 
     # The malformed cells are made up for this test.

@@ -22,12 +22,16 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def lopsided(spark, **columns: str):
     """3,000 rows in eight tasks, of which group 0 has a third."""
-    rows = spark.range(0, 3_000, numPartitions=8).withColumn("g", F.expr("if(id % 3 = 0, 0, id % 40)"))
+    rows = spark.range(0, 3_000, numPartitions=8).withColumn(
+        "g", F.expr("if(id % 3 = 0, 0, id % 40)")
+    )
     return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
 
 def largest_share_of_a_task(rows) -> float:
-    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.g == 0)
+    tasks = Counter(
+        row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.g == 0
+    )
     return max(tasks.values()) / tasks.total()
 
 
@@ -35,7 +39,10 @@ def largest_share_of_a_task(rows) -> float:
     ("order", "is_spilled"),
     [
         ("hash(id)", False),
-        ("if(id % 100 = 0, NULL, TIMESTAMP_NTZ '2025-03-09 00:00:00' + make_dt_interval(0, 0, 0, id))", False),
+        (
+            "if(id % 100 = 0, NULL, to_timestamp_ntz(timestamp_seconds(id)))",
+            False,
+        ),
         ("if(id % 2 = 0, 7, id)", True),
         ("string(hash(id))", True),
     ],
@@ -105,7 +112,9 @@ def test_a_split_window_and_a_spread_join_share_out_the_hot_group(spark):
 def test_as_of_sees_the_facts_at_or_before_each_point(either, crowd):
     draw = random.Random(3).randrange
     facts = {(draw(3), draw(-50, 50)): draw(9) for _ in range(60)}
-    questions = [(draw(4), draw(-60, 60)) for _ in range(60)] + [(0, 7), (1, None)] * crowd + [(0, None)]
+    questions = [
+        (draw(4), draw(-60, 60)) for _ in range(60)
+    ] + [(0, 7), (1, None)] * crowd + [(0, None)]
     found = as_of(
         frame(either, questions, "g int, at int"),
         frame(either, [(*spot, v) for spot, v in facts.items()], "g int, at int, v int"),
@@ -116,7 +125,9 @@ def test_as_of_sees_the_facts_at_or_before_each_point(either, crowd):
     )
 
     def so_far(group, point):
-        seen = [v for (g, at), v in facts.items() if g == group and point is not None and at <= point]
+        seen = [
+            v for (g, at), v in facts.items() if g == group and point is not None and at <= point
+        ]
         return sum(seen) if seen else None
 
     assert bag(found) == bag((*spot, so_far(*spot)) for spot in questions)
@@ -152,7 +163,13 @@ def test_a_key_reaches_the_same_inbox_in_every_batch(spark, folder):
 
 @pytest.mark.parametrize(
     ("keys", "size"),
-    [(1, "5"), (3, "1"), (5_000, "1"), (5_000, "if(id = 0, 90000, 20000 div (id + 1))"), (900, "1 + id")],
+    [
+        (1, "5"),
+        (3, "1"),
+        (5_000, "1"),
+        (5_000, "if(id = 0, 90000, 20000 div (id + 1))"),
+        (900, "1 + id"),
+    ],
 )
 def test_balancing_is_even_and_repeatable(either, keys, size):
     loads = either.range(keys).selectExpr("string(id) AS record_key", f"bigint({size}) AS records")

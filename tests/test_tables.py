@@ -47,11 +47,18 @@ def test_two_inserts_give_the_positions_of_one(either, tmp_path):
 
 
 def test_omitted_columns_are_null_and_may_still_order_the_rows(spark, notes):
-    insert(notes, frame(spark, [(2, 3, "b"), (1, 3, "a")], NOTE_COLUMNS), ["note", "id"], order_by=["seq"])
+    insert(
+        notes,
+        frame(spark, [(2, 3, "b"), (1, 3, "a")], NOTE_COLUMNS),
+        ["note", "id"],
+        order_by=["seq"],
+    )
     assert bag(notes.read()) == bag([("3", 0, 0, None, 3, "a"), ("3", 0, 1, None, 3, "b")])
 
 
-@pytest.mark.parametrize("columns", [[], ["seq"], ["id", "id"], ["id", "Note"], ["id", "record_offset"]])
+@pytest.mark.parametrize(
+    "columns", [[], ["seq"], ["id", "id"], ["id", "Note"], ["id", "record_offset"]]
+)
 def test_a_bad_column_list_publishes_nothing(spark, notes, columns):
     with pytest.raises(ValueError, match="insert columns"):
         insert(notes, note_rows(spark, range(3)), columns)
@@ -74,7 +81,9 @@ def test_refused_writers_rows_keep_their_values_and_get_a_reason(spark, notes):
     insert(notes, apply_column_lists(rows, writers, NOTES))
     assert bag(notes.read().select("seq", "id", "note")) == bag([(None, 0, "note 0")])
     reasons = ["no_columns", "unknown_column", "repeated_column", "key_omitted", "unknown_writer"]
-    assert bag(notes.read_quarantine().select("seq", "_refusal")) == bag(enumerate(reasons, start=1))
+    assert bag(
+        notes.read_quarantine().select("seq", "_refusal")
+    ) == bag(enumerate(reasons, start=1))
 
 
 def test_no_rows_make_no_commit(spark, notes):
@@ -148,11 +157,15 @@ def test_added_columns_read_as_null_and_rewrite_nothing(spark, notes):
 
 def test_restored_records_keep_their_positions_and_must_lie_ahead(spark, notes):
     def restore(code: int, offset: int):
-        restore_records(notes, frame(spark, [(" 3", code, offset, 0, 3, None)], NOTES.record_schema))
+        restore_records(
+            notes, frame(spark, [(" 3", code, offset, 0, 3, None)], NOTES.record_schema)
+        )
 
     restore(0, 2**40)
     insert(notes, note_rows(spark, [3]))
-    assert bag(notes.read().select("record_key", "record_offset")) == bag([(" 3", 2**40), ("3", 2**40 + 1)])
+    assert bag(
+        notes.read().select("record_key", "record_offset")
+    ) == bag([(" 3", 2**40), ("3", 2**40 + 1)])
     assert notes.snapshot().backlog({}) == 2
     with pytest.raises(ValueError, match="passed already"):
         restore(0, 5)
@@ -201,7 +214,9 @@ def test_work_goes_to_the_shared_checkpoint_folder(spark):
 @pytest.mark.parametrize("scheme", ["file", "viewfs"])
 def test_a_name_can_be_published_only_once(spark, tmp_path, scheme):
     """The mounted view goes through the same calls as a cluster's file system."""
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{scheme}.link./data", tmp_path.as_uri())
+    spark._jsc.hadoopConfiguration().set(
+        f"fs.viewfs.mounttable.{scheme}.link./data", tmp_path.as_uri()
+    )
     root = Folder(spark, tmp_path.as_uri() if scheme == "file" else "viewfs://viewfs/data")
     for number, wins in enumerate([True, False]):
         with root.draft() as draft:

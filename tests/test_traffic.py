@@ -22,7 +22,9 @@ def traffic(levels: list[float]) -> np.ndarray:
 
 
 def records_of(spark, counts: np.ndarray):
-    cells = [(code, START + timedelta(hours=hour), int(n)) for (code, hour), n in np.ndenumerate(counts)]
+    cells = [
+        (code, START + timedelta(hours=hour), int(n)) for (code, hour), n in np.ndenumerate(counts)
+    ]
     hours = frame(spark, cells, "partition_code int, at timestamp_ntz, n int")
     return hours.withColumn("n", F.explode(F.array_repeat("n", F.col("n"))))
 
@@ -74,5 +76,11 @@ def test_an_outage_of_quiet_partitions_shows_in_the_table_as_a_whole(spark):
 
 
 def test_reset_clocks_do_not_stretch_the_period(spark):
-    times = [None, datetime(2000, 1, 1), START, START + timedelta(days=6), START + timedelta(days=9)]
+    times = [
+        None,
+        datetime(2000, 1, 1),
+        START,
+        START + timedelta(days=6),
+        START + timedelta(days=9),
+    ]
     assert busiest_period(frame(spark, zip(times), "at timestamp_ntz"), "at") == (FIRST_DAY, 10)

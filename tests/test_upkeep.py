@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tailrace import ConflictError, Folder, Store, insert, restore_records, scan
 from tailrace.operators.flushes import BatchArchive, FlushOn
-from tailrace.operators.maintenance import compact_files, describe_files, drop_superseded, erase, trim
+from tailrace.operators.maintenance import (
+    compact_files,
+    describe_files,
+    drop_superseded,
+    erase,
+    trim,
+)
 from tailrace.operators.repairs import recover_buffers, repair, resubmit_quarantine
 from tailrace.operators.resize import rebuild, translate_cursors
 from tailrace.operators.versions import last_records
@@ -114,7 +120,11 @@ def test_a_rewrite_does_not_undo_a_competing_one(spark, store, filled, monkeypat
 
 def test_a_repair_outranks_a_misplaced_record_and_is_needed_only_once(spark, store, filled, folder):
     mirror = store.declare("mirror", NOTES)
-    stored = [("0", 2, 500, 1, 0, "misplaced"), ("1", 1, 0, 26, 1, "note 26"), ("9", 0, 0, 9, 9, "foreign")]
+    stored = [
+        ("0", 2, 500, 1, 0, "misplaced"),
+        ("1", 1, 0, 26, 1, "note 26"),
+        ("9", 0, 0, 9, 9, "foreign"),
+    ]
     restore_records(mirror, frame(spark, stored, NOTES.record_schema))
     appended = repair(mirror, filled.read(), folder / "first")
     reasons = {"0": "stale", "2": "absent", "3": "absent", "4": "absent"}
@@ -124,7 +134,9 @@ def test_a_repair_outranks_a_misplaced_record_and_is_needed_only_once(spark, sto
     assert repair(mirror, filled.read(), folder / "second").isEmpty()
 
 
-def test_recovery_takes_the_latest_row_of_any_snapshot_and_is_needed_only_once(spark, filled, folder):
+def test_recovery_takes_the_latest_row_of_any_snapshot_and_is_needed_only_once(
+    spark, filled, folder
+):
     buffers = frame(
         spark,
         [
@@ -175,7 +187,11 @@ def test_count_flushes_do_not_move_the_ticks_and_each_batch_reads_alone(either,
     writers = [(1, opened, None, 2, 1_000), (2, opened, None, 0, 1), (3, opened, None, None, -1)]
     archive = BatchArchive(Folder(either, tmp_path))
     archive.backfill(
-        frame(either, arrivals + strays, "arrival_id bigint, writer_id bigint, arrived_at timestamp_ntz"),
+        frame(
+            either,
+            arrivals + strays,
+            "arrival_id bigint, writer_id bigint, arrived_at timestamp_ntz",
+        ),
         frame(either, writers, SCHEMAS["writers"]),
         FlushOn.COUNT | FlushOn.TIME,
     )
