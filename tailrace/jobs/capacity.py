@@ -17,6 +17,7 @@ from tailrace.operators.profiles import (
 from tailrace.operators.traffic import busiest_period, forecast_week, hourly_counts, load_anomalies
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.rollups import HeavyKeys
+from tailrace.streaming.runs import drain
 
 CONSUMERS = 32
 
@@ -47,9 +48,9 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail the readings and report the keys with 1 percent or more of them, from 1,000 counters."""
     work = Workspace(spark, data_dir, "approx_hot_keys")
-    reader = work.reader("reading_log", HeavyKeys.COLUMNS, stepwise=True)
-    heavy = HeavyKeys(work.folder / "counters", reader.schema, share=0.01, counters=1_000)
-    reader.drain(heavy.merge)
+    keys = work.tail_in_steps("reading_log", [KEY])
+    heavy = HeavyKeys(work.folder / "counters", keys.schema, share=0.01, counters=1_000)
+    drain(keys, heavy.merge, work.checkpoint())
     return heavy.read()
 
 

@@ -13,13 +13,14 @@ from tailrace.jobs.workspace import READING_PAYLOAD, Workspace
 from tailrace.operators.sampling import in_sample, records_per_key
 from tailrace.session import together
 from tailrace.streaming.routing import DayArchive, FanOut, Route, downstream_sink, replicate
-from tailrace.streaming.runs import drain, drain_until_failure
+from tailrace.streaming.runs import drain, drain_until_failure, run_one_batch
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate `reading_log` into 24 partitions, stopping after the first fetch and restarting."""
     work = Workspace(spark, data_dir, "copy_table")
-    settings = {"checkpoint": work.checkpoint(), "fetch_size": work.step_size("reading_log")}
+    fetch_size = work.fetch_size_for("reading_log", fetches=2)
+    settings = {"checkpoint": work.checkpoint(), "fetch_size": fetch_size}
     replicate(work.data, "reading_log", work.store, "replica", 24, **settings, max_fetches=1)
     replica = replicate(work.data, "reading_log", work.store, "replica", 24, **settings)
     return replica.read().select(*SOURCE_POSITION, *ENVELOPE, *READING_PAYLOAD)
@@ -67,10 +68,10 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive `reading_log` in a folder per day, restarting on the way, and total each folder."""
     work = Workspace(spark, data_dir, "export_day_folders")
-    reader = work.reader("reading_log", stepwise=True)
-    archive = DayArchive(work.folder / "days", reader.schema, "taken_at")
-    reader.drain(archive.write, max_fetches=1)
-    reader.drain(archive.write)
+    readings = work.tail_in_steps("reading_log")
+    archive = DayArchive(work.folder / "days", readings.schema, "taken_at")
+    run_one_batch(readings, archive.write, work.checkpoint())
+    drain(readings, archive.write, work.checkpoint())
     folders = archive.read().groupBy("folder_day")
     return folders.agg(
         F.count("*").alias("records"), F.count_distinct(KEY).alias("key_count"), amount_total()

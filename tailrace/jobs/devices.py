@@ -21,7 +21,7 @@ from tailrace.sources.dataset import Dataset
 from tailrace.streaming.follow_ups import FollowUpJoin
 from tailrace.streaming.rollups import CurrentRows
 from tailrace.streaming.routing import downstream_sink
-from tailrace.streaming.runs import drain
+from tailrace.streaming.runs import drain, run_one_batch
 
 SETTINGS = ("site", "firmware")
 
@@ -29,10 +29,10 @@ SETTINGS = ("site", "firmware")
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the devices in use up to date from the log, with a restart on the way."""
     work = Workspace(spark, data_dir, "upsert_latest")
-    reader = work.reader("device_log", stepwise=True)
-    devices = CurrentRows(work.folder / "devices", reader.schema, tombstone="retired")
-    reader.drain(devices.merge, max_fetches=1)
-    reader.drain(devices.merge)
+    versions = work.tail_in_steps("device_log")
+    devices = CurrentRows(work.folder / "devices", versions.schema, tombstone="retired")
+    run_one_batch(versions, devices.merge, work.checkpoint())
+    drain(versions, devices.merge, work.checkpoint())
     return devices.read()
 
 

@@ -12,9 +12,17 @@ from tailrace.functions.positions import ENVELOPE, KEY, POSITION, after
 from tailrace.jobs.workspace import READING_PAYLOAD, STEPS, Workspace, arrival_table
 from tailrace.session import together
 from tailrace.sources.feed import Feed
-from tailrace.streaming.reader import Reader, tail
+from tailrace.streaming.reader import tail
 from tailrace.streaming.rollups import KeyTotals
-from tailrace.streaming.runs import drain, drain_to_parquet, drain_until_failure
+from tailrace.streaming.runs import (
+    DEFAULT_POLL_MS,
+    drain,
+    drain_to_parquet,
+    drain_until_failure,
+    run_one_batch,
+    start,
+    stopping,
+)
 from tailrace.streaming.sink import DistinctSink, Sink
 
 
@@ -82,17 +90,13 @@ def tail_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "tail_while_writing")
     work.store.declare("readings", arrival_table(*READING_PAYLOAD))
     sink = Sink(work.store, "readings", READING_PAYLOAD, checkpoint=work.checkpoint("sink"))
-    reader = Reader(
-        work.store,
-        "readings",
-        work.fetch_size,
-        work.checkpoint("reader"),
-        columns=KeyTotals.COLUMNS,
-    )
-    totals = KeyTotals(work.folder / "totals", reader.schema)
-    with reader.start(totals.merge) as tailing:
+    readings = tail(work.store, "readings", checkpoint=work.checkpoint("reader"))
+    readings = readings.select(*KeyTotals.COLUMNS)
+    totals = KeyTotals(work.folder / "totals", readings.schema)
+    reading = start(readings, totals.merge, work.checkpoint("reader"), DEFAULT_POLL_MS)
+    with stopping(reading):
         sink.drain(work.data.stream("inbound_readings", steps=STEPS))
-        tailing.catch_up()
+        reading.processAllAvailable()
     return totals.read().select(KEY, "records", "amount_total", "last_taken_at")
 
 
@@ -118,13 +122,13 @@ def typed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_before_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the arrivals into a copy of `reading_log`, adding each payload at most once.
 
-    The stream is broken off after its first flush and restarted. Returns the new payloads.
+    The stream is stopped after its first flush and restarted. Returns the new payloads.
     """
     work = Workspace(spark, data_dir, "dedupe_before_insert")
     table = work.copy_of("reading_log")
     old_end = table.snapshot().end
     arrivals = work.data.stream("inbound_readings", steps=STEPS)
     sink = DistinctSink(work.store, "reading_log", READING_PAYLOAD, checkpoint=work.checkpoint())
-    drain_until_failure(arrivals, sink.write, sink.checkpoint, batch_no=1, consumed=False)
+    run_one_batch(arrivals, sink.write, sink.checkpoint)
     sink.drain(arrivals)
     return table.read().where(after(old_end)).select(*READING_PAYLOAD)

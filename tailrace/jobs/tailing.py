@@ -15,7 +15,7 @@ from tailrace.functions.positions import (
     Cursor,
     per_partition,
 )
-from tailrace.jobs.workspace import TAIL_CONSUMERS, Workspace
+from tailrace.jobs.workspace import STEPS, TAIL_CONSUMERS, Workspace
 from tailrace.operators.catalog import partition_codes
 from tailrace.operators.saved_state import effective_cursors
 from tailrace.sources.dataset import collect_cursor
@@ -59,16 +59,16 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir, "independent_readers")
 
-    def subscribe(name: str, stepwise: bool) -> tuple[Reader, Feed]:
-        cursor = work.data.cursor(name)
+    def subscribe(name: str, fetches: int) -> tuple[Reader, Feed]:
+        start = work.data.cursor(name)
         reader = work.reader(
-            "reading_log", BILLED_COLUMNS, name=name, cursor=cursor, stepwise=stepwise
+            "reading_log", BILLED_COLUMNS, name=name, cursor=start, fetches=fetches
         )
         return reader, Feed(work.folder / name, reader.schema)
 
-    archive, archived = subscribe("archive", stepwise=False)
+    archive, archived = subscribe("archive", fetches=1)
     with archive.start(archived.write) as archiving:
-        billing, billed = subscribe("billing", stepwise=True)
+        billing, billed = subscribe("billing", fetches=STEPS)
         billing.drain(billed.write, max_fetches=1)
         billing.drain(billed.write)
         archiving.catch_up()

@@ -4,43 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.jobs.workspace import Workspace
+from tailrace.jobs.workspace import STEPS, Workspace
 from tailrace.streaming.changes import ValueChanges
 from tailrace.streaming.rollups import HourlyTotals, KeyTotals, Sessions
+from tailrace.streaming.runs import drain, run_one_batch
 
 
 def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running totals per key, stopping after the first fetch and restarting."""
+    """Keep running totals per key, stopping after the first batch and restarting."""
     work = Workspace(spark, data_dir, "stream_key_totals")
-    reader = work.reader("reading_log", KeyTotals.COLUMNS, stepwise=True)
-    totals = KeyTotals(work.folder / "totals", reader.schema)
-    reader.drain(totals.merge, max_fetches=1)
-    reader.drain(totals.merge)
+    readings = work.tail_in_steps("reading_log", KeyTotals.COLUMNS)
+    totals = KeyTotals(work.folder / "totals", readings.schema)
+    run_one_batch(readings, totals.merge, work.checkpoint())
+    drain(readings, totals.merge, work.checkpoint())
     return totals.read()
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the readings up by hour and metric, correcting old hours when late ones arrive."""
+    """Roll the readings up by hour and metric, correcting old hours when late ones arrive.
+
+    Readings without a time or a metric are quarantined.
+    """
     work = Workspace(spark, data_dir, "stream_hourly_totals")
-    reader = work.reader("reading_log", stepwise=True)
-    totals = HourlyTotals(work.folder / "totals", reader.schema)
-    reader.drain(totals.merge)
+    readings = work.tail_in_steps("reading_log")
+    totals = HourlyTotals(work.folder / "totals", readings.schema)
+    drain(readings, totals.merge, work.checkpoint())
     return totals.read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each key's readings into sessions that end after more than 30 quiet minutes."""
     work = Workspace(spark, data_dir, "stream_sessions")
-    reader = work.reader("reading_log", Sessions.COLUMNS, stepwise=True)
-    sessions = Sessions(work.folder / "sessions", reader.schema, gap_minutes=30)
-    reader.drain(sessions.merge)
+    readings = work.tail_in_steps("reading_log", Sessions.COLUMNS)
+    sessions = Sessions(work.folder / "sessions", readings.schema, gap_minutes=30)
+    drain(readings, sessions.merge, work.checkpoint())
     return sessions.read()
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a row whenever a key's status changes, stopping after the first fetch and restarting."""
     work = Workspace(spark, data_dir, "stream_status_changes")
-    reader = work.reader("reading_log", ["status"], stepwise=True)
+    reader = work.reader("reading_log", ["status"], fetches=STEPS)
     changes = ValueChanges(work.folder / "status", reader.schema, "status")
     reader.drain(changes.write, max_fetches=1)
     reader.drain(changes.write)

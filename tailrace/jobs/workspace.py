@@ -58,24 +58,31 @@ class Workspace:
         *,
         name: str = "main",
         cursor: SavedCursor | None = None,
-        stepwise: bool = False,
+        fetches: int = 1,
     ) -> Reader:
-        """A reader of a stored table that leaves any shuffling to its consumer.
-
-        A `stepwise` one takes `STEPS` fetches even through a small table.
-        """
-        size = self.step_size(table_name) if stepwise else self.fetch_size
-        checkpoint = self.checkpoint(name)
-        return Reader(self.data, table_name, size, checkpoint, cursor, columns=columns)
+        """A reader that takes a stored table in order, in at least that many `fetches`."""
+        size = self.fetch_size_for(table_name, fetches)
+        return Reader(self.data, table_name, size, self.checkpoint(name), cursor, columns=columns)
+
+    def fetch_size_for(self, table_name: str, fetches: int) -> int:
+        """A fetch size at which a stored table takes at least that many `fetches`."""
+        if fetches == 1:
+            return self.fetch_size
+        largest_partition = self.data.table(table_name).backlog({})
+        return min(max(1, math.ceil(largest_partition / fetches)), self.fetch_size)
 
     def tail(self, table_name: str, cursor: SavedCursor | None = None) -> DataFrame:
         """A stored table as a stream, for a query that runs on the main checkpoint."""
         return tail(self.data, table_name, cursor, checkpoint=self.checkpoint())
 
-    def step_size(self, table_name: str) -> int:
-        """The fetch size that takes `STEPS` fetches through a stored table, up to `fetch_size`."""
-        largest_partition = self.data.table(table_name).backlog({})
-        return min(max(1, math.ceil(largest_partition / STEPS)), self.fetch_size)
+    def tail_in_steps(self, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """A stored table as a stream of `STEPS` micro-batches, for jobs that need no order.
+
+        The batches are cut between files, so the table is read just once.
+        """
+        declared = self.data.table(table_name).structure.record_schema
+        schema = StructType([declared[name] for name in columns or declared.names])
+        return self.data.stream(table_name, schema=schema, steps=STEPS)
 
 
 def arrival_table(*columns: str, partition_count: int = 16, placement: str = "hash") -> Structure:

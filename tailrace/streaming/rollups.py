@@ -50,7 +50,7 @@ class DeliveryCounts(ResultTable):
 class KeyTotals(ResultTable):
     """Per key: its readings, the count, sum and range of their amounts, and its latest time."""
 
-    COLUMNS = ("taken_at", "amount")
+    COLUMNS = (KEY, "taken_at", "amount")
 
     def summarise(self, records: DataFrame) -> DataFrame:
         return records.selectExpr(
@@ -114,7 +114,7 @@ class Sessions(ResultTable):
     reading simply joins the sessions on either side of it.
     """
 
-    COLUMNS = ("taken_at", "amount")
+    COLUMNS = (KEY, "taken_at", "amount")
 
     def __init__(self, folder: Folder, source: StructType, gap_minutes: int):
         require_positive(gap_minutes=gap_minutes)
@@ -162,8 +162,6 @@ class HeavyKeys(ResultTable):
     a key holds the total.
     """
 
-    COLUMNS = ()
-
     def __init__(self, folder: Folder, source: StructType, share: float, counters: int):
         require_positive(counters=counters)
         if share * (counters + 1) <= 1:

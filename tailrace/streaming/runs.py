@@ -1,4 +1,4 @@
-"""Running a stream: until it is drained, until it is stopped, or until a staged failure."""
+"""Running a stream: for one batch, until it is drained or stopped, or until a staged failure."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from tailrace.operators.scans import Consumer
 from tailrace.sources.folders import Folder
 
 DEFAULT_POLL_MS = 200
+NEVER_AGAIN_MS = 10**14
 
 
 class StagedFailure(RuntimeError):
@@ -46,6 +47,18 @@ def drain(stream: DataFrame, consumer: Consumer, checkpoint: object) -> None:
         query.awaitTermination()
 
 
+def run_one_batch(stream: DataFrame, consumer: Consumer, checkpoint: object) -> None:
+    """Feed `consumer` the next micro-batch, if there is one, and stop once it is recorded.
+
+    Spark's `once` trigger would ignore the source's limit on the batch size. A timed trigger
+    honours it and fires at once, so this uses one that never gets to fire again.
+    """
+    with stopping(start(stream, consumer, checkpoint, NEVER_AGAIN_MS)) as query:
+        while not query.awaitTermination(0.02):
+            if query.lastProgress or query.status["message"] == "Waiting for next trigger":
+                return
+
+
 def drain_to_parquet(stream: DataFrame, folder: Folder, checkpoint: object) -> DataFrame:
     """Drain `stream` into Spark's own exactly-once Parquet sink, and return that table."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", str(checkpoint))

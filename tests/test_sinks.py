@@ -26,7 +26,7 @@ from tailrace.sources.dataset import SCHEMAS
 from tailrace.streaming.live_flush import FLUSH_COLUMNS
 from tailrace.streaming.loader import BatchLoader
 from tailrace.streaming.routing import DayArchive, FanOut, Route, bootstrap
-from tailrace.streaming.runs import drain, drain_until_failure, stopping
+from tailrace.streaming.runs import drain, drain_until_failure, run_one_batch, stopping
 from tests.expectations import assert_source_order_kept
 from tests.support import (
     NOTE_COLUMNS,
@@ -125,9 +125,13 @@ def test_a_new_checkpoint_is_a_new_writer(notes, sink, source, send):
     assert values(notes.read(), "seq") == [1, 1]
 
 
-def test_a_single_file_can_be_streamed_in_steps(spark, awkward_dir, folder):
+def test_a_single_file_can_be_streamed_in_steps_and_stopped_between(spark, awkward_dir, folder):
     data, got = Dataset(spark, awkward_dir), Recorder()
-    drain(data.stream("inbound_readings", steps=3), got, folder)
+    arrivals = data.stream("inbound_readings", steps=3)
+    run_one_batch(arrivals, got, folder)
+    assert len(got.batches) == 1
+    drain(arrivals, got, folder)
+    run_one_batch(arrivals, got, folder)
     assert len(got.batches) == 3
     assert sum(map(bag, got.batches.values()), bag([])) == bag(data.rows("inbound_readings"))
 

@@ -77,6 +77,19 @@ def test_numbering_without_an_order_spreads_even_identical_rows(skewed, tmp_path
     assert largest_share_of_a_task(result) < 0.6
 
 
+@pytest.mark.parametrize("order", [[], ["coarse"], ["constant"]])
+def test_numbering_holds_when_some_tasks_are_run_again(skewed, tmp_path, order):
+    """After an executor is lost, a result mixes tasks from two evaluations of the plan."""
+    rows = lopsided(skewed, coarse="id div 7", constant="0").repartition(5, "id")
+    result = numbered(
+        rows, skew.find_groups(rows, ["g"]), order, Folder(skewed, tmp_path / "spill")
+    )
+    mixed = [row for n in (0, 1) for row in result.where(F.spark_partition_id() % 2 == n).collect()]
+    sizes = Counter(values(rows, "g"))
+    assert sorted(row.id for row in mixed) == list(range(3_000))
+    assert {(r.g, r[ROW_NO]) for r in mixed} == {(g, n) for g in sizes for n in range(sizes[g])}
+
+
 @pytest.mark.parametrize("listed_groups", [2_000, 2])
 def test_running_folds_equal_plain_windows(either, monkeypatch, listed_groups):
     monkeypatch.setattr(skew, "MAX_HOT_GROUPS", listed_groups)
