@@ -6,7 +6,9 @@ above that offset, and a partition without an entry starts at `BEGINNING`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Collection, Mapping
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,12 @@ ENVELOPE = (KEY, PARTITION, OFFSET)
 SOURCE_POSITION = ("source_partition", "source_offset")
 
 BEGINNING = -1
+MAX_OFFSET = 2**63 - 1
 MAX_PARTITIONS = 65_536
 
-# Parquet can skip row groups for an OR of ranges, but every branch is tested on every row.
-# Wider cursors use a constant-time lookup and push down only their outer bounds.
-MAX_PUSHED_RANGES = 128
+# Parquet skips row groups by an OR of ranges, but a long one is too big for the JVM to compile.
+# A wider cursor pushes down the outer bounds of bands of partitions, and a lookup does the rest.
+MAX_PUSHED_RANGES = 32
 
 Cursor = dict[int, int]
 SavedCursor = Mapping[int, int | None]
@@ -41,39 +44,22 @@ def per_partition(values: Mapping[int, int], default: int) -> Column:
     return F.expr(f"coalesce(get(array({cells}), {PARTITION}), {default}L)")
 
 
-def after(cursor: SavedCursor) -> Column:
-    """True for the records that a reader at `cursor` has still to read."""
-    moved = {code: offset for code, offset in _known(cursor).items() if offset > BEGINNING}
+def after(cursor: SavedCursor, partitions: Collection[int] | None = None) -> Column:
+    """True for the records still to read from `cursor`, in all partitions or the chosen ones."""
+    starts = _known(cursor)
+    if partitions is not None:
+        return _in_ranges(_known({code: starts.get(code, BEGINNING) for code in partitions}))
+    moved = {code: offset for code, offset in starts.items() if offset > BEGINNING}
     if not moved:
         return F.lit(True)
-    unmoved = F.expr(f"{PARTITION} NOT IN ({', '.join(map(str, moved))})")
-    if len(moved) > MAX_PUSHED_RANGES:
-        outer_bound = unmoved | (F.col(OFFSET) > min(moved.values()))
-        return outer_bound & (F.col(OFFSET) > per_partition(moved, BEGINNING))
-    ranges = (f"({PARTITION} = {code} AND {OFFSET} > {low}L)" for code, low in moved.items())
-    return unmoved | F.expr(" OR ".join(ranges))
+    return F.expr(f"{PARTITION} NOT IN ({', '.join(map(str, moved))})") | _in_ranges(moved)
 
 
 def between(start: SavedCursor, end: SavedCursor) -> Column:
     """True for the records strictly above `start` and at or below `end`."""
-    starts = _known(start)
-    highs = {code: high for code, high in _known(end).items() if high > starts.get(code, BEGINNING)}
+    starts, highs = _known(start), _known(end)
     lows = {code: starts.get(code, BEGINNING) for code in highs}
-    if not highs:
-        return F.lit(False)
-    if len(highs) > MAX_PUSHED_RANGES:
-        offset = F.col(OFFSET)
-        return (
-            (offset > min(lows.values()))
-            & (offset <= max(highs.values()))
-            & (offset > per_partition(lows, BEGINNING))
-            & (offset <= per_partition(highs, BEGINNING))
-        )
-    ranges = (
-        f"({PARTITION} = {code} AND {OFFSET} > {lows[code]}L AND {OFFSET} <= {high}L)"
-        for code, high in highs.items()
-    )
-    return F.expr(" OR ".join(ranges))
+    return _in_ranges({code: low for code, low in lows.items() if low < highs[code]}, highs)
 
 
 def recency() -> Column:
@@ -92,6 +78,24 @@ def as_source_rows(records: DataFrame) -> DataFrame:
     return records.drop(*SOURCE_POSITION).withColumnsRenamed(renamed)
 
 
+def _in_ranges(lows: Cursor, highs: Cursor | None = None) -> Column:
+    """True in the partitions of `lows` for offsets above those, and up to `highs` if given."""
+    if not lows:
+        return F.lit(False)
+
+    def outer_bounds(band: tuple[int, ...]) -> str:
+        codes = f"= {band[0]}" if len(band) == 1 else f"BETWEEN {band[0]} AND {band[-1]}"
+        upper = f" AND {OFFSET} <= {max(highs[code] for code in band)}L" if highs else ""
+        return f"({PARTITION} {codes} AND {OFFSET} > {min(lows[code] for code in band)}L{upper})"
+
+    band_size = math.ceil(len(lows) / MAX_PUSHED_RANGES)
+    pushed = F.expr(" OR ".join(map(outer_bounds, batched(sorted(lows), band_size))))
+    if band_size == 1:
+        return pushed
+    above = pushed & (F.col(OFFSET) > per_partition(lows, MAX_OFFSET))
+    return above & (F.col(OFFSET) <= per_partition(highs, BEGINNING)) if highs else above
+
+
 def _known(cursor: SavedCursor) -> Cursor:
     return {
         int(code): int(offset)

@@ -16,7 +16,6 @@ from tailrace.operators.versions import (
     version_timeline,
     with_version_at,
 )
-from tailrace.session import cached
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.follow_ups import FollowUpJoin
 from tailrace.streaming.rollups import CurrentRows
@@ -61,7 +60,7 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = downstream_sink(work.store, "enriched", columns, 16, work.checkpoint())
 
     def enrich(batch: DataFrame, batch_no: int) -> None:
-        with cached(with_version_at(batch, "taken_at", timeline)) as enriched:
+        with work.folder.holding(with_version_at(batch, "taken_at", timeline)) as enriched:
             sink.write(enriched, batch_no)
 
     drain(readings, enrich, work.checkpoint())

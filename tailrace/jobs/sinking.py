@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.functions.positions import ENVELOPE, KEY, POSITION, after
+from tailrace.functions.positions import ENVELOPE, KEY, POSITION
 from tailrace.jobs.workspace import READING_PAYLOAD, STEPS, Workspace, arrival_table
 from tailrace.session import together
 from tailrace.sources.feed import Feed
@@ -131,4 +131,4 @@ def dedupe_before_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = DistinctSink(work.store, "reading_log", READING_PAYLOAD, checkpoint=work.checkpoint())
     run_one_batch(arrivals, sink.write, sink.checkpoint)
     sink.drain(arrivals)
-    return table.read().where(after(old_end)).select(*READING_PAYLOAD)
+    return table.read(old_end).select(*READING_PAYLOAD)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
+from tailrace.functions.arithmetic import quotient_up
 from tailrace.functions.positions import (
     KEY,
     MAX_PARTITIONS,
@@ -27,9 +28,11 @@ from tailrace.functions.positions import (
 from tailrace.operators.catalog import offset_range, offset_ranges, partition_codes
 from tailrace.plans.offset_index import offset_bitmaps, offset_block, with_page_no, without_offsets
 from tailrace.plans.skew import find_groups, spread_join
-from tailrace.session import cached
 from tailrace.sources.table import SEGMENT, Snapshot, Table, in_segments, write_records
 
+# A segment of at least this many full files is not worth rewriting for its one smaller file.
+SETTLED_FILES = 8
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -74,18 +77,33 @@ def drop_superseded(table: Table, passed: SavedCursor) -> Rewrite:
 
 
 def compact_files(table: Table, rows_per_file: int) -> Rewrite:
-    """Rewrite each partition, in offset order, into files of exactly `rows_per_file` records.
+    """Merge each partition's files, in offset order, into files of exactly `rows_per_file`.
 
-    Only a partition's last file is smaller. Every file is its own shuffle key, so a hot
-    partition is written by as many tasks as it has files.
+    Only the last is smaller. Large segments that are packed like this already stay as they
+    are, so regular compaction costs in proportion to what is new. Every file is its own
+    shuffle key, so a hot partition is written by many tasks.
     """
     require_positive(rows_per_file=rows_per_file)
     snapshot = table.snapshot()
-    spanned = F.least(F.count("*"), F.max(offset_block()) - F.min(offset_block()) + 1)
-    blocks = dict(snapshot.read_segments().groupBy(SEGMENT).agg(spanned).collect())
-    filed = with_page_no(snapshot.read(), rows_per_file, "_file", sum(blocks.values()))
-    _replace(table, snapshot, blocks, blocks, filed.repartition(PARTITION, "_file"), rows_per_file)
-    return Rewrite(_per_partition(dict.fromkeys(blocks, 0)), list(blocks))
+    records, size = snapshot.read_segments(), F.count("*")
+    files = F.count_if(F.col("_metadata.row_index") == 0)
+    measured = records.groupBy(SEGMENT, PARTITION).agg(
+        (files == quotient_up(size, rows_per_file)).alias("is_packed"),
+        (size >= SETTLED_FILES * rows_per_file).alias("is_large"),
+        F.least(size, F.max(offset_block()) - F.min(offset_block()) + 1).alias("blocks"),
+    )
+    segments = measured.collect()
+    unsettled = [segment for segment in segments if not (segment.is_packed and segment.is_large)]
+    neighbours = Counter(segment[PARTITION] for segment in unsettled)
+    loose = [s for s in unsettled if not s.is_packed or neighbours[s[PARTITION]] > 1]
+
+    affected, blocks = [s[SEGMENT] for s in loose], sum(s.blocks for s in loose)
+    filed = with_page_no(records.where(in_segments(affected)), rows_per_file, "_file", blocks)
+    removed = {segment[SEGMENT]: 0 for segment in segments}
+    _replace(
+        table, snapshot, removed, affected, filed.repartition(PARTITION, "_file"), rows_per_file
+    )
+    return Rewrite(_per_partition(removed), affected)
 
 
 def describe_files(table: Table, *measures: Column) -> DataFrame:
@@ -118,7 +136,7 @@ def deletion_report(table: Table, rewrite: Rewrite) -> DataFrame:
 def _delete(table: Table, snapshot: Snapshot, doomed: DataFrame) -> Rewrite:
     """Delete the records at the segments and offsets in `doomed`."""
     records = snapshot.read_segments()
-    with cached(offset_bitmaps(doomed, [SEGMENT])) as bitmaps:
+    with table.folder.holding(offset_bitmaps(doomed, [SEGMENT])) as bitmaps:
         sizes = bitmaps.select(SEGMENT, F.bitmap_count("bitmap").alias("size"))
         with_unaffected = sizes.unionByName(records.select(SEGMENT), allowMissingColumns=True)
         found = with_unaffected.groupBy(SEGMENT).agg(F.sum("size"), F.count("size")).collect()

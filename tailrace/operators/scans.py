@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
-from tailrace.functions.positions import PARTITION, Cursor, SavedCursor, after, between
+from tailrace.functions.positions import Cursor, SavedCursor, after, between
 from tailrace.plans.offset_index import page_ends
 from tailrace.sources.bookmark import Bookmark
 
@@ -28,15 +27,10 @@ class Page(NamedTuple):
 
 
 def scan(
-    records: DataFrame, cursor: SavedCursor | None = None, partitions: Iterable[int] | None = None
+    records: DataFrame, cursor: SavedCursor | None = None, partitions: Collection[int] | None = None
 ) -> DataFrame:
     """The records above `cursor`, in all partitions or the chosen ones; batch or stream."""
-    cursor = cursor or {}
-    if partitions is not None:
-        chosen = set(partitions)
-        records = records.where(F.col(PARTITION).isin(sorted(chosen)))
-        cursor = {code: offset for code, offset in cursor.items() if code in chosen}
-    return records.where(after(cursor))
+    return records.where(after(cursor or {}, partitions))
 
 
 def scan_range(records: DataFrame, start: SavedCursor, end: SavedCursor) -> DataFrame:

@@ -7,6 +7,7 @@ about its readers and writers. Its stored tables are read and tailed in place.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tailrace.errors import UnknownTableError, require_positive
-from tailrace.functions.positions import MAX_PARTITIONS, OFFSET, PARTITION, POSITION, Cursor, after
+from tailrace.functions.positions import (
+    MAX_PARTITIONS,
+    OFFSET,
+    PARTITION,
+    POSITION,
+    Cursor,
+    SavedCursor,
+    after,
+)
 from tailrace.sources.folders import Folder, work_folder
 from tailrace.sources.structure import Structure
 
@@ -73,9 +82,12 @@ class ExportedTable:
         """All records."""
         return self.files.read(self.structure.record_schema)
 
-    def read_stream(self, as_of: int = 0) -> DataFrame:
-        """A stream of the table's files, present and future."""
-        return _stream_files(self.files, self.structure.record_schema)
+    def read_stream(
+        self, as_of: int, cursor: SavedCursor, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """A stream of the records above `cursor` in the table's files, present and future."""
+        records = _stream_files(self.files, self.structure.record_schema)
+        return records.where(after(cursor, partitions))
 
     def backlog(self, cursor: Cursor) -> int:
         """The most records above `cursor` in any one partition."""

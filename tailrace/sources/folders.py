@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any, Self
 
@@ -85,6 +87,12 @@ class Folder:
         rows.write.parquet(self.path)
         return self.read(rows.schema)
 
+    @contextmanager
+    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute `rows` once, into a draft that lasts for the block, and give that table."""
+        with self.draft() as draft:
+            yield draft.save(rows)
+
     def draft(self) -> Draft:
         """A new folder under this one that Spark's readers do not see."""
         return Draft(self)

@@ -55,7 +55,8 @@ class BatchLoader:
         if step > 0:
             seen = narrowed(self._seen.read(before=step), batches, ["batch_id"])
             fresh = fresh.join(seen, "batch_id", "left_anti")
-        with cached(with_header_fault(fresh, self._catalog.rows("store_tables"))) as judged:
+        fresh = with_header_fault(fresh, self._catalog.rows("store_tables"))
+        with self._checkpoint.holding(fresh) as judged:
             accepted = judged.where(F.col(REFUSAL).isNull())
             refused = judged.where(F.col(REFUSAL).isNotNull()).drop("key_column")
             targets = [name for (name,) in accepted.select("table_name").distinct().collect()]

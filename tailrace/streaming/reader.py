@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ def tail(
     cursor: SavedCursor | None = None,
     *,
     checkpoint: object = None,
-    partitions: Iterable[int] | None = None,
+    partitions: Collection[int] | None = None,
     by_key: bool = False,
 ) -> DataFrame:
     """The records above `cursor`, present and future, as a streaming DataFrame.
@@ -57,7 +57,7 @@ def tail(
     if checkpoint is not None:
         saved_start = Folder(store.spark, checkpoint) / f"start-{table_name}"
         commit, start = pinned(saved_start, [commit, start])
-    records = scan(table.read_stream(as_of=commit), dict(start), partitions)
+    records = table.read_stream(commit, dict(start), partitions)
     return exchange.by_key(records) if by_key else records
 
 
@@ -109,6 +109,8 @@ class Reader:
 
     def drain(self, consumer: Consumer, max_fetches: int | None = None) -> None:
         """Deliver what the table holds now, or only the next `max_fetches` fetches, and stop."""
+        if max_fetches is not None:
+            require_positive(max_fetches=max_fetches)
         with Tailing(self, consumer, None, max_fetches) as tailing:
             tailing.query.awaitTermination()
 
@@ -135,7 +137,7 @@ class Tailing:
         if self._bookmark.progress.fetching is not None:
             finish_fetch(self._opened.read(), self._bookmark, self._deliver)
         progress = self._bookmark.progress
-        stream = scan(reader.table.read_stream(as_of=self._opened.number), progress.cursor)
+        stream = reader.table.read_stream(self._opened.number, progress.cursor)
         # Spark's log of the files seen holds only until files are rewritten or left unread.
         file_log = reader.checkpoint / f"files-{self._opened.horizon}-{progress.file_log}"
         self.query = runs.start(stream.select(*reader.schema.names), self._take, file_log, poll_ms)
@@ -176,12 +178,11 @@ class Tailing:
         if isinstance(now, Snapshot):
             is_deep = now.backlog(cursor) > MAX_FETCHES_PER_BATCH * reader.fetch_size
             if is_deep or now.horizon != self._opened.horizon:
-                return drain_pages(now.read(), reader.fetch_size, *delivery)
+                return drain_pages(reader.table.read(cursor), reader.fetch_size, *delivery)
         ends = page_ends(scan(batch, cursor), reader.fetch_size, MAX_FETCHES_PER_BATCH + 1)
         if len(ends) <= MAX_FETCHES_PER_BATCH:
             return deliver_pages(batch, ends, *delivery)
-        with reader.checkpoint.draft() as scratch:
-            backlog = scratch.save(in_position_order(scan(batch, cursor)))
+        with reader.checkpoint.holding(in_position_order(scan(batch, cursor))) as backlog:
             return drain_pages(backlog, reader.fetch_size, *delivery)
 
     def _deliver(self, records: DataFrame, fetch_no: int) -> None:

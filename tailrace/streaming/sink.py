@@ -13,7 +13,6 @@ from tailrace.errors import require_positive
 from tailrace.operators.flushes import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_MS
 from tailrace.operators.inserts import Receipt, insert
 from tailrace.operators.repairs import new_payloads
-from tailrace.session import cached
 from tailrace.sources.bookmark import pinned
 from tailrace.sources.folders import Folder
 from tailrace.sources.table import Store
@@ -96,5 +95,6 @@ class DistinctSink(Sink):
         """Publish the new payloads of one numbered batch; rows without a key all go on."""
         has_key = F.col(self.table.structure.key_column).isNotNull()
         fresh = new_payloads(rows.where(has_key), self.table.read(), self.insert_columns)
-        with cached(fresh.unionByName(rows.where(~has_key), allowMissingColumns=True)) as offered:
-            return super().write(offered, batch_no)
+        offered = fresh.unionByName(rows.where(~has_key), allowMissingColumns=True)
+        with self.checkpoint.holding(offered) as held:
+            return super().write(held, batch_no)

@@ -61,7 +61,7 @@ def test_full_cursor_has_exactly_the_declared_partitions():
     assert full_cursor(None, 1) == {0: -1}
 
 
-@pytest.mark.parametrize("width", [4, 2 * MAX_PUSHED_RANGES])
+@pytest.mark.parametrize("width", [4, 4 * MAX_PUSHED_RANGES])
 def test_adjacent_ranges_fit_exactly(spark, width):
     stored = [(code, offset) for code in range(width + 1) for offset in range(6)]
     records = frame(spark, stored, POSITIONS)
@@ -73,6 +73,8 @@ def test_adjacent_ranges_fit_exactly(spark, width):
         scan_range(records, {}, first)
     ) + bag(middle) + bag(scan(records, second)) == bag(stored)
     assert scan_range(records, second, first).isEmpty()
+    chosen = scan(records, second, partitions=range(0, width, 2))
+    assert bag(chosen) == bag((p, o) for p, o in stored if p % 2 == 0 and o > second.get(p, 9))
 
 
 def test_each_page_returns_the_cursor_for_the_next(spark):

@@ -10,7 +10,7 @@ from tailrace import insert, scan
 from tailrace.jobs import all_jobs
 from tailrace.operators.exchange import by_key
 from tailrace.sources.table import in_segments
-from tests.support import note_rows, plan
+from tests.support import note_rows, plan, values
 
 # The jobs that write nothing, so that all their work shows in the returned plan.
 READ_ONLY_JOBS = (
@@ -81,3 +81,11 @@ def test_a_table_skips_folders_by_segment_and_row_groups_by_cursor(spark, notes)
     text = plan(scan(notes.snapshot().read_segments(), {0: 7}).where(in_segments([65_537])))
     assert re.search(r"PartitionFilters: .*65537", text)
     assert re.search(r"PushedFilters: .*GreaterThan\(record_offset,7\)", text)
+
+
+def test_a_read_opens_neither_passed_commits_nor_other_partitions(spark, notes):
+    for start in (0, 5, 10):
+        insert(notes, note_rows(spark, range(start, start + 5)), order_by=["seq"])
+    unread = notes.read({0: 3, 1: 2, 2: 1}, partitions=[1])
+    assert re.search(r"PartitionFilters: .*_commit#\d+L >= 2\).*_partition#\d+ = 1\)", plan(unread))
+    assert values(unread, "seq") == [9, 11, 14]

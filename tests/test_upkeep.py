@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailrace import ConflictError, Folder, Store, insert, restore_records, scan
+from tailrace.operators import maintenance
 from tailrace.operators.flushes import BatchArchive, FlushOn
 from tailrace.operators.maintenance import (
     compact_files,
@@ -102,6 +103,17 @@ def test_compaction_fills_files_by_count_across_gaps(spark, filled):
     ]
 
 
+def test_compacting_again_rewrites_only_what_is_new_or_small(spark, filled, monkeypatch):
+    monkeypatch.setattr(maintenance, "SETTLED_FILES", 2)
+    compact_files(filled, 5)
+    assert compact_files(filled, 5).replaced == []
+    for seqs in ([30, 32], [35]):
+        insert(filled, note_rows(spark, seqs))
+    assert len(compact_files(filled, 5).replaced) == 2 + 2
+    sizes = [file.records for file in sorted(describe_files(filled).collect())]
+    assert sizes == [5, 5, 2, 2] + [5, 5, 2] + [5, 2]
+
+
 def test_an_insert_during_a_rewrite_is_kept(spark, store, filled, monkeypatch):
     rival = Store(spark, store.root).table("notes")
     interfere_once(filled, monkeypatch, lambda: insert(rival, note_rows(spark, range(30, 35))))
