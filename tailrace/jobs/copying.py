@@ -85,11 +85,8 @@ def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir, "sample_keys")
     chosen = in_sample(one_in=10)
-    readings, devices = together(
-        spark, partial(
-            work.copy_of, "reading_log", chosen
-        ), partial(work.copy_of, "device_log", chosen)
-    )
+    copies = (partial(work.copy_of, name, chosen) for name in ("reading_log", "device_log"))
+    readings, devices = together(spark, *copies)
     tables = {
         "reading_records": work.data.rows("reading_log"),
         "device_records": work.data.rows("device_log"),

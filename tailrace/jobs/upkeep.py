@@ -44,9 +44,8 @@ def trim_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the retired devices from all stored tables, and report what each partition lost."""
     work = Workspace(spark, data_dir, "erase_keys")
-    retired = (work.folder / "erased_keys").save(
-        deleted_keys(work.data.rows("device_log"), "retired")
-    )
+    versions = work.data.rows("device_log")
+    retired = (work.folder / "erased_keys").save(deleted_keys(versions, "retired"))
 
     def erase_from(table_name: str) -> DataFrame:
         table = work.copy_of(table_name)

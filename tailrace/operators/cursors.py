@@ -17,6 +17,7 @@ from tailrace.functions.arithmetic import quotient_up
 from tailrace.functions.positions import BEGINNING, OFFSET, PARTITION, POSITION, Cursor
 from tailrace.operators.catalog import TABLE_PARTITION, declared_partitions, offset_ranges
 from tailrace.plans.offset_index import count_above
+from tailrace.plans.skew import broadcast_if_small
 from tailrace.plans.windows import with_every_step
 from tailrace.sources.dataset import collect_cursor
 
@@ -25,8 +26,7 @@ READER_PARTITION = ["reader", PARTITION]
 
 def reader_partitions(readers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each reader of a declared table, once per partition of that table."""
-    counts = catalog.select("table_name", "partition_count")
-    return declared_partitions(readers.join(counts, "table_name"))
+    return declared_partitions(readers.join(_partition_counts(catalog), "table_name"))
 
 
 def reader_starts(readers: DataFrame, catalog: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -55,10 +55,11 @@ def cursor_verdicts(
         .when(offset < F.col("first_offset") - 1, "trimmed")
         .otherwise("ok")
     )
+    ranges = broadcast_if_small(offset_ranges(positions, *TABLE_PARTITION))
     return (
         cursors.join(readers, "reader", "left")
-        .join(catalog, "table_name", "left")
-        .join(offset_ranges(positions, *TABLE_PARTITION), TABLE_PARTITION, "left")
+        .join(_partition_counts(catalog), "table_name", "left")
+        .join(ranges, TABLE_PARTITION, "left")
         .select("reader", *POSITION, verdict.alias("verdict"))
     )
 
@@ -101,3 +102,7 @@ def replay_costs(cursors: DataFrame, records: DataFrame) -> DataFrame:
     """
     replays = count_above(cursors, records, [PARTITION], OFFSET, "replayed")
     return replays.selectExpr("from_day", *POSITION, "replayed", "replayed - wanted AS unwanted")
+
+
+def _partition_counts(catalog: DataFrame) -> DataFrame:
+    return broadcast_if_small(catalog.select("table_name", "partition_count"))

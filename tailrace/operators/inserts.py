@@ -22,7 +22,7 @@ from tailrace.plans.skew import Groups, find_groups, spread_join
 from tailrace.session import hot_group_rows, together
 from tailrace.sources.folders import Draft
 from tailrace.sources.structure import Structure
-from tailrace.sources.table import QUARANTINE, REFUSAL, Snapshot, Table, write_records
+from tailrace.sources.table import QUARANTINE, REFUSAL, Table, write_records
 
 
 @dataclass(frozen=True)
@@ -84,22 +84,10 @@ def insert(
         structure.check_insert_columns(names)
         judged = _with_refusal(rows, KEY if keep_placement else structure.key_column)
         placed, order = _placed(judged, structure, names, order_by, keep_placement)
-        counts = dict(placed.groupBy(PARTITION).count().take(structure.partition_count + 2))
-        refused = counts.pop(None, 0)
-        if strays := counts.keys() - range(structure.partition_count):
-            raise ValueError(f"undeclared partitions: {sorted(strays)}")
-        if not counts and not refused:
-            break
         with table.folder.draft() as spill:
-            records = _numbered(placed.where(F.col(PARTITION).isNotNull()), counts, order, spill)
-            # Losing the race for a commit shifts the offsets, but the numbering stays good.
-            while head.structure == structure and not head.has_batch(writer, batch_no):
-                receipt = Receipt({p: head.next_offsets.get(p, 0) for p in counts}, counts, refused)
-                with table.folder.draft() as draft:
-                    _fill(draft, records, judged, structure, receipt, rows_per_file)
-                    if table.commit(draft, head, **_progress(head, receipt, writer, batch_no)):
-                        return receipt
-                head = table.snapshot()
+            batch = _NumberedBatch(structure, placed, order, judged, spill)
+            if receipt := batch.commit(table, writer, batch_no, rows_per_file):
+                return receipt
     return Receipt()
 
 
@@ -111,9 +99,8 @@ def restore_records(table: Table, records: DataFrame, rows_per_file: int = 0) ->
     """
     schema = table.structure.record_schema
     with table.folder.draft() as draft:
-        write_records(
-            in_position_order(records.select(*schema.names)), draft, "insert", rows_per_file
-        )
+        in_order = in_position_order(records.select(*schema.names))
+        write_records(in_order, draft, "insert", rows_per_file)
         spans = draft.read(schema).groupBy(PARTITION).agg(F.min(OFFSET), F.max(OFFSET))
         spans = spans.take(table.structure.partition_count + 1)
         while spans:
@@ -182,43 +169,70 @@ def _placed(
     return typed.withColumn(PARTITION, partition).drop(REFUSAL), order
 
 
-def _numbered(rows: DataFrame, counts: dict[int, int], order: list[str], spill: Draft) -> DataFrame:
-    """Number each partition's rows: in one task each, or all in even runs if any is hot."""
-    spark, sizes = rows.sparkSession, list(counts.values())
-    if any(size > hot_group_rows(spark) for size in sizes):
-        return numbered(rows, Groups([PARTITION], sizes, F.lit(True)), order, spill)
-    # Left to itself, Spark would write a small insert's files one after another in one task.
-    spread = rows.repartition(min(run_count(spark, sum(sizes)), len(sizes) or 1), PARTITION)
-    return numbered(spread, Groups([PARTITION], [], F.lit(False)), order, spill)
+class _NumberedBatch:
+    """Placed rows, counted and numbered per partition, ready to go in at any offsets."""
 
+    def __init__(
+        self,
+        structure: Structure,
+        placed: DataFrame,
+        order: list[str],
+        judged: DataFrame,
+        spill: Draft,
+    ):
+        counts = dict(placed.groupBy(PARTITION).count().take(structure.partition_count + 2))
+        self._structure = structure
+        self._refused = judged.where(F.col(REFUSAL).isNotNull())
+        self._refused_count = counts.pop(None, 0)
+        self._counts = counts
+        if strays := counts.keys() - range(structure.partition_count):
+            raise ValueError(f"undeclared partitions: {sorted(strays)}")
 
-def _fill(
-    draft: Draft,
-    records: DataFrame,
-    judged: DataFrame,
-    structure: Structure,
-    receipt: Receipt,
-    rows_per_file: int,
-) -> None:
-    """Write the records at the receipt's offsets, and the refused rows beside them."""
-    counted = F.col(ROW_NO) < per_partition(receipt.counts, 0)
-    offset = F.when(counted, F.col(ROW_NO) + per_partition(receipt.first_offsets, 0)).otherwise(
-        F.raise_error("the rows of an insert changed between counting and writing them")
-    )
-    positioned = records.withColumn(OFFSET, offset).select(*structure.record_schema.names)
-    refused = judged.where(F.col(REFUSAL).isNotNull())
-    writes = []
-    if receipt.counts:
-        writes.append(lambda: write_records(positioned, draft, "insert", rows_per_file))
-    if receipt.quarantined:
-        writes.append(lambda: refused.write.parquet(f"{draft}/{QUARANTINE}"))
-    together(records.sparkSession, *writes)
-
-
-def _progress(head: Snapshot, receipt: Receipt, writer: str | None, batch_no: int) -> dict:
-    return {
-        "first_offsets": receipt.first_offsets | head.first_offsets,
-        "next_offsets": head.next_offsets | receipt.next_offsets,
-        "writers": head.writers | ({} if writer is None else {writer: batch_no}),
-        "quarantined": head.quarantined + receipt.quarantined,
-    }
+        spark, sizes = placed.sparkSession, list(counts.values())
+        accepted = placed.where(F.col(PARTITION).isNotNull())
+        if max(sizes, default=0) > hot_group_rows(spark):
+            partitions = Groups([PARTITION], sizes, F.lit(True))
+        else:
+            partitions = Groups([PARTITION], [], F.lit(False))
+            # Left to itself, Spark would write all files of a small insert in a single task.
+            tasks = min(run_count(spark, sum(sizes)), max(len(sizes), 1))
+            accepted = accepted.repartition(tasks, PARTITION)
+        self._rows = numbered(accepted, partitions, order, spill)
+
+    def commit(
+        self, table: Table, writer: str | None, batch_no: int, rows_per_file: int
+    ) -> Receipt | None:
+        """Append the rows, moving them up for as long as other writers come first.
+
+        Returns None if the table's structure has changed, so that they must be placed anew.
+        """
+        while (head := table.snapshot()).structure == self._structure:
+            if head.has_batch(writer, batch_no) or not (self._counts or self._refused_count):
+                return Receipt()
+            firsts = {code: head.next_offsets.get(code, 0) for code in self._counts}
+            receipt = Receipt(firsts, self._counts, self._refused_count)
+            with table.folder.draft() as draft:
+                self._write(draft, firsts, rows_per_file)
+                if table.commit(
+                    draft,
+                    head,
+                    first_offsets=firsts | head.first_offsets,
+                    next_offsets=head.next_offsets | receipt.next_offsets,
+                    writers=head.writers | ({} if writer is None else {writer: batch_no}),
+                    quarantined=head.quarantined + receipt.quarantined,
+                ):
+                    return receipt
+        return None
+
+    def _write(self, draft: Draft, first_offsets: dict[int, int], rows_per_file: int) -> None:
+        row_no = F.col(ROW_NO)
+        offset = F.when(
+            row_no < per_partition(self._counts, 0), row_no + per_partition(first_offsets, 0)
+        ).otherwise(F.raise_error("the rows of an insert changed after they were counted"))
+        records = self._rows.withColumn(OFFSET, offset).select(*self._structure.record_schema.names)
+        writes = []
+        if self._counts:
+            writes.append(lambda: write_records(records, draft, "insert", rows_per_file))
+        if self._refused_count:
+            writes.append(lambda: self._refused.write.parquet(f"{draft}/{QUARANTINE}"))
+        together(records.sparkSession, *writes)

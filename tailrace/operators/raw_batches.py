@@ -18,14 +18,14 @@ from tailrace.functions.cells import (
     typed_cell,
 )
 from tailrace.functions.positions import KEY
+from tailrace.plans.skew import broadcast_if_small
 from tailrace.sources.table import REFUSAL
 
 
 def with_header_fault(batches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the target's `key_column`, and `_refusal` if the table or column list is unusable."""
-    declared = catalog.select(
-        "table_name", "key_column", F.col("column_defs.name").alias("_declared")
-    )
+    names = catalog.selectExpr("table_name", "key_column", "column_defs.name AS _declared")
+    declared = broadcast_if_small(names)
     list_fault = column_list_fault(F.col("column_names"), F.col("_declared"), F.col("key_column"))
     fault = F.when(F.col("key_column").isNull(), "unknown_table").otherwise(list_fault)
     return batches.join(declared, "table_name", "left").withColumn(REFUSAL, fault).drop("_declared")
@@ -86,9 +86,8 @@ def partial_updates(batches: DataFrame, key_column: str) -> DataFrame:
         .when(is_ragged(cells, names), "ragged_row")
         .when(key.isNull() | ~matches_whole(key, WHOLE_NUMBER), "malformed_key")
     )
-    return batch_rows(
-        batches.dropDuplicates(["batch_id"])
-    ).withColumns({KEY: key, REFUSAL: refusal})
+    rows = batch_rows(batches.dropDuplicates(["batch_id"]))
+    return rows.withColumns({KEY: key, REFUSAL: refusal})
 
 
 def merge_updates(current: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from tailrace.operators.catalog import declared_partitions
 from tailrace.operators.cursors import READER_PARTITION
 from tailrace.operators.inserts import insert
 from tailrace.plans.offset_index import offset_block
+from tailrace.plans.skew import broadcast_if_small
 from tailrace.plans.windows import as_of, lowest, total
 from tailrace.sources.dataset import ExportedTable
 from tailrace.sources.structure import SOURCE_ORDER, with_source_position
@@ -25,9 +26,8 @@ def rebuild(source: Table | ExportedTable, store: Store, name: str, partition_co
     """
     old = source.snapshot()
     columns = with_source_position(old.structure.columns)
-    rebuilt = store.declare(
-        name, replace(old.structure, columns=columns, partition_count=partition_count)
-    )
+    structure = replace(old.structure, columns=columns, partition_count=partition_count)
+    rebuilt = store.declare(name, structure)
     rows = as_source_rows(old.read())
     insert(rebuilt, rows, order_by=SOURCE_ORDER, writer="rebuild", keep_placement=True)
     return rebuilt
@@ -44,13 +44,12 @@ def translate_cursors(rebuilt: Table, starts: DataFrame) -> DataFrame:
     route = ["source_partition", PARTITION]
     # With negated offsets, the records above a cursor are those at or before its point.
     moved = snapshot.read().select(*route, (-F.col("source_offset")).alias("point"), OFFSET)
-    questions = starts.select(
-        "reader", F.col(PARTITION).alias("source_partition"), (
-            -1 - F.col("start_offset")
-        ).alias("point")
-    ).join(moved.select(*route).distinct(), "source_partition")
+    routes = broadcast_if_small(moved.select(*route).distinct())
+    points = starts.selectExpr(
+        "reader", f"{PARTITION} AS source_partition", "-1 - start_offset AS point"
+    )
     unread = as_of(
-        questions,
+        points.join(routes, "source_partition"),
         moved,
         route,
         "point",

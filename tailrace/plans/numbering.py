@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ ROW_NO = "_row_no"
 ROWS_PER_RUN = 2_000_000
 MAX_RUNS = 100_000
 CELLS_PER_RUN = 8
+DRAWS_PER_CELL = 8
 
 
 def numbered(rows: DataFrame, groups: Groups, order: Sequence[str], spill: Folder) -> DataFrame:
@@ -60,7 +62,9 @@ def _by_counted_cells(
     spark, group, sizes = rows.sparkSession, groups.columns, groups.hot_sizes
     run_size = math.ceil(sum(sizes) / runs)
     cell_count = min(CELLS_PER_RUN * runs, broadcast_rows(spark) // len(sizes))
-    celled = _with_cell(rows, order, cell_count) if max(sizes) <= cell_count * run_size else None
+    if max(sizes) > cell_count * run_size:
+        return None
+    celled = _with_cell(rows, sum(sizes), order, cell_count)
     if celled is None:
         return None
     cell = [*group, "_cell"]
@@ -68,6 +72,8 @@ def _by_counted_cells(
     size = cells.pop("count")
     if size.max() > run_size:
         return None
+    # Laid end to end, the cells fill run after run. A row's number in its group is then its
+    # place in its run, shifted by the distance from the group's start to the run's start.
     start = size.cumsum() - size
     cells["_run"] = (start // run_size).astype("int32")
     run_start = start.groupby(cells["_run"]).transform("min")
@@ -81,8 +87,10 @@ def _by_counted_cells(
     )
 
 
-def _with_cell(rows: DataFrame, order: Sequence[str], cell_count: int) -> DataFrame | None:
-    """Add a `_cell` that never falls as `order` rises; None if its type has no quantiles."""
+def _with_cell(
+    rows: DataFrame, row_count: int, order: Sequence[str], cell_count: int
+) -> DataFrame | None:
+    """Add a `_cell` that never falls as `order` rises; None unless that is a number or a time."""
     if not order:
         hashable = [
             name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind
@@ -96,9 +104,10 @@ def _with_cell(rows: DataFrame, order: Sequence[str], cell_count: int) -> DataFr
         case _:
             return None
     led = rows.withColumn("_lead", F.coalesce(lead, F.lit(-(2**63))).cast("double"))
-    ranks = [step / cell_count for step in range(1, cell_count + 1)]
-    borders = led.approxQuantile("_lead", ranks, 1 / (2 * cell_count)) or [0.0]
-    splits = [-math.inf, *sorted(set(borders)), math.inf]
+    # As in Spark's own range partitioning, a few drawn values only decide where cells begin.
+    drawn = led.select("_lead").sample(min(1.0, DRAWS_PER_CELL * cell_count / row_count), seed=0)
+    borders = np.sort(drawn.toArrow()["_lead"].to_numpy())[::DRAWS_PER_CELL]
+    splits = [-math.inf, *np.union1d(borders, [0.0]).tolist(), math.inf]
     return Bucketizer(splits=splits, inputCol="_lead", outputCol="_cell").transform(led)
 
 

@@ -13,6 +13,7 @@ from tailrace.session import broadcast_rows, hot_group_rows
 
 MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 4_096
+MAX_LOOKUP_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,18 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Groups) -> DataFrame:
     return salted.join(repeated, [*keys.columns, "_salt"], "left").drop("_salt")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow `lookup` for broadcast if its rows prove to be few; else leave it to Spark.
+
+    A join on a handful of keys, such as table names, cannot be shuffled evenly.
+    """
+    spark = lookup.sparkSession
+    rows = lookup.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if len(rows) > MAX_LOOKUP_ROWS:
+        return lookup
+    return F.broadcast(spark.createDataFrame(rows, lookup.schema))
+
+
 def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Shed most rows of `history` that cannot match `batch`, before they reach a shuffle.
 

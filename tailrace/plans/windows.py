@@ -136,9 +136,8 @@ def with_every_step(rows: DataFrame, group: str, step: str, first: int, last: in
     in_order = Window.partitionBy(group).orderBy(step)
     start = F.when(F.lag(step).over(in_order).isNull(), first).otherwise(F.col(step))
     end = F.coalesce(F.lead(step).over(in_order) - 1, F.lit(last))
-    spread = rows.withColumn(
-        "_step", F.sequence(start, end)
-    ).withColumn("_step", F.explode("_step"))
+    covered = rows.withColumn("_step", F.sequence(start, end))
+    spread = covered.withColumn("_step", F.explode("_step"))
     is_given = F.col("_step") == F.col(step)
     blanked = {name: F.when(is_given, F.col(name)) for name in rows.columns if name != group}
     return spread.withColumns(blanked | {step: F.col("_step")}).drop("_step")

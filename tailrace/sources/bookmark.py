@@ -10,6 +10,8 @@ from tailrace.functions.positions import Cursor
 from tailrace.sources.folders import Draft, Folder
 
 STATE_FILE = "state.json"
+# A monitor may be reading a version while the next ones are saved.
+KEPT_VERSIONS = 10
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Bookmark:
 
     def __init__(self, folder: Folder, initial: Cursor | None = None):
         self._folder = folder
-        self._own_version: Draft | None = None
+        self._own_versions: list[Draft] = []
         versions = folder.names("version-")
         self._version = int(versions[-1].removeprefix("version-")) if versions else 0
         if versions:
@@ -54,9 +56,10 @@ class Bookmark:
             draft.write_json(STATE_FILE, vars(progress))
             if not draft.publish(self._folder / name) or self._folder.names("version-")[-1] != name:
                 raise ConflictError(f"another reader is using {self._folder}")
-        if self._own_version:
-            self._own_version.remove()
-        self.progress, self._version, self._own_version = progress, self._version + 1, draft
+        self.progress, self._version = progress, self._version + 1
+        self._own_versions.append(draft)
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self._own_versions.pop(0).remove()
 
 
 def pinned(folder: Folder, value: Any) -> Any:

@@ -89,8 +89,9 @@ class LiveFlush:
         """Publish the held rows without waiting for the timer, and stop."""
         with runs.stopping(self.query), self._polled:
             self._closing = True
-            while self.query.isActive and not (self._polled.wait(timeout=1) and not self._holding):
-                continue
+            while self.query.isActive:
+                if self._polled.wait(timeout=1) and not self._holding:
+                    return
 
     def _poll(self, arrived: DataFrame, poll_no: int) -> None:
         tick = int((time.monotonic() - self._opened_at) * 1_000) // self._flush_ms

@@ -111,8 +111,8 @@ class Reader:
         """Deliver what the table holds now, or only the next `max_fetches` fetches, and stop."""
         if max_fetches is not None:
             require_positive(max_fetches=max_fetches)
-        with Tailing(self, consumer, None, max_fetches) as tailing:
-            tailing.query.awaitTermination()
+        with runs.stopping(Tailing(self, consumer, None, max_fetches).query) as query:
+            query.awaitTermination()
 
     def start(self, consumer: Consumer, poll_ms: int = runs.DEFAULT_POLL_MS) -> Tailing:
         """Deliver records until cancelled. An idle poll lists files and runs no Spark job."""
@@ -153,11 +153,10 @@ class Tailing:
         self.query.processAllAvailable()
 
     def cancel(self) -> None:
-        """Let the fetch under way finish and be recorded, then stop."""
+        """Let the fetch under way finish and be recorded, then stop; raises if the run failed."""
         self._cancelled = True
-        with self._delivering:
+        with runs.stopping(self.query), self._delivering:
             pass
-        self.query.stop()
 
     def _take(self, batch: DataFrame, _: int) -> None:
         with self._delivering:

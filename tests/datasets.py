@@ -162,9 +162,8 @@ class _Maker(random.Random):
         records = []
         for payload in payloads:
             device = payload[1]
-            key = self.choice(
-                [f" {device}", f"0{device}", ""]
-            ) if self.random() < 0.08 else str(device)
+            misspellings = [f" {device}", f"0{device}", ""]
+            key = self.choice(misspellings) if self.random() < 0.08 else str(device)
             code = (device + (self.random() < 0.08)) % partition_count
             records.append((key, code, next_offsets[code], *payload))
             next_offsets[code] += self.choice([1] * 12 + [2, 63, 32_768, 10**12])

@@ -69,9 +69,8 @@ def test_adjacent_ranges_fit_exactly(spark, width):
     second = {code: 2 + code % 2 for code in range(width)}
     middle = [(p, o) for p, o in stored if first.get(p, -1) < o <= second.get(p, -1)]
     assert bag(scan_range(records, first, second)) == bag(middle)
-    assert bag(
-        scan_range(records, {}, first)
-    ) + bag(middle) + bag(scan(records, second)) == bag(stored)
+    below, above = bag(scan_range(records, {}, first)), bag(scan(records, second))
+    assert below + bag(middle) + above == bag(stored)
     assert scan_range(records, second, first).isEmpty()
     chosen = scan(records, second, partitions=range(0, width, 2))
     assert bag(chosen) == bag((p, o) for p, o in stored if p % 2 == 0 and o > second.get(p, 9))
@@ -136,9 +135,8 @@ def test_count_above(skewed, stored, asked):
 def test_without_offsets(skewed, stored, doomed, blocks):
     bitmaps = offset_bitmaps(frame(skewed, doomed, POSITIONS), ["partition_code"])
     records = frame(skewed, stored | doomed, POSITIONS)
-    assert bag(
-        without_offsets(records, bitmaps, ["partition_code"], blocks)
-    ) == bag(stored - doomed)
+    survivors = without_offsets(records, bitmaps, ["partition_code"], blocks)
+    assert bag(survivors) == bag(stored - doomed)
 
 
 @few_examples

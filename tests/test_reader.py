@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tailrace import ConflictError, Dataset, Reader, Store, UnknownTableError, insert, tail
 from tailrace.operators.maintenance import compact_files, trim
-from tailrace.sources.bookmark import Bookmark
+from tailrace.sources.bookmark import KEPT_VERSIONS, Bookmark
 from tailrace.streaming.runs import drain
 from tests.support import Recorder, bag, note_rows, wait_for, with_settings
 
@@ -208,10 +208,12 @@ def test_a_stream_of_chosen_partitions_starts_after_a_rewrite(store, notes, appe
     assert got.seqs() == [6, 9]
 
 
-def test_two_readers_cannot_share_a_checkpoint(folder):
+@pytest.mark.parametrize("lead", [1, 2 * KEPT_VERSIONS])
+def test_two_readers_cannot_share_a_checkpoint(folder, lead):
     one, other = Bookmark(folder), Bookmark(folder)
-    one.save(cursor={0: 1})
-    one.save(cursor={0: 2})
+    for _ in range(lead):
+        one.save(cursor={0: 2})
+    assert len(folder.names("version-")) <= KEPT_VERSIONS
     with pytest.raises(ConflictError):
         other.save(cursor={0: 7})
     assert Bookmark(folder).progress.cursor == {0: 2}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tailrace import Dataset, Folder
 from tailrace.jobs import expected_sql
+from tailrace.sources.dataset import ENVELOPE_COLUMNS
 from tailrace.streaming import results
 from tailrace.streaming.changes import ValueChanges
 from tailrace.streaming.follow_ups import FollowUpJoin
@@ -112,13 +113,8 @@ def test_either_side_of_a_join_may_arrive_first(spark, awkward_dir, folder, arri
 
 def test_changes_are_found_across_fetches_and_not_again_on_a_replay(either, tmp_path):
     statuses = ["ok", None, "ok", "OK", None, None, "ok"]
-    records = frame(
-        either,
-        [
-            ("a", 0, offset, status) for offset, status in enumerate(statuses)
-        ] + [("a", 1, 4, "warn")],
-        "record_key string, partition_code int, record_offset bigint, status string",
-    )
+    series = [("a", 0, offset, status) for offset, status in enumerate(statuses)]
+    records = frame(either, [*series, ("a", 1, 4, "warn")], f"{ENVELOPE_COLUMNS}, status string")
     changes = ValueChanges(Folder(either, tmp_path), records.schema, "status")
     for fetch_no in (0, 1, 1, 2, 3):
         changes.write(records.where(F.expr("record_offset div 2") == fetch_no), fetch_no)

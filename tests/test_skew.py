@@ -125,9 +125,8 @@ def test_a_split_window_and_a_spread_join_share_out_the_hot_group(spark):
 def test_as_of_sees_the_facts_at_or_before_each_point(either, crowd):
     draw = random.Random(3).randrange
     facts = {(draw(3), draw(-50, 50)): draw(9) for _ in range(60)}
-    questions = [
-        (draw(4), draw(-60, 60)) for _ in range(60)
-    ] + [(0, 7), (1, None)] * crowd + [(0, None)]
+    questions = [(draw(4), draw(-60, 60)) for _ in range(60)]
+    questions += [(0, 7), (1, None)] * crowd + [(0, None)]
     found = as_of(
         frame(either, questions, "g int, at int"),
         frame(either, [(*spot, v) for spot, v in facts.items()], "g int, at int, v int"),

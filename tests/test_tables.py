@@ -81,9 +81,8 @@ def test_refused_writers_rows_keep_their_values_and_get_a_reason(spark, notes):
     insert(notes, apply_column_lists(rows, writers, NOTES))
     assert bag(notes.read().select("seq", "id", "note")) == bag([(None, 0, "note 0")])
     reasons = ["no_columns", "unknown_column", "repeated_column", "key_omitted", "unknown_writer"]
-    assert bag(
-        notes.read_quarantine().select("seq", "_refusal")
-    ) == bag(enumerate(reasons, start=1))
+    refused = notes.read_quarantine().select("seq", "_refusal")
+    assert bag(refused) == bag(enumerate(reasons, start=1))
 
 
 def test_no_rows_make_no_commit(spark, notes):
@@ -163,9 +162,8 @@ def test_restored_records_keep_their_positions_and_must_lie_ahead(spark, notes):
 
     restore(0, 2**40)
     insert(notes, note_rows(spark, [3]))
-    assert bag(
-        notes.read().select("record_key", "record_offset")
-    ) == bag([(" 3", 2**40), ("3", 2**40 + 1)])
+    stored = notes.read().select("record_key", "record_offset")
+    assert bag(stored) == bag([(" 3", 2**40), ("3", 2**40 + 1)])
     assert notes.snapshot().backlog({}) == 2
     with pytest.raises(ValueError, match="passed already"):
         restore(0, 5)
