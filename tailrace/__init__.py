@@ -6,8 +6,9 @@ from tailrace.operators.scans import fetch_page, scan, scan_range
 from tailrace.sources.dataset import Dataset
 from tailrace.sources.feed import Feed
 from tailrace.sources.folders import Folder
+from tailrace.sources.store import Store
 from tailrace.sources.structure import Structure
-from tailrace.sources.table import Store, Table
+from tailrace.sources.table import Table
 from tailrace.streaming.live_flush import LiveFlush
 from tailrace.streaming.reader import Reader, tail
 from tailrace.streaming.routing import deliver_by_key, replicate

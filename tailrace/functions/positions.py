@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Mapping
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,24 @@ def in_position_order(records: DataFrame) -> DataFrame:
     return records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
 
 
+def labelled_positions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The positions of several tables' records, each with its `table_name`."""
+    labelled = (
+        records.select(F.lit(name).alias("table_name"), *POSITION)
+        for name, records in tables.items()
+    )
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def collect_cursor(entries: DataFrame) -> Cursor:
+    """Turn rows with one offset per partition into a cursor.
+
+    Null offsets and codes that no table can have are left out, which bounds the result.
+    """
+    usable = F.col(OFFSET).isNotNull() & F.col(PARTITION).between(0, MAX_PARTITIONS - 1)
+    return dict(entries.where(usable).select(*POSITION).collect())
+
+
 def as_source_rows(records: DataFrame) -> DataFrame:
     """Records as rows for another table: their position becomes their source position."""
     renamed = dict(zip(POSITION, SOURCE_POSITION, strict=True))

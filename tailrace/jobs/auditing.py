@@ -10,32 +10,51 @@ from tailrace.operators.audits import misplaced_records, offset_gaps, resent_rec
 from tailrace.operators.catalog import TABLE_PARTITION
 from tailrace.operators.profiles import lateness_bands
 from tailrace.operators.repairs import mirror_differences
-from tailrace.sources.dataset import STORED_TABLES, Dataset
+from tailrace.sources.dataset import Dataset
 
 
 def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of unused offsets in all stored tables: a sign of lost or deleted records."""
-    return offset_gaps(Dataset(spark, data_dir).positions(*STORED_TABLES), TABLE_PARTITION)
+    """List the ranges of unused offsets in all stored tables: a sign of lost or deleted records.
+
+    Returns one row per gap inside a partition, with its first and last offset and its size.
+    """
+    return offset_gaps(Dataset(spark, data_dir).positions(), TABLE_PARTITION)
 
 
 def audit_key_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the readings whose key or partition does not follow from their `device_id`."""
+    """List the readings whose key or partition does not follow from their `device_id`.
+
+    They break the order of their key. Returns each with the expected key and partition, and
+    which of the two is wrong.
+    """
     readings = Dataset(spark, data_dir).table("reading_log")
     return misplaced_records(readings.read(), readings.structure)
 
 
 def find_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the readings that a retrying writer stored again, each with its original."""
+    """List the readings that a retrying writer stored again, each with its original.
+
+    A copy has the same whole payload in the same partition. Returns its position and id, the
+    original's offset and its number among the copies.
+    """
     resent = resent_records(Dataset(spark, data_dir).rows("reading_log"), READING_PAYLOAD)
     return resent.select(*POSITION, "reading_id", "original_offset", "copy_no")
 
 
 def reconcile_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what `device_mirror` has lost, repeated, altered or added compared with `device_log`."""
+    """List what `device_mirror` has lost, repeated, altered or added compared with `device_log`.
+
+    Positions differ between the two, so payloads are compared. Returns those that do not occur
+    equally often, with both counts and a verdict.
+    """
     data = Dataset(spark, data_dir)
     return mirror_differences(data.rows("device_log"), data.rows("device_mirror"), DEVICE_PAYLOAD)
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each partition's readings run, to decide how long consumers must wait."""
+    """Measure how late each partition's readings run, to decide how long consumers must wait.
+
+    A reading is as late as it lies behind the latest time before it. Returns the number of
+    readings and the worst lateness per partition and band, from in order to over a day.
+    """
     return lateness_bands(Dataset(spark, data_dir).rows("reading_log"), "taken_at")

@@ -23,7 +23,10 @@ CONSUMERS = 32
 
 
 def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every reading to one of 32 consumers by key, and report what each one received."""
+    """Deliver every reading to one of 32 consumers by key, and report what each one received.
+
+    Returns one row per key: its consumer, its records and the partitions that they came from.
+    """
     work = Workspace(spark, data_dir, "repartition_by_key")
     readings = work.data.rows("reading_log")
     inboxes = Inboxes(work.folder / "inboxes", readings.schema, CONSUMERS)
@@ -32,7 +35,11 @@ def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save an assignment of whole keys to 32 consumers that is as even as the hot keys allow."""
+    """Save an assignment of whole keys to 32 consumers that is as even as the hot keys allow.
+
+    Hashing alone would put other keys beside a hot one. Returns each key with its number of
+    records and its consumer.
+    """
     work = Workspace(spark, data_dir, "balance_keys")
     counted = work.data.rows("reading_log").groupBy(KEY).agg(F.count("*").alias("records"))
     key_loads = (work.folder / "key_loads").save(counted)
@@ -40,13 +47,21 @@ def balance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how unevenly the readings fall on the partitions, and which key dominates each."""
+    """Show how unevenly the readings fall on the partitions, and which key dominates each.
+
+    Returns one row per declared partition: records, distinct keys, the top key with its
+    records, and the load relative to the mean.
+    """
     readings = Dataset(spark, data_dir).table("reading_log")
     return partition_loads(readings.read(), readings.structure.partition_count)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail the readings and report the keys with 1 percent or more of them, from 1,000 counters."""
+    """Tail the readings and report the keys with 1 percent or more of them, from 1,000 counters.
+
+    These are the keys that overload a consumer. Returns each with its estimated records, which
+    are short by at most a thousandth of the exact total beside them.
+    """
     work = Workspace(spark, data_dir, "approx_hot_keys")
     keys = work.tail_in_steps("reading_log", [KEY])
     heavy = HeavyKeys(work.folder / "counters", keys.schema, share=0.01, counters=1_000)
@@ -55,27 +70,43 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a sketch of each day's keys, and estimate the active keys per day and trailing week."""
+    """Save a sketch of each day's keys, and estimate the active keys per day and trailing week.
+
+    This sizes keyed state for a day's or a week's retention. Returns one row per day that has
+    readings.
+    """
     work = Workspace(spark, data_dir, "approx_distinct_keys")
     sketches = daily_key_sketches(work.data.rows("reading_log"), "taken_at")
     return active_keys((work.folder / "sketches").save(sketches))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each writer's median and tail delay from a reading being taken to its arrival."""
+    """Estimate each writer's median and tail delay from a reading being taken to its arrival.
+
+    Returns one row per writer, in microseconds: the exact maximum and three estimated
+    quantiles.
+    """
     arrivals = Dataset(spark, data_dir).rows("inbound_readings")
     quantiles = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
     return delay_quantiles(arrivals, "writer_id", "taken_at", "arrived_at", quantiles)
 
 
 def forecast_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each partition's rhythm from three weeks and forecast every hour of the fourth."""
+    """Learn each partition's rhythm from three weeks and forecast every hour of the fourth.
+
+    This serves to plan parallelism and flush sizes. Returns the predicted and the actual number
+    of readings per partition and hour.
+    """
     readings = Dataset(spark, data_dir).rows("reading_log")
     return forecast_week(readings, "taken_at", FIRST_DAY, weeks=3)
 
 
 def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a partition's readings dry up or surge against its usual rhythm."""
+    """Flag the hours in which a partition's readings dry up or surge against its usual rhythm.
+
+    Returns one row per flagged partition and hour: the kind, whether the whole table was
+    affected, the actual and expected readings, and a score in standard deviations.
+    """
     readings = Dataset(spark, data_dir).rows("reading_log")
     first_day, days = busiest_period(readings, "taken_at") or (FIRST_DAY, 1)
     return load_anomalies(hourly_counts(readings, "taken_at", first_day, days))

@@ -17,7 +17,11 @@ from tailrace.streaming.runs import drain, drain_until_failure, run_one_batch
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate `reading_log` into 24 partitions, stopping after the first fetch and restarting."""
+    """Replicate `reading_log` into 24 partitions, stopping after the first fetch and restarting.
+
+    Keys stay exactly as they are, and so does the order of each key within a source partition.
+    Returns the replica's records with their old and new positions.
+    """
     work = Workspace(spark, data_dir, "copy_table")
     fetch_size = work.fetch_size_for("reading_log", fetches=2)
     settings = {"checkpoint": work.checkpoint(), "fetch_size": fetch_size}
@@ -27,7 +31,11 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy `device_log` into a table keyed on `site`, so that readers get each site together."""
+    """Copy `device_log` into a table keyed on `site`, so that readers get each site together.
+
+    Records without a site are quarantined. Returns each copied record's old position, its new
+    key and position, and its ids.
+    """
     work = Workspace(spark, data_dir, "rekey_table")
     settings = {"checkpoint": work.checkpoint(), "fetch_size": work.fetch_size}
     by_site = replicate(
@@ -66,7 +74,11 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive `reading_log` in a folder per day, restarting on the way, and total each folder."""
+    """Archive `reading_log` in a folder per day, restarting on the way, and total each folder.
+
+    Batch readers can then pick days without scanning the log. Returns each folder's number of
+    records, distinct keys and total amount, from reading the archive back.
+    """
     work = Workspace(spark, data_dir, "export_day_folders")
     readings = work.tail_in_steps("reading_log")
     archive = DayArchive(work.folder / "days", readings.schema, "taken_at")

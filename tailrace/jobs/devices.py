@@ -26,7 +26,11 @@ SETTINGS = ("site", "firmware")
 
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of the devices in use up to date from the log, with a restart on the way."""
+    """Keep a table of the devices in use up to date from the log, with a restart on the way.
+
+    A device's last record replaces its row, or deletes it if it is marked retired. Returns the
+    final table.
+    """
     work = Workspace(spark, data_dir, "upsert_latest")
     versions = work.tail_in_steps("device_log")
     devices = CurrentRows(work.folder / "devices", versions.schema, tombstone="retired")
@@ -36,20 +40,32 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each device's history: one row per real change of its settings, with its validity."""
+    """Write each device's history: one row per real change of its settings, with its validity.
+
+    Resent records and records that change nothing extend the open version. Returns the history
+    table, in which a device's last version is marked current.
+    """
     work = Workspace(spark, data_dir, "key_history")
     history = version_history(work.data.rows("device_log"), (*SETTINGS, "retired"), "changed_at")
     return (work.folder / "history").save(history)
 
 
 def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the net inserts, updates and deletes that `registry` needs to get back in step."""
+    """Give the net inserts, updates and deletes that `registry` needs to get back in step.
+
+    Returns one row per device that differs between that cursor and now, with its old and new
+    site and firmware. A retired device counts as absent.
+    """
     data = Dataset(spark, data_dir)
     return net_changes(data.rows("device_log"), data.cursor("registry"), SETTINGS, "retired")
 
 
 def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail the readings and write each on with the settings its device had when it was taken."""
+    """Tail the readings and write each on with the settings its device had when it was taken.
+
+    Returns the enriched table. The settings are null for a reading that has no time or is older
+    than every version.
+    """
     work = Workspace(spark, data_dir, "stream_enrich_as_of")
     added = ("change_id", *SETTINGS, "retired")
     versions = work.data.rows("device_log")
@@ -68,7 +84,11 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_join_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail both logs and count, for each change of settings, the faults in the next six hours."""
+    """Tail both logs and count, for each change of settings, the faults in the next six hours.
+
+    This shows which changes made devices fail. Returns one row per record of `device_log`, with
+    the number of faults and the time of the first.
+    """
     work = Workspace(spark, data_dir, "stream_join_tables")
     changes = work.tail("device_log")
     readings = work.tail("reading_log")

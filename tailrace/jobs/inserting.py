@@ -23,7 +23,11 @@ IN_FIRST_FORTNIGHT = "arrived_at < TIMESTAMP_NTZ '2025-03-17 00:00:00'"
 
 
 def insert_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest whole job: insert `events` by user, then tail what lies above a saved cursor."""
+    """The shortest whole job: insert `events` by user, then tail what lies above a saved cursor.
+
+    The events get their offsets in the order of their columns, and those without a user are
+    quarantined. Returns the records delivered, which are handed on by key.
+    """
     work = Workspace(spark, data_dir, "insert_then_tail")
     events = work.data.rows("events").select(*EVENT_COLUMNS)
     table = work.store.declare("events", Structure(events.schema, "user_id", 4, "modulo"))
@@ -40,7 +44,10 @@ def insert_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load `lineitem` as one insert, then submit it again, as a retry would; that adds nothing."""
+    """Load `lineitem` as one insert, then submit it again, as a retry would; that adds nothing.
+
+    Returns the table read back: every input row once, with its key and position.
+    """
     work = Workspace(spark, data_dir, "batch_insert")
     items = work.data.rows("lineitem")
     table = work.store.declare("lineitem", Structure(items.schema, "l_orderkey", 8))
@@ -64,7 +71,11 @@ def assign_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store only the columns that each arrival's writer names, and refuse faulty column lists."""
+    """Store only the columns that each arrival's writer names, and refuse faulty column lists.
+
+    The other columns are stored as null. Rows of refused or unknown writers, and rows without a
+    key, are quarantined with the reason. Returns the stored payloads.
+    """
     work = Workspace(spark, data_dir, "insert_columns")
     table = work.store.declare("readings", arrival_table(*READING_PAYLOAD))
     arrivals, writers = work.data.rows("inbound_readings"), work.data.rows("writers")

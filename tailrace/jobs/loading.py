@@ -22,9 +22,13 @@ LOAD_REPORT = (
 
 
 def validate_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each raw batch whether the catalog lets it be submitted whole, and if not, why."""
+    """Say for each raw batch whether the catalog lets it be submitted whole, and if not, why.
+
+    This checks names, shape and keys, but not the cells' types. Returns one row per batch with
+    its number of copies, its number of rows and its first fault, or `ok`.
+    """
     data = Dataset(spark, data_dir)
-    return batch_verdicts(data.rows("insert_batches"), data.rows("store_tables"))
+    return batch_verdicts(data.rows("insert_batches"), data.catalog())
 
 
 def load_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

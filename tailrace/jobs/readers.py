@@ -15,15 +15,19 @@ from tailrace.operators.cursors import (
 )
 from tailrace.operators.resize import rebuild, translate_cursors
 from tailrace.operators.saved_state import as_entries, checkpoint_progress, restart_points
-from tailrace.sources.dataset import STORED_TABLES, Dataset
+from tailrace.sources.dataset import Dataset
 
 
 def restore_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out where every reader restarts: its checkpoint, else its cursor, else the beginning."""
+    """Work out where every reader restarts: its checkpoint, else its cursor, else the beginning.
+
+    Returns one row per reader of a declared table and partition, with the offset and its
+    origin.
+    """
     data = Dataset(spark, data_dir)
     return restart_points(
         data.rows("readers"),
-        data.rows("store_tables"),
+        data.catalog(),
         data.rows("reader_checkpoints"),
         data.rows("reader_cursors"),
     )
@@ -39,32 +43,46 @@ def export_reader_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every saved cursor entry before a restart, to find those that would skip records."""
+    """Check every saved cursor entry before a restart, to find those that would skip records.
+
+    Returns each entry with a verdict: an unknown reader, table or partition; an offset that is
+    unset, negative, past the end or already trimmed; or `ok`.
+    """
     data = Dataset(spark, data_dir)
     return cursor_verdicts(
         data.rows("reader_cursors"),
         data.rows("readers"),
-        data.rows("store_tables"),
-        data.positions(*STORED_TABLES),
+        data.catalog(),
+        data.positions(),
     )
 
 
 def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records, and the fetches, that every reader has left in each partition."""
+    """Count the records, and the fetches, that every reader has left in each partition.
+
+    Offsets have gaps, so the lag is counted, not subtracted. Returns one row per reader of a
+    declared table and partition.
+    """
     data = Dataset(spark, data_dir)
-    starts = reader_starts(
-        data.rows("readers"), data.rows("store_tables"), data.rows("reader_cursors")
-    )
-    return unread_records(starts, data.positions(*STORED_TABLES))
+    starts = reader_starts(data.rows("readers"), data.catalog(), data.rows("reader_cursors"))
+    return unread_records(starts, data.positions())
 
 
 def reader_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the readers from checkpoint to checkpoint, to find those that stall or go back."""
+    """Follow the readers from checkpoint to checkpoint, to find those that stall or go back.
+
+    Returns one row per completed checkpoint after a reader's first: how far it advanced, how
+    many partitions fell back, and a verdict.
+    """
     return checkpoint_progress(Dataset(spark, data_dir).rows("reader_checkpoints"))
 
 
 def cursor_for_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day of four weeks, save the cursor that replays `reading_log` from that day on."""
+    """For each day of four weeks, save the cursor that replays `reading_log` from that day on.
+
+    Returns one row per day and partition: the offset, the records replayed from it, and how
+    many of those belong to earlier days or have no time.
+    """
     work = Workspace(spark, data_dir, "cursor_for_time")
     readings = work.data.rows("reading_log")
     cursors = (work.folder / "cursors").save(day_cursors(readings, "taken_at", FIRST_DAY, days=28))
@@ -72,11 +90,13 @@ def cursor_for_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_table_and_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild `reading_log` with 32 partitions, and save cursors on it that miss no record."""
+    """Rebuild `reading_log` with 32 partitions, and save cursors on it that miss no record.
+
+    Returns one row per reader and new partition: its new offset, and how many records it will
+    read a second time.
+    """
     work = Workspace(spark, data_dir, "resize_table_and_cursors")
     rebuilt = rebuild(work.data.table("reading_log"), work.store, "reading_log", 32)
     readers = work.data.rows("readers").where(F.col("table_name") == "reading_log")
-    starts = reader_starts(
-        readers, work.data.rows("store_tables"), work.data.rows("reader_cursors")
-    )
+    starts = reader_starts(readers, work.data.catalog(), work.data.rows("reader_cursors"))
     return (work.folder / "reader_cursors").save(translate_cursors(rebuilt, starts))

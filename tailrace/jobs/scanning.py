@@ -11,7 +11,7 @@ from tailrace.jobs.workspace import Workspace
 from tailrace.operators.catalog import describe_tables, key_ranges, offset_range
 from tailrace.operators.scans import drain_pages, fetch_page, scan, scan_range
 from tailrace.sources.bookmark import Bookmark
-from tailrace.sources.dataset import STORED_TABLES, Dataset
+from tailrace.sources.dataset import Dataset
 from tailrace.sources.feed import Feed
 
 ARCHIVED_PARTITIONS = (2, 5, 9, 13)
@@ -19,13 +19,19 @@ PAGES_PER_BACKLOG = 8
 
 
 def scan_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read four partitions of `reading_log`, each from its offset in the `archive` cursor."""
+    """Read four partitions of `reading_log`, each from its offset in the `archive` cursor.
+
+    This lets several jobs share a table between them. Returns the records as stored.
+    """
     data = Dataset(spark, data_dir)
     return scan(data.rows("reading_log"), data.cursor("archive"), ARCHIVED_PARTITIONS)
 
 
 def read_between_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records of `reading_log` that `billing` has read and `archive` has not."""
+    """Replay the records of `reading_log` that `billing` has read and `archive` has not.
+
+    The range is bounded on both sides, as a backfill or an incremental batch run needs.
+    """
     data = Dataset(spark, data_dir)
     return scan_range(data.rows("reading_log"), data.cursor("archive"), data.cursor("billing"))
 
@@ -75,11 +81,19 @@ def drain_in_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where each key's records lie in `reading_log`, without reading any payload."""
+    """List where each key's records lie in `reading_log`, without reading any payload.
+
+    Returns one row per key and partition with the number of records and their first and last
+    offset, to which a replay can seek.
+    """
     return key_ranges(Dataset(spark, data_dir).rows("reading_log"))
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every partition of every declared table, the empty ones included."""
+    """Describe every partition of every declared table, the empty ones included.
+
+    Returns the table's key, partition count and column names, with the partition's number of
+    records and range of offsets.
+    """
     data = Dataset(spark, data_dir)
-    return describe_tables(data.rows("store_tables"), data.positions(*STORED_TABLES))
+    return describe_tables(data.catalog(), data.positions())

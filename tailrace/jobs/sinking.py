@@ -27,7 +27,10 @@ from tailrace.streaming.sink import DistinctSink, Sink
 
 
 def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the arrivals' payloads into a new table with the default flush settings."""
+    """Stream the arrivals' payloads into a new table with the default flush settings.
+
+    Nothing is merged or dropped: repeated and late rows are stored too. Returns the table.
+    """
     work = Workspace(spark, data_dir, "stream_sink")
     table = work.store.declare("readings", arrival_table(*READING_PAYLOAD))
     sink = Sink(work.store, "readings", READING_PAYLOAD, checkpoint=work.checkpoint())
@@ -68,7 +71,11 @@ def sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run two sinks on one table at once: sink 0 serves the even writers, sink 1 the odd ones."""
+    """Run two sinks on one table at once: sink 0 serves the even writers, sink 1 the odd ones.
+
+    Each has its own checkpoint and flushes several times, and no two records share a position.
+    Returns each record's sink, arrival, amount, key and position.
+    """
     work = Workspace(spark, data_dir, "concurrent_sinks")
     structure = arrival_table()
     structure = replace(structure, columns=structure.columns.add("sink_no", "integer"))
@@ -86,7 +93,11 @@ def concurrent_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep totals per key over a table that starts empty, while a sink is filling it."""
+    """Keep totals per key over a table that starts empty, while a sink is filling it.
+
+    This chains two jobs through a table: the reader starts first, sees only published flushes
+    and gets each row once. Returns each key's records, total amount and latest time.
+    """
     work = Workspace(spark, data_dir, "tail_while_writing")
     work.store.declare("readings", arrival_table(*READING_PAYLOAD))
     sink = Sink(work.store, "readings", READING_PAYLOAD, checkpoint=work.checkpoint("sink"))

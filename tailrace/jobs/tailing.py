@@ -13,12 +13,12 @@ from tailrace.functions.positions import (
     OFFSET,
     PARTITION,
     Cursor,
+    collect_cursor,
     per_partition,
 )
 from tailrace.jobs.workspace import STEPS, TAIL_CONSUMERS, Workspace
 from tailrace.operators.catalog import partition_codes
 from tailrace.operators.saved_state import effective_cursors
-from tailrace.sources.dataset import collect_cursor
 from tailrace.sources.feed import Feed
 from tailrace.streaming.reader import Reader
 from tailrace.streaming.rollups import DeliveryCounts
@@ -29,18 +29,29 @@ BILLED_COLUMNS = ("reading_id", "amount")
 
 
 def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail all of `reading_log` from its beginning, handing the records on by key."""
+    """Tail all of `reading_log` from its beginning, handing the records on by key.
+
+    This is how a new consumer group gets a table's whole history. Returns every record that
+    reached an inbox, exactly as it is stored.
+    """
     return _deliver_readings(Workspace(spark, data_dir, "stream_scan"), cursor=None)
 
 
 def stream_scan_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail `reading_log` from the cursor that `billing` saved, to get what it has not seen."""
+    """Tail `reading_log` from the cursor that `billing` saved, to get what it has not seen.
+
+    Records are handed on by key, as in `stream_scan`. Returns those delivered.
+    """
     work = Workspace(spark, data_dir, "stream_scan_from_offsets")
     return _deliver_readings(work, work.data.cursor("billing"))
 
 
 def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over `billing` from its last completed checkpoint and go on where it stopped."""
+    """Take over `billing` from its last completed checkpoint and go on where it stopped.
+
+    Its caller's cursor counts only if it never completed a checkpoint. Returns the records
+    delivered, with their id and amount.
+    """
     work = Workspace(spark, data_dir, "resume_from_saved_state")
     saved = effective_cursors(
         work.data.rows("reader_checkpoints"), work.data.rows("reader_cursors")
@@ -77,7 +88,11 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail three tables of different structures into one feed, each from its own cursor."""
+    """Tail three tables of different structures into one feed, each from its own cursor.
+
+    One query serves them all and tracks each table's progress. Returns the feed: per record,
+    its table, key and position, its id as `row_id` and its time as `event_at`.
+    """
     work = Workspace(spark, data_dir, "tail_many_tables")
 
     def events(table_name: str, cursor: Cursor | None, row_id: str, time: str) -> DataFrame:
@@ -118,7 +133,11 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_then_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a new consumer the devices in use as of the `registry` cursor, then all that follows."""
+    """Give a new consumer the devices in use as of the `registry` cursor, then all that follows.
+
+    The snapshot spares it the superseded versions. Returns the records of both parts, with
+    `phase` set to `snapshot` or `tail`.
+    """
     work = Workspace(spark, data_dir, "bootstrap_then_tail")
     versions, cursor = work.data.rows("device_log"), work.data.cursor("registry")
     snapshot = bootstrap(versions, cursor, "retired", work.folder / "snapshot")

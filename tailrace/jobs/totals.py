@@ -11,7 +11,11 @@ from tailrace.streaming.runs import drain, run_one_batch
 
 
 def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running totals per key, stopping after the first batch and restarting."""
+    """Keep running totals per key, stopping after the first batch and restarting.
+
+    Returns the result table: per key, its readings, the count, sum and range of their amounts,
+    and its latest time.
+    """
     work = Workspace(spark, data_dir, "stream_key_totals")
     readings = work.tail_in_steps("reading_log", KeyTotals.COLUMNS)
     totals = KeyTotals(work.folder / "totals", readings.schema)
@@ -33,7 +37,11 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each key's readings into sessions that end after more than 30 quiet minutes."""
+    """Group each key's readings into sessions that end after more than 30 quiet minutes.
+
+    A late reading may join two sessions. Returns the result table: per session, its first and
+    last time, its readings and their total amount.
+    """
     work = Workspace(spark, data_dir, "stream_sessions")
     readings = work.tail_in_steps("reading_log", Sessions.COLUMNS)
     sessions = Sessions(work.folder / "sessions", readings.schema, gap_minutes=30)
@@ -42,7 +50,11 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit a row whenever a key's status changes, stopping after the first fetch and restarting."""
+    """Emit a row whenever a key's status changes, stopping after the first fetch and restarting.
+
+    Records are taken in stored order, per key and partition, and null statuses are skipped.
+    Returns each change with the previous status and its offset.
+    """
     work = Workspace(spark, data_dir, "stream_status_changes")
     reader = work.reader("reading_log", ["status"], fetches=STEPS)
     changes = ValueChanges(work.folder / "status", reader.schema, "status")

@@ -18,7 +18,11 @@ from tailrace.sources.dataset import STORED_TABLES
 
 
 def compact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the superseded versions in `device_log` that `registry` has already read."""
+    """Drop the superseded versions in `device_log` that `registry` has already read.
+
+    Each key keeps its last record in a partition, and every cursor stays valid. Returns the
+    compacted table.
+    """
     work = Workspace(spark, data_dir, "compact_by_key")
     table = work.copy_of("device_log")
     table.discard(drop_superseded(table, work.data.cursor("registry")).replaced)
@@ -26,12 +30,14 @@ def compact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free the space of the readings that every reader who holds data has passed."""
+    """Free the space of the readings that every reader who holds data has passed.
+
+    Returns, per partition that held records, the offset trimmed to, how many records were
+    removed and kept, and the first offset left.
+    """
     work = Workspace(spark, data_dir, "trim_consumed")
     holders = work.data.rows("readers").where("table_name = 'reading_log' AND holds_data")
-    starts = reader_starts(
-        holders, work.data.rows("store_tables"), work.data.rows("reader_cursors")
-    )
+    starts = reader_starts(holders, work.data.catalog(), work.data.rows("reader_cursors"))
     safe = slowest_cursor(starts)
     table = work.copy_of("reading_log")
     trimmed = trim(table, safe)
@@ -42,7 +48,11 @@ def trim_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the retired devices from all stored tables, and report what each partition lost."""
+    """Erase the retired devices from all stored tables, and report what each partition lost.
+
+    Other records keep their positions, and erased offsets are not given out again. Returns the
+    records removed and kept, the last offset left and the next one to be used.
+    """
     work = Workspace(spark, data_dir, "erase_keys")
     versions = work.data.rows("device_log")
     retired = (work.folder / "erased_keys").save(deleted_keys(versions, "retired"))
@@ -58,7 +68,11 @@ def erase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_buffered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the readings that writers saved in their buffers but that never reached the log."""
+    """Append the readings that writers saved in their buffers but that never reached the log.
+
+    Buffered rows without an id or a key are quarantined. Returns the appended payloads, each
+    with the writer and snapshot that it was taken from.
+    """
     work = Workspace(spark, data_dir, "recover_buffered_rows")
     table, buffers = work.copy_of("reading_log"), work.data.rows("writer_buffers")
     recovered = recover_buffers(table, buffers, "reading_id", work.folder / "recovered")
@@ -66,7 +80,10 @@ def recover_buffered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to `device_mirror` just what makes every device end on its version in `device_log`."""
+    """Append to `device_mirror` just what makes every device end on its version in `device_log`.
+
+    Returns the appended records, and whether the mirror lacked the device or was stale.
+    """
     work = Workspace(spark, data_dir, "repair_mirror")
     mirror = work.copy_of("device_mirror")
     appended = repair(mirror, work.data.rows("device_log"), work.folder / "repairs")

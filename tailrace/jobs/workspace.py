@@ -13,8 +13,9 @@ from tailrace.functions.positions import SavedCursor
 from tailrace.operators.inserts import restore_records
 from tailrace.sources.dataset import SCHEMAS, Dataset
 from tailrace.sources.folders import Folder, work_folder
+from tailrace.sources.store import Store
 from tailrace.sources.structure import Structure
-from tailrace.sources.table import Store, Table
+from tailrace.sources.table import Table
 from tailrace.streaming.reader import Reader, tail
 
 # Fetches grow with the cluster, so that even one partition's backlog keeps every core busy.

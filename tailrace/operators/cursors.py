@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
 from tailrace.functions.arithmetic import quotient_up
-from tailrace.functions.positions import BEGINNING, OFFSET, PARTITION, POSITION, Cursor
+from tailrace.functions.positions import (
+    BEGINNING,
+    OFFSET,
+    PARTITION,
+    POSITION,
+    Cursor,
+    collect_cursor,
+)
 from tailrace.operators.catalog import TABLE_PARTITION, declared_partitions, offset_ranges
 from tailrace.plans.offset_index import count_above
 from tailrace.plans.skew import broadcast_if_small
 from tailrace.plans.windows import with_every_step
-from tailrace.sources.dataset import collect_cursor
 
 READER_PARTITION = ["reader", PARTITION]
 

@@ -15,8 +15,9 @@ from tailrace.plans.offset_index import offset_block
 from tailrace.plans.skew import broadcast_if_small
 from tailrace.plans.windows import as_of, lowest, total
 from tailrace.sources.dataset import ExportedTable
+from tailrace.sources.store import Store
 from tailrace.sources.structure import SOURCE_ORDER, with_source_position
-from tailrace.sources.table import Store, Table
+from tailrace.sources.table import Table
 
 
 def rebuild(source: Table | ExportedTable, store: Store, name: str, partition_count: int) -> Table:

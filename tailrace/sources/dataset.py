@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,15 @@ from pyspark.sql.types import IntegralType, StructType
 from tailrace.errors import UnknownTableError, require_positive
 from tailrace.functions.positions import (
     MAX_PARTITIONS,
-    OFFSET,
     PARTITION,
-    POSITION,
     Cursor,
     SavedCursor,
     after,
+    collect_cursor,
+    labelled_positions,
 )
 from tailrace.sources.folders import Folder, work_folder
-from tailrace.sources.structure import Structure
+from tailrace.sources.structure import CATALOG_COLUMNS, Structure
 
 MAX_TABLES = 10_000
 STORED_TABLES = ("reading_log", "device_log", "device_mirror")
@@ -42,8 +42,7 @@ DEVICE_COLUMNS = (
 )
 
 SCHEMAS = {
-    "store_tables": "table_name string, key_column string, partition_count int, "
-    "column_defs array<struct<name: string, data_type: string>>",
+    "store_tables": CATALOG_COLUMNS,
     "reading_log": f"{ENVELOPE_COLUMNS}, {READING_COLUMNS}",
     "device_log": f"{ENVELOPE_COLUMNS}, {DEVICE_COLUMNS}",
     "device_mirror": f"{ENVELOPE_COLUMNS}, {DEVICE_COLUMNS}",
@@ -136,10 +135,13 @@ class Dataset:
         """The names of the declared tables."""
         return sorted(self._declarations)
 
-    def positions(self, *names: str) -> DataFrame:
-        """The positions of the named tables' records, labelled with `table_name`."""
-        labelled = (self.rows(n).select(F.lit(n).alias("table_name"), *POSITION) for n in names)
-        return reduce(DataFrame.unionByName, labelled)
+    def catalog(self) -> DataFrame:
+        """The declarations as a DataFrame, for the operators that take a `catalog`."""
+        return self.rows("store_tables")
+
+    def positions(self) -> DataFrame:
+        """The positions of all stored records, labelled with `table_name`."""
+        return labelled_positions({name: self.rows(name) for name in STORED_TABLES})
 
     def cursor(self, reader: str) -> Cursor:
         """The cursor that the caller of `reader` has saved."""
@@ -147,7 +149,7 @@ class Dataset:
 
     @cached_property
     def _declarations(self) -> dict[str, Row]:
-        declared = self.rows("store_tables").take(MAX_TABLES + 1)
+        declared = self.catalog().take(MAX_TABLES + 1)
         if len(declared) > MAX_TABLES:
             raise ValueError(f"the catalog declares more than {MAX_TABLES} tables")
         return {row.table_name: row for row in declared}
@@ -156,15 +158,6 @@ class Dataset:
         return self.root / f"{name}.parquet"
 
 
-def collect_cursor(entries: DataFrame) -> Cursor:
-    """Turn rows with one offset per partition into a cursor.
-
-    Null offsets and codes that no table can have are left out, which bounds the result.
-    """
-    usable = F.col(OFFSET).isNotNull() & F.col(PARTITION).between(0, MAX_PARTITIONS - 1)
-    return dict(entries.where(usable).select(*POSITION).collect())
-
-
 def _structure(declared: Row) -> Structure:
     columns = StructType.fromDDL(
         ", ".join(f"`{column.name}` {column.data_type}" for column in declared.column_defs)

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import Any, Self
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +99,14 @@ class Folder:
         return Draft(self)
 
     @cached_property
-    def _location(self):
+    def _location(self) -> JavaObject:
         return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 
 
@@ -163,29 +164,35 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _rename(source: Folder, target: Folder) -> bool:
-    """Rename without replacing.
-
-    `FileSystem.rename` would move the source *into* an existing target, and on local disks
-    Hadoop answers a lost race by copying. So local paths go straight to the operating
-    system, and all others through `FileContext`, which refuses an existing target.
-    """
+    """Rename without replacing; returns False if `target` exists."""
     file_system = source._file_system
     file_system.mkdirs(target._location.getParent())
     old, new = (file_system.makeQualified(folder._location) for folder in (source, target))
-    if old.toUri().getScheme() == "file":
-        local_file = source._java("java.io.File")
-        if local_file(old.toUri()).renameTo(local_file(new.toUri())):
+    failure = None
+    try:
+        if not target.exists() and _strict_rename(source, old, new):
             return True
-        if not target.exists():
-            raise OSError(f"could not rename {source} to {target}")
+    except Py4JJavaError as error:
+        failure = error
+    if source.exists() and target.exists():
         return False
-    contexts = source._java("org.apache.hadoop.fs.FileContext")
+    raise OSError(f"could not rename {source} to {target}") from failure
+
+
+def _strict_rename(source: Folder, old: JavaObject, new: JavaObject) -> bool:
+    """Rename in the way that is safest when another process wants the same name.
+
+    `FileSystem.rename` would move the loser *into* the winner's folder, or on a local disk
+    copy it there. So local paths go straight to the operating system, and others through
+    `FileContext`, which refuses an existing target, wherever the file system offers it.
+    """
+    if old.toUri().getScheme() == "file":
+        local_file = source._java("java.io.File")
+        return local_file(old.toUri()).renameTo(local_file(new.toUri()))
+    settings = source._file_system.getConf()
+    if not settings.get(f"fs.AbstractFileSystem.{old.toUri().getScheme()}.impl"):
+        return source._file_system.rename(old, new)
+    context = source._java("org.apache.hadoop.fs.FileContext").getFileContext(old.toUri(), settings)
     option_type = source._java("org.apache.hadoop.fs.Options$Rename")
-    no_options = source.spark.sparkContext._gateway.new_array(option_type, 0)
-    try:
-        contexts.getFileContext(old.toUri(), file_system.getConf()).rename(old, new, no_options)
-    except Py4JJavaError:
-        if not (target.exists() and source.exists()):
-            raise
-        return False
+    context.rename(old, new, source.spark.sparkContext._gateway.new_array(option_type, 0))
     return True

@@ -20,6 +20,11 @@ from tailrace.errors import require_positive
 from tailrace.functions.keys import key_bucket, modulo_bucket
 from tailrace.functions.positions import ENVELOPE, KEY, MAX_PARTITIONS, OFFSET, PARTITION
 
+CATALOG_COLUMNS = (
+    "table_name string, key_column string, partition_count int, "
+    "column_defs array<struct<name: string, data_type: string>>"
+)
+
 KEY_FIELD = StructField(KEY, StringType())
 POSITION_FIELDS = (StructField(PARTITION, IntegerType()), StructField(OFFSET, LongType()))
 SOURCE_FIELDS = (

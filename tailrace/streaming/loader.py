@@ -15,7 +15,8 @@ from tailrace.session import cached, together
 from tailrace.sources.dataset import SCHEMAS, Dataset
 from tailrace.sources.feed import Feed
 from tailrace.sources.folders import Folder
-from tailrace.sources.table import REFUSAL, Store
+from tailrace.sources.store import Store
+from tailrace.sources.table import REFUSAL
 from tailrace.streaming import runs
 from tailrace.streaming.sink import Sink
 
@@ -55,7 +56,7 @@ class BatchLoader:
         if step > 0:
             seen = narrowed(self._seen.read(before=step), batches, ["batch_id"])
             fresh = fresh.join(seen, "batch_id", "left_anti")
-        fresh = with_header_fault(fresh, self._catalog.rows("store_tables"))
+        fresh = with_header_fault(fresh, self._catalog.catalog())
         with self._checkpoint.holding(fresh) as judged:
             accepted = judged.where(F.col(REFUSAL).isNull())
             refused = judged.where(F.col(REFUSAL).isNotNull()).drop("key_column")

@@ -23,7 +23,8 @@ from tailrace.plans.offset_index import page_ends
 from tailrace.sources.bookmark import Bookmark, pinned
 from tailrace.sources.dataset import Dataset
 from tailrace.sources.folders import Folder
-from tailrace.sources.table import Snapshot, Store
+from tailrace.sources.store import Store
+from tailrace.sources.table import Snapshot
 from tailrace.streaming import runs
 
 # A micro-batch of up to this many fetches is cut up directly; see `Tailing._fetch_all`.

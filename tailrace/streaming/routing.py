@@ -17,8 +17,9 @@ from tailrace.session import cached, together
 from tailrace.sources.dataset import Dataset
 from tailrace.sources.feed import BATCH
 from tailrace.sources.folders import Folder
+from tailrace.sources.store import Store
 from tailrace.sources.structure import SOURCE_ORDER, Structure, with_source_position
-from tailrace.sources.table import Store, Table
+from tailrace.sources.table import Table
 from tailrace.streaming.reader import Reader
 from tailrace.streaming.sink import Sink
 

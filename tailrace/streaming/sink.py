@@ -15,7 +15,7 @@ from tailrace.operators.inserts import Receipt, insert
 from tailrace.operators.repairs import new_payloads
 from tailrace.sources.bookmark import pinned
 from tailrace.sources.folders import Folder
-from tailrace.sources.table import Store
+from tailrace.sources.store import Store
 from tailrace.streaming import runs
 
 

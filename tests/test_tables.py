@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace import ConflictError, Folder, Store, UnknownTableError, insert, restore_records
+from tailrace.operators.catalog import describe_tables
 from tailrace.operators.inserts import apply_column_lists
 from tailrace.operators.maintenance import describe_files
 from tailrace.session import together, work_path
@@ -198,6 +199,16 @@ def test_declarations(store, notes):
             store.table(name)
 
 
+def test_a_store_describes_its_tables_with_their_empty_partitions(spark, store, notes):
+    insert(notes, frame(spark, FIVE_NOTES, NOTE_COLUMNS))
+    store.declare("unused", replace(NOTES, partition_count=1))
+    described = describe_tables(store.catalog(), store.positions())
+    assert values(described, "column_names") == [["seq", "id", "note"]] * 4
+    assert bag(described.select("table_name", "partition_code", "records", "last_offset")) == bag(
+        [("notes", 0, 3, 2), ("notes", 1, 2, 1), ("notes", 2, 0, None), ("unused", 0, 0, None)]
+    )
+
+
 def test_a_new_handle_finds_the_latest_of_many_commits(spark, store, notes):
     for count in range(4, 15):
         notes.add_partitions(count)
@@ -209,13 +220,13 @@ def test_work_goes_to_the_shared_checkpoint_folder(spark):
     assert work_path(spark, "job") != work_path(spark, "job")
 
 
-@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+@pytest.mark.parametrize("scheme", ["file", "viewfs", "plainfs"])
 def test_a_name_can_be_published_only_once(spark, tmp_path, scheme):
-    """The mounted view goes through the same calls as a cluster's file system."""
-    spark._jsc.hadoopConfiguration().set(
-        f"fs.viewfs.mounttable.{scheme}.link./data", tmp_path.as_uri()
-    )
-    root = Folder(spark, tmp_path.as_uri() if scheme == "file" else "viewfs://viewfs/data")
+    """The mounted views go through the same calls as a cluster's file systems."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.plainfs.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set(f"fs.viewfs.mounttable.{scheme}.link./data", tmp_path.as_uri())
+    root = Folder(spark, tmp_path.as_uri() if scheme == "file" else f"{scheme}://{scheme}/data")
     for number, wins in enumerate([True, False]):
         with root.draft() as draft:
             draft.write_json("number.json", number)

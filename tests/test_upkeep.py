@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailrace import ConflictError, Folder, Store, insert, restore_records, scan
+from tailrace.functions.positions import collect_cursor
 from tailrace.operators import maintenance
 from tailrace.operators.flushes import BatchArchive, FlushOn
 from tailrace.operators.maintenance import (
@@ -22,7 +23,7 @@ from tailrace.operators.maintenance import (
 from tailrace.operators.repairs import recover_buffers, repair, resubmit_quarantine
 from tailrace.operators.resize import rebuild, translate_cursors
 from tailrace.operators.versions import last_records
-from tailrace.sources.dataset import SCHEMAS, collect_cursor
+from tailrace.sources.dataset import SCHEMAS
 from tests.support import NOTES, bag, frame, interfere_once, note_rows, values
 
 
