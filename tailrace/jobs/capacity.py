@@ -14,7 +14,7 @@ from tailrace.operators.profiles import (
     delay_quantiles,
     partition_loads,
 )
-from tailrace.operators.traffic import busiest_period, forecast_week, hourly_counts, load_anomalies
+from tailrace.operators.traffic import forecast_week, load_anomalies, observed_hours
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.rollups import HeavyKeys
 from tailrace.streaming.runs import drain
@@ -108,5 +108,4 @@ def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     affected, the actual and expected readings, and a score in standard deviations.
     """
     readings = Dataset(spark, data_dir).rows("reading_log")
-    first_day, days = busiest_period(readings, "taken_at") or (FIRST_DAY, 1)
-    return load_anomalies(hourly_counts(readings, "taken_at", first_day, days))
+    return load_anomalies(observed_hours(readings, "taken_at"))

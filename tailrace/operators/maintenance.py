@@ -49,7 +49,7 @@ class Rewrite:
 
 
 def trim(table: Table, safe: SavedCursor) -> Rewrite:
-    """Delete the records at or below `safe`. Nothing is shuffled, and no deleted payload read."""
+    """Delete the records at or below `safe`. No record is shuffled, nor a deleted one copied."""
     snapshot = table.snapshot()
     records, passed = snapshot.read_segments(), between({}, safe)
     doomed = dict(records.groupBy(SEGMENT).agg(F.count_if(passed)).collect())

@@ -62,24 +62,30 @@ def forecast_week(records: DataFrame, time: str, first_day: date, weeks: int) ->
     noise_share = F.try_divide(
         F.avg("noise").over(partition), F.sum(departure**2).over(partition) / free_cells
     )
-    predicted = F.col("smooth") + F.greatest(1 - noise_share, F.lit(0.0)) * departure
+    predicted = F.col("mean") - F.least(noise_share, F.lit(1.0)) * departure
     return smoothed.select(
         PARTITION, "hour_start", "actual", F.greatest(predicted, F.lit(0.0)).alias("predicted")
     )
 
 
-def busiest_period(records: DataFrame, time: str) -> tuple[date, int] | None:
-    """The first day and the length of the unbroken stretch of history with the most records.
+def observed_hours(records: DataFrame, time: str) -> DataFrame:
+    """The `hourly_counts` from the first to the last record of the busiest stretch of history.
 
-    This keeps a few reset clocks from adding years of silence to what counts as usual.
+    So neither a few reset clocks nor the rest of an unfinished day count as silence.
     """
-    days = records.where(F.col(time).isNotNull()).groupBy(F.to_date(time).alias("day")).count()
-    stretch = F.session_window(F.col("day").cast("timestamp_ntz"), f"{MAX_SILENT_DAYS + 1} days")
-    stretches = days.groupBy(stretch).agg(
-        F.min("day").alias("first"), F.max("day").alias("last"), F.sum("count").alias("records")
+    timed = records.where(F.col(time).isNotNull())
+    days = timed.groupBy(F.to_date(time).cast("timestamp_ntz").alias("day")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("records")
     )
-    busiest = stretches.orderBy(F.desc("records"), F.desc("first")).first()
-    return (busiest["first"], (busiest["last"] - busiest["first"]).days + 1) if busiest else None
+    stretches = days.groupBy(F.session_window("day", f"{MAX_SILENT_DAYS + 1} days")).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("size")
+    )
+    busiest = stretches.orderBy(F.desc("size"), F.desc("first")).select("first", "last").first()
+    if busiest is None:
+        return hourly_counts(timed, time, date(1970, 1, 1), days=1)
+    first, last = (moment.replace(minute=0, second=0, microsecond=0) for moment in busiest)
+    hours = hourly_counts(timed, time, first.date(), (last.date() - first.date()).days + 1)
+    return hours.where(f"hour_start BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
 
 
 def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0) -> DataFrame:
@@ -97,6 +103,7 @@ def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0
     measures = ("records", "expected", "variance")
     in_table = {f"table_{name}": F.sum(name).over(same_hour) for name in measures}
     records, expected, side = F.col("records"), F.col("expected"), F.col("side")
+    far_off = F.when(records > expected * factor, 1).when(records < expected / factor, -1)
 
     def evidence(names: Iterable[str], run_score: str) -> Column:
         runs = (F.max(run_score).over(runs_through), F.min(run_score).over(runs_through))
@@ -107,9 +114,7 @@ def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0
         .withColumns(in_table)
         .withColumns(
             {
-                "side": F.when(records > expected * factor, 1).when(
-                    records < expected / factor, -1
-                ),
+                "side": far_off,
                 "own_run": _surprise(*(F.sum(name).over(run) for name in measures)),
                 "table_run": _surprise(*(F.sum(name).over(run) for name in in_table)),
             }

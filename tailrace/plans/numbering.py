@@ -31,8 +31,8 @@ DRAWS_PER_CELL = 8
 def numbered(rows: DataFrame, groups: Groups, order: Sequence[str], spill: Folder) -> DataFrame:
     """Add `ROW_NO`, counting from 0 in each group by `order`. Ties are numbered in any order.
 
-    The rows are shuffled once and come out in stretches of rising numbers. The group columns
-    must be whole numbers and not null. The result may read from the new folder `spill`,
+    The rows come out in stretches of rising numbers, normally after one shuffle. The group
+    columns must be whole numbers and not null. The result may read from the new folder `spill`,
     which must stay for as long as the result is used.
     """
     in_order = Window.partitionBy(*groups.columns).orderBy(*(order or groups.columns))
@@ -114,13 +114,14 @@ def _with_cell(
 def _by_written_runs(
     rows: DataFrame, group: list[str], order: Sequence[str], runs: int, spill: Folder
 ) -> DataFrame:
-    """Range-sort into runs, parting even identical rows by the task that they come from.
+    """Range-sort into runs. Identical rows are parted by first dealing all rows out to tasks.
 
     The runs are written to `spill`, because their borders come from a sample and must not
     move between counting and numbering, or when a lost task is run again.
     """
     written = spill.save(
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.repartition(4 * runs)
+        .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(runs, *group, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*group, *order)

@@ -26,6 +26,7 @@ class ValueChanges:
     """
 
     def __init__(self, folder: Folder, source: StructType, column: str):
+        self._folder = folder
         self._column = column
         watched = StructType([source[name] for name in (*ENVELOPE, column)])
         self._last = _LastInSeries(folder / "last", watched)
@@ -35,9 +36,10 @@ class ValueChanges:
     def write(self, records: DataFrame, fetch_no: int) -> None:
         """Take the next fetch. Its changes are stored before the last values move on."""
         values = records.select(*ENVELOPE, self._column).where(F.col(self._column).isNotNull())
-        if not self._changes.has_batch(fetch_no):
-            self._changes.write(self._changes_in(values, fetch_no), fetch_no)
-        self._last.merge(values, fetch_no)
+        with self._folder.holding(values) as held:
+            if not self._changes.has_batch(fetch_no):
+                self._changes.write(self._changes_in(held, fetch_no), fetch_no)
+            self._last.merge(held, fetch_no)
 
     def read(self) -> DataFrame:
         """All changes so far, each with the previous value and its offset."""

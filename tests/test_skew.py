@@ -69,7 +69,7 @@ def test_numbering_of_hot_and_cold_groups_together(skewed, tmp_path):
 
 @pytest.mark.parametrize("payload", ["id", "0", "map(id, id)"])
 def test_numbering_without_an_order_spreads_even_identical_rows(skewed, tmp_path, payload):
-    rows = lopsided(skewed, payload=payload).drop("id")
+    rows = lopsided(skewed, payload=payload).drop("id").coalesce(1)
     result = numbered(rows, skew.find_groups(rows, ["g"]), [], Folder(skewed, tmp_path / "spill"))
     sizes = Counter(values(rows, "g"))
     assert bag(result.select("g", ROW_NO)) == bag((g, n) for g in sizes for n in range(sizes[g]))

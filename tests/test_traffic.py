@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tailrace.operators.traffic import busiest_period, forecast_week, hourly_counts, load_anomalies
-from tests.support import frame
+from tailrace.operators.traffic import forecast_week, hourly_counts, load_anomalies, observed_hours
+from tests.support import frame, values
 
 FIRST_DAY = date(2025, 3, 3)
 START = datetime(2025, 3, 3)
@@ -75,12 +75,9 @@ def test_an_outage_of_quiet_partitions_shows_in_the_table_as_a_whole(spark):
     assert all(found[code, 228] == ("drought", "table") for code in range(12))
 
 
-def test_reset_clocks_do_not_stretch_the_period(spark):
-    times = [
-        None,
-        datetime(2000, 1, 1),
-        START,
-        START + timedelta(days=6),
-        START + timedelta(days=9),
-    ]
-    assert busiest_period(frame(spark, zip(times), "at timestamp_ntz"), "at") == (FIRST_DAY, 10)
+def test_neither_reset_clocks_nor_an_unfinished_day_add_silent_hours(spark):
+    recent = [START + timedelta(hours=hours) for hours in (2.5, 150, 221.5)]
+    records = frame(spark, zip([None, datetime(2000, 1, 1), *recent]), "at timestamp_ntz")
+    hours = observed_hours(records.withColumn("partition_code", F.lit(0)), "at")
+    assert values(hours, "hour_start") == [START + timedelta(hours=n) for n in range(2, 222)]
+    assert sum(values(hours, "records")) == 3
