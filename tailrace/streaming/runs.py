@@ -37,10 +37,10 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop `query` at the end of the block, and raise its failure if the block did not notice."""
     try:
         yield query
+        if failure := query.exception():
+            raise failure
     finally:
         query.stop()
-    if failure := query.exception():
-        raise failure
 
 
 def drain(stream: DataFrame, consumer: Consumer, checkpoint: object) -> None:

@@ -105,6 +105,24 @@ def test_a_stopped_reader_goes_on_with_another_fetch_size(append, reader):
     assert sorted(first + drained(reader(fetch_size=3))) == list(range(20))
 
 
+def test_the_number_of_workers_may_change_between_runs(spark, store, append, folder):
+    append(range(15))
+    got = Recorder()
+    for workers in ("1", "7", "2"):
+        session = with_settings(spark, {"spark.sql.shuffle.partitions": workers})
+        restarted = Reader(Store(session, store.root), "notes", 2, folder / "reader", by_key=True)
+        restarted.drain(got, max_fetches=1)
+    assert got.seqs() == list(range(15))
+
+
+def test_a_failure_of_a_live_reader_is_raised_on_cancelling(append, reader):
+    append(range(5))
+    tailing = reader().start(Recorder(fail_at=0))
+    wait_for(lambda: not tailing.query.isActive)
+    with pytest.raises(StreamingQueryException, match="the consumer failed"):
+        tailing.cancel()
+
+
 def test_a_failed_fetch_is_repeated_exactly(append, reader):
     append(range(15))
     failing, got = Recorder(fail_at=1), Recorder()
@@ -208,6 +226,17 @@ def test_a_stream_of_chosen_partitions_starts_after_a_rewrite(store, notes, appe
     assert got.seqs() == [6, 9]
 
 
+def test_a_plain_stream_feeds_spark_state_across_a_restart(store, append, folder):
+    got = Recorder()
+    for seqs in (range(5), [5, 10]):
+        append(seqs)
+        records = tail(store, "notes", checkpoint=folder / "stream", by_key=True)
+        updates = records.groupBy("record_key").count().writeStream.outputMode("update")
+        writer = updates.foreachBatch(got).trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{folder}/stream").awaitTermination()
+    assert bag(got.batches[1]) == bag([("0", 3)])
+
+
 @pytest.mark.parametrize("lead", [1, 2 * KEPT_VERSIONS])
 def test_two_readers_cannot_share_a_checkpoint(folder, lead):
     one, other = Bookmark(folder), Bookmark(folder)
