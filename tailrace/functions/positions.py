@@ -7,9 +7,10 @@ above that offset, and a partition without an entry starts at `BEGINNING`.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ MAX_PARTITIONS = 65_536
 
 # Parquet skips row groups by an OR of ranges, but a long one is too big for the JVM to compile.
 # A wider cursor pushes down the outer bounds of bands of partitions, and a lookup does the rest.
-MAX_PUSHED_RANGES = 32
+MAX_PUSHED_RANGES = 40
 
 Cursor = dict[int, int]
 SavedCursor = Mapping[int, int | None]
@@ -47,20 +48,31 @@ def per_partition(values: Mapping[int, int], default: int) -> Column:
 
 def after(cursor: SavedCursor, partitions: Collection[int] | None = None) -> Column:
     """True for the records still to read from `cursor`, in all partitions or the chosen ones."""
-    starts = _known(cursor)
+    moved = {code: offset for code, offset in _known(cursor).items() if offset > BEGINNING}
     if partitions is not None:
-        return _in_ranges(_known({code: starts.get(code, BEGINNING) for code in partitions}))
-    moved = {code: offset for code, offset in starts.items() if offset > BEGINNING}
+        return between(moved, dict.fromkeys(partitions, MAX_OFFSET))
     if not moved:
         return F.lit(True)
-    return F.expr(f"{PARTITION} NOT IN ({', '.join(map(str, moved))})") | _in_ranges(moved)
+    # The partitions without an entry are spelled as ranges: a NOT IN would stop all skipping.
+    borders = sorted({0, *moved, *(code + 1 for code in moved)})
+    ranges = [
+        _Range(first, following - 1, moved.get(first, BEGINNING), MAX_OFFSET)
+        for first, following in pairwise(borders)
+    ]
+    unread = _in_ranges(ranges, lambda: F.col(OFFSET) > per_partition(moved, BEGINNING))
+    return unread | (F.col(PARTITION) > max(moved))
 
 
 def between(start: SavedCursor, end: SavedCursor) -> Column:
     """True for the records strictly above `start` and at or below `end`."""
-    starts, highs = _known(start), _known(end)
-    lows = {code: starts.get(code, BEGINNING) for code in highs}
-    return _in_ranges({code: low for code, low in lows.items() if low < highs[code]}, highs)
+    lows, highs = _known(start), _known(end)
+    ranges = [_Range(code, code, lows.get(code, BEGINNING), highs[code]) for code in sorted(highs)]
+
+    def exact() -> Column:
+        offset = F.col(OFFSET)
+        return (offset > per_partition(lows, BEGINNING)) & (offset <= per_partition(highs, -1))
+
+    return _in_ranges([span for span in ranges if span.above < span.through], exact)
 
 
 def recency() -> Column:
@@ -97,22 +109,33 @@ def as_source_rows(records: DataFrame) -> DataFrame:
     return records.drop(*SOURCE_POSITION).withColumnsRenamed(renamed)
 
 
-def _in_ranges(lows: Cursor, highs: Cursor | None = None) -> Column:
-    """True in the partitions of `lows` for offsets above those, and up to `highs` if given."""
-    if not lows:
+class _Range(NamedTuple):
+    """Some offsets in a stretch of consecutive partitions."""
+
+    first_code: int
+    last_code: int
+    above: int
+    through: int
+
+
+def _in_ranges(ranges: list[_Range], exact: Callable[[], Column]) -> Column:
+    """True within any of the sorted `ranges`, in a form that Parquet can skip data by.
+
+    `exact` gives the same condition in a form that it cannot, for when the ranges are too many.
+    """
+    if not ranges:
         return F.lit(False)
 
-    def outer_bounds(band: tuple[int, ...]) -> str:
-        codes = f"= {band[0]}" if len(band) == 1 else f"BETWEEN {band[0]} AND {band[-1]}"
-        upper = f" AND {OFFSET} <= {max(highs[code] for code in band)}L" if highs else ""
-        return f"({PARTITION} {codes} AND {OFFSET} > {min(lows[code] for code in band)}L{upper})"
-
-    band_size = math.ceil(len(lows) / MAX_PUSHED_RANGES)
-    pushed = F.expr(" OR ".join(map(outer_bounds, batched(sorted(lows), band_size))))
-    if band_size == 1:
-        return pushed
-    above = pushed & (F.col(OFFSET) > per_partition(lows, MAX_OFFSET))
-    return above & (F.col(OFFSET) <= per_partition(highs, BEGINNING)) if highs else above
+    def outer_bounds(band: tuple[_Range, ...]) -> str:
+        first, last = band[0].first_code, band[-1].last_code
+        above, through = min(span.above for span in band), max(span.through for span in band)
+        codes = f"= {first}" if first == last else f"BETWEEN {first} AND {last}"
+        upper = f" AND {OFFSET} <= {through}L" if through < MAX_OFFSET else ""
+        return f"({PARTITION} {codes} AND {OFFSET} > {above}L{upper})"
+
+    band_size = math.ceil(len(ranges) / MAX_PUSHED_RANGES)
+    pushed = F.expr(" OR ".join(map(outer_bounds, batched(ranges, band_size))))
+    return pushed if band_size == 1 else pushed & exact()
 
 
 def _known(cursor: SavedCursor) -> Cursor:

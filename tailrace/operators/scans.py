@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tailrace.errors import require_positive
-from tailrace.functions.positions import Cursor, SavedCursor, after, between
-from tailrace.plans.offset_index import page_ends
+from tailrace.functions.positions import MAX_OFFSET, Cursor, SavedCursor, after, between
+from tailrace.plans.offset_index import nearby_page_end, page_ends
 from tailrace.sources.bookmark import Bookmark
 
 PAGES_PER_PLAN = 1_024
@@ -39,10 +39,15 @@ def scan_range(records: DataFrame, start: SavedCursor, end: SavedCursor) -> Data
 
 
 def fetch_page(records: DataFrame, cursor: SavedCursor, page_size: int) -> Page:
-    """From every partition, the first `page_size` records above `cursor`."""
+    """From every partition, the first `page_size` records above `cursor`.
+
+    Only partitions that end, or have a wide gap, are searched beyond the cursor's vicinity.
+    """
     require_positive(page_size=page_size)
-    ends = page_ends(scan(records, cursor), page_size, max_pages=1)
-    end = ends[0] if ends else {}
+    end = nearby_page_end(records, cursor, page_size)
+    unsettled = scan(records, {**cursor, **dict.fromkeys(end, MAX_OFFSET)})
+    for distant_end in page_ends(unsettled, page_size, max_pages=1):
+        end |= distant_end
     return Page(scan_range(records, cursor, end), {**cursor, **end})
 
 

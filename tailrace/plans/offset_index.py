@@ -14,9 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.functions.arithmetic import quotient
-from tailrace.functions.positions import OFFSET, PARTITION, Cursor
+from tailrace.functions.positions import (
+    MAX_OFFSET,
+    OFFSET,
+    PARTITION,
+    Cursor,
+    SavedCursor,
+    after,
+    between,
+    collect_cursor,
+)
 from tailrace.plans.skew import find_groups, narrowed, spread_join
-from tailrace.session import broadcast_rows
+from tailrace.session import broadcast_rows, hot_group_rows
 
 # The size of the bitmaps that Spark's bitmap functions build.
 BLOCK_BITS = 15
@@ -64,6 +73,20 @@ def page_ends(records: DataFrame, page_size: int, max_pages: int) -> list[Cursor
     return [ends[page] for page in sorted(ends)]
 
 
+def nearby_page_end(records: DataFrame, cursor: SavedCursor, page_size: int) -> Cursor:
+    """Where the next page ends, in the partitions that fill it soon after `cursor`.
+
+    This ranks no more offsets than fit a task, and Parquet skips all the others.
+    """
+    reach = hot_group_rows(records.sparkSession)
+    if page_size > reach:
+        return {}
+    limits = {code: min(offset + reach, MAX_OFFSET) for code, offset in cursor.items() if offset}
+    nearby = records.where(after(cursor) & (between({}, limits) | (F.col(OFFSET) <= reach)))
+    place = F.row_number().over(Window.partitionBy(PARTITION).orderBy(OFFSET))
+    return collect_cursor(nearby.withColumn("_place", place).where(F.col("_place") == page_size))
+
+
 def with_page_no(records: DataFrame, page_size: int, name: str, max_blocks: int) -> DataFrame:
     """Add column `name`: the record's page in its partition, from 0.
 

@@ -29,6 +29,7 @@ from tailrace.sources.folders import Folder, work_folder
 from tailrace.sources.structure import CATALOG_COLUMNS, Structure
 
 MAX_TABLES = 10_000
+MIN_ROWS_PER_FILE = 30_000
 STORED_TABLES = ("reading_log", "device_log", "device_mirror")
 
 ENVELOPE_COLUMNS = "record_key string, partition_code int, record_offset bigint"
@@ -107,7 +108,7 @@ class Dataset:
         return reader.parquet(self._files(name).path)
 
     def stream(self, name: str, *, schema: StructType | None = None, steps: int = 1) -> DataFrame:
-        """Any table of the dataset, as a stream of `steps` or a few more micro-batches.
+        """Any table of the dataset, as a stream of about `steps` micro-batches.
 
         A file stream cannot cut a file. A table of enough files is streamed in place; one
         of fewer is first split into as many as it takes.
@@ -120,10 +121,8 @@ class Dataset:
         file_count = len(rows.inputFiles())
         if file_count < steps:
             files = work_folder(self.spark, name)
-            rows_per_file = math.ceil(rows.count() / steps)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.path)
-            file_count = len(files.names("part-"))
-        return _stream_files(files, schema, maxFilesPerTrigger=max(1, file_count // steps))
+            file_count = _split(rows, files, steps)
+        return _stream_files(files, schema, maxFilesPerTrigger=math.ceil(file_count / steps))
 
     def table(self, name: str) -> ExportedTable:
         """A table that the catalog declares. One without a file is empty."""
@@ -167,6 +166,16 @@ def _structure(declared: Row) -> Structure:
     return Structure(columns, declared.key_column, declared.partition_count, placement)
 
 
+def _split(rows: DataFrame, target: Folder, steps: int) -> int:
+    """Write `rows` as at least a file per step, and up to one per step and core; count those."""
+    step_size = math.ceil(rows.count() / steps)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_step = max(1, min(cores, step_size // MIN_ROWS_PER_FILE))
+    rows_per_file = math.ceil(step_size / files_per_step)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
+    return len(target.names("part-"))
+
+
 def _stream_files(files: Folder, schema: StructType, **options: int) -> DataFrame:
     """Spark streams a single file, or a path that does not exist yet, only through a pattern."""
     pattern = f"{files.parent}/{{{files.name}}}"

@@ -109,6 +109,16 @@ def test_page_ends_count_records_and_not_offsets(spark, stored, size, max_pages)
     assert found == [expected[page] for page in sorted(expected)][:max_pages]
 
 
+@few_examples
+@given(positions, st.dictionaries(st.integers(0, 3), st.none() | offsets), st.integers(1, 7))
+def test_a_page_is_full_whether_its_records_are_near_or_far(skewed, stored, cursor, size):
+    unread = {(p, o) for p, o in stored if cursor.get(p) is None or o > cursor[p]}
+    page = fetch_page(frame(skewed, stored, POSITIONS), cursor, size)
+    assert bag(page.records) == bag(
+        (p, o) for p, o, number in pages_of(unread, size) if number == 0
+    )
+
+
 @few_examples
 @given(positions, st.integers(1, 9), st.sampled_from([1, 10**9]))
 def test_page_numbers(skewed, stored, size, max_blocks):

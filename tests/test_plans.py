@@ -10,7 +10,8 @@ from tailrace import insert, scan
 from tailrace.jobs import all_jobs
 from tailrace.operators.exchange import by_key
 from tailrace.sources.table import in_segments
-from tests.support import note_rows, plan, values
+from tailrace.streaming.runs import start, stopping
+from tests.support import Recorder, note_rows, plan, values
 
 # The jobs that write nothing, so that all their work shows in the returned plan.
 READ_ONLY_JOBS = (
@@ -84,8 +85,23 @@ def test_a_table_skips_folders_by_segment_and_row_groups_by_cursor(spark, notes)
 
 
 def test_a_read_opens_neither_passed_commits_nor_other_partitions(spark, notes):
-    for start in (0, 5, 10):
-        insert(notes, note_rows(spark, range(start, start + 5)), order_by=["seq"])
+    for first in (0, 5, 10):
+        insert(notes, note_rows(spark, range(first, first + 5)), order_by=["seq"])
     unread = notes.read({0: 3, 1: 2, 2: 1}, partitions=[1])
     assert re.search(r"PartitionFilters: .*_commit#\d+L >= 2\).*_partition#\d+ = 1\)", plan(unread))
     assert values(unread, "seq") == [9, 11, 14]
+
+
+@pytest.mark.parametrize("partitions", [16, 100])
+def test_files_below_a_cursor_are_skipped_by_their_statistics(spark, folder, partitions):
+    """Every partition has an old and a new file's worth of records; one has no cursor entry."""
+    records = spark.range(0, 200 * partitions, numPartitions=1).selectExpr(
+        "int(id div 200) AS partition_code", "id % 200 AS record_offset"
+    )
+    records.write.option("maxRecordsPerFile", 100).parquet(f"{folder}/records")
+    stream = spark.readStream.schema(records.schema).parquet(f"{folder}/records")
+    unread = scan(stream, dict.fromkeys(set(range(partitions)) - {7}, 99))
+    with stopping(start(unread, got := Recorder(), folder / "checkpoint")) as query:
+        query.awaitTermination()
+    assert len(got.batches[0]) == 100 * (partitions + 1)
+    assert query.lastProgress.numInputRows <= 100 * (partitions + 3)
