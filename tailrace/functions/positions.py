@@ -7,7 +7,7 @@ above that offset, and a partition without an entry starts at `BEGINNING`.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -59,20 +59,24 @@ def after(cursor: SavedCursor, partitions: Collection[int] | None = None) -> Col
         _Range(first, following - 1, moved.get(first, BEGINNING), MAX_OFFSET)
         for first, following in pairwise(borders)
     ]
-    unread = _in_ranges(ranges, lambda: F.col(OFFSET) > per_partition(moved, BEGINNING))
-    return unread | (F.col(PARTITION) > max(moved))
+    pushed = _outer_bounds(ranges) | (F.col(PARTITION) > max(moved))
+    if len(ranges) <= MAX_PUSHED_RANGES:
+        return pushed
+    return pushed & (F.col(OFFSET) > per_partition(moved, BEGINNING))
 
 
 def between(start: SavedCursor, end: SavedCursor) -> Column:
     """True for the records strictly above `start` and at or below `end`."""
     lows, highs = _known(start), _known(end)
     ranges = [_Range(code, code, lows.get(code, BEGINNING), highs[code]) for code in sorted(highs)]
-
-    def exact() -> Column:
-        offset = F.col(OFFSET)
-        return (offset > per_partition(lows, BEGINNING)) & (offset <= per_partition(highs, -1))
-
-    return _in_ranges([span for span in ranges if span.above < span.through], exact)
+    ranges = [span for span in ranges if span.above < span.through]
+    if len(ranges) <= MAX_PUSHED_RANGES:
+        return _outer_bounds(ranges)
+    return (
+        _outer_bounds(ranges)
+        & (F.col(OFFSET) > per_partition(lows, BEGINNING))
+        & (F.col(OFFSET) <= per_partition(highs, BEGINNING))
+    )
 
 
 def recency() -> Column:
@@ -118,15 +122,12 @@ class _Range(NamedTuple):
     through: int
 
 
-def _in_ranges(ranges: list[_Range], exact: Callable[[], Column]) -> Column:
-    """True within any of the sorted `ranges`, in a form that Parquet can skip data by.
-
-    `exact` gives the same condition in a form that it cannot, for when the ranges are too many.
-    """
+def _outer_bounds(ranges: list[_Range]) -> Column:
+    """A filter that Parquet can skip data by. Beyond `MAX_PUSHED_RANGES`, it lets more through."""
     if not ranges:
         return F.lit(False)
 
-    def outer_bounds(band: tuple[_Range, ...]) -> str:
+    def enclosing(band: tuple[_Range, ...]) -> str:
         first, last = band[0].first_code, band[-1].last_code
         above, through = min(span.above for span in band), max(span.through for span in band)
         codes = f"= {first}" if first == last else f"BETWEEN {first} AND {last}"
@@ -134,8 +135,7 @@ def _in_ranges(ranges: list[_Range], exact: Callable[[], Column]) -> Column:
         return f"({PARTITION} {codes} AND {OFFSET} > {above}L{upper})"
 
     band_size = math.ceil(len(ranges) / MAX_PUSHED_RANGES)
-    pushed = F.expr(" OR ".join(map(outer_bounds, batched(ranges, band_size))))
-    return pushed if band_size == 1 else pushed & exact()
+    return F.expr(" OR ".join(map(enclosing, batched(ranges, band_size))))
 
 
 def _known(cursor: SavedCursor) -> Cursor:
