@@ -156,6 +156,7 @@ class Tailing:
     def cancel(self) -> None:
         """Let the fetch under way finish and be recorded, then stop; raises if the run failed."""
         self._cancelled = True
+        # Taking the lock is what waits for the fetch.
         with runs.stopping(self.query), self._delivering:
             pass
 
