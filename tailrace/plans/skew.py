@@ -88,14 +88,30 @@ def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     the batch, the more rows slip through in vain, but a matching row is never shed. The
     columns `on` must have the same types on both sides.
     """
+    return history.join(*_bloom_filter(batch, on), "left_semi")
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join `rows` to a `lookup` that few of them match, without shuffling the others.
+
+    Both inputs are read twice. As in `narrowed`, the columns `on` must have the same types on
+    both sides, and a larger lookup only sends more rows through the shuffle.
+    """
+    bloom = _bloom_filter(lookup, on)
+    joined = rows.join(*bloom, "left_semi").join(lookup, list(on), "left")
+    return rows.join(*bloom, "left_anti").unionByName(joined, allowMissingColumns=True)
+
+
+def _bloom_filter(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, marked for broadcast, and the join condition that probes them."""
     hashed = _hash_of(on)
-    word = F.expr(f"pmod({hashed}, {max(1, broadcast_rows(batch.sparkSession))})")
+    word = F.expr(f"pmod({hashed}, {max(1, broadcast_rows(rows.sparkSession))})")
     bits = F.expr(
         " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (52, 58))
     )
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return history.join(F.broadcast(words), may_match, "left_semi")
+    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+    return F.broadcast(words), may_match
 
 
 def _hash_of(columns: Sequence[str]) -> str:
