@@ -18,6 +18,11 @@ from tailrace.llm.frames import ascii_lower, let, spare_name, with_fields
 ALLOW, BLOCK = "allow", "block"
 # A suffix's block rate starts from the overall rate, as if seen in this many URLs.
 PRIOR_URLS = 5
+HIDE_ONE_IN = 4
+
+_OF_THE_SITE = ("top_level", "domain", "section")
+
+Suffixes = dict[str, dict[str, tuple[float, float]]]
 
 
 class Rule(NamedTuple):
@@ -46,7 +51,7 @@ class UrlModel:
     """
 
     block_rate: float
-    suffixes: dict[str, dict[str, tuple[float, float]]]
+    suffixes: Suffixes
     trees: BoostedTrees
 
     def judge(
@@ -66,7 +71,7 @@ class UrlModel:
         inputs = pages.select(
             F.struct("*").alias("page"),
             _ruled(url, rules).alias("ruled"),
-            _features(url, self.block_rate, self.suffixes).alias("features"),
+            _features(url, self.block_rate, self.suffixes, F.lit(False)).alias("features"),
         )
         scored = inputs.select("page", "ruled", "features.*").withColumn(
             "score", self.trees.probability()
@@ -87,7 +92,9 @@ def fit_url_model(
     """Learn from all rows whose verdict is allow or block; repeated rows count each time.
 
     The `max_suffixes` most frequent suffixes get statistics of their own, and the others share the
-    overall block rate. Without labelled rows, every URL scores 0.5 and is allowed.
+    overall block rate. From some URLs the statistics of their site are hidden, so that the trees also
+    learn to judge sites that they have never seen. Without labelled rows, every URL scores 0.5 and
+    is allowed.
     """
     urls = labelled.where(F.col(verdict_column).isin(ALLOW, BLOCK)).select(
         F.col(url_column).alias("url"), (F.col(verdict_column) == BLOCK).alias("blocked")
@@ -102,10 +109,11 @@ def fit_url_model(
         .agg(F.count("*").alias("n"), F.count_if("blocked"))
         .orderBy(F.desc("n"), "key", "value")
     )
-    suffixes: dict[str, dict[str, tuple[float, float]]] = {kind: {} for kind in kinds}
+    suffixes: Suffixes = {kind: {} for kind in kinds}
     for kind, suffix, n, n_blocked in frequent.take(max_suffixes):
         suffixes[kind][suffix] = ((n_blocked + PRIOR_URLS * block_rate) / (n + PRIOR_URLS), n / total)
-    features = _features(F.col("url"), block_rate, suffixes).alias("features")
+    as_if_new = F.pmod(F.xxhash64("url"), F.lit(HIDE_ONE_IN)) == 0
+    features = _features(F.col("url"), block_rate, suffixes, as_if_new).alias("features")
     rows = urls.select(features, "blocked").select("features.*", "blocked")
     return UrlModel(block_rate, suffixes, fit_trees(rows, rows.columns[:-1], "blocked", boosting))
 
@@ -149,20 +157,19 @@ def _ruled(url: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _suffixes(parts: Column) -> dict[str, Column]:
-    """The endings of host and path, and the top-level domain with the site's first folder."""
+    """The endings of host and path, and the first folder, alone and with the top-level domain."""
     top_level = F.substring_index(parts["host"], ".", -1)
-    file_name = F.substring_index(parts["path"], "/", -1)
+    folder, file_name = (F.substring_index(parts["path"], "/", count) for count in (2, -1))
     return {
         "top_level": top_level,
         "domain": F.substring_index(parts["host"], ".", -2),
         "extension": ascii_lower(F.regexp_extract(file_name, r"\.(\w{1,8})$", 1)),
-        "section": F.concat(top_level, F.substring_index(parts["path"], "/", 2)),
+        "folder": folder,
+        "section": F.concat(top_level, folder),
     }
 
 
-def _features(
-    url: Column, block_rate: float, suffixes: dict[str, dict[str, tuple[float, float]]]
-) -> Column:
+def _features(url: Column, block_rate: float, suffixes: Suffixes, as_if_new: Column) -> Column:
     def describe(parts: Column) -> Column:
         url, host, path = parts["url"], parts["host"], parts["path"]
         query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
@@ -178,6 +185,8 @@ def _features(
         for kind, suffix in _suffixes(parts).items():
             known = suffixes[kind]
             place = F.array_position(F.lit(list(known)).cast("array<string>"), suffix)
+            if kind in _OF_THE_SITE:
+                place = F.when(as_if_new, 0).otherwise(place)
             rates, shares = zip((block_rate, 0.0), *known.values(), strict=True)
             features[f"{kind}_block_rate"] = F.lit(list(rates))[place]
             features[f"{kind}_share"] = F.lit(list(shares))[place]
