@@ -9,6 +9,10 @@ class ConflictError(RuntimeError):
     """Another process changed a table or a checkpoint in a way that cannot be merged."""
 
 
+class StagedFailure(RuntimeError):
+    """Raised on purpose by a recovery drill. Like a crash, it leaves unpublished files behind."""
+
+
 def require_positive(**settings: int) -> None:
     """Refuse any of the named settings that is not a whole number of at least 1."""
     for name, value in settings.items():

@@ -42,6 +42,9 @@ def full_cursor(saved: SavedCursor | None, partition_count: int) -> Cursor:
 
 def per_partition(values: Mapping[int, int], default: int) -> Column:
     """The value that `values` holds for the row's partition, else `default`."""
+    if max(values, default=0) >= MAX_PARTITIONS:
+        entries = ", ".join(f"{code}L, {value}L" for code, value in values.items())
+        return F.expr(f"coalesce(try_element_at(map({entries}), {PARTITION}), {default}L)")
     cells = ", ".join(f"{values.get(code, default)}L" for code in range(max(values, default=0) + 1))
     return F.expr(f"coalesce(get(array({cells}), {PARTITION}), {default}L)")
 
@@ -101,10 +104,14 @@ def labelled_positions(tables: Mapping[str, DataFrame]) -> DataFrame:
 def collect_cursor(entries: DataFrame) -> Cursor:
     """Turn rows with one offset per partition into a cursor.
 
-    Null offsets and codes that no table can have are left out, which bounds the result.
+    Null offsets and negative codes are left out. More entries than a table can have partitions
+    are an error, which bounds the result.
     """
-    usable = F.col(OFFSET).isNotNull() & F.col(PARTITION).between(0, MAX_PARTITIONS - 1)
-    return dict(entries.where(usable).select(*POSITION).collect())
+    usable = entries.where(F.col(OFFSET).isNotNull() & (F.col(PARTITION) >= 0))
+    found = usable.select(*POSITION).limit(MAX_PARTITIONS + 1).collect()
+    if len(found) > MAX_PARTITIONS:
+        raise ValueError(f"a cursor has at most {MAX_PARTITIONS} entries")
+    return dict(found)
 
 
 def as_source_rows(records: DataFrame) -> DataFrame:
@@ -139,8 +146,4 @@ def _outer_bounds(ranges: list[_Range]) -> Column:
 
 
 def _known(cursor: SavedCursor) -> Cursor:
-    return {
-        int(code): int(offset)
-        for code, offset in cursor.items()
-        if offset is not None and 0 <= code < MAX_PARTITIONS
-    }
+    return {int(code): int(at) for code, at in cursor.items() if at is not None and code >= 0}

@@ -13,7 +13,7 @@ from tailrace.jobs.workspace import READING_PAYLOAD, Workspace
 from tailrace.operators.sampling import in_sample, records_per_key
 from tailrace.session import together
 from tailrace.streaming.routing import DayArchive, FanOut, Route, downstream_sink, replicate
-from tailrace.streaming.runs import drain, drain_until_failure, run_one_batch
+from tailrace.streaming.runs import WITH_A_RESTART, drain, drain_until_failure
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,12 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     As a drill, the first attempt crashes when only the first table has been written.
     """
     work = Workspace(spark, data_dir, "fan_out_tables")
-    readings = as_source_rows(work.tail("reading_log"))
-    readings = readings.select(*SOURCE_POSITION, KEY, "status", "amount", "note")
+    names = [*SOURCE_POSITION, KEY, "status", "amount", "note"]
+
+    def tailed() -> DataFrame:
+        return as_source_rows(work.tail("reading_log")).select(*names)
+
+    readings = tailed()
 
     def route(name: str, condition: Column, *columns: str) -> Route:
         schema = readings.select(*columns).schema
@@ -65,12 +69,12 @@ def fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "plain": route("plain", ~is_alert & ~has_note, "amount"),
     }
     first_only = FanOut([routes["alerts"]])
-    drain_until_failure(readings, first_only.write, work.checkpoint(), batch_no=0, consumed=True)
-    drain(readings, FanOut(routes.values()).write, work.checkpoint())
+    drain_until_failure(readings, first_only.write, work.checkpoint(), batch_no=0)
+    drain(tailed(), FanOut(routes.values()).write, work.checkpoint())
 
     stored = (work.store.table(name).read().withColumn("target", F.lit(name)) for name in routes)
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
-    return combined.select("target", *readings.columns)
+    return combined.select("target", *names)
 
 
 def export_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +84,10 @@ def export_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     records, distinct keys and total amount, from reading the archive back.
     """
     work = Workspace(spark, data_dir, "export_day_folders")
-    readings = work.tail_in_steps("reading_log")
-    archive = DayArchive(work.folder / "days", readings.schema, "taken_at")
-    run_one_batch(readings, archive.write, work.checkpoint())
-    drain(readings, archive.write, work.checkpoint())
+    for run in WITH_A_RESTART:
+        readings = work.tail_in_steps("reading_log")
+        archive = DayArchive(work.folder / "days", readings.schema, "taken_at")
+        run(readings, archive.write, work.checkpoint())
     folders = archive.read().groupBy("folder_day")
     return folders.agg(
         F.count("*").alias("records"), F.count_distinct(KEY).alias("key_count"), amount_total()

@@ -20,7 +20,7 @@ from tailrace.sources.dataset import Dataset
 from tailrace.streaming.follow_ups import FollowUpJoin
 from tailrace.streaming.rollups import CurrentRows
 from tailrace.streaming.routing import downstream_sink
-from tailrace.streaming.runs import drain, run_one_batch
+from tailrace.streaming.runs import WITH_A_RESTART, drain
 
 SETTINGS = ("site", "firmware")
 
@@ -32,10 +32,10 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     final table.
     """
     work = Workspace(spark, data_dir, "upsert_latest")
-    versions = work.tail_in_steps("device_log")
-    devices = CurrentRows(work.folder / "devices", versions.schema, tombstone="retired")
-    run_one_batch(versions, devices.merge, work.checkpoint())
-    drain(versions, devices.merge, work.checkpoint())
+    for run in WITH_A_RESTART:
+        versions = work.tail_in_steps("device_log")
+        devices = CurrentRows(work.folder / "devices", versions.schema, tombstone="retired")
+        run(versions, devices.merge, work.checkpoint())
     return devices.read()
 
 
@@ -57,7 +57,8 @@ def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     site and firmware. A retired device counts as absent.
     """
     data = Dataset(spark, data_dir)
-    return net_changes(data.rows("device_log"), data.cursor("registry"), SETTINGS, "retired")
+    versions = data.table("device_log").read()
+    return net_changes(versions, data.cursor("registry"), SETTINGS, "retired")
 
 
 def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def stream_join_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     the number of faults and the time of the first.
     """
     work = Workspace(spark, data_dir, "stream_join_tables")
-    changes = work.tail("device_log")
-    readings = work.tail("reading_log")
+    changes = work.tail_in_steps("device_log", [*ENVELOPE, "changed_at"])
+    readings = work.tail_in_steps("reading_log", [*ENVELOPE, "taken_at", "status"])
     faults = readings.where(F.col("status") == "fault")
     join = FollowUpJoin(work.folder / "faults", within=timedelta(hours=6))
     drain(join.interleave(changes, "changed_at", faults, "taken_at"), join.write, work.checkpoint())

@@ -33,7 +33,8 @@ def read_between_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     The range is bounded on both sides, as a backfill or an incremental batch run needs.
     """
     data = Dataset(spark, data_dir)
-    return scan_range(data.rows("reading_log"), data.cursor("archive"), data.cursor("billing"))
+    records = data.table("reading_log").read()
+    return scan_range(records, data.cursor("archive"), data.cursor("billing"))
 
 
 def scan_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def scan_page(spark: SparkSession, data_dir: str) -> DataFrame:
     A reader that is not registered, or has no usable page size, gets nothing.
     """
     data = Dataset(spark, data_dir)
-    records = data.rows("reading_log").select(*ENVELOPE, "reading_id", "amount")
+    records = data.table("reading_log").read().select(*ENVELOPE, "reading_id", "amount")
 
     def as_page(page_no: int, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(page_no).alias("page_no"), "*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -9,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import ENVELOPE, KEY, POSITION
-from tailrace.jobs.workspace import READING_PAYLOAD, STEPS, Workspace, arrival_table
+from tailrace.jobs.workspace import READING_PAYLOAD, Workspace, arrival_table
 from tailrace.session import together
 from tailrace.sources.feed import Feed
 from tailrace.streaming.reader import tail
 from tailrace.streaming.rollups import KeyTotals
 from tailrace.streaming.runs import (
     DEFAULT_POLL_MS,
+    WITH_A_RESTART,
+    crash_at,
     drain,
     drain_to_parquet,
     drain_until_failure,
-    run_one_batch,
     start,
     stopping,
 )
@@ -41,26 +43,28 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: crash a sink before one publication and after one, while a reader follows.
 
+    The first crash leaves the files of a flush written but unpublished.
     Returns how often each arrival is in the final table and how often the reader got it.
     Both must equal its number of rows in the input.
     """
     work = Workspace(spark, data_dir, "sink_recovery")
     table = work.store.declare("arrivals", arrival_table())
-    arrivals = work.data.stream("inbound_readings", steps=STEPS)
-    identity = ["arrival_id", "device_id"]
-    following = tail(work.store, "arrivals", checkpoint=work.checkpoint("reader"))
-    following = following.select(*identity)
-    tailed = Feed(work.folder / "tailed", following.schema)
-
-    def restarted_sink() -> Sink:
-        return Sink(work.store, "arrivals", arrivals.columns, checkpoint=work.checkpoint("sink"))
-
-    for published in (False, True):
-        sink = restarted_sink()
-        drain_until_failure(arrivals, sink.write, sink.checkpoint, batch_no=1, consumed=published)
-        drain(following, tailed.write, work.checkpoint("reader"))
-    restarted_sink().drain(arrivals)
-    drain(following, tailed.write, work.checkpoint("reader"))
+    identity, columns = ["arrival_id", "device_id"], table.structure.columns.names
+    tailed = Feed(work.folder / "tailed", arrival_table(*identity).columns)
+
+    def restarted_sink(**hooks: Callable[[int], None]) -> Sink:
+        return Sink(work.store, "arrivals", columns, checkpoint=work.checkpoint(), **hooks)
+
+    def let_reader_catch_up() -> None:
+        following = tail(work.store, "arrivals", checkpoint=work.checkpoint("reader"))
+        drain(following.select(*identity), tailed.write, work.checkpoint("reader"))
+
+    for hooks in ({"before_publish": partial(crash_at, 1)}, {}):
+        sink = restarted_sink(**hooks)
+        drain_until_failure(work.arrivals_in_steps(), sink.write, sink.checkpoint, batch_no=1)
+        let_reader_catch_up()
+    restarted_sink().drain(work.arrivals_in_steps())
+    let_reader_catch_up()
 
     stored = table.read().select(*identity, F.lit(True).alias("is_stored"))
     sightings = stored.unionByName(tailed.read().withColumn("is_stored", F.lit(False)))
@@ -80,8 +84,7 @@ def concurrent_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     structure = arrival_table()
     structure = replace(structure, columns=structure.columns.add("sink_no", "integer"))
     table = work.store.declare("arrivals", structure)
-    arrivals = work.data.stream("inbound_readings", steps=STEPS)
-    arrivals = arrivals.withColumn("sink_no", F.pmod("writer_id", F.lit(2)))
+    arrivals = work.arrivals_in_steps().withColumn("sink_no", F.pmod("writer_id", F.lit(2)))
 
     def run_sink(sink_no: int) -> None:
         checkpoint = work.checkpoint(f"sink-{sink_no}")
@@ -106,7 +109,7 @@ def tail_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = KeyTotals(work.folder / "totals", readings.schema)
     reading = start(readings, totals.merge, work.checkpoint("reader"), DEFAULT_POLL_MS)
     with stopping(reading):
-        sink.drain(work.data.stream("inbound_readings", steps=STEPS))
+        sink.drain(work.arrivals_in_steps())
         reading.processAllAvailable()
     return totals.read().select(KEY, "records", "amount_total", "last_taken_at")
 
@@ -138,8 +141,7 @@ def dedupe_before_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "dedupe_before_insert")
     table = work.copy_of("reading_log")
     old_end = table.snapshot().end
-    arrivals = work.data.stream("inbound_readings", steps=STEPS)
-    sink = DistinctSink(work.store, "reading_log", READING_PAYLOAD, checkpoint=work.checkpoint())
-    run_one_batch(arrivals, sink.write, sink.checkpoint)
-    sink.drain(arrivals)
+    for run in WITH_A_RESTART:
+        sink = DistinctSink(work.store, "reading_log", READING_PAYLOAD, checkpoint=work.checkpoint())
+        run(work.arrivals_in_steps(), sink.write, sink.checkpoint)
     return table.read(old_end).select(*READING_PAYLOAD)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailrace.jobs.workspace import STEPS, Workspace
 from tailrace.streaming.changes import ValueChanges
 from tailrace.streaming.rollups import HourlyTotals, KeyTotals, Sessions
-from tailrace.streaming.runs import drain, run_one_batch
+from tailrace.streaming.runs import WITH_A_RESTART, drain
 
 
 def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,10 +17,10 @@ def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     and its latest time.
     """
     work = Workspace(spark, data_dir, "stream_key_totals")
-    readings = work.tail_in_steps("reading_log", KeyTotals.COLUMNS)
-    totals = KeyTotals(work.folder / "totals", readings.schema)
-    run_one_batch(readings, totals.merge, work.checkpoint())
-    drain(readings, totals.merge, work.checkpoint())
+    for run in WITH_A_RESTART:
+        readings = work.tail_in_steps("reading_log", KeyTotals.COLUMNS)
+        totals = KeyTotals(work.folder / "totals", readings.schema)
+        run(readings, totals.merge, work.checkpoint())
     return totals.read()
 
 
@@ -56,8 +56,8 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each change with the previous status and its offset.
     """
     work = Workspace(spark, data_dir, "stream_status_changes")
-    reader = work.reader("reading_log", ["status"], fetches=STEPS)
-    changes = ValueChanges(work.folder / "status", reader.schema, "status")
-    reader.drain(changes.write, max_fetches=1)
-    reader.drain(changes.write)
+    for max_fetches in (1, None):
+        reader = work.reader("reading_log", ["status"], fetches=STEPS)
+        changes = ValueChanges(work.folder / "status", reader.schema, "status")
+        reader.drain(changes.write, max_fetches)
     return changes.read()

@@ -83,7 +83,11 @@ class Workspace:
         """
         declared = self.data.table(table_name).structure.record_schema
         schema = StructType([declared[name] for name in columns or declared.names])
-        return self.data.stream(table_name, schema=schema, steps=STEPS)
+        return self.data.stream_in_steps(table_name, STEPS, self.checkpoint(), schema)
+
+    def arrivals_in_steps(self) -> DataFrame:
+        """`inbound_readings` as a stream of `STEPS` micro-batches."""
+        return self.data.stream_in_steps("inbound_readings", STEPS, self.checkpoint())
 
 
 def arrival_table(*columns: str, partition_count: int = 16, placement: str = "hash") -> Structure:

@@ -5,17 +5,19 @@ from __future__ import annotations
 import heapq
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace.errors import require_positive
 from tailrace.functions.keys import key_bucket
-from tailrace.functions.positions import KEY, PARTITION
-from tailrace.plans.skew import find_groups
-from tailrace.plans.windows import SplitWindow, total
-from tailrace.sources.feed import Feed
-from tailrace.sources.folders import Folder
+from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION
+from tailrace.plans.numbering import in_runs
+from tailrace.plans.offset_index import offset_block
+from tailrace.plans.skew import broadcast_if_small, find_groups
+from tailrace.plans.windows import SplitWindow, highest, total
+from tailrace.sources.feed import BATCH, Feed
+from tailrace.sources.folders import Draft, Folder
 
 # A key is heavy if it has more than this fraction of the mean load, so there are at most
 # this many heavy keys per consumer. Loads end within two such shares of the best level.
@@ -25,10 +27,13 @@ SHARES_PER_CONSUMER = 100
 def by_key(records: DataFrame, tasks: int | None = None) -> DataFrame:
     """Shuffle so that equal keys reach the same task; batch or stream.
 
-    A later aggregation or window by key needs no second shuffle. A hot key cannot be split
+    A batch comes out with each key's records together and in stored order; Spark cannot sort a
+    stream. A later aggregation or window by key needs no second shuffle. A hot key cannot be split
     here, so bound what passes through, as a `Reader` does, or use `Inboxes`.
     """
-    return records.repartition(KEY) if tasks is None else records.repartition(tasks, KEY)
+    keyed = records.repartition(KEY) if tasks is None else records.repartition(tasks, KEY)
+    order = [name for name in (KEY, *POSITION) if name in records.columns]
+    return keyed if records.isStreaming else keyed.sortWithinPartitions(*order)
 
 
 class Inboxes(Feed):
@@ -37,6 +42,9 @@ class Inboxes(Feed):
     Equal keys always reach the same consumer, whose number is in the column `consumer`;
     a filter on it reads only that consumer's folders. Since a consumer is a folder and not a
     task, Spark fills the inbox of a hot key from as many tasks as it takes.
+
+    A consumer takes the batches by number and their files by name. It then gets the records of
+    each partition, and so of each key in it, in offset order.
     """
 
     def __init__(self, folder: Folder, schema: StructType, consumers: int):
@@ -45,9 +53,30 @@ class Inboxes(Feed):
         self._schema.add("consumer", "integer")
         self._consumers = consumers
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def read_as_received(self) -> DataFrame:
+        """All records, with the `delivery_no` at which each one's consumer gets to it, from 0."""
+        records, file = self.read_numbered(), ["consumer", BATCH, "_file"]
+        placed = records.withColumns(
+            {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+        )
+        size, in_order = F.count("*"), Window.partitionBy("consumer").orderBy(BATCH, "_file")
+        files = placed.groupBy(*file).agg((F.sum(size).over(in_order) - size).alias("_earlier"))
+        delivery_no = (F.col("_earlier") + F.col("_row")).alias("delivery_no")
+        return placed.join(broadcast_if_small(files), file).select(*records.columns, delivery_no)
+
+    def _store(self, rows: DataFrame, draft: Draft) -> None:
+        """An inbox is one sorted file, or if it is hot, one for each run of its order."""
         addressed = rows.withColumn("consumer", key_bucket(self._consumers, "consumer"))
-        return addressed.hint("rebalance", "consumer").write.partitionBy("consumer")
+        in_order = in_runs(addressed, find_groups(addressed, ["consumer"]), [OFFSET, PARTITION])
+        in_order.write.partitionBy("consumer").parquet(draft.path)
+
+
+def with_previous_offset(received: DataFrame) -> DataFrame:
+    """Add the offset of the record of the same key and partition that was delivered last before."""
+    series = find_groups(received, [KEY, PARTITION])
+    window = SplitWindow(series, ["delivery_no"], offset_block("delivery_no"))
+    compared = window.running(received, _last=highest(F.struct("delivery_no", OFFSET)).before())
+    return compared.select(*received.columns, F.col("_last")[OFFSET].alias("previous_offset"))
 
 
 def consumer_receipts(delivered: DataFrame) -> DataFrame:

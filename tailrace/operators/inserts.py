@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.cells import column_list_fault
-from tailrace.functions.positions import (
-    KEY,
-    OFFSET,
-    PARTITION,
-    between,
-    in_position_order,
-    per_partition,
-)
+from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION, between, per_partition
 from tailrace.plans.numbering import ROW_NO, numbered, run_count
 from tailrace.plans.skew import Groups, find_groups, spread_join
 from tailrace.session import hot_group_rows, together
 from tailrace.sources.folders import Draft
 from tailrace.sources.structure import Structure
-from tailrace.sources.table import QUARANTINE, REFUSAL, Table, write_records
+from tailrace.sources.table import QUARANTINE, REFUSAL, Snapshot, Table, write_insert
+from tailrace.sources.turns import turn
 
 
 @dataclass(frozen=True)
@@ -59,14 +53,17 @@ def insert(
     order_by: Sequence[str] = (),
     writer: str | None = None,
     batch_no: int = 0,
+    first_batch_no: int | None = None,
     rows_per_file: int = 0,
     keep_placement: bool = False,
+    before_publish: Callable[[], object] = lambda: None,
 ) -> Receipt:
     """Append `rows` as one commit, which readers see whole or not at all.
 
     Rows with a null key, or with a reason in a `_refusal` column, go to the table's
     quarantine in the same commit. `rows` is evaluated more than once, so it must be
-    deterministic, and is worth caching if it is costly.
+    deterministic, and is worth caching if it is costly. Writers that share a table take turns
+    for their final write, in which the offsets are fixed.
 
     Args:
         columns: The columns supplied, in any order; the others are stored as null.
@@ -74,11 +71,15 @@ def insert(
         order_by: Columns of `rows` that order the new offsets within a partition.
         writer: With `batch_no`, identifies the insert: submitting it again adds nothing.
             A writer's batch numbers must rise.
+        first_batch_no: For an insert that stands for all numbers from this one to `batch_no`.
+            It adds nothing if the writer has committed any of them.
         rows_per_file: The most records in one file; 0 for no limit.
         keep_placement: Take `record_key` from `rows`, and `partition_code` too where `rows`
             has one, instead of deriving them from the key column.
+        before_publish: Called when the files are written. If it raises, nothing is published.
     """
-    while not (head := table.snapshot()).has_batch(writer, batch_no):
+    ticket = _Ticket(writer, batch_no if first_batch_no is None else first_batch_no, batch_no)
+    while not ticket.is_used(head := table.snapshot()):
         structure = head.structure
         names = structure.writable.names if columns is None else list(columns)
         structure.check_insert_columns(names)
@@ -86,8 +87,10 @@ def insert(
         placed, order = _placed(judged, structure, names, order_by, keep_placement)
         with table.folder.draft() as spill:
             batch = _NumberedBatch(structure, placed, order, judged, spill)
-            if receipt := batch.commit(table, writer, batch_no, rows_per_file):
+            if receipt := batch.commit(table, ticket, rows_per_file, before_publish):
                 return receipt
+    # The earlier attempt may have died between its commit and waking the readers.
+    table.announce(head.number)
     return Receipt()
 
 
@@ -95,12 +98,12 @@ def restore_records(table: Table, records: DataFrame, rows_per_file: int = 0) ->
     """Append records at the positions they already have, as when a table is moved in.
 
     In each partition they must lie above everything stored, since a reader's cursor may
-    have passed any lower offset.
+    have passed any lower offset. Each task sorts and writes its own records; none is shuffled.
     """
     schema = table.structure.record_schema
     with table.folder.draft() as draft:
-        in_order = in_position_order(records.select(*schema.names))
-        write_records(in_order, draft, "insert", rows_per_file)
+        in_order = records.select(*schema.names).sortWithinPartitions(*POSITION)
+        write_insert(in_order, draft, rows_per_file)
         spans = draft.read(schema).groupBy(PARTITION).agg(F.min(OFFSET), F.max(OFFSET))
         spans = spans.take(table.structure.partition_count + 1)
         while spans:
@@ -169,6 +172,21 @@ def _placed(
     return typed.withColumn(PARTITION, partition).drop(REFUSAL), order
 
 
+@dataclass(frozen=True)
+class _Ticket:
+    """Who makes an insert, and which of that writer's batch numbers it uses up."""
+
+    writer: str | None
+    first: int
+    last: int
+
+    def is_used(self, head: Snapshot) -> bool:
+        return head.has_batch(self.writer, self.first)
+
+    def punched(self, head: Snapshot) -> dict[str, int]:
+        return head.writers | ({} if self.writer is None else {self.writer: self.last})
+
+
 class _NumberedBatch:
     """Placed rows, counted and numbered per partition, ready to go in at any offsets."""
 
@@ -200,30 +218,39 @@ class _NumberedBatch:
         self._rows = numbered(accepted, partitions, order, spill)
 
     def commit(
-        self, table: Table, writer: str | None, batch_no: int, rows_per_file: int
+        self, table: Table, ticket: _Ticket, rows_per_file: int, before_publish: Callable[[], object]
     ) -> Receipt | None:
-        """Append the rows, moving them up for as long as other writers come first.
+        """Append the rows. They are written again only if an insert jumps its turn.
 
-        Returns None if the table's structure has changed, so that they must be placed anew.
+        Returns None if the ticket was used meanwhile, or if the table's structure has changed, so
+        that the rows must be placed anew.
         """
-        while (head := table.snapshot()).structure == self._structure:
-            if head.has_batch(writer, batch_no) or not (self._counts or self._refused_count):
-                return Receipt()
-            firsts = {code: head.next_offsets.get(code, 0) for code in self._counts}
-            receipt = Receipt(firsts, self._counts, self._refused_count)
-            with table.folder.draft() as draft:
-                self._write(draft, firsts, rows_per_file)
-                if table.commit(
-                    draft,
-                    head,
-                    first_offsets=firsts | head.first_offsets,
-                    next_offsets=head.next_offsets | receipt.next_offsets,
-                    writers=head.writers | ({} if writer is None else {writer: batch_no}),
-                    quarantined=head.quarantined + receipt.quarantined,
-                ):
-                    return receipt
+        if not (self._counts or self._refused_count):
+            return Receipt()
+        with turn(table.folder):
+            while receipt := self._receipt(table.snapshot(), ticket):
+                with table.folder.draft() as draft:
+                    self._write(draft, receipt.first_offsets, rows_per_file)
+                    before_publish()
+                    while self._receipt(head := table.snapshot(), ticket) == receipt:
+                        if table.commit(
+                            draft,
+                            head,
+                            first_offsets=receipt.first_offsets | head.first_offsets,
+                            next_offsets=head.next_offsets | receipt.next_offsets,
+                            writers=ticket.punched(head),
+                            quarantined=head.quarantined + receipt.quarantined,
+                        ):
+                            return receipt
         return None
 
+    def _receipt(self, head: Snapshot, ticket: _Ticket) -> Receipt | None:
+        """Where the rows would go after `head`, if they still can."""
+        if head.structure != self._structure or ticket.is_used(head):
+            return None
+        firsts = {code: head.next_offsets.get(code, 0) for code in self._counts}
+        return Receipt(firsts, self._counts, self._refused_count)
+
     def _write(self, draft: Draft, first_offsets: dict[int, int], rows_per_file: int) -> None:
         row_no = F.col(ROW_NO)
         offset = F.when(
@@ -232,7 +259,7 @@ class _NumberedBatch:
         records = self._rows.withColumn(OFFSET, offset).select(*self._structure.record_schema.names)
         writes = []
         if self._counts:
-            writes.append(lambda: write_records(records, draft, "insert", rows_per_file))
+            writes.append(lambda: write_insert(records, draft, rows_per_file))
         if self._refused_count:
             writes.append(lambda: self._refused.write.parquet(f"{draft}/{QUARANTINE}"))
         together(records.sparkSession, *writes)

@@ -1,23 +1,21 @@
 """Deleting and compacting records. Positions never change, so every cursor stays valid.
 
 Each operation writes replacements for the segments it affects and swaps them in with one
-commit: readers see the table before or after, and concurrent inserts are kept.
+commit: readers see the table before or after, and concurrent inserts are kept. Segments are
+replaced from the first affected one to the last, so a few rows per partition describe any rewrite.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
-from tailrace.functions.arithmetic import quotient_up
 from tailrace.functions.positions import (
     KEY,
-    MAX_PARTITIONS,
     OFFSET,
     PARTITION,
     POSITION,
@@ -28,10 +26,8 @@ from tailrace.functions.positions import (
 from tailrace.operators.catalog import offset_range, offset_ranges, partition_codes
 from tailrace.plans.offset_index import offset_bitmaps, offset_block, with_page_no, without_offsets
 from tailrace.plans.skew import find_groups, spread_join
-from tailrace.sources.table import SEGMENT, Snapshot, Table, in_segments, write_records
-
-# A segment of at least this many full files is not worth rewriting for its one smaller file.
-SETTLED_FILES = 8
+from tailrace.sources.segments import PACKED, REWRITE, SEGMENT, Segments, in_segments
+from tailrace.sources.table import Snapshot, Table, write_rewrite
 
 
 @dataclass(frozen=True)
@@ -45,23 +41,21 @@ class Rewrite:
     """
 
     removed: dict[int, int]
-    replaced: list[int]
+    replaced: list[Segments]
 
 
 def trim(table: Table, safe: SavedCursor) -> Rewrite:
     """Delete the records at or below `safe`. No record is shuffled, nor a deleted one copied."""
     snapshot = table.snapshot()
     records, passed = snapshot.read_segments(), between({}, safe)
-    doomed = dict(records.groupBy(SEGMENT).agg(F.count_if(passed)).collect())
-    affected = [segment for segment, count in doomed.items() if count]
-    _replace(table, snapshot, doomed, affected, records.where(in_segments(affected) & ~passed))
-    return Rewrite(_per_partition(doomed), affected)
+    survey = _Survey(table, snapshot, records, passed, passed.cast("long"))
+    return survey.replace(survey.affected_records().where(~passed))
 
 
 def erase(table: Table, keys: DataFrame) -> Rewrite:
     """Delete every record whose `record_key` is in `keys`, in whatever partition it lies."""
     snapshot = table.snapshot()
-    places = snapshot.read_segments().select(KEY, SEGMENT, OFFSET)
+    places = snapshot.read_segments().select(KEY, *SEGMENT, OFFSET)
     listed = keys.select(KEY).distinct().withColumn("listed", F.lit(True))
     marked = spread_join(places, listed, find_groups(places, [KEY]))
     return _delete(table, snapshot, marked.where("listed"))
@@ -79,31 +73,29 @@ def drop_superseded(table: Table, passed: SavedCursor) -> Rewrite:
 def compact_files(table: Table, rows_per_file: int) -> Rewrite:
     """Merge each partition's files, in offset order, into files of exactly `rows_per_file`.
 
-    Only the last is smaller. Large segments that are packed like this already stay as they
-    are, so regular compaction costs in proportion to what is new. Every file is its own
-    shuffle key, so a hot partition is written by many tasks.
+    Only the last is smaller. A partition is rewritten from its first file that breaks this rule,
+    so regular compaction costs in proportion to what is new. Every file is its own shuffle key,
+    so a hot partition is written by many tasks.
     """
     require_positive(rows_per_file=rows_per_file)
     snapshot = table.snapshot()
-    records, size = snapshot.read_segments(), F.count("*")
-    files = F.count_if(F.col("_metadata.row_index") == 0)
-    measured = records.groupBy(SEGMENT, PARTITION).agg(
-        (files == quotient_up(size, rows_per_file)).alias("is_packed"),
-        (size >= SETTLED_FILES * rows_per_file).alias("is_large"),
-        F.least(size, F.max(offset_block()) - F.min(offset_block()) + 1).alias("blocks"),
-    )
-    segments = measured.collect()
-    unsettled = [segment for segment in segments if not (segment.is_packed and segment.is_large)]
-    neighbours = Counter(segment[PARTITION] for segment in unsettled)
-    loose = [s for s in unsettled if not s.is_packed or neighbours[s[PARTITION]] > 1]
-
-    affected, blocks = [s[SEGMENT] for s in loose], sum(s.blocks for s in loose)
-    filed = with_page_no(records.where(in_segments(affected)), rows_per_file, "_file", blocks)
-    removed = {segment[SEGMENT]: 0 for segment in segments}
-    _replace(
-        table, snapshot, removed, affected, filed.repartition(PARTITION, "_file"), rows_per_file
+    files = snapshot.read_segments().groupBy(*SEGMENT, "_metadata.file_path").agg(*offset_range())
+    partition, size = Window.partitionBy("_partition"), F.col("records")
+    following = F.lead("first_offset").over(partition.orderBy("first_offset"))
+    is_sound = F.when(following.isNull(), size <= rows_per_file).otherwise(
+        (size == rows_per_file) & (F.col("last_offset") < following)
     )
-    return Rewrite(_per_partition(removed), affected)
+    judged = files.withColumn("fault", F.when(~is_sound, F.col("first_offset")))
+    judged = judged.withColumn("is_loose", F.col("last_offset") >= F.min("fault").over(partition))
+    survey = _Survey(table, snapshot, judged, F.col("is_loose"), F.lit(0))
+
+    loose = survey.affected_records()
+    blocks = F.least(F.count("*"), F.max(offset_block()) - F.min(offset_block()) + 1)
+    sizes = loose.groupBy(PARTITION).agg(F.count("*"), blocks).collect()
+    full_files = per_partition({code: count // rows_per_file for code, count, _ in sizes}, 0)
+    filed = with_page_no(loose, rows_per_file, "_file", sum(blocks for *_, blocks in sizes))
+    kinded = filed.withColumn("_kind", F.when(F.col("_file") < full_files, PACKED).otherwise(REWRITE))
+    return survey.replace(kinded.repartition(PARTITION, "_file"), rows_per_file)
 
 
 def describe_files(table: Table, *measures: Column) -> DataFrame:
@@ -135,39 +127,65 @@ def deletion_report(table: Table, rewrite: Rewrite) -> DataFrame:
 
 def _delete(table: Table, snapshot: Snapshot, doomed: DataFrame) -> Rewrite:
     """Delete the records at the segments and offsets in `doomed`."""
-    records = snapshot.read_segments()
-    with table.folder.holding(offset_bitmaps(doomed, [SEGMENT])) as bitmaps:
-        sizes = bitmaps.select(SEGMENT, F.bitmap_count("bitmap").alias("size"))
-        with_unaffected = sizes.unionByName(records.select(SEGMENT), allowMissingColumns=True)
-        found = with_unaffected.groupBy(SEGMENT).agg(F.sum("size"), F.count("size")).collect()
-        counts = {segment: count or 0 for segment, count, _ in found}
-        affected = [segment for segment, count in counts.items() if count]
-        blocks = sum(blocks for _, _, blocks in found)
-        survivors = without_offsets(
-            records.where(in_segments(affected)), bitmaps, [SEGMENT], blocks
+    with table.folder.holding(offset_bitmaps(doomed, SEGMENT)) as bitmaps:
+        sizes = bitmaps.select(*SEGMENT, F.bitmap_count("bitmap").alias("size"))
+        sizes = sizes.unionByName(snapshot.read_segments().select(*SEGMENT), allowMissingColumns=True)
+        survey = _Survey(table, snapshot, sizes, F.col("size") > 0, F.col("size"))
+        affected = snapshot.read_segments().where(in_segments(survey.affected))
+        survivors = without_offsets(affected, bitmaps, SEGMENT, bitmaps.count())
+        return survey.replace(survivors.withColumn("_kind", F.lit(REWRITE)))
+
+
+class _Survey:
+    """Per kind and partition: the commits that hold records, and those that a rewrite affects.
+
+    `rows` has the `SEGMENT` columns, and at least one row for every segment of the snapshot.
+    """
+
+    def __init__(
+        self, table: Table, snapshot: Snapshot, rows: DataFrame, is_affected: Column, removed: Column
+    ):
+        self._table, self._snapshot = table, snapshot
+        hit = F.when(is_affected, F.col("_commit"))
+        self._found: list[Row] = (
+            rows.groupBy(F.col("_kind").alias("kind"), F.col("_partition").alias("code"))
+            .agg(
+                F.min("_commit").alias("first"),
+                F.max("_commit").alias("last"),
+                F.min(hit).alias("first_hit"),
+                F.max(hit).alias("last_hit"),
+                F.sum(removed).alias("removed"),
+            )
+            .collect()
         )
-        _replace(table, snapshot, counts, affected, survivors)
-    return Rewrite(_per_partition(counts), affected)
-
-
-def _replace(
-    table: Table,
-    snapshot: Snapshot,
-    segments: Collection[int],
-    affected: Collection[int],
-    replacement: DataFrame,
-    rows_per_file: int = 0,
-) -> None:
-    if not affected:
-        return
-    with table.folder.draft() as draft:
-        records = replacement.select(*snapshot.structure.record_schema.names)
-        write_records(records.sortWithinPartitions(*POSITION), draft, "rewrite", rows_per_file)
-        table.commit_rewrite(draft, snapshot, kept=set(segments) - set(affected))
-
-
-def _per_partition(per_segment: dict[int, int]) -> dict[int, int]:
-    totals: Counter[int] = Counter()
-    for segment, count in per_segment.items():
-        totals[segment % MAX_PARTITIONS] += count
-    return dict(totals)
+        self.affected = sorted(
+            Segments(own.kind, own.code, own.first_hit, own.last_hit)
+            for own in self._found
+            if own.first_hit
+        )
+
+    def affected_records(self) -> DataFrame:
+        """The records of the affected segments, marked as being of the kind `REWRITE`."""
+        records = self._snapshot.read_segments().where(in_segments(self.affected))
+        return records.withColumn("_kind", F.lit(REWRITE))
+
+    def replace(self, replacement: DataFrame, rows_per_file: int = 0) -> Rewrite:
+        """Put these records, by their `_kind`, in place of the affected segments."""
+        removed: Counter[int] = Counter()
+        gone, kept = [], []
+        for own in self._found:
+            removed[own.code] += own.removed or 0
+            if not own.first_hit:
+                kept.append((own.first, own.last))
+                continue
+            kept += [(own.first, own.first_hit - 1), (own.last_hit + 1, own.last)]
+            # Stretched over commits that have no such segment, the ranges of rewrites join up.
+            first = 0 if own.first_hit == own.first else own.first_hit
+            last = self._snapshot.number if own.last_hit == own.last else own.last_hit
+            gone.append(Segments(own.kind, own.code, first, last))
+        if gone:
+            with self._table.folder.draft() as draft:
+                records = replacement.select(*self._snapshot.structure.record_schema.names, "_kind")
+                write_rewrite(records, draft, rows_per_file)
+                self._table.commit_rewrite(draft, self._snapshot, gone, kept)
+        return Rewrite(dict(removed), self.affected)

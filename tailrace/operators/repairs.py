@@ -55,14 +55,16 @@ def recover_buffers(table: Table, buffers: DataFrame, row_id: str, log: Folder)
 def resubmit_quarantine(table: Table, mend: Callable[[DataFrame], DataFrame]) -> Receipt:
     """Offer the quarantined rows to the table again, after `mend` has corrected them.
 
-    One commit takes them out of the quarantine and stores them, so none goes in twice.
-    Rows that are refused again stay in quarantine, as `mend` left them.
+    One commit takes them out of the quarantine and stores them, so none goes in twice. Of two
+    replays that overlap, only the first to finish counts. Rows that are refused again stay in
+    quarantine, as `mend` left them.
     """
     snapshot = table.snapshot()
     if not snapshot.quarantined:
         return Receipt()
     rows = mend(snapshot.read_quarantine().drop(REFUSAL))
-    return insert(table, rows, writer=REPLAYER, batch_no=snapshot.number)
+    first = snapshot.writers.get(REPLAYER, 0) + 1
+    return insert(table, rows, writer=REPLAYER, first_batch_no=first, batch_no=snapshot.number)
 
 
 def mirror_differences(source: DataFrame, mirror: DataFrame, payload: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ PAGES_PER_PLAN = 1_024
 # Takes some records and their batch number. After a failure it gets the same records under
 # the same number again, so it can make its effect happen exactly once.
 Consumer = Callable[[DataFrame, int], object]
+# Gives the records above one cursor, up to and including another.
+RangeReader = Callable[[Cursor, Cursor], DataFrame]
 
 
 class Page(NamedTuple):
@@ -63,16 +66,17 @@ def drain_pages(
     Returns True when nothing is left, or False if `keep_going` ended the work early.
     """
     require_positive(page_size=page_size)
-    finish_fetch(records, bookmark, consumer)
+    read = partial(scan_range, records)
+    finish_fetch(read, bookmark, consumer)
     while True:
         ends = page_ends(scan(records, bookmark.progress.cursor), page_size, PAGES_PER_PLAN)
-        delivered_all = deliver_pages(records, ends, bookmark, consumer, keep_going)
+        delivered_all = deliver_pages(read, ends, bookmark, consumer, keep_going)
         if not delivered_all or len(ends) < PAGES_PER_PLAN:
             return delivered_all
 
 
 def deliver_pages(
-    records: DataFrame,
+    read: RangeReader,
     ends: Iterable[Cursor],
     bookmark: Bookmark,
     consumer: Consumer,
@@ -83,15 +87,15 @@ def deliver_pages(
         if not keep_going():
             return False
         bookmark.save(fetching=end)
-        finish_fetch(records, bookmark, consumer)
+        finish_fetch(read, bookmark, consumer)
     return True
 
 
-def finish_fetch(records: DataFrame, bookmark: Bookmark, consumer: Consumer) -> None:
+def finish_fetch(read: RangeReader, bookmark: Bookmark, consumer: Consumer) -> None:
     """Deliver the fetch that `bookmark` has begun, if there is one, and move past it."""
     progress = bookmark.progress
     if progress.fetching is None:
         return
-    consumer(scan_range(records, progress.cursor, progress.fetching), progress.fetch_no)
+    consumer(read(progress.cursor, progress.fetching), progress.fetch_no)
     cursor = progress.cursor | progress.fetching
     bookmark.save(cursor=cursor, fetch_no=progress.fetch_no + 1, fetching=None)

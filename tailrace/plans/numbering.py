@@ -7,14 +7,14 @@ along group and order, and each run counts on from the runs before it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
+from pyspark.sql.types import IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from tailrace.functions.arithmetic import micros
 from tailrace.plans.skew import Groups
@@ -26,6 +26,9 @@ ROWS_PER_RUN = 2_000_000
 MAX_RUNS = 100_000
 CELLS_PER_RUN = 8
 DRAWS_PER_CELL = 8
+# Unordered rows are told apart by this many columns of these types, if that is enough.
+HASHED_COLUMNS = 4
+NARROW_TYPES = (NumericType, TimestampNTZType, TimestampType)
 
 
 def numbered(rows: DataFrame, groups: Groups, order: Sequence[str], spill: Folder) -> DataFrame:
@@ -40,10 +43,25 @@ def numbered(rows: DataFrame, groups: Groups, order: Sequence[str], spill: Folde
     if not groups.hot_sizes:
         return rows.withColumn(ROW_NO, row_no)
     hot, runs = rows.where(groups.is_hot), run_count(rows.sparkSession, sum(groups.hot_sizes))
-    in_runs = _by_counted_cells(hot, groups, order, runs)
-    if in_runs is None:
-        in_runs = _by_written_runs(hot, groups.columns, order, runs, spill)
-    return in_runs.unionByName(rows.where(~groups.is_hot).withColumn(ROW_NO, row_no))
+    counted = _by_counted_cells(hot, groups, order, runs)
+    if counted is None:
+        counted = _by_written_runs(hot, groups.columns, order, runs, spill)
+    return counted.unionByName(rows.where(~groups.is_hot).withColumn(ROW_NO, row_no))
+
+
+def in_runs(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
+    """Sort each group by `order`: within one task, or across consecutive tasks if it is hot.
+
+    Unlike Spark's range partitioning, this normally reads only narrow columns to find the borders.
+    """
+    spark, columns = rows.sparkSession, [*groups.columns, *order]
+    cold = rows.where(~groups.is_hot).repartition(run_count(spark, 0), *groups.columns)
+    if not groups.hot_sizes:
+        return cold.sortWithinPartitions(*columns)
+    hot, runs = rows.where(groups.is_hot), run_count(spark, sum(groups.hot_sizes))
+    counted = _by_counted_cells(hot, groups, order, runs)
+    hot = hot.repartitionByRange(runs, *columns) if counted is None else counted.drop(ROW_NO)
+    return hot.unionByName(cold).sortWithinPartitions(*columns)
 
 
 def run_count(spark: SparkSession, rows: int) -> int:
@@ -64,13 +82,13 @@ def _by_counted_cells(
     cell_count = min(CELLS_PER_RUN * runs, broadcast_rows(spark) // len(sizes))
     if max(sizes) > cell_count * run_size:
         return None
-    celled = _with_cell(rows, sum(sizes), order, cell_count)
-    if celled is None:
-        return None
     cell = [*group, "_cell"]
-    cells = celled.groupBy(*cell).count().toArrow().to_pandas().sort_values(cell)
-    size = cells.pop("count")
-    if size.max() > run_size:
+    for celled in _with_cells(rows, sum(sizes), order, cell_count):
+        cells = celled.groupBy(*cell).count().toArrow().to_pandas().sort_values(cell)
+        size = cells.pop("count")
+        if not size.gt(run_size).any():
+            break
+    else:
         return None
     # Laid end to end, the cells fill run after run. A row's number in its group is then its
     # place in its run, shifted by the distance from the group's start to the run's start.
@@ -87,28 +105,32 @@ def _by_counted_cells(
     )
 
 
-def _with_cell(
+def _with_cells(
     rows: DataFrame, row_count: int, order: Sequence[str], cell_count: int
-) -> DataFrame | None:
-    """Add a `_cell` that never falls as `order` rises; None unless that is a number or a time."""
+) -> Iterator[DataFrame]:
+    """Ways to add a `_cell` that never falls as `order` rises, the cheapest to count first.
+
+    There is none unless the order is empty or begins with a whole number or a time.
+    """
     if not order:
-        hashable = [
-            name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind
-        ]
-        return rows.withColumn("_cell", F.pmod(F.hash(*hashable), F.lit(cell_count)))
+        narrow = [field.name for field in rows.schema if isinstance(field.dataType, NARROW_TYPES)]
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        for columns in (narrow[:HASHED_COLUMNS], hashable):
+            yield rows.withColumn("_cell", F.pmod(F.hash(*columns), F.lit(cell_count)))
+        return
     match rows.schema[order[0]].dataType:
         case TimestampNTZType():
             lead = micros(order[0])
         case IntegralType():
             lead = F.col(order[0])
         case _:
-            return None
+            return
     led = rows.withColumn("_lead", F.coalesce(lead, F.lit(-(2**63))).cast("double"))
     # As in Spark's own range partitioning, a few drawn values only decide where cells begin.
     drawn = led.select("_lead").sample(min(1.0, DRAWS_PER_CELL * cell_count / row_count), seed=0)
     borders = np.sort(drawn.toArrow()["_lead"].to_numpy())[::DRAWS_PER_CELL]
     splits = [-math.inf, *np.union1d(borders, [0.0]).tolist(), math.inf]
-    return Bucketizer(splits=splits, inputCol="_lead", outputCol="_cell").transform(led)
+    yield Bucketizer(splits=splits, inputCol="_lead", outputCol="_cell").transform(led)
 
 
 def _by_written_runs(

@@ -43,9 +43,12 @@ class Groups:
         return find_groups(rows.where(self.may_be_hot), [*self.columns, *columns])
 
 
-def find_groups(rows: DataFrame, columns: Sequence[str]) -> Groups:
-    """Count the groups, in a pass that reads only `columns` and pre-aggregates their hashes."""
-    sizes = rows.groupBy(F.expr(_hash_of(columns))).count()
+def find_groups(rows: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> Groups:
+    """Count the groups, in a pass that reads only `columns` and pre-aggregates their hashes.
+
+    Each row counts `weight` times.
+    """
+    sizes = rows.groupBy(F.expr(_hash_of(columns))).agg(F.sum(F.lit(weight)).alias("count"))
     hot = sizes.where(F.col("count") > hot_group_rows(rows.sparkSession))
     found = dict(hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS))
     hashes = ", ".join(f"{value}L" for value in found)

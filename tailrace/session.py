@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 HOT_GROUP_SETTING = "spark.tailrace.hotGroupRows"
 BROADCAST_SETTING = "spark.tailrace.broadcastRows"
+BATCH_BYTES_SETTING = "spark.tailrace.batchBytesPerCore"
 
 # Streams run many short Spark jobs, so on one machine their fixed costs are what counts.
 LOCAL_SETTINGS = {
@@ -25,6 +26,11 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes several JVM calls.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without its native library, Hadoop starts processes for each local file it makes or renames.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -46,6 +52,12 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, "1000000"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most file bytes in one micro-batch, and so the most that a failure has to repeat."""
+    per_core = int(spark.conf.get(BATCH_BYTES_SETTING, str(128 << 20)))
+    return per_core * spark.sparkContext.defaultParallelism
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder that the cluster names for checkpoints.
 

@@ -23,13 +23,11 @@ class Progress:
         fetch_no: The number of the next fetch.
         fetching: Where that fetch ends, once its delivery has begun. A restart repeats
             exactly this range under the same number, so consumers can recognise it.
-        file_log: Counts how often Spark's record of the files seen was started afresh.
     """
 
     cursor: Cursor
     fetch_no: int = 0
     fetching: Cursor | None = None
-    file_log: int = 0
 
 
 class Bookmark:

@@ -7,9 +7,10 @@ about its readers and writers. Its stored tables are read and tailed in place.
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tailrace.errors import UnknownTableError, require_positive
 from tailrace.functions.positions import (
-    MAX_PARTITIONS,
     PARTITION,
     Cursor,
     SavedCursor,
@@ -25,11 +25,13 @@ from tailrace.functions.positions import (
     collect_cursor,
     labelled_positions,
 )
-from tailrace.sources.folders import Folder, work_folder
+from tailrace.session import batch_bytes
+from tailrace.sources.folders import Folder
 from tailrace.sources.structure import CATALOG_COLUMNS, Structure
 
 MAX_TABLES = 10_000
 MIN_ROWS_PER_FILE = 30_000
+STEPS_FILE = "_steps.json"
 STORED_TABLES = ("reading_log", "device_log", "device_mirror")
 
 ENVELOPE_COLUMNS = "record_key string, partition_code int, record_offset bigint"
@@ -64,18 +66,14 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class ExportedTable:
-    """A stored table as plain Parquet, in no particular row order.
-
-    It has no commits, so it serves as its own snapshot.
-    """
+    """A stored table as plain Parquet, in no particular row order."""
 
     files: Folder
     structure: Structure
     number = 0
-    horizon = 0
 
     def snapshot(self) -> ExportedTable:
-        """The table itself."""
+        """The table itself, since it has no commits."""
         return self
 
     def read(self) -> DataFrame:
@@ -89,10 +87,14 @@ class ExportedTable:
         records = _stream_files(self.files, self.structure.record_schema)
         return records.where(after(cursor, partitions))
 
+    def news(self) -> DataFrame:
+        """A stream that has a micro-batch for the table's files at first, and then for new ones."""
+        return _stream_files(self.files, self.structure.record_schema)
+
     def backlog(self, cursor: Cursor) -> int:
         """The most records above `cursor` in any one partition."""
         sizes = self.read().where(after(cursor)).groupBy(PARTITION).count()
-        return max((size for _, size in sizes.limit(MAX_PARTITIONS).collect()), default=0)
+        return sizes.agg(F.max("count")).first()[0] or 0
 
 
 class Dataset:
@@ -107,22 +109,34 @@ class Dataset:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self._files(name).path)
 
-    def stream(self, name: str, *, schema: StructType | None = None, steps: int = 1) -> DataFrame:
-        """Any table of the dataset, as a stream of about `steps` micro-batches.
+    def stream(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Any table of the dataset, as a stream whose micro-batches hold at most `batch_bytes`."""
+        schema = schema or StructType.fromDDL(SCHEMAS[name])
+        return _stream_files(self._files(name), schema, maxBytesPerTrigger=batch_bytes(self.spark))
+
+    def stream_in_steps(
+        self, name: str, steps: int, checkpoint: object, schema: StructType | None = None
+    ) -> DataFrame:
+        """Like `stream`, but what the table holds at first takes about `steps` micro-batches or more.
 
-        A file stream cannot cut a file. A table of enough files is streamed in place; one
-        of fewer is first split into as many as it takes.
+        A file stream cannot cut a file, so fewer files than that are split first. The split is
+        published once under the query's `checkpoint`, where every restart finds the same files.
         """
         require_positive(steps=steps)
         files, schema = self._files(name), schema or StructType.fromDDL(SCHEMAS[name])
-        if steps == 1:
-            return _stream_files(files, schema)
-        rows = files.read(schema)
-        file_count = len(rows.inputFiles())
-        if file_count < steps:
-            files = work_folder(self.spark, name)
-            file_count = _split(rows, files, steps)
-        return _stream_files(files, schema, maxFilesPerTrigger=math.ceil(file_count / steps))
+        split = Folder(self.spark, checkpoint) / f"steps-{name}"
+        if not split.exists():
+            with split.parent.draft() as draft:
+                draft.write_json(STEPS_FILE, _plan_steps(files, schema, steps, draft))
+                draft.publish(split)
+        plan = split.read_json(STEPS_FILE)
+        stream = partial(_stream_files, schema=schema, maxFilesPerTrigger=plan["files_per_step"])
+        if not plan["split"]:
+            return stream(files)
+        if plan["split"] == [files.name]:
+            return stream(split)
+        added_later = stream(files).where(~F.col("_metadata.file_name").isin(plan["split"]))
+        return stream(split).unionByName(added_later)
 
     def table(self, name: str) -> ExportedTable:
         """A table that the catalog declares. One without a file is empty."""
@@ -166,6 +180,17 @@ def _structure(declared: Row) -> Structure:
     return Structure(columns, declared.key_column, declared.partition_count, placement)
 
 
+def _plan_steps(files: Folder, schema: StructType, steps: int, draft: Folder) -> dict:
+    """How many files make a step, and the names of those that were `split` into `draft`."""
+    rows = files.read(schema)
+    names = [posixpath.basename(path) for path in rows.inputFiles()]
+    split, count = [], len(names)
+    if 0 < count < steps:
+        files, split, count = draft, names, _split(rows, draft, steps)
+    fitting = count * batch_bytes(files.spark) // files.size() if count else 1
+    return {"split": split, "files_per_step": max(1, min(math.ceil(count / steps), fitting))}
+
+
 def _split(rows: DataFrame, target: Folder, steps: int) -> int:
     """Write `rows` as at least a file per step, and up to one per step and core; count those."""
     step_size = math.ceil(rows.count() / steps)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tailrace.session import batch_bytes
 from tailrace.sources.folders import Draft, Folder
 
 BATCH = "_batch"
+# A feed can delete this many of the latest batches that it wrote.
+REMEMBERED_BATCHES = 100
 
 
 class Feed:
@@ -28,9 +31,11 @@ class Feed:
         if self.has_batch(batch_no):
             return
         with self.folder.draft() as draft:
-            self._writer(rows).parquet(draft.path)
+            self._store(rows, draft)
             if draft.publish(self._batch_folder(batch_no)):
                 self._own_batches[batch_no] = draft
+        if len(self._own_batches) > REMEMBERED_BATCHES:
+            del self._own_batches[min(self._own_batches)]
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether that batch is stored."""
@@ -42,16 +47,21 @@ class Feed:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below `before`."""
-        rows = self.folder.read(self._schema)
+        rows = self.read_numbered()
         return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
+    def read_numbered(self) -> DataFrame:
+        """The rows of all batches, each with its batch's number in the column `BATCH`."""
+        return self.folder.read(self._schema)
+
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch."""
         return self._batch_folder(batch_no).read(self._schema).drop(BATCH)
 
     def read_stream(self) -> DataFrame:
-        """The batches as a stream, present and future."""
-        reader = self.folder.spark.readStream.schema(self._schema)
+        """The batches as a stream, present and future, at most `batch_bytes` at a time."""
+        spark = self.folder.spark
+        reader = spark.readStream.schema(self._schema).options(maxBytesPerTrigger=batch_bytes(spark))
         return reader.parquet(self.folder.path).drop(BATCH)
 
     def discard_before(self, batch_no: int) -> None:
@@ -59,8 +69,8 @@ class Feed:
         for number in [number for number in self._own_batches if number < batch_no]:
             self._own_batches.pop(number).remove()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _store(self, rows: DataFrame, draft: Draft) -> None:
+        rows.write.parquet(draft.path)
 
     def _batch_folder(self, batch_no: int) -> Folder:
         return self.folder / f"{BATCH}={batch_no:010d}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tailrace.errors import StagedFailure
 from tailrace.session import work_path
 
 
@@ -69,14 +71,45 @@ class Folder:
         """The bytes stored at and below this path."""
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def touch(self) -> None:
+        """Set the time of the last change to now."""
+        self._file_system.setTimes(self._location, round(1_000 * time.time()), -1)
+
+    def idle_seconds(self) -> float:
+        """The time since the last change; 0 if the path is gone."""
+        try:
+            changed = self._file_system.getFileStatus(self._location).getModificationTime()
+        except Py4JJavaError as error:
+            if "FileNotFoundException" not in str(error):
+                raise
+            return 0
+        return max(time.time() - changed / 1_000, 0) if changed else 0
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file in this folder."""
+        stream = self._file_system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file in this folder."""
-        stream = self._file_system.open((self / name)._location)
+        return json.loads(self.read_bytes(name))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Give a small file this content. Unlike publishing, this is not atomic."""
+        stream = self._file_system.create((self / name)._location, True)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            stream.write(content)
         finally:
             stream.close()
 
+    def mark(self, name: str) -> None:
+        """Add an empty file, unless there is one of that name."""
+        if not (self / name).exists():
+            self.write_bytes(name, b"")
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows at this path; none if it does not exist."""
         if not self.exists():
@@ -123,17 +156,13 @@ class Draft(Folder):
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *_: object) -> None:
-        if self._published is None:
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if self._published is None and failure is not StagedFailure:
             self.remove()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Add a small JSON file."""
-        stream = self._file_system.create((self / name)._location, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        """Add a small JSON file, or replace it."""
+        self.write_bytes(name, json.dumps(content).encode())
 
     def publish(self, target: Folder) -> bool:
         """Rename the draft to `target`. Returns False, changing nothing, if that exists."""
@@ -165,12 +194,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def _rename(source: Folder, target: Folder) -> bool:
     """Rename without replacing; returns False if `target` exists."""
+    if target.exists():
+        return False
     file_system = source._file_system
     file_system.mkdirs(target._location.getParent())
     old, new = (file_system.makeQualified(folder._location) for folder in (source, target))
     failure = None
     try:
-        if not target.exists() and _strict_rename(source, old, new):
+        if _strict_rename(source, old, new):
             return True
     except Py4JJavaError as error:
         failure = error

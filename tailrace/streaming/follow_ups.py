@@ -2,7 +2,8 @@
 
 Spark's stream-stream join emits every matching pair, which is quadratic for a hot key, and
 needs a watermark for an outer join. This join counts by subtracting running totals, and
-keeps both sides in Parquet, so either may arrive first, however late.
+keeps both sides in day folders, so either may arrive first, however late. A batch opens only the
+days that its own times can reach.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from tailrace.functions.arithmetic import MINUTE, micros, quotient
 from tailrace.functions.positions import ENVELOPE, KEY
 from tailrace.plans.skew import narrowed
 from tailrace.plans.windows import as_of, lowest, total
-from tailrace.session import together
+from tailrace.session import cached, together
 from tailrace.sources.dataset import ENVELOPE_COLUMNS
-from tailrace.sources.feed import Feed
 from tailrace.sources.folders import Folder
 from tailrace.streaming.results import ResultTable
+from tailrace.streaming.routing import DayArchive, folder_day
 
 CAUSE = [*ENVELOPE, "at"]
 
@@ -58,8 +59,8 @@ class FollowUpJoin:
         cause = f"{ENVELOPE_COLUMNS}, at timestamp_ntz"
         event = f"{KEY} string, at timestamp_ntz, events bigint"
         joined = f"{cause}, events bigint, first_event_at timestamp_ntz"
-        self._causes = Feed(folder / "causes", StructType.fromDDL(cause))
-        self._events = Feed(folder / "events", StructType.fromDDL(event))
+        self._causes = DayArchive(folder / "causes", StructType.fromDDL(cause), "at")
+        self._events = DayArchive(folder / "events", StructType.fromDDL(event), "at")
         self._result = _FollowUpTotals(folder / "result", StructType.fromDDL(joined))
         self._within = within
 
@@ -74,27 +75,37 @@ class FollowUpJoin:
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Join new causes with all events, and earlier causes with the new events."""
-        arrived = rows.where("NOT is_cause AND at IS NOT NULL").groupBy(KEY, "at")
-        together(
-            rows.sparkSession,
-            lambda: self._causes.write(rows.where("is_cause").select(*CAUSE), batch_no),
-            lambda: self._events.write(arrived.agg(F.count("*").alias("events")), batch_no),
-        )
-        causes, events = self._causes.read_batch(batch_no), self._events.read_batch(batch_no)
-        if batch_no == 0:
-            self._result.merge(follow_ups(causes, events, self._within), batch_no)
-            return
-        all_events = narrowed(self._events.read(before=batch_no + 1), causes, [KEY])
-        all_events = all_events.groupBy(KEY, "at").agg(F.sum("events").alias("events"))
-        earlier_causes = narrowed(self._causes.read(before=batch_no), events, [KEY])
-        corrections = follow_ups(earlier_causes, events, self._within).where("events > 0")
-        found = follow_ups(causes, all_events, self._within)
-        self._result.merge(found.unionByName(corrections), batch_no)
+        with cached(rows):
+            causes = rows.where("is_cause").select(*CAUSE)
+            arrived = rows.where("NOT is_cause AND at IS NOT NULL")
+            events = arrived.groupBy(KEY, "at").agg(F.count("*").alias("events"))
+            ahead, behind = self._days_in_reach(rows)
+            earlier_events = narrowed(self._events.read_days(ahead, batch_no), causes, [KEY])
+            earlier_causes = narrowed(self._causes.read_days(behind, batch_no), arrived, [KEY])
+            all_events = events.unionByName(earlier_events).groupBy(KEY, "at")
+            found = follow_ups(causes, all_events.agg(F.sum("events").alias("events")), self._within)
+            if batch_no:
+                corrections = follow_ups(earlier_causes, events, self._within)
+                found = found.unionByName(corrections.where("events > 0"))
+            together(
+                rows.sparkSession,
+                lambda: self._result.merge(found, batch_no),
+                lambda: self._causes.write(causes, batch_no),
+                lambda: self._events.write(events, batch_no),
+            )
 
     def read(self) -> DataFrame:
         """One row per cause seen so far."""
         return self._result.read()
 
+    def _days_in_reach(self, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """The days that may hold events of the new causes, and causes of the new events."""
+        first = F.when(F.col("is_cause"), F.col("at")).otherwise(F.col("at") - self._within)
+        days = F.sequence(F.to_date(first), F.to_date(first + self._within))
+        reached = rows.select("is_cause", F.explode(days).alias("day")).distinct()
+        found = reached.select("is_cause", folder_day(F.col("day"))).collect()
+        return [day for ahead, day in found if ahead], [day for ahead, day in found if not ahead]
+
 
 class _FollowUpTotals(ResultTable):
     def summarise(self, records: DataFrame) -> DataFrame:

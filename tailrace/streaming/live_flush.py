@@ -1,14 +1,12 @@
-"""Flushing a live stream per writer: at once on a full count, otherwise on a timer.
+"""Flushing a live stream in batches per writer, on Spark's own trigger.
 
-Spark triggers by time alone, and not at all while a stream is quiet. So the stream is polled
-often, with a heartbeat that keeps polls coming, and rows that are not due yet are held in a
-Parquet buffer beside the checkpoint. The buffer never has a full count of any writer's rows.
+Spark triggers by time alone. So at every tick that finds new rows, each writer's rows are cut into
+full batches and one partial batch, and all of them are published. No row waits longer than a tick,
+whether or not more input follows, and a quiet stream runs no job.
 """
 
 from __future__ import annotations
 
-import threading
-import time
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -20,20 +18,20 @@ from tailrace.functions.arithmetic import quotient
 from tailrace.operators.flushes import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_MS
 from tailrace.plans.numbering import ROW_NO, numbered
 from tailrace.plans.skew import find_groups, spread_join
-from tailrace.sources.feed import Feed
+from tailrace.session import cached
 from tailrace.streaming import runs
 from tailrace.streaming.sink import Sink
 
-# Offered to the sink with every row, and stored if its insert columns name them: the poll
-# that flushed the row, the writer's batch within that poll, and "count" or "time".
-FLUSH_COLUMNS = "flush_poll bigint, flush_batch bigint, flush_reason string"
+# Offered to the sink with every row, and stored if its insert columns name them: the micro-batch
+# that flushed the row, the writer's batch within it, and "count" or "time".
+FLUSH_COLUMNS = "flush_no bigint, flush_batch bigint, flush_reason string"
 
 
 class LiveFlush:
-    """Feeds `stream` to `sink`: a writer's rows go when it has `flush_count`, or every `flush_ms`.
+    """Feeds `stream` to `sink` every `flush_ms`, in batches of at most `flush_count` per writer.
 
-    The timer starts now, and count flushes do not move it. Held rows survive a failure.
-    As a context manager, it is closed at the end of the block.
+    After a failure, Spark replays the open micro-batch and the sink stores it once. As a context
+    manager, it is closed at the end of the block.
 
     Args:
         writer_column: A whole-number column, never null, that tells the writers apart.
@@ -46,28 +44,13 @@ class LiveFlush:
         writer_column: str,
         flush_count: int = DEFAULT_FLUSH_COUNT,
         flush_ms: int = DEFAULT_FLUSH_MS,
-        poll_ms: int = runs.DEFAULT_POLL_MS,
     ):
-        require_positive(flush_count=flush_count, flush_ms=flush_ms, poll_ms=poll_ms)
-        self._sink = sink
+        require_positive(flush_count=flush_count, flush_ms=flush_ms)
+        sink.check_supplied([*stream.columns, *StructType.fromDDL(FLUSH_COLUMNS).names])
+        self._sink, self._stream = sink, stream
         self._flush_count = flush_count
-        self._flush_ms = flush_ms
         self._writer = writer_column
-        self._columns = stream.columns
-        marks = StructType.fromDDL(f"_since bigint, {FLUSH_COLUMNS}")
-        sink.check_supplied([*stream.columns, *marks.names])
-        self._buffer = Feed(sink.checkpoint / "buffer", StructType([*stream.schema, *marks]))
-        self._latest = max(self._buffer.batch_numbers(), default=None)
-        self._holding = self._latest is not None
-        self._opened_at, self._tick = time.monotonic(), 0
-        self._closing = False
-        self._idle_polls = 0
-        self._polled = threading.Condition()
-
-        pulse = stream.sparkSession.readStream.format("rate-micro-batch")
-        beats = pulse.options(rowsPerBatch=1, numPartitions=1).load().selectExpr("true AS _beat")
-        polled = stream.unionByName(beats, allowMissingColumns=True).where("_beat IS NULL")
-        self.query = runs.start(polled.drop("_beat"), self._poll, sink.checkpoint, poll_ms)
+        self.query = runs.start(stream, self._flush, sink.checkpoint, flush_ms)
 
     def __enter__(self) -> Self:
         return self
@@ -76,58 +59,24 @@ class LiveFlush:
         self.close()
 
     def wait_until_flushed(self) -> None:
-        """Wait until all rows that have arrived are published and the input has paused."""
-        with self._polled:
-            # The poll under way may have looked at the source before this call.
-            self._idle_polls = 0
-            while self._idle_polls < 2:
-                if not self.query.isActive:
-                    raise self.query.exception() or RuntimeError("the stream was stopped")
-                self._polled.wait(timeout=1)
+        """Wait until all rows that have arrived are published; raises if the stream has failed."""
+        self.query.processAllAvailable()
 
     def close(self) -> None:
-        """Publish the held rows without waiting for the timer, and stop."""
-        with runs.stopping(self.query), self._polled:
-            self._closing = True
-            while self.query.isActive:
-                if self._polled.wait(timeout=1) and not self._holding:
-                    return
-
-    def _poll(self, arrived: DataFrame, poll_no: int) -> None:
-        tick = int((time.monotonic() - self._opened_at) * 1_000) // self._flush_ms
-        is_due, self._tick = tick > self._tick or self._closing, tick
-        is_replay = self._buffer.has_batch(poll_no)
-        has_work = is_replay or (is_due and self._holding) or not arrived.isEmpty()
-        if has_work:
-            # The decision depends on the clock, so it is stored first and reused by a replay.
-            if not is_replay:
-                self._decide(arrived, poll_no, is_due)
-            decided = self._buffer.read_batch(poll_no)
-            self._sink.write(decided.where("flush_reason IS NOT NULL").drop("_since"), poll_no)
-            self._latest = poll_no
-            self._holding = not decided.where("flush_reason IS NULL").isEmpty()
-            self._buffer.discard_before(poll_no)
-        with self._polled:
-            self._idle_polls = 0 if has_work or self._holding else self._idle_polls + 1
-            self._polled.notify_all()
-
-    def _decide(self, arrived: DataFrame, poll_no: int, is_due: bool) -> None:
-        """Store the held and the new rows, each with its reason to be flushed now, if any."""
-        rows = arrived.withColumn("_since", F.lit(poll_no).cast("long"))
-        if self._holding:
-            held = self._buffer.read_batch(self._latest).where("flush_reason IS NULL")
-            rows = rows.unionByName(held.select(*rows.columns))
-        count, by_writer = self._flush_count, find_groups(rows, [self._writer])
-        with self._sink.checkpoint.draft() as spill:
-            queued = numbered(rows, by_writer, ["_since", *self._sink.order_by], spill)
+        """Stop, and publish what has arrived without waiting for the next tick."""
+        runs.stop(self.query)
+        runs.drain(self._stream, self._flush, self._sink.checkpoint)
+
+    def _flush(self, rows: DataFrame, flush_no: int) -> None:
+        with cached(rows), self._sink.checkpoint.draft() as spill:
+            count, by_writer = self._flush_count, find_groups(rows, [self._writer])
+            queued = numbered(rows, by_writer, self._sink.order_by, spill)
             full = rows.groupBy(self._writer).agg(quotient(F.count("*"), count).alias("_full"))
             batch = quotient(F.col(ROW_NO), count)
-            reason = F.when(batch < F.col("_full"), "count").when(F.lit(is_due), "time")
-            decided = spread_join(queued, full, by_writer).select(
-                *self._columns,
-                "_since",
-                F.lit(poll_no).cast("long").alias("flush_poll"),
+            labelled = spread_join(queued, full, by_writer).select(
+                *rows.columns,
+                F.lit(flush_no).cast("long").alias("flush_no"),
                 batch.alias("flush_batch"),
-                reason.alias("flush_reason"),
+                F.when(batch < F.col("_full"), "count").otherwise("time").alias("flush_reason"),
             )
-            self._buffer.write(decided, poll_no)
+            self._sink.write(labelled, flush_no)

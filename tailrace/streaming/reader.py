@@ -10,25 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tailrace.errors import require_positive
-from tailrace.functions.positions import (
-    ENVELOPE,
-    Cursor,
-    SavedCursor,
-    full_cursor,
-    in_position_order,
-)
+from tailrace.functions.positions import ENVELOPE, Cursor, SavedCursor, full_cursor
 from tailrace.operators import exchange
-from tailrace.operators.scans import Consumer, deliver_pages, drain_pages, finish_fetch, scan
-from tailrace.plans.offset_index import page_ends
+from tailrace.operators.scans import PAGES_PER_PLAN, Consumer, deliver_pages, finish_fetch
 from tailrace.sources.bookmark import Bookmark, pinned
 from tailrace.sources.dataset import Dataset
 from tailrace.sources.folders import Folder
 from tailrace.sources.store import Store
-from tailrace.sources.table import Snapshot
+from tailrace.sources.table import Table
 from tailrace.streaming import runs
-
-# A micro-batch of up to this many fetches is cut up directly; see `Tailing._fetch_all`.
-MAX_FETCHES_PER_BATCH = 4
+from tailrace.streaming.fetches import ExportedFetches, StoredFetches
 
 
 def tail(
@@ -42,7 +33,8 @@ def tail(
 ) -> DataFrame:
     """The records above `cursor`, present and future, as a streaming DataFrame.
 
-    Each micro-batch holds whole inserts. Use a `Reader` to bound their size.
+    Each micro-batch holds whole inserts, every poll lists the table's files, and the stream fails
+    if upkeep discards files before it has read them. A `Reader` has none of these limits.
 
     Args:
         checkpoint: The checkpoint location of the query that will run the stream. The start
@@ -72,11 +64,14 @@ class Reader:
     Args:
         checkpoint: A folder of this reader's own. Progress saved there overrides `cursor`.
         cursor: Where to begin the first time; by default, at the beginning.
+        partitions: The partitions to read; by default all, including those added later.
         columns: The payload columns to read; by default all.
-        by_key: Bring equal keys of a fetch to the same task. The fetch size bounds what
-            the task of a hot key gets at a time.
+        by_key: Bring equal keys of a fetch to the same task, in stored order. The fetch size
+            bounds what the task of a hot key gets at a time.
     """
 
+    BOOKMARK = "bookmark"
+
     def __init__(
         self,
         store: Store | Dataset,
@@ -85,6 +80,7 @@ class Reader:
         checkpoint: object,
         cursor: SavedCursor | None = None,
         *,
+        partitions: Collection[int] | None = None,
         columns: Sequence[str] | None = None,
         by_key: bool = False,
     ):
@@ -92,37 +88,47 @@ class Reader:
         self.table = store.table(table_name)
         self.fetch_size = fetch_size
         self.checkpoint = Folder(store.spark, checkpoint)
+        self.partitions = None if partitions is None else sorted(set(partitions))
         self.by_key = by_key
         structure = self.table.structure
         names = structure.columns.names if columns is None else columns
         if unknown := [name for name in names if name not in structure.columns.names]:
             raise ValueError(f"{table_name!r} has no columns {unknown}")
         self.schema = StructType([structure.record_schema[name] for name in (*ENVELOPE, *names)])
-        self._first_cursor = full_cursor(cursor, structure.partition_count)
+        self._first_cursor = self._own_entries(cursor)
 
     def bookmark(self) -> Bookmark:
         """The saved progress."""
-        return Bookmark(self.checkpoint / "bookmark", self._first_cursor)
+        return Bookmark(self.checkpoint / self.BOOKMARK, self._first_cursor)
 
     def cursor(self) -> Cursor:
-        """The last offset delivered in each declared partition, in the form that reads accept."""
-        return full_cursor(self.bookmark().progress.cursor, self.table.structure.partition_count)
+        """The last offset delivered in each of its partitions, in the form that reads accept."""
+        return self._own_entries(self.bookmark().progress.cursor)
 
     def drain(self, consumer: Consumer, max_fetches: int | None = None) -> None:
         """Deliver what the table holds now, or only the next `max_fetches` fetches, and stop."""
         if max_fetches is not None:
             require_positive(max_fetches=max_fetches)
-        with runs.stopping(Tailing(self, consumer, None, max_fetches).query) as query:
-            query.awaitTermination()
+        with Tailing(self, consumer, None, max_fetches) as tailing:
+            tailing.query.awaitTermination()
 
     def start(self, consumer: Consumer, poll_ms: int = runs.DEFAULT_POLL_MS) -> Tailing:
-        """Deliver records until cancelled. An idle poll lists files and runs no Spark job."""
+        """Deliver records until cancelled. An idle poll lists one folder and runs no Spark job."""
         require_positive(poll_ms=poll_ms)
         return Tailing(self, consumer, poll_ms, None)
 
+    def _own_entries(self, cursor: SavedCursor | None) -> Cursor:
+        entries = full_cursor(cursor, self.table.structure.partition_count)
+        chosen = entries if self.partitions is None else self.partitions
+        return {code: entries[code] for code in chosen if code in entries}
+
 
 class Tailing:
-    """One run of a `Reader`. As a context manager, it is cancelled at the end of the block."""
+    """One run of a `Reader`. As a context manager, it is cancelled at the end of the block.
+
+    A stream tells when the table has grown, and the bookmark what is unread. The records come from
+    batch reads, because only there do filters on positions reach the files.
+    """
 
     def __init__(
         self, reader: Reader, consumer: Consumer, poll_ms: int | None, max_fetches: int | None
@@ -133,15 +139,14 @@ class Tailing:
         self._cancelled = False
         self._delivering = threading.Lock()
         self._bookmark = reader.bookmark()
-        self._opened = reader.table.snapshot()
-
-        if self._bookmark.progress.fetching is not None:
-            finish_fetch(self._opened.read(), self._bookmark, self._deliver)
-        progress = self._bookmark.progress
-        stream = reader.table.read_stream(self._opened.number, progress.cursor)
-        # Spark's log of the files seen holds only until files are rewritten or left unread.
-        file_log = reader.checkpoint / f"files-{self._opened.horizon}-{progress.file_log}"
-        self.query = runs.start(stream.select(*reader.schema.names), self._take, file_log, poll_ms)
+        settings = (reader.table, reader.fetch_size, reader.partitions)
+        if isinstance(reader.table, Table):
+            self._fetches = StoredFetches(*settings)
+        else:
+            self._fetches = ExportedFetches(*settings, reader.schema, reader.checkpoint)
+        # With a new log of the files seen, the first micro-batch comes at once.
+        self._files_seen = reader.checkpoint.draft()
+        self.query = runs.start(reader.table.news(), self._catch_up, self._files_seen, poll_ms)
 
     def __enter__(self) -> Self:
         return self
@@ -157,34 +162,19 @@ class Tailing:
         """Let the fetch under way finish and be recorded, then stop; raises if the run failed."""
         self._cancelled = True
         # Taking the lock is what waits for the fetch.
-        with runs.stopping(self.query), self._delivering:
+        with self._files_seen, runs.stopping(self.query), self._delivering:
             pass
 
-    def _take(self, batch: DataFrame, _: int) -> None:
+    def _catch_up(self, *_: object) -> None:
+        fetches, bookmark = self._fetches, self._bookmark
         with self._delivering:
-            if not (self._keep_going() and self._fetch_all(batch)):
-                self._bookmark.save(file_log=self._bookmark.progress.file_log + 1)
-
-    def _fetch_all(self, batch: DataFrame) -> bool:
-        """Cut a micro-batch into fetches and deliver them; returns False if stopped early.
-
-        Filters on a micro-batch do not reach its files, so every fetch passes over all of it.
-        A deep backlog is therefore fetched from files sorted by position, where each fetch
-        reads only its own range. The table is also the only safe source once it has been
-        rewritten under this run, because the batch may then name discarded files.
-        """
-        reader, cursor = self._reader, self._bookmark.progress.cursor
-        delivery = (self._bookmark, self._deliver, self._keep_going)
-        now = reader.table.snapshot()
-        if isinstance(now, Snapshot):
-            is_deep = now.backlog(cursor) > MAX_FETCHES_PER_BATCH * reader.fetch_size
-            if is_deep or now.horizon != self._opened.horizon:
-                return drain_pages(reader.table.read(cursor), reader.fetch_size, *delivery)
-        ends = page_ends(scan(batch, cursor), reader.fetch_size, MAX_FETCHES_PER_BATCH + 1)
-        if len(ends) <= MAX_FETCHES_PER_BATCH:
-            return deliver_pages(batch, ends, *delivery)
-        with reader.checkpoint.holding(in_position_order(scan(batch, cursor))) as backlog:
-            return drain_pages(backlog, reader.fetch_size, *delivery)
+            finish_fetch(fetches.read, bookmark, self._deliver)
+            while self._keep_going():
+                ends = fetches.plan(bookmark.progress.cursor)
+                if deliver_pages(fetches.read, ends, bookmark, self._deliver, self._keep_going):
+                    fetches.release()
+                if len(ends) < PAGES_PER_PLAN:
+                    return
 
     def _deliver(self, records: DataFrame, fetch_no: int) -> None:
         records = records.select(*self._reader.schema.names)

@@ -71,6 +71,10 @@ class ResultTable(ABC):
         stored = self._read_parts(parts)
         return self.finish(self.combine(stored) if len(parts) > 1 else stored)
 
+    def read_stored(self) -> DataFrame:
+        """The stored summaries as they are, for `combine`."""
+        return self._read_parts(self._live_parts())
+
     def _live_parts(self) -> list[str]:
         """The latest base, followed by the deltas since."""
         parts = self._folder.names("batch-")

@@ -16,11 +16,12 @@ from tailrace.operators.versions import current_rows
 from tailrace.session import cached, together
 from tailrace.sources.dataset import Dataset
 from tailrace.sources.feed import BATCH
-from tailrace.sources.folders import Folder
+from tailrace.sources.folders import Folder, no_rows
 from tailrace.sources.store import Store
 from tailrace.sources.structure import SOURCE_ORDER, Structure, with_source_position
 from tailrace.sources.table import Table
-from tailrace.streaming.reader import Reader
+from tailrace.streaming.reader import Reader, Tailing
+from tailrace.streaming.runs import DEFAULT_POLL_MS
 from tailrace.streaming.sink import Sink
 
 CURSOR_FILE = "_cursor.json"
@@ -34,17 +35,45 @@ def deliver_by_key(
     *,
     consumers: int,
     folder: Folder,
+    max_fetches: int | None = None,
 ) -> Inboxes:
     """Tail a table into the `Inboxes` of `consumers` parallel consumers until it is drained.
 
-    Inboxes and checkpoint are kept in `folder`, so the next call delivers only what is new.
+    Inboxes and checkpoint are kept in `folder`, so the next call delivers only what is new,
+    whether this one finished, failed or stopped after `max_fetches`.
     """
-    reader = Reader(store, table_name, fetch_size, folder / "checkpoint", cursor)
-    inboxes = Inboxes(folder / "inboxes", reader.schema, consumers)
-    reader.drain(inboxes.write)
+    reader, inboxes = _keyed_reader(store, table_name, fetch_size, cursor, consumers, folder)
+    reader.drain(inboxes.write, max_fetches)
     return inboxes
 
 
+def follow_by_key(
+    store: Store | Dataset,
+    table_name: str,
+    fetch_size: int,
+    cursor: SavedCursor | None = None,
+    *,
+    consumers: int,
+    folder: Folder,
+    poll_ms: int = DEFAULT_POLL_MS,
+) -> tuple[Tailing, Inboxes]:
+    """Like `deliver_by_key`, but go on as the table grows, until the returned run is cancelled."""
+    reader, inboxes = _keyed_reader(store, table_name, fetch_size, cursor, consumers, folder)
+    return reader.start(inboxes.write, poll_ms), inboxes
+
+
+def _keyed_reader(
+    store: Store | Dataset,
+    table_name: str,
+    fetch_size: int,
+    cursor: SavedCursor | None,
+    consumers: int,
+    folder: Folder,
+) -> tuple[Reader, Inboxes]:
+    reader = Reader(store, table_name, fetch_size, folder / "checkpoint", cursor)
+    return reader, Inboxes(folder / "inboxes", reader.schema, consumers)
+
+
 def downstream_sink(
     store: Store,
     table_name: str,
@@ -113,6 +142,11 @@ class FanOut:
             together(rows.sparkSession, *writes)
 
 
+def folder_day(time: Column) -> Column:
+    """The name of the day under which a `DayArchive` keeps a record of that time."""
+    return F.coalesce(F.to_date(time).cast("string"), F.lit("unknown"))
+
+
 class DayArchive:
     """A plain Parquet table with a folder `folder_day=<day>` for each day of a time column.
 
@@ -127,10 +161,9 @@ class DayArchive:
 
     def write(self, records: DataFrame, batch_no: int) -> None:
         """Add one numbered batch to the days that do not have it yet."""
-        day = F.coalesce(F.to_date(self._time).cast("string"), F.lit("unknown"))
         with self._folder.draft() as draft:
-            dated = records.withColumn("folder_day", day).hint("rebalance", "folder_day")
-            dated.write.partitionBy("folder_day").parquet(draft.path)
+            dated = records.withColumn("folder_day", folder_day(F.col(self._time)))
+            dated.hint("rebalance", "folder_day").write.partitionBy("folder_day").parquet(draft.path)
             for name in draft.names("folder_day="):
                 draft.publish_part(name, self._folder / name / f"{BATCH}={batch_no}")
 
@@ -138,6 +171,14 @@ class DayArchive:
         """All records, with their `folder_day`."""
         return self._folder.read(self._schema).drop(BATCH)
 
+    def read_days(self, days: Iterable[str], before: int) -> DataFrame:
+        """The records of some days from the batches below `before`. No other day is listed."""
+        names = {f"folder_day={day}" for day in days} & set(self._folder.names("folder_day="))
+        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
+        paths = [f"{self._folder}/{name}" for name in names]
+        records = reader.parquet(*paths) if paths else no_rows(self._folder.spark, self._schema)
+        return records.where(F.col(BATCH) < before).drop("folder_day", BATCH)
+
 
 class Bootstrap(NamedTuple):
     """Current rows as of `cursor`; tailing from there leaves neither gap nor overlap."""

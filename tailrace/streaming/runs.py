@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tailrace.errors import require_positive
+from tailrace.errors import StagedFailure, require_positive
 from tailrace.operators.scans import Consumer
 from tailrace.sources.folders import Folder
 
@@ -17,10 +17,6 @@ DEFAULT_POLL_MS = 200
 NEVER_AGAIN_MS = 10**14
 
 
-class StagedFailure(RuntimeError):
-    """Raised on purpose by a recovery drill."""
-
-
 def start(
     stream: DataFrame, consumer: Consumer, checkpoint: object, every_ms: int | None = None
 ) -> StreamingQuery:
@@ -43,6 +39,12 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def stop(query: StreamingQuery) -> None:
+    """Stop `query`, and raise its failure if it has one."""
+    with stopping(query):
+        pass
+
+
 def drain(stream: DataFrame, consumer: Consumer, checkpoint: object) -> None:
     """Feed `consumer` all that `stream` holds now and the checkpoint has not seen."""
     with stopping(start(stream, consumer, checkpoint)) as query:
@@ -61,6 +63,10 @@ def run_one_batch(stream: DataFrame, consumer: Consumer, checkpoint: object) ->
                 return
 
 
+# Two runs that together drain a stream. Build stream and consumer anew for each, as a restart does.
+WITH_A_RESTART = (run_one_batch, drain)
+
+
 def drain_to_parquet(stream: DataFrame, folder: Folder, checkpoint: object) -> DataFrame:
     """Drain `stream` into Spark's own exactly-once Parquet sink, and return that table."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", str(checkpoint))
@@ -70,21 +76,25 @@ def drain_to_parquet(stream: DataFrame, folder: Folder, checkpoint: object) -> D
 
 
 def drain_until_failure(
-    stream: DataFrame, consumer: Consumer, checkpoint: object, batch_no: int, consumed: bool
+    stream: DataFrame, consumer: Consumer, checkpoint: object, batch_no: int
 ) -> None:
-    """A recovery drill: like `drain`, but crash at `batch_no`, before Spark records that batch.
+    """A recovery drill: like `drain`, but crash when `batch_no` is consumed and not yet recorded.
 
-    The crash comes after the consumer has taken the batch if `consumed`, else before.
+    The consumer may crash earlier, by raising `StagedFailure` itself.
     """
 
     def failing(rows: DataFrame, number: int) -> None:
-        if number < batch_no or consumed:
-            consumer(rows, number)
-        if number >= batch_no:
-            raise StagedFailure(f"recovery drill at batch {number}")
+        consumer(rows, number)
+        crash_at(batch_no, number)
 
     try:
         drain(stream, failing, checkpoint)
     except StreamingQueryException as error:
         if StagedFailure.__name__ not in str(error):
             raise
+
+
+def crash_at(batch_no: int, number: int) -> None:
+    """Stage a failure if batch `number` is `batch_no` or later."""
+    if number >= batch_no:
+        raise StagedFailure(f"recovery drill at batch {number}")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from tailrace.errors import require_positive
 from tailrace.operators.flushes import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_MS
 from tailrace.operators.inserts import Receipt, insert
 from tailrace.operators.repairs import new_payloads
+from tailrace.session import cached
 from tailrace.sources.bookmark import pinned
 from tailrace.sources.folders import Folder
 from tailrace.sources.store import Store
 from tailrace.streaming import runs
+from tailrace.streaming.digests import PayloadDigests
 
 
 class Sink:
@@ -26,12 +29,14 @@ class Sink:
     `flush_count` rows, by all tasks at once, and published together. Nothing is written
     when no rows have arrived. The commit records which micro-batch it was, so one that
     Spark replays after a failure is skipped, and tailing readers never see a row twice.
+    A micro-batch is read once and cached, so bound it at the source, as `Dataset.stream` does.
 
     Args:
         insert_columns: The columns that the stream supplies; the others are stored as null.
         checkpoint: A folder of this sink's own. Sinks with different folders can append to
             one table at the same time.
         order_by: Columns of the stream that order the offsets within a flush.
+        before_publish: Gets a flush's number once its files are written, and may raise to stop it.
     """
 
     def __init__(
@@ -44,6 +49,7 @@ class Sink:
         *,
         checkpoint: object,
         order_by: Sequence[str] = (),
+        before_publish: Callable[[int], object] = lambda batch_no: None,
     ):
         require_positive(flush_count=flush_count, flush_ms=flush_ms)
         self.table = store.table(table_name)
@@ -53,20 +59,14 @@ class Sink:
         self.flush_ms = flush_ms
         self.order_by = list(order_by)
         self.checkpoint = Folder(store.spark, checkpoint)
+        self._before_publish = before_publish
         # Batch numbers start again with a new checkpoint, so the identity lives in it.
         self._writer = pinned(self.checkpoint / "writer", uuid.uuid4().hex)
 
     def write(self, rows: DataFrame, batch_no: int) -> Receipt:
         """Publish one numbered batch of rows, unless it is published already."""
-        return insert(
-            self.table,
-            rows,
-            self.insert_columns,
-            order_by=self.order_by,
-            writer=self._writer,
-            batch_no=batch_no,
-            rows_per_file=self.flush_count,
-        )
+        with cached(rows):
+            return self._insert(rows, batch_no)
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Write `stream` until the returned query is stopped."""
@@ -83,18 +83,34 @@ class Sink:
         if missing := sorted({*self.insert_columns, *self.order_by} - set(columns)):
             raise ValueError(f"the stream lacks the columns {missing}")
 
+    def _insert(self, rows: DataFrame, batch_no: int) -> Receipt:
+        return insert(
+            self.table,
+            rows,
+            self.insert_columns,
+            order_by=self.order_by,
+            writer=self._writer,
+            batch_no=batch_no,
+            rows_per_file=self.flush_count,
+            before_publish=partial(self._before_publish, batch_no),
+        )
+
 
 class DistinctSink(Sink):
     """A sink that appends a payload only if the table does not hold it yet.
 
-    The table itself is the memory, so there is no state to outgrow and no time limit. The
-    guarantee needs this to be the table's only writer. `order_by` may name only insert columns.
+    The table itself is the memory, so there is no time limit. A batch is held against narrow
+    digests of it, and stored payloads are read only to confirm a hit. The guarantee needs this
+    to be the table's only writer. `order_by` may name only insert columns.
     """
 
     def write(self, rows: DataFrame, batch_no: int) -> Receipt:
         """Publish the new payloads of one numbered batch; rows without a key all go on."""
         has_key = F.col(self.table.structure.key_column).isNotNull()
-        fresh = new_payloads(rows.where(has_key), self.table.read(), self.insert_columns)
-        offered = fresh.unionByName(rows.where(~has_key), allowMissingColumns=True)
-        with self.checkpoint.holding(offered) as held:
-            return super().write(held, batch_no)
+        digests = PayloadDigests(self.table, self.insert_columns, self.checkpoint)
+        with cached(rows):
+            keyed = rows.where(has_key)
+            fresh = new_payloads(keyed, digests.lookalikes(keyed), self.insert_columns)
+            offered = fresh.unionByName(rows.where(~has_key), allowMissingColumns=True)
+            with self.checkpoint.holding(offered) as held:
+                return self._insert(held, batch_no)
