@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.errors import require_positive
+from tailrace.functions.arithmetic import hour_start
 from tailrace.functions.positions import PARTITION
 from tailrace.plans.windows import with_every_step
 
 RUN_HOURS = 3
 # Even an hour that has always been silent may see a stray record.
 LEAST_EXPECTED = 0.05
-# A stretch of history ends where more days than this pass without a record.
-MAX_SILENT_DAYS = 7
+# Clocks that lose their time start again from 1970, 1980 or 2000.
+EARLIEST_CREDIBLE_DAY = date(2001, 1, 1)
 
 
 def hourly_counts(records: DataFrame, time: str, first_day: date, days: int) -> DataFrame:
@@ -69,25 +70,35 @@ def forecast_week(records: DataFrame, time: str, first_day: date, weeks: int) ->
 
 
 def observed_hours(records: DataFrame, time: str) -> DataFrame:
-    """The `hourly_counts` from the first to the last record of the busiest stretch of history.
+    """The `hourly_counts` from the first record to the last, however long the silences between.
 
-    So neither a few reset clocks nor the rest of an unfinished day count as silence.
+    The rest of an unfinished day does not count as silence.
     """
-    timed = records.where(F.col(time).isNotNull())
-    days = timed.groupBy(F.to_date(time).cast("timestamp_ntz").alias("day")).agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("records")
-    )
-    stretches = days.groupBy(F.session_window("day", f"{MAX_SILENT_DAYS + 1} days")).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("size")
-    )
-    busiest = stretches.orderBy(F.desc("size"), F.desc("first")).select("first", "last").first()
-    if busiest is None:
-        return hourly_counts(timed, time, date(1970, 1, 1), days=1)
-    first, last = (moment.replace(minute=0, second=0, microsecond=0) for moment in busiest)
-    hours = hourly_counts(timed, time, first.date(), (last.date() - first.date()).days + 1)
+    span = records.agg(F.min(hour_start(time)), F.max(hour_start(time))).first()
+    if span[0] is None:
+        return hourly_counts(records, time, EARLIEST_CREDIBLE_DAY, days=1)
+    first, last = span
+    hours = hourly_counts(records, time, first.date(), (last.date() - first.date()).days + 1)
     return hours.where(f"hour_start BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
 
 
+def traffic_report(
+    records: DataFrame, time: str, since: date = EARLIEST_CREDIBLE_DAY, until: date | None = None
+) -> DataFrame:
+    """The `load_anomalies` of the whole history, and the records that cannot be placed in it.
+
+    Times before the day `since` or after the day `until`, by default tomorrow, are not believed.
+    Their hours are reported as `wrong_clock`, and each partition's records without a time as
+    `no_time`. Such rows have no expectation and no score.
+    """
+    until = until or date.today() + timedelta(days=1)
+    is_credible = F.to_date(time).between(since, until).eqNullSafe(True)
+    kind = F.when(F.col(time).isNull(), "no_time").otherwise("wrong_clock").alias("kind")
+    doubted = records.where(~is_credible).groupBy(PARTITION, hour_start(time).alias("hour_start"), kind)
+    anomalies = load_anomalies(observed_hours(records.where(is_credible), time))
+    return anomalies.unionByName(doubted.agg(F.count("*").alias("records")), allowMissingColumns=True)
+
+
 def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0) -> DataFrame:
     """The `hourly_counts` that are a `surge` or a `drought` for their partition.
 
@@ -137,18 +148,22 @@ def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0
 def _with_expectation(hours: DataFrame) -> DataFrame:
     """Add each hour's `expected` count and its `variance`.
 
-    The top percent of hours are capped first, so that a surge does not become the norm.
-    Records come in bursts, so counts scatter by a learned multiple of Poisson's variance.
+    The top percent of hours are capped first, so that a surge does not become the norm, and days
+    on which the whole table was silent teach nothing, so that an outage does not either. Records
+    come in bursts, so counts scatter by a learned multiple of Poisson's variance.
     """
-    partition = Window.partitionBy(PARTITION)
-    cap = F.greatest(F.percentile("records", 0.99).over(partition), F.lit(1))
-    squares = F.sum((F.col("usual") - F.col("expected")) ** 2).over(partition)
-    burstiness = F.greatest(squares / F.sum("expected").over(partition), F.lit(1.0))
+    partition, usual, expected = Window.partitionBy(PARTITION), F.col("usual"), F.col("expected")
+    was_up = F.sum("records").over(Window.partitionBy(F.to_date("hour_start"))) > 0
+    cap = F.greatest(F.percentile(usual, 0.99).over(partition), F.lit(1))
+    level = F.coalesce(_profile("usual"), F.avg(usual).over(Window.partitionBy(PARTITION, "hour")))
+    squares = F.sum((usual - expected) ** 2).over(partition)
+    burstiness = squares / F.sum(F.when(usual.isNotNull(), expected)).over(partition)
     return (
         _with_calendar(hours)
-        .withColumn("usual", F.least("records", cap))
-        .withColumn("expected", F.greatest(_profile("usual"), F.lit(LEAST_EXPECTED)))
-        .withColumn("variance", F.col("expected") * burstiness)
+        .withColumn("usual", F.when(was_up, F.col("records")))
+        .withColumn("usual", F.when(usual > cap, cap).otherwise(usual))
+        .withColumn("expected", F.greatest(level, F.lit(LEAST_EXPECTED)))
+        .withColumn("variance", expected * F.greatest(burstiness, F.lit(1.0)))
     )
 
 

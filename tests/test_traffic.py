@@ -8,8 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tailrace.operators.traffic import forecast_week, hourly_counts, load_anomalies, observed_hours
-from tests.support import frame, values
+from tailrace.operators.traffic import (
+    forecast_week,
+    hourly_counts,
+    load_anomalies,
+    observed_hours,
+    traffic_report,
+)
+from tests.support import bag, frame, values
 
 FIRST_DAY = date(2025, 3, 3)
 START = datetime(2025, 3, 3)
@@ -75,9 +81,29 @@ def test_an_outage_of_quiet_partitions_shows_in_the_table_as_a_whole(spark):
     assert all(found[code, 228] == ("drought", "table") for code in range(12))
 
 
-def test_neither_reset_clocks_nor_an_unfinished_day_add_silent_hours(spark):
-    recent = [START + timedelta(hours=hours) for hours in (2.5, 150, 221.5)]
-    records = frame(spark, zip([None, datetime(2000, 1, 1), *recent]), "at timestamp_ntz")
+def test_an_unfinished_day_adds_no_silent_hours_but_a_long_pause_does(spark):
+    times = [START + timedelta(hours=hours) for hours in (2.5, 150, 921.5)]
+    records = frame(spark, zip([None, *times]), "at timestamp_ntz")
     hours = observed_hours(records.withColumn("partition_code", F.lit(0)), "at")
-    assert values(hours, "hour_start") == [START + timedelta(hours=n) for n in range(2, 222)]
+    assert values(hours, "hour_start") == [START + timedelta(hours=n) for n in range(2, 922)]
     assert sum(values(hours, "records")) == 3
+
+
+def test_a_long_outage_is_flagged_and_so_is_what_follows_it(spark):
+    counts, outage = traffic([80, 120]), range(14 * 24, 23 * 24)
+    counts[:, outage] = 0
+    counts[1, 25 * 24] = 2_000
+    found = traffic_report(records_of(spark, counts), "at")
+    expected = [(code, hour, "drought") for code in (0, 1) for hour in outage] + [(1, 600, "surge")]
+    assert bag(found.select("partition_code", "hour_start", "kind")) == bag(
+        (code, START + timedelta(hours=hour), kind) for code, hour, kind in expected
+    )
+
+
+def test_wrong_clocks_are_reported_and_add_no_silent_hours(spark):
+    reset, future = datetime(2000, 1, 1), datetime(9000, 1, 1)
+    records = frame(spark, zip([None, reset, reset, START, future]), "at timestamp_ntz")
+    found = traffic_report(records.withColumn("partition_code", F.lit(0)), "at")
+    assert bag(found.select("hour_start", "kind", "records")) == bag(
+        [(None, "no_time", 1), (reset, "wrong_clock", 2), (future, "wrong_clock", 1)]
+    )
