@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from enum import Flag, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tailrace.errors import require_positive
 from tailrace.functions.arithmetic import micros, quotient, quotient_up
 from tailrace.plans.numbering import ROW_NO, numbered
 from tailrace.plans.skew import Groups, find_groups, spread_join
@@ -25,6 +27,9 @@ DEFAULT_FLUSH_MS = 30_000
 
 ARRIVAL_ORDER = ("arrived_at", "arrival_id")
 TICKS_PER_SLICE = 65_536
+# A shelf takes so many successive batches of a writer, before another one takes over.
+BATCHES_IN_A_ROW = 65_536
+SHELVES_FILE = "_shelves.json"
 
 
 class FlushOn(Flag):
@@ -38,39 +43,56 @@ class BatchArchive:
     """Arrivals stored batch by batch, under `writer_id` and `batch_no`.
 
     Batches can be as small as one row, so a file for each would drown any file system.
-    Instead a batch's rows lie together in sorted files, and `read_batch` skips the other
-    batches by their Parquet statistics.
+    Instead they share folders, the shelves, by writer and range of batches. `read_batch` opens one
+    shelf, and there skips the other batches by the Parquet statistics of the sorted files.
     """
 
     def __init__(self, folder: Folder):
-        self._batches = folder / "batches"
-        self._quarantine = folder / "quarantine"
+        self._archive = folder / "archive"
+        self._batches = self._archive / "batches"
+        self._quarantine = self._archive / "quarantine"
         self._folder = folder
 
-    def backfill(self, arrivals: DataFrame, writers: DataFrame, flush_on: FlushOn) -> None:
+    def backfill(
+        self, arrivals: DataFrame, writers: DataFrame, flush_on: FlushOn, shelves: int = 8
+    ) -> None:
         """Cut `arrivals` into batches and store them; rows of unusable writers are set aside.
 
         Batches are numbered from 0 per writer. Under the timer alone, they bear their tick.
+        Everything appears at once, and a retry after that adds nothing.
         """
+        require_positive(shelves=shelves)
+        if self._archive.exists():
+            return
         by_writer = find_groups(arrivals, ["writer_id"])
         judged = _with_settings(arrivals, by_writer, writers, flush_on)
         accepted = judged.where(F.col(REFUSAL).isNull())
         refused = judged.where(F.col(REFUSAL).isNotNull()).select(*arrivals.columns, REFUSAL)
 
-        def store_batches() -> None:
+        def store_batches(target: Folder) -> StructType:
             with self._folder.draft() as spill:
                 batched = _with_batch_no(accepted, by_writer, flush_on, spill)
-                rows = batched.select(*arrivals.columns, "batch_no", "tick", "flush_count")
-                in_order = rows.sortWithinPartitions("writer_id", "batch_no", *ARRIVAL_ORDER)
-                in_order.write.parquet(self._batches.path)
-
-        together(self._folder.spark, store_batches, lambda: self._quarantine.save(refused))
+                shelf = _shelf(F.col("writer_id"), F.col("batch_no"), shelves).alias("shelf")
+                rows = batched.select(*arrivals.columns, "batch_no", "tick", "flush_count", shelf)
+                in_order = rows.sortWithinPartitions("shelf", "writer_id", "batch_no", *ARRIVAL_ORDER)
+                in_order.write.partitionBy("shelf").parquet(target.path)
+            return rows.schema
+
+        with self._folder.draft() as draft:
+            schema, _ = together(
+                self._folder.spark,
+                lambda: store_batches(draft / self._batches.name),
+                lambda: (draft / self._quarantine.name).save(refused),
+            )
+            draft.write_json(SHELVES_FILE, {"shelves": shelves, "schema": schema.jsonValue()})
+            draft.publish(self._archive)
 
     def read_batch(self, writer_id: int, batch_no: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read().where(
-            (F.col("writer_id") == writer_id) & (F.col("batch_no") == batch_no)
-        )
+        shelves = self._archive.read_json(SHELVES_FILE)["shelves"]
+        on_shelf = F.col("shelf") == _shelf(F.lit(writer_id), F.lit(batch_no), shelves)
+        is_wanted = (F.col("writer_id") == writer_id) & (F.col("batch_no") == batch_no)
+        return self._read().where(on_shelf & is_wanted).drop("shelf")
 
     def read_quarantine(self) -> DataFrame:
         """The rows that were set aside, with the reason in `_refusal`."""
@@ -92,7 +114,13 @@ class BatchArchive:
         )
 
     def _read(self) -> DataFrame:
-        return self._folder.spark.read.parquet(self._batches.path)
+        schema = self._archive.read_json(SHELVES_FILE)["schema"]
+        return self._batches.read(StructType.fromJson(schema))
+
+
+def _shelf(writer_id: Column, batch_no: Column, shelves: int) -> Column:
+    row = quotient(batch_no.cast("long"), BATCHES_IN_A_ROW)
+    return F.pmod(F.xxhash64(writer_id.cast("long"), row), F.lit(shelves)).cast("int")
 
 
 def _with_settings(
