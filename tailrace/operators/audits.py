@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.positions import KEY, OFFSET, PARTITION, POSITION
 from tailrace.plans.offset_index import offset_block
-from tailrace.plans.skew import find_groups
+from tailrace.plans.skew import find_groups, narrowed
 from tailrace.plans.windows import SplitWindow, highest, lowest, total
+from tailrace.sources.folders import work_folder
 from tailrace.sources.structure import Structure
 
 
@@ -66,10 +68,17 @@ def resent_records(records: DataFrame, payload: Sequence[str]) -> DataFrame:
     """The records that repeat the whole `payload` of an earlier one in their partition.
 
     Each comes with the `original_offset` and its `copy_no`, from 1. Null equals null.
+    Payloads are first counted by their hashes, and only those whose hash repeats are compared.
     """
     contents = records.select(*POSITION, F.struct(*payload).alias("_payload"))
-    window = SplitWindow(find_groups(contents, [PARTITION, "_payload"]), [OFFSET], offset_block())
-    copies = window.running(
-        contents, original_offset=lowest(F.col(OFFSET)).before(), copy_no=total(F.lit(1)).before()
+    contents = contents.withColumn("_hash", F.xxhash64(PARTITION, "_payload"))
+    counts = contents.groupBy("_hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = work_folder(records.sparkSession, "repeated-hashes").save(counts)
+    hot = find_groups(repeated, ["_hash"], weight=F.col("copies"))
+    groups = replace(hot, columns=[PARTITION, "_payload"])
+    copies = SplitWindow(groups, [OFFSET], offset_block()).running(
+        narrowed(contents, repeated, ["_hash"]),
+        original_offset=lowest(F.col(OFFSET)).before(),
+        copy_no=total(F.lit(1)).before(),
     )
     return copies.where("copy_no > 0").select(*POSITION, "_payload.*", "original_offset", "copy_no")
