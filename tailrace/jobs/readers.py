@@ -37,6 +37,7 @@ def export_reader_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every reader's restart point as a fresh state list with one entry per partition.
 
     It replaces lists that have grown for months, and hands a reader over to another system.
+    Partitions whose offset is too long for that format are reported beside the list.
     """
     work = Workspace(spark, data_dir, "export_reader_state")
     return (work.folder / "reader_state").save(as_entries(restore_cursors(spark, data_dir)))

@@ -19,8 +19,14 @@ WITH declared AS (
   UNION ALL
   SELECT reader, partition_code, record_offset FROM reader_cursors
   WHERE record_offset IS NOT NULL AND reader NOT IN (SELECT reader FROM latest)
+), points AS (
+  SELECT reader, partition_code, coalesce(record_offset, -1) AS start,
+         length(ltrim(start::VARCHAR, '-')) <= 18 AS fits
+  FROM readers JOIN declared USING (table_name) LEFT JOIN starts USING (reader, partition_code)
 )
 SELECT reader,
-       list(partition_code || '_' || coalesce(record_offset, -1) ORDER BY partition_code) AS entries
-FROM readers JOIN declared USING (table_name) LEFT JOIN starts USING (reader, partition_code)
+       coalesce(list(partition_code || '_' || start ORDER BY partition_code) FILTER (fits), [])
+         AS entries,
+       coalesce(list(partition_code ORDER BY partition_code) FILTER (NOT fits), []) AS unsaved
+FROM points
 GROUP BY reader

@@ -62,11 +62,15 @@ def restart_points(
 def as_entries(cursors: DataFrame) -> DataFrame:
     """Each reader's cursor as a list of `entries` that `saved_offsets` reads back.
 
+    An entry has room for 18 digits. The partitions whose offset needs more get no entry and are
+    listed as `unsaved`: restoring that state would read them from the beginning again.
     `cursors` holds declared partitions only, which bounds the length of a list.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(*POSITION)))
-    entries = F.transform(in_order, lambda place: F.concat_ws("_", place[PARTITION], place[OFFSET]))
-    return cursors.groupBy("reader").agg(entries.alias("entries"))
+    entry = F.concat_ws("_", *POSITION)
+    fits = matches_whole(entry, ENTRY)
+    saved = F.sort_array(F.collect_list(F.when(fits, F.struct(PARTITION, entry.alias("entry")))))
+    unsaved = F.sort_array(F.collect_list(F.when(~fits, F.col(PARTITION))))
+    return cursors.groupBy("reader").agg(saved["entry"].alias("entries"), unsaved.alias("unsaved"))
 
 
 def checkpoint_progress(checkpoints: DataFrame) -> DataFrame:
