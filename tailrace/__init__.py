@@ -9,9 +9,10 @@ from tailrace.sources.folders import Folder
 from tailrace.sources.store import Store
 from tailrace.sources.structure import Structure
 from tailrace.sources.table import Table
+from tailrace.streaming.groups import ReaderGroup, handover_cursor
 from tailrace.streaming.live_flush import LiveFlush
 from tailrace.streaming.reader import Reader, tail
-from tailrace.streaming.routing import deliver_by_key, replicate
+from tailrace.streaming.routing import deliver_by_key, follow_by_key, replicate
 from tailrace.streaming.sink import DistinctSink, Sink
 
 __all__ = [
@@ -22,6 +23,7 @@ __all__ = [
     "Folder",
     "LiveFlush",
     "Reader",
+    "ReaderGroup",
     "Receipt",
     "Sink",
     "Store",
@@ -30,6 +32,8 @@ __all__ = [
     "UnknownTableError",
     "deliver_by_key",
     "fetch_page",
+    "follow_by_key",
+    "handover_cursor",
     "insert",
     "replicate",
     "restore_records",

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.functions.positions import KEY
-from tailrace.jobs.workspace import FIRST_DAY, Workspace
-from tailrace.operators.exchange import Inboxes, balanced_assignment, consumer_receipts
+from tailrace.functions.positions import ENVELOPE, KEY
+from tailrace.jobs.workspace import FIRST_DAY, STEPS, Workspace
+from tailrace.operators.exchange import (
+    Inboxes,
+    balanced_assignment,
+    consumer_receipts,
+    with_previous_offset,
+)
 from tailrace.operators.profiles import (
     active_keys,
     daily_key_sketches,
     delay_quantiles,
     partition_loads,
 )
-from tailrace.operators.traffic import forecast_week, load_anomalies, observed_hours
+from tailrace.operators.traffic import forecast_week, traffic_report
 from tailrace.sources.dataset import Dataset
 from tailrace.streaming.rollups import HeavyKeys
+from tailrace.streaming.routing import deliver_by_key
 from tailrace.streaming.runs import drain
 
 CONSUMERS = 32
@@ -34,6 +40,22 @@ def repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_receipts(inboxes.read())
 
 
+def deliver_in_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tail the readings into 32 inboxes by key, with a restart, and show the order of delivery.
+
+    Each key's records arrive in stored order, within a fetch and from fetch to fetch. Returns every
+    record with its consumer, its place in that inbox, and the offset of the record of its key and
+    partition that the consumer got before it.
+    """
+    work = Workspace(spark, data_dir, "deliver_in_key_order")
+    fetch_size = work.fetch_size_for("reading_log", STEPS)
+    settings = {"consumers": CONSUMERS, "folder": work.folder}
+    deliver_by_key(work.data, "reading_log", fetch_size, **settings, max_fetches=1)
+    inboxes = deliver_by_key(work.data, "reading_log", fetch_size, **settings)
+    received = inboxes.read_as_received().select(*ENVELOPE, "reading_id", "consumer", "delivery_no")
+    return with_previous_offset(received)
+
+
 def balance_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save an assignment of whole keys to 32 consumers that is as even as the hot keys allow.
 
@@ -105,7 +127,8 @@ def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a partition's readings dry up or surge against its usual rhythm.
 
     Returns one row per flagged partition and hour: the kind, whether the whole table was
-    affected, the actual and expected readings, and a score in standard deviations.
+    affected, the actual and expected readings, and a score in standard deviations. Readings with a
+    wrong clock or without a time are counted in rows of their own kinds.
     """
     readings = Dataset(spark, data_dir).rows("reading_log")
-    return load_anomalies(observed_hours(readings, "taken_at"))
+    return traffic_report(readings, "taken_at")

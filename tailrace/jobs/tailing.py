@@ -19,13 +19,15 @@ from tailrace.functions.positions import (
 from tailrace.jobs.workspace import STEPS, TAIL_CONSUMERS, Workspace
 from tailrace.operators.catalog import partition_codes
 from tailrace.operators.saved_state import effective_cursors
-from tailrace.sources.feed import Feed
+from tailrace.sources.feed import BATCH, Feed
+from tailrace.streaming.groups import ReaderGroup, handover_cursor
 from tailrace.streaming.reader import Reader
 from tailrace.streaming.rollups import DeliveryCounts
 from tailrace.streaming.routing import bootstrap, deliver_by_key
 from tailrace.streaming.runs import drain_to_parquet
 
 BILLED_COLUMNS = ("reading_id", "amount")
+FETCHES_PER_BACKLOG = 8
 
 
 def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +81,49 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     archive, archived = subscribe("archive", fetches=1)
     with archive.start(archived.write) as archiving:
-        billing, billed = subscribe("billing", fetches=STEPS)
-        billing.drain(billed.write, max_fetches=1)
-        billing.drain(billed.write)
+        for max_fetches in (1, None):
+            billing, billed = subscribe("billing", fetches=STEPS)
+            billing.drain(billed.write, max_fetches)
         archiving.catch_up()
     for_billing = billed.read().select(F.lit("billing").alias("reader"), "*")
     return for_billing.unionByName(archived.read().withColumn("reader", F.lit("archive")))
 
 
+def share_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two instances share `reading_log` for one fetch each, then deal it anew among three.
+
+    The first two start at the `archive` cursor, and the three at what the two have checkpointed.
+    Returns every record delivered, with its run, its instance and that instance's fetch.
+    """
+    work = Workspace(spark, data_dir, "share_partitions")
+    fetch_size = work.fetch_size_for("reading_log", FETCHES_PER_BACKLOG)
+
+    def run(run_no: int, instances: int, cursor: Cursor, max_fetches: int | None) -> list[DataFrame]:
+        checkpoint, settings = work.checkpoint(f"run-{run_no}"), {"columns": BILLED_COLUMNS}
+        group = ReaderGroup(
+            work.data, "reading_log", fetch_size, checkpoint, cursor, instances=instances, **settings
+        )
+        feeds = [
+            Feed(work.folder / f"delivered-{run_no}-{number}", reader.schema)
+            for number, reader in enumerate(group.readers)
+        ]
+        group.drain([feed.write for feed in feeds], max_fetches)
+        return [
+            feed.read_numbered().selectExpr(
+                f"{run_no} AS run_no",
+                f"{number} AS instance_no",
+                f"{BATCH} + 1 AS fetch_no",
+                *ENVELOPE,
+                *BILLED_COLUMNS,
+            )
+            for number, feed in enumerate(feeds)
+        ]
+
+    first = run(1, 2, work.data.cursor("archive"), max_fetches=1)
+    second = run(2, 3, handover_cursor(work.checkpoint("run-1")), max_fetches=None)
+    return reduce(DataFrame.unionByName, first + second)
+
+
 def tail_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail three tables of different structures into one feed, each from its own cursor.
 
