@@ -217,10 +217,42 @@ def forecast_partition_load(rows, tables):
 
 @describes
 def detect_load_anomalies(rows, tables):
+    """Few hours with traffic are flagged, but every one in which a busy table falls silent."""
     counts = hourly_counts(tables)
     assert max(only(rows, "partition_code, hour_start").values(), default=1) == 1
-    for row in rows:
+    scored = [row for row in rows if row.score is not None]
+    for row in scored:
         assert row.records == counts[row.partition_code, row.hour_start]
         assert row.kind == ("surge" if row.records > row.expected else "drought")
+    doubted = """SELECT partition_code, count(*) FROM reading_log
+                 WHERE taken_at ISNULL OR year(taken_at) NOT BETWEEN 2001 AND year(today())
+                 GROUP BY partition_code, date_trunc('hour', taken_at)"""
+    unscored = [row for row in rows if row.score is None]
+    assert only(unscored, "partition_code, records") == bag(tables(doubted))
+
+    totals = Counter()
+    for (_, hour), count in counts.items():
+        totals[hour] += count
+    week, flagged = timedelta(weeks=1), {row.hour_start for row in scored}
+    for hour in [hour + week for hour in totals if min(totals[hour], totals[hour + 2 * week]) > 100]:
+        assert totals[hour] > 10 or hour in flagged
     partitions = len({code for code, _ in counts})
-    assert len(rows) <= 0.02 * partitions * 28 * 24
+    assert sum(totals[row.hour_start] > 0 for row in scored) <= 0.02 * partitions * 28 * 24
+
+
+@describes
+def deliver_in_key_order(rows, tables):
+    stored = """SELECT record_key, partition_code, record_offset, reading_id, lag(record_offset)
+                       OVER (PARTITION BY record_key, partition_code ORDER BY record_offset)
+                FROM reading_log"""
+    delivered = only(rows, "record_key, partition_code, record_offset, reading_id, previous_offset")
+    assert delivered == bag(tables(stored))
+    assert_one_consumer_per_key(rows)
+    sizes = Counter(row.consumer for row in rows)
+    places = [(consumer, place) for consumer, size in sizes.items() for place in range(size)]
+    assert only(rows, "consumer, delivery_no") == bag(places)
+
+
+def assert_one_consumer_per_key(rows: list[Row]) -> None:
+    assert len(only(rows, "record_key, consumer")) == len(only(rows, "record_key"))
+    assert {row.consumer for row in rows} <= set(range(32))

@@ -7,7 +7,7 @@ import io
 import math
 import time
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tailrace import Structure
 from tailrace.session import HOT_GROUP_SETTING
+from tailrace.sources import turns
 
 SPLIT_EVERYTHING = {HOT_GROUP_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -72,17 +73,52 @@ def assert_well_placed(records: Iterable) -> None:
 
 
 def interfere_once(table, monkeypatch, action):
-    """Let `action` get in just before the table handle's next commit."""
+    """Let `action` get in just before the table handle's next commit, without waiting its turn."""
     commit = table.commit
 
     def late_commit(*arguments, **changes):
         monkeypatch.undo()
+        monkeypatch.setattr(turns, "LAPSE_SECONDS", 0)
         action()
         return commit(*arguments, **changes)
 
     monkeypatch.setattr(table, "commit", late_commit)
 
 
+def calls_of(owner: object, name: str, monkeypatch) -> list:
+    """Let a function go on working, and gather what it returns in the list that is given back."""
+    function, results = getattr(owner, name), []
+
+    def recorded(*arguments, **options):
+        results.append(result := function(*arguments, **options))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return results
+
+
+@contextlib.contextmanager
+def rows_scanned(spark: SparkSession, column: str) -> Iterator[list[int]]:
+    """After the block, the list has the rows put out by each Parquet scan that read `column`."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_java(store.executionsList())}
+
+    earlier = executions()
+    yield counts
+    for number in executions() - earlier:
+        entries = as_java(store.executionMetrics(number)).entrySet()
+        measured = {entry.getKey(): entry.getValue() for entry in entries}
+        for node in as_java(store.planGraph(number).allNodes()):
+            if node.name().startswith("Scan parquet") and f"{column}#" in node.desc():
+                for metric in as_java(node.metrics()):
+                    if metric.name() == "number of output rows":
+                        counts.append(int(measured.get(metric.accumulatorId(), "0").replace(",", "")))
+
+
 def wait_for(condition: Callable[[], object], seconds: float = 60) -> None:
     deadline = time.monotonic() + seconds
     while not condition():

@@ -7,9 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tailrace import fetch_page, scan, scan_range
-from tailrace.functions.positions import MAX_PUSHED_RANGES, full_cursor
+from tailrace.functions.positions import MAX_PUSHED_RANGES, collect_cursor, full_cursor
+from tailrace.jobs import all_jobs
+from tailrace.jobs.readers import export_reader_state, restore_cursors
 from tailrace.operators import scans
 from tailrace.operators.audits import offset_gaps
+from tailrace.operators.saved_state import saved_offsets
 from tailrace.plans.offset_index import (
     BLOCK_SIZE,
     count_above,
@@ -19,6 +22,7 @@ from tailrace.plans.offset_index import (
     without_offsets,
 )
 from tailrace.sources.bookmark import Bookmark
+from tests import datasets
 from tests.support import POSITIONS, Recorder, bag, frame
 
 STORED = [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
@@ -156,3 +160,28 @@ def test_gaps_are_the_unused_ranges_between_neighbours(skewed, stored):
     neighbours = zip(ordered, ordered[1:], strict=False)
     gaps = [(p, a + 1, b - 1, b - a - 1) for (p, a), (q, b) in neighbours if p == q and b - a > 1]
     assert bag(offset_gaps(frame(skewed, ordered, POSITIONS))) == bag(gaps)
+
+
+def test_no_partition_is_too_high_for_a_cursor(spark):
+    records = frame(spark, [(code, n) for code in (1, 70_000) for n in range(3)], POSITIONS)
+    end = collect_cursor(records.where("record_offset = 1"))
+    wide = dict.fromkeys(range(2, 3 + MAX_PUSHED_RANGES), 5)
+    for others in ({}, wide):
+        assert bag(scan_range(records, {1: 1, 70_000: 0}, end | others)) == bag([(70_000, 1)])
+        assert bag(scan(records, end | others)) == bag([(1, 2), (70_000, 2)])
+
+
+@pytest.mark.parametrize("job", ["scan_page", "read_between_cursors", "changes_since_cursor"])
+def test_batch_scans_refuse_a_table_of_too_many_partitions(spark, tmp_path, job):
+    catalog = [(name, key, 70_001, columns) for name, key, _, columns in datasets.CATALOG]
+    with pytest.raises(ValueError, match="at most"):
+        all_jobs()[job](spark, str(datasets.write({"store_tables": catalog}, tmp_path)))
+
+
+def test_exported_state_is_restored_or_reported(spark, awkward_dir):
+    cursors = restore_cursors(spark, str(awkward_dir)).drop("origin")
+    state = export_reader_state(spark, str(awkward_dir))
+    unsaved = state.selectExpr("reader", "explode(unsaved) AS partition_code")
+    reported = cursors.join(unsaved, ["reader", "partition_code"])
+    assert bag(saved_offsets(state, "reader")) + bag(reported) == bag(cursors)
+    assert min(abs(offset) for *_, offset in bag(reported)) >= 10**18

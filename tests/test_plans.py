@@ -9,7 +9,7 @@ import pytest
 from tailrace import insert, scan
 from tailrace.jobs import all_jobs
 from tailrace.operators.exchange import by_key
-from tailrace.sources.table import in_segments
+from tailrace.sources.segments import Segments, in_segments
 from tailrace.streaming.runs import start, stopping
 from tests.support import Recorder, note_rows, plan, values
 
@@ -72,6 +72,11 @@ def test_no_job_forms_all_pairs_or_leaves_the_jvm(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(job))
 
 
+def test_only_payloads_whose_hash_repeats_are_shuffled(plan_of):
+    tree = plan_of("find_resent_records").split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin LeftSemi") == tree.count("Scan parquet") / 2
+
+
 def test_grouping_after_a_shuffle_by_key_adds_no_second_one(spark, notes):
     insert(notes, note_rows(spark, range(5)))
     assert shuffles(plan(by_key(notes.read()).groupBy("record_key").count())) == 1
@@ -79,8 +84,9 @@ def test_grouping_after_a_shuffle_by_key_adds_no_second_one(spark, notes):
 
 def test_a_table_skips_folders_by_segment_and_row_groups_by_cursor(spark, notes):
     insert(notes, note_rows(spark, range(5)))
-    text = plan(scan(notes.snapshot().read_segments(), {0: 7}).where(in_segments([65_537])))
-    assert re.search(r"PartitionFilters: .*65537", text)
+    chosen = in_segments([Segments("insert", 0, 1, 77)])
+    text = plan(scan(notes.snapshot().read_segments(), {0: 7}).where(chosen))
+    assert re.search(r"PartitionFilters: .*insert,1,77", text)
     assert re.search(r"PushedFilters: .*GreaterThan\(record_offset,7\)", text)
 
 
@@ -88,7 +94,8 @@ def test_a_read_opens_neither_passed_commits_nor_other_partitions(spark, notes):
     for first in (0, 5, 10):
         insert(notes, note_rows(spark, range(first, first + 5)), order_by=["seq"])
     unread = notes.read({0: 3, 1: 2, 2: 1}, partitions=[1])
-    assert re.search(r"PartitionFilters: .*_commit#\d+L >= 2\).*_partition#\d+ = 1\)", plan(unread))
+    assert re.search(r"PartitionFilters: .*_partition#\d+ = 1\)", plan(unread))
+    assert {int(re.search(r"_commit=(\d+)", path)[1]) for path in unread.inputFiles()} == {2, 3}
     assert values(unread, "seq") == [9, 11, 14]
 
 

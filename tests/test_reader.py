@@ -4,16 +4,39 @@ from __future__ import annotations
 
 import threading
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tailrace import ConflictError, Dataset, Reader, Store, UnknownTableError, insert, tail
+from tailrace import (
+    ConflictError,
+    Dataset,
+    Reader,
+    ReaderGroup,
+    Store,
+    UnknownTableError,
+    deliver_by_key,
+    follow_by_key,
+    handover_cursor,
+    insert,
+    tail,
+)
+from tailrace.functions.positions import ENVELOPE
 from tailrace.operators.maintenance import compact_files, trim
 from tailrace.sources.bookmark import KEPT_VERSIONS, Bookmark
 from tailrace.streaming.runs import drain
-from tests.support import Recorder, bag, note_rows, wait_for, with_settings
+from tests.support import (
+    Recorder,
+    bag,
+    note_rows,
+    rows_scanned,
+    values,
+    wait_for,
+    with_settings,
+)
 
 
 @pytest.fixture
@@ -72,6 +95,78 @@ def test_a_deep_backlog_of_an_exported_table_arrives_whole_and_in_order(spark, a
         assert sum(pages, []) == sorted(sum(pages, []))
 
 
+@pytest.mark.parametrize(("fetches", "passes"), [(1, 1), (4, 2), (20, 2)])
+def test_more_fetches_or_a_restart_read_no_more_payloads(spark, data_root, folder, fetches, passes):
+    data, got = Dataset(spark, data_root / "sf0.001"), Recorder()
+    size = -(-data.table("reading_log").backlog({}) // fetches)
+    with rows_scanned(spark, "note") as scans:
+        for max_fetches in (1, None):
+            Reader(data, "reading_log", size, folder).drain(got, max_fetches)
+    assert len(got.batches) == fetches
+    assert sum(scans) == passes * data.rows("reading_log").count()
+
+
+def test_a_stored_table_gives_each_payload_once(spark, append, reader):
+    for first in range(0, 20, 5):
+        append(range(first, first + 5))
+    with rows_scanned(spark, "note") as scans:
+        assert drained(reader(fetch_size=2)) == list(range(20))
+    assert (len(scans), sum(scans)) == (4, 20)
+
+
+def test_a_dealt_backlog_is_not_reused_for_another_fetch_size(spark, awkward_dir, folder):
+    data, got = Dataset(spark, awkward_dir), Recorder()
+    for size, max_fetches in [(10, 1), (3, 1), (25, None)]:
+        Reader(data, "device_log", size, folder).drain(got, max_fetches)
+    assert sum(map(bag, got.batches.values()), bag([])) == bag(data.rows("device_log"))
+
+
+def test_a_reader_of_chosen_partitions_keeps_only_their_cursor(append, reader):
+    append(range(10))
+    assert drained(reader(1, {0: 99, 1: 1}, partitions=[1, 2, 7])) == [2, 6, 7, 9]
+    assert reader(partitions=[1, 2, 7]).cursor() == {1: 3, 2: 1}
+
+
+def test_partitions_are_dealt_anew_only_after_all_fetches_are_finished(store, append, folder):
+    def group(name, instances, cursor=None):
+        return ReaderGroup(store, "notes", 2, folder / name, cursor, instances=instances)
+
+    append(range(15))
+    first, second = [Recorder(), Recorder()], [Recorder() for _ in range(4)]
+    with pytest.raises(StreamingQueryException, match="the consumer failed"):
+        group("two", 2).readers[1].drain(Recorder(fail_at=0))
+    with pytest.raises(ConflictError, match="last fetch"):
+        handover_cursor(folder / "two")
+    with pytest.raises(ConflictError, match="dealt to 2"):
+        group("two", 4)
+    group("two", 2).drain(first, max_fetches=1)
+    group("four", 4, handover_cursor(folder / "two")).drain(second)
+    assert sorted(seq for got in first + second for seq in got.seqs()) == list(range(15))
+
+
+def test_inbox_files_are_in_order_though_the_table_is_not(either, awkward_dir, folder):
+    data = Dataset(either, awkward_dir)
+    inboxes = deliver_by_key(data, "reading_log", 150, consumers=3, folder=folder)
+    last, count = {}, 0
+    for file in sorted(Path(inboxes.folder.path).rglob("*.parquet")):
+        for record in pq.ParquetFile(file).read(ENVELOPE).to_pylist():
+            key, code, offset = record.values()
+            assert last.get((key, code), -1) < offset
+            last[key, code], count = offset, count + 1
+    assert count == data.rows("reading_log").count()
+
+
+def test_delivery_by_key_can_follow_a_growing_table(store, append, folder):
+    following, inboxes = follow_by_key(store, "notes", 2, consumers=4, folder=folder)
+    with following:
+        for seqs in (range(10), range(10, 15)):
+            append(seqs)
+            following.catch_up()
+    assert inboxes.batch_numbers() == [0, 1, 2]
+    assert values(inboxes.read(), "seq") == list(range(15))
+    assert inboxes.read().select("record_key", "consumer").distinct().count() == 5
+
+
 def test_a_declared_table_without_a_file_is_empty(spark, awkward_dir, folder):
     assert drained(Reader(Dataset(spark, awkward_dir), "alarm_log", 10, folder)) == []
 
@@ -218,6 +313,27 @@ def test_a_plain_stream_keeps_its_first_start_and_skips_rewrites(store, notes, a
     assert got.seqs() == list(range(1, 10))
 
 
+def test_a_plain_stream_fails_rather_than_lose_discarded_records(store, notes, append, folder):
+    def run(name, got, **options):
+        drain(tail(store, "notes", checkpoint=folder / name, **options), got, folder / name)
+
+    behind, level, elsewhere, later = Recorder(), Recorder(), Recorder(), Recorder()
+    append(range(5))
+    run("behind", behind)
+    run("elsewhere", elsewhere, partitions=[2])
+    append([5, 6, 8, 9])
+    run("level", level)
+    notes.discard(compact_files(notes, 100).replaced)
+    append([10, 12])
+    with pytest.raises(StreamingQueryException, match="were discarded"):
+        run("behind", behind)
+    run("level", level)
+    run("elsewhere", elsewhere, partitions=[2])
+    run("later", later)
+    assert level.seqs() == later.seqs() == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10, 12]
+    assert elsewhere.seqs() == [2, 12]
+
+
 def test_a_stream_of_chosen_partitions_starts_after_a_rewrite(store, notes, append, folder):
     append(range(10))
     trim(notes, {1: 1})

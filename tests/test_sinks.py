@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,13 +22,15 @@ from tailrace import (
     insert,
     replicate,
 )
+from tailrace.jobs.sinking import stream_sink
 from tailrace.operators.flushes import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_MS
 from tailrace.operators.maintenance import describe_files
+from tailrace.session import BATCH_BYTES_SETTING
 from tailrace.sources.dataset import SCHEMAS
 from tailrace.streaming.live_flush import FLUSH_COLUMNS
 from tailrace.streaming.loader import BatchLoader
 from tailrace.streaming.routing import DayArchive, FanOut, Route, bootstrap
-from tailrace.streaming.runs import drain, drain_until_failure, run_one_batch, stopping
+from tailrace.streaming.runs import crash_at, drain, drain_until_failure, run_one_batch, stopping
 from tests.expectations import assert_source_order_kept
 from tests.support import (
     NOTE_COLUMNS,
@@ -36,8 +40,10 @@ from tests.support import (
     bag,
     frame,
     note_rows,
+    rows_scanned,
     values,
     wait_for,
+    with_settings,
 )
 
 NEVER = 3_600_000
@@ -55,8 +61,9 @@ def send(spark, source):
 
 @pytest.fixture
 def sink(store, notes, folder):
-    def opened(*settings, columns=NOTE_COLUMNS.names, name="sink", kind=Sink):
-        return kind(store, "notes", columns, *settings, checkpoint=folder / name, order_by=["seq"])
+    def opened(*settings, columns=NOTE_COLUMNS.names, name="sink", kind=Sink, **hooks):
+        options = {"checkpoint": folder / name, "order_by": ["seq"], **hooks}
+        return kind(store, "notes", columns, *settings, **options)
 
     return opened
 
@@ -100,8 +107,9 @@ def test_a_crash_around_publishing_neither_loses_nor_repeats(
     spark, notes, sink, source, send, published
 ):
     source.write(frame(spark, [(0, 1, "a"), (0, 1, "a"), (1, None, "b")], NOTE_COLUMNS), 0)
-    crashing = sink()
-    drain_until_failure(source.read_stream(), crashing.write, crashing.checkpoint, 0, published)
+    crashing = sink() if published else sink(before_publish=partial(crash_at, 0))
+    drain_until_failure(source.read_stream(), crashing.write, crashing.checkpoint, 0)
+    assert list(Path(notes.folder.path).rglob("*.parquet"))
     assert notes.read().count() == 2 * published
     assert not (crashing.checkpoint / "commits" / "0").exists()
 
@@ -115,7 +123,7 @@ def test_a_crash_around_publishing_neither_loses_nor_repeats(
 def test_a_drill_does_not_hide_a_real_failure(source, send, folder):
     send([1])
     with pytest.raises(StreamingQueryException, match="the consumer failed"):
-        drain_until_failure(source.read_stream(), Recorder(fail_at=0), folder / "drill", 0, True)
+        drain_until_failure(source.read_stream(), Recorder(fail_at=0), folder / "drill", 0)
 
 
 def test_a_new_checkpoint_is_a_new_writer(notes, sink, source, send):
@@ -125,17 +133,58 @@ def test_a_new_checkpoint_is_a_new_writer(notes, sink, source, send):
     assert values(notes.read(), "seq") == [1, 1]
 
 
-def test_a_single_file_can_be_streamed_in_steps_and_stopped_between(spark, awkward_dir, folder):
+@pytest.mark.parametrize("files", [0, 1, 3], ids=["single file", "folder of one", "three files"])
+def test_a_stream_in_steps_restarts_from_its_checkpoint_alone(spark, awkward_dir, folder, files):
     data, got = Dataset(spark, awkward_dir), Recorder()
-    arrivals = data.stream("inbound_readings", steps=3)
-    run_one_batch(arrivals, got, folder)
+    arrivals, copy = data.rows("inbound_readings"), f"{folder}/data/inbound_readings.parquet"
+    if files:
+        arrivals.repartition(files).write.parquet(copy)
+        data = Dataset(spark, folder / "data")
+
+    def restart(run):
+        run(data.stream_in_steps("inbound_readings", 3, folder / "query"), got, folder / "query")
+
+    restart(run_one_batch)
     assert len(got.batches) == 1
-    drain(arrivals, got, folder)
-    run_one_batch(arrivals, got, folder)
+    restart(drain)
+    restart(run_one_batch)
     assert len(got.batches) == 3
+    if files:
+        arrivals.limit(5).write.mode("append").parquet(copy)
+        restart(drain)
     assert sum(map(bag, got.batches.values()), bag([])) == bag(data.rows("inbound_readings"))
 
 
+@pytest.mark.parametrize("files", [2, 5])
+def test_a_backlog_is_taken_in_bounded_batches_that_are_read_once(spark, notes, sink, folder, files):
+    rows = note_rows(spark, range(10 * files)).coalesce(1)
+    rows.write.option("maxRecordsPerFile", 10).parquet(f"{folder}/data/backlog.parquet")
+    frugal = with_settings(spark, {BATCH_BYTES_SETTING: "1"})
+    backlog = Dataset(frugal, folder / "data").stream("backlog", NOTE_COLUMNS)
+    with stopping(sink(100, 10).start(backlog)) as query:
+        query.processAllAvailable()
+    assert [n for report in query.recentProgress if (n := report.numInputRows)] == [10] * files
+    assert notes.read().count() == 10 * files
+
+
+def test_the_default_sink_writes_no_batch_above_its_count(spark, folder):
+    given = {"arrival_id": F.col("id"), "device_id": F.lit(7)}
+    columns = StructType.fromDDL(SCHEMAS["inbound_readings"])
+    typed = (given.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in columns)
+    (folder / "inbound_readings.parquet").save(spark.range(DEFAULT_FLUSH_COUNT + 9).select(*typed))
+    batches = stream_sink(spark, folder.path).groupBy("_metadata.file_path").count()
+    assert values(batches, "count") == [9, DEFAULT_FLUSH_COUNT]
+
+
+def test_a_distinct_sink_reads_stored_payloads_only_for_a_hit(spark, notes, sink):
+    distinct = sink(kind=DistinctSink)
+    for batch_no, seqs in enumerate([range(20), range(20, 40), []]):
+        distinct.write(note_rows(spark, seqs), batch_no)
+    with rows_scanned(spark, "note") as scans:
+        assert distinct.write(note_rows(spark, [22]), 3).inserted == 0
+    assert sum(scans) == len([22, 27, 32, 37])
+
+
 def test_a_distinct_sink_adds_a_payload_once_whatever_the_batches(spark, notes, sink, source, send):
     insert(notes, frame(spark, [(0, 0, "note 0"), (None, 1, None)], NOTE_COLUMNS))
     source.write(
@@ -150,22 +199,29 @@ def test_a_distinct_sink_adds_a_payload_once_whatever_the_batches(spark, notes,
     assert bag(notes.read().select("note")) == bag(zip(expected))
 
 
-def test_live_flush_publishes_a_full_count_without_waiting_for_the_timer(notes, sink, source, send):
+def test_live_flush_runs_no_job_while_idle(spark, notes, sink, source, send):
+    tracker = spark.sparkContext.statusTracker()
+    with LiveFlush(sink(), source.read_stream(), "id", flush_count=3, flush_ms=50) as live:
+        send([0, 5, 10, 15, 1])
+        live.wait_until_flushed()
+        jobs = tracker.getJobIdsForGroup(str(live.query.runId))
+        time.sleep(0.5)
+        assert jobs and tracker.getJobIdsForGroup(str(live.query.runId)) == jobs
+    assert values(notes.read(), "seq") == [0, 1, 5, 10, 15]
+
+
+def test_closing_a_live_flush_does_not_wait_for_the_timer(notes, sink, source, send):
+    send([0])
     with LiveFlush(sink(), source.read_stream(), "id", flush_count=3, flush_ms=NEVER):
-        send([0, 5, 10, 15, 1, 6])
         wait_for(lambda: notes.snapshot().number == 1)
-        assert values(notes.read(), "seq") == [0, 5, 10]
         send([11, 20])
-        wait_for(lambda: notes.snapshot().number == 2)
-        time.sleep(0.5)
-        assert values(notes.read(), "seq") == [0, 1, 5, 6, 10, 11]
-    assert values(notes.read(), "seq") == [0, 1, 5, 6, 10, 11, 15, 20]
+    assert values(notes.read(), "seq") == [0, 11, 20]
 
 
 def test_live_flush_fires_its_timer_while_the_input_pauses(notes, sink, source, send):
     notes.add_columns(StructType.fromDDL(FLUSH_COLUMNS))
     labelled = sink(columns=["seq", "id", "flush_reason"])
-    with LiveFlush(labelled, source.read_stream(), "id", flush_count=2, flush_ms=3_000) as live:
+    with LiveFlush(labelled, source.read_stream(), "id", flush_count=2, flush_ms=500) as live:
         send([0, 5, 10])
         live.wait_until_flushed()
         flushed = notes.read().select("seq", "flush_reason")
@@ -173,15 +229,15 @@ def test_live_flush_fires_its_timer_while_the_input_pauses(notes, sink, source,
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_live_flush_carries_held_rows_across_a_crash(
+def test_live_flush_carries_a_partial_batch_across_a_crash(
     notes, sink, source, send, monkeypatch, published
 ):
     crashing = sink()
     write = crashing.write
 
-    def crash(rows, poll_no):
+    def crash(rows, flush_no):
         if published:
-            write(rows, poll_no)
+            write(rows, flush_no)
         raise RuntimeError("the sink failed")
 
     monkeypatch.setattr(crashing, "write", crash)
@@ -192,8 +248,8 @@ def test_live_flush_carries_held_rows_across_a_crash(
     ):
         live.wait_until_flushed()
     send([6])
-    with LiveFlush(sink(), source.read_stream(), "id", 2, NEVER):
-        wait_for(lambda: values(notes.read(), "seq") == [0, 1, 5, 6])
+    with LiveFlush(sink(), source.read_stream(), "id", 2, 100) as live:
+        live.wait_until_flushed()
     assert values(notes.read(), "seq") == [0, 1, 5, 6, 10]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailrace import ConflictError, Folder, Store, UnknownTableError, insert, restore_records
+from tailrace.operators import inserts
 from tailrace.operators.catalog import describe_tables
 from tailrace.operators.inserts import apply_column_lists
-from tailrace.operators.maintenance import describe_files
+from tailrace.operators.maintenance import describe_files, trim
 from tailrace.session import together, work_path
 from tests.support import (
     FIVE_NOTES,
@@ -22,6 +25,7 @@ from tests.support import (
     NOTES,
     assert_well_placed,
     bag,
+    calls_of,
     frame,
     interfere_once,
     note_rows,
@@ -130,13 +134,39 @@ def test_an_insert_overtaken_by_new_partitions_is_placed_again(spark, store, not
     assert values(notes.read(), "partition_code") == [0, 1, 2, 3, 4]
 
 
-def test_many_writers_at_once_share_no_position(spark, store, notes):
+def test_many_writers_at_once_share_no_position_and_write_once(spark, store, notes, monkeypatch):
     def write(number: int):
-        insert(Store(spark, store.root).table("notes"), note_rows(spark, range(number, 40, 4)))
+        insert(Store(spark, store.root).table("notes"), note_rows(spark, range(number, 40, 8)))
 
-    together(spark, *(partial(write, number) for number in range(4)))
+    writes = calls_of(inserts, "write_insert", monkeypatch)
+    together(spark, *(partial(write, number) for number in range(8)))
     assert_well_placed(notes.read().collect())
     assert values(notes.read(), "seq") == list(range(40))
+    assert len(writes) == 8
+
+
+def test_a_slow_insert_finishes_beside_a_fast_writer(spark, store, notes):
+    attempts, finished = [], threading.Event()
+
+    def slow():
+        insert(notes, note_rows(spark, [1]), before_publish=lambda: attempts.append(time.sleep(2)))
+        finished.set()
+
+    def fast():
+        while not finished.is_set() and len(attempts) < 3:
+            insert(Store(spark, store.root).table("notes"), note_rows(spark, [6]))
+
+    together(spark, slow, fast)
+    assert len(attempts) == 1
+    assert_well_placed(notes.read().collect())
+
+
+def test_an_insert_overtaken_by_upkeep_is_not_written_again(spark, store, notes, monkeypatch):
+    insert(notes, note_rows(spark, range(5)))
+    rival, attempts = Store(spark, store.root).table("notes"), []
+    interfere_once(notes, monkeypatch, lambda: trim(rival, {0: 99}))
+    insert(notes, note_rows(spark, [5]), before_publish=lambda: attempts.append(1))
+    assert (values(notes.read(), "seq"), attempts) == ([1, 2, 4, 5], [1])
 
 
 def test_a_snapshot_does_not_move(spark, notes):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tailrace import ConflictError, Folder, Store, insert, restore_records, scan
 from tailrace.functions.positions import collect_cursor
-from tailrace.operators import maintenance
+from tailrace.operators import flushes
 from tailrace.operators.flushes import BatchArchive, FlushOn
 from tailrace.operators.maintenance import (
     compact_files,
@@ -24,7 +25,9 @@ from tailrace.operators.repairs import recover_buffers, repair, resubmit_quarant
 from tailrace.operators.resize import rebuild, translate_cursors
 from tailrace.operators.versions import last_records
 from tailrace.sources.dataset import SCHEMAS
-from tests.support import NOTES, bag, frame, interfere_once, note_rows, values
+from tailrace.sources.segments import SEGMENT, Segments
+from tailrace.sources.table import REPLAYER
+from tests.support import NOTES, bag, frame, interfere_once, note_rows, plan, values
 
 
 @pytest.fixture
@@ -46,7 +49,7 @@ def test_trimming_keeps_positions_and_touches_only_what_it_must(filled):
     trimmed = trim(filled, safe)
     assert bag(filled.read()) == unread
     assert trimmed.removed == {0: 6, 1: 0, 2: 6}
-    assert len(trimmed.replaced) == 2 + 3
+    assert trimmed.replaced == [Segments("insert", 0, 1, 2), Segments("insert", 2, 1, 3)]
     assert trim(filled, safe).replaced == []
 
 
@@ -73,9 +76,11 @@ def test_erased_keys_leave_the_disk_once_discarded(either, filled):
 
 def test_live_segments_cannot_be_discarded(filled):
     trim(filled, {0: 0})
-    for (segment,) in filled.snapshot().read_segments().select("_segment").distinct().collect():
+    live = filled.snapshot().read_segments().select(*SEGMENT).distinct().collect()
+    assert len(live) == 9
+    for number, kind, code in live:
         with pytest.raises(ValueError, match="still part of the table"):
-            filled.discard([segment])
+            filled.discard([Segments(kind, code, number, number)])
 
 
 def test_key_compaction_drops_only_what_is_both_passed_and_superseded(filled):
@@ -104,15 +109,40 @@ def test_compaction_fills_files_by_count_across_gaps(spark, filled):
     ]
 
 
-def test_compacting_again_rewrites_only_what_is_new_or_small(spark, filled, monkeypatch):
-    monkeypatch.setattr(maintenance, "SETTLED_FILES", 2)
+def file_sizes(table) -> list[int]:
+    return [file.records for file in sorted(describe_files(table).collect())]
+
+
+def test_compacting_again_leaves_the_full_files_alone(spark, filled):
     compact_files(filled, 5)
     assert compact_files(filled, 5).replaced == []
+    full = set(values(describe_files(filled).where("records = 5"), "file_path"))
     for seqs in ([30, 32], [35]):
         insert(filled, note_rows(spark, seqs))
-    assert len(compact_files(filled, 5).replaced) == 2 + 2
-    sizes = [file.records for file in sorted(describe_files(filled).collect())]
-    assert sizes == [5, 5, 2, 2] + [5, 5, 2] + [5, 2]
+    compact_files(filled, 5)
+    assert file_sizes(filled) == [5, 5, 4] + [5, 5, 2] + [5, 2]
+    assert full < set(values(describe_files(filled), "file_path"))
+
+
+@pytest.mark.parametrize(
+    ("inserts", "rows_per_file", "sizes"),
+    [([85, 85], 10, [10] * 17), ([12], 6, [10, 2]), ([11], 0, [10, 1]), ([20, 3], 10, [10, 10, 3])],
+)
+def test_compaction_judges_the_real_files(spark, notes, inserts, rows_per_file, sizes):
+    for count in inserts:
+        insert(notes, note_rows(spark, range(0, 5 * count, 5)), rows_per_file=rows_per_file)
+    compact_files(notes, 10)
+    assert file_sizes(notes) == sizes
+
+
+def test_rewrites_of_the_middle_and_the_ends_of_a_history_add_up(spark, notes):
+    keys = [0, 3, 6, 3, 9, 12]
+    for seq, key in enumerate(keys):
+        insert(notes, frame(spark, [(seq, key, "")], NOTES.columns))
+    for key in (3, 12, 6, 0):
+        notes.discard(erase(notes, frame(spark, [(str(key),)], "record_key string")).replaced)
+        keys = [other for other in keys if other != key]
+        assert values(notes.read(), "id") == sorted(keys)
 
 
 def test_an_insert_during_a_rewrite_is_kept(spark, store, filled, monkeypatch):
@@ -180,6 +210,28 @@ def test_a_quarantined_row_goes_in_once_when_it_has_been_mended(spark, notes):
         assert values(notes.read_quarantine(), "seq") == left
 
 
+def test_overlapping_replays_store_a_quarantined_row_once(spark, notes):
+    def mend(rows):
+        return rows.withColumn("id", F.col("seq"))
+
+    def mend_slowly(rows):
+        insert(notes, note_rows(spark, [7]))
+        resubmit_quarantine(notes, mend_and_let_the_first_finish(rows))
+        return mend(rows)
+
+    def mend_and_let_the_first_finish(first_rows):
+        def mend_second(rows):
+            insert(notes, mend(first_rows), writer=REPLAYER, first_batch_no=1, batch_no=1)
+            return mend(rows)
+
+        return mend_second
+
+    insert(notes, frame(spark, [(0, None, "a"), (1, None, "b")], NOTES.columns))
+    resubmit_quarantine(notes, mend_slowly)
+    assert values(notes.read(), "seq") == [0, 1, 7]
+    assert notes.read_quarantine().isEmpty()
+
+
 def test_a_translated_cursor_misses_nothing_and_knows_what_it_rereads(spark, store, filled):
     old = {0: 7, 1: 2, 2: 99}
     rebuild(filled, store, "rebuilt", 2)
@@ -214,3 +266,19 @@ def test_count_flushes_do_not_move_the_ticks_and_each_batch_reads_alone(either,
     assert batches == [[0, 1], [2], [3, 4], [5], []]
     reasons = ["bad_flush_count", "bad_flush_interval", "unknown_writer"]
     assert values(archive.read_quarantine(), "_refusal") == reasons
+
+
+def test_a_backfill_can_be_retried_and_a_batch_is_read_from_one_shelf(spark, folder, monkeypatch):
+    opened = datetime(2025, 3, 3)
+    columns = "arrival_id bigint, writer_id bigint, arrived_at timestamp_ntz"
+    arrivals = frame(spark, [(n, n, opened) for n in range(20)], columns)
+    writers = frame(spark, [(n, opened, None, 1, 1) for n in range(19)], SCHEMAS["writers"])
+    archive = BatchArchive(folder)
+    monkeypatch.setattr(flushes, "_shelf", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        archive.backfill(arrivals, writers, FlushOn.TIME)
+    monkeypatch.undo()
+    for _ in range(2):
+        archive.backfill(arrivals, writers, FlushOn.TIME)
+    assert (archive.summary().count(), archive.read_quarantine().count()) == (19, 1)
+    assert re.search(r"PartitionFilters: .*shelf#\d+ = \d", plan(archive.read_batch(3, 1)))
