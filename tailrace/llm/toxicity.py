@@ -30,6 +30,7 @@ from tailrace.sources.folders import Folder, work_folder
 # A word's forms, from the most specific: all of it, and stems of so many bytes.
 FORMS = (None, 7, 5)
 _NEAR_COPY_SHINGLE = 5
+_TESTABLE_FROM = 4
 _COUNTS = "key long, toxic long, ordinary long"
 
 
@@ -140,7 +141,10 @@ def _sample(texts: DataFrame, marks: DataFrame, training: Training, scratch: Fol
 
 
 def _telling_tokens(sample: DataFrame, training: Training, scratch: Folder) -> Lookup:
-    """The forms whose document counts pass a G-test at a level that allows for their number."""
+    """The forms whose document counts pass a G-test at a level that allows for their number.
+
+    The many forms of very few documents are not tested, which spares the others a stricter level.
+    """
 
     def count(piece: pa.RecordBatch) -> Columns:
         forms = [distinct(hashes) for hashes in _forms(as_bytes(piece["text"]))]
@@ -149,7 +153,7 @@ def _telling_tokens(sample: DataFrame, training: Training, scratch: Folder) -> L
     counts = (scratch / "forms").save(_summed(map_pieces(sample, count, _COUNTS)))
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     all_toxic, all_ordinary, n_forms = counts.agg(
-        F.sum(toxic), F.sum(ordinary), F.count_if(toxic + ordinary > 1)
+        F.sum(toxic), F.sum(ordinary), F.count_if(toxic + ordinary >= _TESTABLE_FROM)
     ).first()
     if not all_toxic or not all_ordinary:
         return Lookup(np.array([], np.int64))
@@ -160,7 +164,8 @@ def _telling_tokens(sample: DataFrame, training: Training, scratch: Folder) -> L
 
     rates = (toxic / all_toxic, ordinary / all_ordinary)
     telling = (
-        counts.where(F.greatest(*rates) >= training.min_ratio * F.least(*rates))
+        counts.where(toxic + ordinary >= _TESTABLE_FROM)
+        .where(F.greatest(*rates) >= training.min_ratio * F.least(*rates))
         .withColumn("surprise", surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary))
         .where(F.col("surprise") > math.log(n_forms + 1))
         .orderBy(F.desc("surprise"), "key")
