@@ -27,6 +27,8 @@ from tailrace.llm.tasks import Columns, as_bytes, map_pieces, share, text_functi
 from tailrace.llm.words import Words
 from tailrace.sources.folders import Folder, work_folder
 
+MAX_BROADCAST_WORD_BYTES = 128
+
 _PARTIAL = "n_words long, n_known long, log_counts double, lattice double, rare array<binary>"
 
 
@@ -126,7 +128,8 @@ def score_likelihood(
 
 
 def _frequent(counts: WordCounts, vocabulary: Vocabulary, limit: int) -> _Frequent:
-    top = counts.table.orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    short = counts.table.where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
+    top = short.orderBy(F.desc("n"), "word").limit(limit).toArrow()
     words = top["word"].combine_chunks().cast(pa.large_binary())
     return _Frequent(words, np.log10(top["n"].to_numpy() + 1), _lattice_scores(words, vocabulary))
 

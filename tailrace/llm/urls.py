@@ -19,6 +19,7 @@ ALLOW, BLOCK = "allow", "block"
 # A suffix's block rate starts from the overall rate, as if seen in this many URLs.
 PRIOR_URLS = 5
 HIDE_ONE_IN = 4
+MAX_SUFFIX_LENGTH = 255
 
 _OF_THE_SITE = ("top_level", "domain", "section")
 
@@ -105,6 +106,7 @@ def fit_url_model(
     pairs = F.create_map(*(part for kind, value in kinds.items() for part in (F.lit(kind), value)))
     frequent = (
         urls.select(F.explode(pairs), "blocked")
+        .where(F.length("value") <= MAX_SUFFIX_LENGTH)
         .groupBy("key", "value")
         .agg(F.count("*").alias("n"), F.count_if("blocked"))
         .orderBy(F.desc("n"), "key", "value")
