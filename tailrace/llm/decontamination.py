@@ -42,14 +42,14 @@ class Matching:
         shingle_words: An item with fewer words is one shingle, and so must occur whole.
         threshold: The least weighted Jaccard similarity.
         radius: The most bits in which the fingerprints may differ. A verbatim copy differs in
-            none, and one of similarity 0.8 in about 10.
+            none. One of similarity 0.8 differs in about 10, and in over 19 once in 1,000 times.
         shard_bytes: About this much benchmark text is broadcast at a time. A larger benchmark
             takes one pass over the documents for each shard.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 15
+    radius: int = 19
     shard_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:

@@ -37,10 +37,8 @@ def best_similarity(own: list[str], item: list[str]) -> float:
     return max((len(found & wanted) / len(found | wanted) for found in windows), default=0)
 
 
-@pytest.mark.parametrize(
-    ("matching", "recall"), [(Matching(), 0.95), (Matching(radius=64, shard_bytes=2_000), 1)]
-)
-def test_the_similar_windows_are_found_and_no_others(small, matching, recall):
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=64, shard_bytes=2_000)])
+def test_the_similar_windows_are_found_and_no_others(small, matching):
     draw, texts = random.Random(1), []
     for n in range(150):
         item = ITEMS[n % len(ITEMS)]
@@ -54,9 +52,8 @@ def test_the_similar_windows_are_found_and_no_others(small, matching, recall):
     }
     rows = find_leaks(documents(small, enumerate(map(text, texts))), benchmark(small), matching)
     found = {(row.doc_id, leak.item_id): leak.similarity for row in rows.collect() for leak in row.leaks}
-    assert found == pytest.approx({pair: expected[pair] for pair in found})
-    assert len(found) >= recall * len(expected) and min(found.values()) < 0.9
-    assert all(pair in found for pair, similarity in expected.items() if similarity == 1)
+    assert found == pytest.approx(expected)
+    assert min(found.values()) < 0.85
 
 
 def test_case_punctuation_length_and_odd_rows(small):
