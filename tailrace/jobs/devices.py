@@ -77,8 +77,7 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = downstream_sink(work.store, "enriched", columns, 16, work.checkpoint())
 
     def enrich(batch: DataFrame, batch_no: int) -> None:
-        with work.folder.holding(with_version_at(batch, "taken_at", timeline)) as enriched:
-            sink.write(enriched, batch_no)
+        sink.write(with_version_at(batch, "taken_at", timeline), batch_no)
 
     drain(readings, enrich, work.checkpoint())
     return sink.table.read().select(*SOURCE_POSITION, KEY, *columns.names)
