@@ -23,7 +23,7 @@ from tailrace.llm.arrays import Lookup, Ragged
 from tailrace.llm.frames import identified_texts, lowest_per_class, with_fields
 from tailrace.llm.kneser_ney import MAX_ORDER, TOKEN_BITS, ClassModels
 from tailrace.llm.tasks import Columns, as_bytes, map_pieces, share, text_function
-from tailrace.llm.words import Words, distinct, shingles
+from tailrace.llm.words import Words, shingles
 from tailrace.plans.skew import narrowed
 from tailrace.sources.folders import Folder, work_folder
 
@@ -141,14 +141,18 @@ def _sample(texts: DataFrame, marks: DataFrame, training: Training, scratch: Fol
 
 
 def _telling_tokens(sample: DataFrame, training: Training, scratch: Folder) -> Lookup:
-    """The forms whose document counts pass a G-test at a level that allows for their number.
+    """The forms whose counts pass a G-test at a level that allows for their number.
 
-    The many forms of very few documents are not tested, which spares the others a stricter level.
+    A word counts once per document, and a stem once for each such word. The many very rare forms
+    are not tested, which spares the others a stricter level.
     """
 
     def count(piece: pa.RecordBatch) -> Columns:
-        forms = [distinct(hashes) for hashes in _forms(as_bytes(piece["text"]))]
-        return _count_by_label(forms, piece["label"].to_numpy())
+        forms = _forms(as_bytes(piece["text"]))
+        in_text = forms[0].values + forms[0].spread(np.arange(len(piece)))
+        is_first = np.zeros(len(in_text), bool)
+        is_first[np.unique(in_text, return_index=True)[1]] = True
+        return _count_by_label([form.keep(is_first) for form in forms], piece["label"].to_numpy())
 
     counts = (scratch / "forms").save(_summed(map_pieces(sample, count, _COUNTS)))
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
