@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from tailrace.jobs import all_jobs
+from tailrace.jobs import Job, all_jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the named job, and show its result or write it as Parquet."""
     parser = argparse.ArgumentParser(
         prog="tailrace", description="Run a job over an exported dataset."
     )
     commands = parser.add_subparsers(dest="name", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(
             name, help=job.__doc__.splitlines()[0], description=job.__doc__
         )

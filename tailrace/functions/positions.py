@@ -87,11 +87,6 @@ def recency() -> Column:
     return F.struct(OFFSET, PARTITION)
 
 
-def in_position_order(records: DataFrame) -> DataFrame:
-    """Sort records into even, consecutive ranges, so that their files can be skipped by cursor."""
-    return records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
-
-
 def labelled_positions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The positions of several tables' records, each with its `table_name`."""
     labelled = (
