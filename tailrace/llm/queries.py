@@ -160,6 +160,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return BitSlicedIndex.build(vectors, scale=256).top_k(queries, 5, skip_own_id=True)
 
 
+JOBS = (
+    near_duplicates,
+    repeated_passages,
+    benchmark_leaks,
+    languages,
+    likelihoods,
+    toxicity_scores,
+    url_verdicts,
+    license_report,
+    source_mix,
+    nearest_vectors,
+)
+
+
 def _held_out(folds: int) -> Column:
     """True for one of `folds` parts of the documents. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

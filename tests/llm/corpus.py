@@ -68,4 +68,7 @@ def assert_agrees_with_sql(name: str, rows: list, data_dir: Path) -> None:
     database.execute("CREATE MACRO crc32(given) AS (SELECT crc FROM sums WHERE id = given)")
     expected = database.sql((resources.files("tailrace.llm") / "sql" / f"{name}.sql").read_text())
     found = sorted(tuple(row[column] for column in expected.columns) for row in rows)
-    assert found == [pytest.approx(row, rel=1e-9) for row in sorted(expected.fetchall())]
+    assert found == [
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
+        for row in sorted(expected.fetchall())
+    ]

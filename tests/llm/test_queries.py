@@ -10,21 +10,10 @@ import pytest
 
 import corpus_pipeline
 from tailrace.llm import queries
+from tailrace.llm.queries import JOBS
 from tests.llm.corpus import assert_agrees_with_sql, edited, split, text, with_clashes, words
 from tests.support import arrow_table, bag, frame
 
-JOBS = (
-    queries.near_duplicates,
-    queries.repeated_passages,
-    queries.url_verdicts,
-    queries.benchmark_leaks,
-    queries.languages,
-    queries.likelihoods,
-    queries.license_report,
-    queries.source_mix,
-    queries.toxicity_scores,
-    queries.nearest_vectors,
-)
 TABLES = ("documents", "benchmark", "labels", "pages", "embeddings")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
