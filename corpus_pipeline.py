@@ -46,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = cut_passages(docs.select(*COLUMNS), find_repeated_passages(docs))
     is_whole = F.col("n_removed") == 0
     n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
-    return cut.where(is_whole | (F.col("text") != "")).withColumn("n_chars", n_chars).select(*COLUMNS)
+    kept = cut.where(is_whole | (F.col("text") != ""))
+    return kept.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import ranges
-from tailrace.llm.tasks import Columns, map_groups, map_pieces
+from tailrace.llm.tasks import Columns, map_groups, map_pieces, task_count
 from tailrace.sources.folders import Folder, work_folder
 
 # With squared lengths below this, every inner product fits a long.
@@ -33,7 +33,8 @@ _WORDS_AT_ONCE = 1_024
 class BitSlicedIndex:
     """A table with one row per block: its sorted `ids`, and their bitmaps in `slices`.
 
-    A component x is stored as `floor(scale * x)` less the block's lowest such value, in `depth` bits.
+    A component x is stored as `floor(scale * x)` less the block's lowest such value, in `depth`
+    bits.
     """
 
     blocks: DataFrame
@@ -91,8 +92,8 @@ class BitSlicedIndex:
             F.explode(F.sequence(F.lit(0), F.lit(max(n_groups, 1) - 1))).alias("block"),
         )
         # A tile is much work for its size, so Spark must not merge these partitions.
-        tile, tasks = ["block", "lane"], queries.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        tiles = offered.repartition(int(tasks), *tile).join(asked.hint("merge"), tile)
+        tile = ["block", "lane"]
+        tiles = offered.repartition(task_count(queries), *tile).join(asked.hint("merge"), tile)
         found = map_pieces(
             tiles,
             lambda piece: _search_tiles(piece, k, skip_own_id),
@@ -122,7 +123,9 @@ def weighted_sum(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     total: list[np.ndarray] = []
     carries = [np.zeros((0, len(weights), n_words), np.uint64)]
     while (place := len(total)) < depth + len(chosen) or len(carries) > 1:
-        shifted = (operands[place - n][own] for n, own in enumerate(chosen) if 0 <= place - n < depth)
+        shifted = (
+            operands[place - n][own] for n, own in enumerate(chosen) if 0 <= place - n < depth
+        )
         digit, carries = _add_column(np.concatenate([*carries, *shifted]))
         total.append(digit)
     return np.array(total)

@@ -67,7 +67,8 @@ def fit_trees(
 
     With one class only, the model is its prior; with no rows, an even chance.
     """
-    rows = rows.select(*(F.col(name).cast("double") for name in features), label).dropna(subset=label)
+    labelled = rows.dropna(subset=label)
+    rows = labelled.select(*(F.col(name).cast("double") for name in features), label)
     shares = [n / boosting.bins for n in range(boosting.bins + 1)]
     with work_folder(rows.sparkSession, "boosting").draft() as scratch:
         rows = (scratch / "rows").save(rows)
@@ -78,9 +79,8 @@ def fit_trees(
         if positive in (0, total):
             return model
         rounded = map(_rounded_up, features, quantiles)
-        cells = (scratch / "cells").save(
-            rows.groupBy(*rounded).agg(F.count("*").alias("_n"), F.count_if(label).alias("_positive"))
-        )
+        counts = (F.count("*").alias("_n"), F.count_if(label).alias("_positive"))
+        cells = (scratch / "cells").save(rows.groupBy(*rounded).agg(*counts))
         for _ in range(boosting.trees):
             tree = _grow(cells, features, model, boosting)
             if not tree.splits:
@@ -91,11 +91,15 @@ def fit_trees(
 
 def _rounded_up(feature: str, quantiles: list[float] | None) -> Column:
     """The least quantile at or above the value, which falls on the same side of every split."""
-    steps = " ".join(f"WHEN `{feature}` <= {q!r}D THEN {q!r}D" for q in sorted({*(quantiles or [0])}))
+    steps = " ".join(
+        f"WHEN `{feature}` <= {q!r}D THEN {q!r}D" for q in sorted({*(quantiles or [0])})
+    )
     return F.expr(f"CASE {steps} ELSE double('inf') END").alias(feature)
 
 
-def _grow(cells: DataFrame, features: Sequence[str], model: BoostedTrees, boosting: Boosting) -> Tree:
+def _grow(
+    cells: DataFrame, features: Sequence[str], model: BoostedTrees, boosting: Boosting
+) -> Tree:
     """Fit one tree to the errors of `model`, level by level."""
     errors = cells.withColumn("_p", model.probability())
     tree = Tree()

@@ -159,7 +159,9 @@ class ItemIndex:
     def _search_part(self, hashed: Ragged, numbers: np.ndarray, part: np.ndarray) -> Iterator[Hit]:
         texts, places = hashed.locate(part)
         weights = self._weights[numbers]
-        tallies = np.cumulative_sum(_votes(hashed.values[part], weights), axis=0, include_initial=True)
+        tallies = np.cumulative_sum(
+            _votes(hashed.values[part], weights), axis=0, include_initial=True
+        )
         weight, known_weight = bounds_of(weights), bounds_of(weights * (numbers >= 0))
         for group, size in enumerate(self._sizes.tolist()):
             first = np.arange(min(len(part) - size + 1, _WINDOWS_AT_ONCE))
@@ -186,7 +188,8 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, text_column: str
 ) -> tuple[DataFrame, str]:
     """`docs` with its leaks in a new column, and that column's name."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
+    items = benchmark.select("item_id", F.col("text").cast("string"))
+    items = items.dropna(subset="text").distinct()
     total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     shards = math.ceil(total / matching.shard_bytes)
     name = spare_name(docs, "leaks")

@@ -75,7 +75,8 @@ class SuffixAutomaton:
         symbols, table, stuck = self._parser()
         state = np.full(lanes.shape[1], stuck, np.int32)
         phrases = np.zeros(lanes.shape[1], np.int32)
-        for step in np.frombuffer(lanes.tobytes().translate(symbols), np.uint8).reshape(lanes.shape):
+        columns = np.frombuffer(lanes.tobytes().translate(symbols), np.uint8)
+        for step in columns.reshape(lanes.shape):
             entry = table.take(state + step)
             phrases += entry & 1
             state = entry >> 1
@@ -192,7 +193,9 @@ def fit_languages(
         drawn = F.broadcast(lowest_per_class(draws, "lang", "draw", passages))
         cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARACTERS}}}"), 0)
         pool = texts.join(drawn, ["lang", "draw"]).select("lang", F.explode(cut).alias("text"))
-        pool = (scratch / "pool").save(pool.distinct().withColumn("draw", F.xxhash64("lang", "text")))
+        pool = (scratch / "pool").save(
+            pool.distinct().withColumn("draw", F.xxhash64("lang", "text"))
+        )
         sample = lowest_per_class(pool, "lang", "draw", passages)
         built = map_groups(sample.groupBy("lang"), _build, "lang string, moves binary, size long")
         rows = sorted(built.collect())

@@ -69,7 +69,7 @@ class Vocabulary:
         return forward[bounds[1:] + np.arange(len(words))] / math.log(10)
 
     def _arcs(self, codes: np.ndarray, last: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Row n has the scores of the pieces of n + 1 characters that end at the positions `last`."""
+        """Row n has the scores of the pieces of n + 1 characters that end at `last`."""
         rows, alive, nodes = [], np.arange(len(last)), np.zeros_like(last)
         while len(alive):
             edge = self._edges.find(nodes << _CODE_BITS | codes[last[alive] - len(rows)])
@@ -88,7 +88,8 @@ def sentencepiece_scores(path: str | PathLike[str]) -> tuple[dict[str, float], f
     """The log probabilities of a model's pieces, and that of a fallback byte. They sum to 1.
 
     A unigram model's scores are log probabilities already. A BPE model's are negated merge ranks,
-    whole numbers, and Zipf's law turns them into frequencies. A byte is as rare as the rarest piece.
+    whole numbers, and Zipf's law turns them into frequencies. A byte is as rare as the rarest
+    piece.
     """
     import sentencepiece
 

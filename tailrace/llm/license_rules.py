@@ -241,9 +241,9 @@ _NAMES = _signatures(
 _WORDINGS = _signatures(
     WORDING,
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "hereby", "this software for any purpose with or without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
-    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", "endorse or promote products derived from this software"),
     ("bsd-4-clause", "mentioning", "all advertising materials mentioning features or use of this"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("gpl-2.0-or-later", "gnu", f"gnu {_GPL}(?: \\S+){{1,9}} either version 2"),
@@ -298,9 +298,10 @@ _LINKS = _signatures(
 # Identifiers of the SPDX license list. Each is recognised after the standard tag.
 _IDENTIFIERS = """
     0bsd agpl-3.0 agpl-3.0-or-later apache-1.1 apache-2.0 artistic-2.0 bsd-2-clause bsd-3-clause
-    bsd-4-clause bsl-1.0 cc-by cc-by-nc cc-by-nc-nd cc-by-nc-sa cc-by-nd cc-by-sa cc0 epl-1.0 epl-2.0
-    eupl-1.2 gpl-2.0 gpl-2.0-or-later gpl-3.0 gpl-3.0-or-later isc lgpl-2.1 lgpl-2.1-or-later lgpl-3.0
-    lgpl-3.0-or-later mit mit-0 mpl-2.0 ms-pl ncsa odbl ofl unlicense wtfpl zlib
+    bsd-4-clause bsl-1.0 cc-by cc-by-nc cc-by-nc-nd cc-by-nc-sa cc-by-nd cc-by-sa cc0 epl-1.0
+    epl-2.0 eupl-1.2 gpl-2.0 gpl-2.0-or-later gpl-3.0 gpl-3.0-or-later isc lgpl-2.1
+    lgpl-2.1-or-later lgpl-3.0 lgpl-3.0-or-later mit mit-0 mpl-2.0 ms-pl ncsa odbl ofl unlicense
+    wtfpl zlib
 """.split()
 
 _TAGS = [

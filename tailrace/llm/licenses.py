@@ -72,7 +72,9 @@ def _matches(words: Column, rules: Sequence[Signature]) -> Column:
     def run_gated(present: Column) -> Column:
         gated = F.filter(table, lambda rule: F.array_contains(present, rule["keyword"]))
         numbered = F.array_join(
-            F.transform(words, lambda word, n: F.concat(F.lit(" "), n.cast("string"), F.lit(":"), word)),
+            F.transform(
+                words, lambda word, n: F.concat(F.lit(" "), n.cast("string"), F.lit(":"), word)
+            ),
             "",
         )
         found = let(numbered, lambda text: F.transform(gated, lambda rule: run(rule, text)))

@@ -2,7 +2,8 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. No piece
 reaches across a word boundary, so a text's lattice falls into one per word, and its marginal
-probability is their product (see `lattice`). The chance that a text ends is learned from the corpus.
+probability is their product (see `lattice`). The chance that a text ends is learned from the
+corpus.
 
 The baseline counts every word of the corpus. The most frequent words, which would be the hot keys
 of a join, are broadcast with their counts and lattice scores. The other words get their lattice
@@ -34,7 +35,7 @@ _PARTIAL = "n_words long, n_known long, log_counts double, lattice double, rare
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A `table` of each `word` of a corpus, as bytes, with its count `n`; and the corpus's totals."""
+    """A `table` of each `word` of a corpus, as bytes, with its count `n`; and the totals."""
 
     table: DataFrame
     n_texts: int
@@ -68,7 +69,8 @@ def count_words(
         return {"word": counted.field("values"), "n": counted.field("counts")}
 
     texts = corpus.select(F.col(text_column).cast("string").alias("text"))
-    counts = map_pieces(texts, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    partial = map_pieces(texts, count, "word binary, n long")
+    counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
     table = (folder or work_folder(corpus.sparkSession, "word-counts")).save(counts)
     n_words, n_distinct = table.agg(F.sum("n"), F.count("*")).first()
     return WordCounts(table, corpus.count(), n_words or 0, n_distinct)
@@ -111,7 +113,7 @@ def score_likelihood(
             (F.sum(F.log10(F.col("n") + 1)) / copies).alias("rare_log_counts"),
         )
     )
-    whole = partial.drop("rare").join(rare, "key", "left").fillna(0, ["rare_known", "rare_log_counts"])
+    whole = partial.join(rare, "key", "left").fillna(0, ["rare_known", "rare_log_counts"])
     n_words, n_tokens = F.col("n_words"), F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.col("rare_log_counts") + math.log10(counts.n_texts + 1)
     log_total = math.log10(counts.n_tokens + counts.n_distinct_tokens + 1)
@@ -135,12 +137,13 @@ def _frequent(counts: WordCounts, vocabulary: Vocabulary, limit: int) -> _Freque
 
 
 def _score_words(texts: list[bytes], vocabulary: Vocabulary, frequent: _Frequent) -> Columns:
-    """Each text's lattice score, the baseline's sums over its frequent words, and its other words."""
+    """Per text: the lattice score, the baseline's sums over frequent words, and the rare words."""
     words = Words.split(texts)
     encoded = words.spelled().dictionary_encode()
     kinds, kind = encoded.dictionary, Ragged(encoded.indices.to_numpy(), words.bounds)
     rank = pc.index_in(kinds, frequent.words).fill_null(-1).to_numpy()
-    lattice, log_counts = (np.append(known, 0)[rank] for known in (frequent.lattice, frequent.log_counts))
+    lattice = np.append(frequent.lattice, 0)[rank]
+    log_counts = np.append(frequent.log_counts, 0)[rank]
     lattice[rank < 0] = _lattice_scores(kinds.filter(rank < 0), vocabulary)
     rare = kind.keep(rank[kind.values] < 0)
     return {
@@ -153,4 +156,6 @@ def _score_words(texts: list[bytes], vocabulary: Vocabulary, frequent: _Frequent
 
 
 def _lattice_scores(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    return vocabulary.log10_probabilities([word.decode(errors="replace") for word in as_bytes(words)])
+    return vocabulary.log10_probabilities(
+        [word.decode(errors="replace") for word in as_bytes(words)]
+    )

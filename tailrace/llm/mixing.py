@@ -128,9 +128,8 @@ def _quotas(sized: DataFrame, mix: Mix, scratch: Folder) -> DataFrame:
         F.sum("own.size").alias("source_size"),
         F.sum(F.col("own.size") * F.col("own.importance")).alias("mass"),
     )
-    sources = (scratch / "sources").save(
-        mix.weigh(sources).withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0)))
-    )
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0))
+    sources = (scratch / "sources").save(mix.weigh(sources).withColumn("weight", weight))
     weight, limit = F.col("weight"), F.col("source_size") * mix.max_copies
     total = mix.total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     level, n_full = 0.0, -1
@@ -170,7 +169,8 @@ def _with_last_rank(sized: DataFrame, quotas: DataFrame, scratch: Folder) -> Dat
         .agg(F.sum("own.size").alias("size"))
     )
     fitting = _with_room(in_last_bin, F.col("bin_room"), "rank").where("room >= size / 2")
-    taken = bins.where("room >= size").select("source", "rank").union(fitting.select("source", "rank"))
+    whole_bins = bins.where("room >= size")
+    taken = whole_bins.select("source", "rank").union(fitting.select("source", "rank"))
     last = taken.groupBy(F.col("source").alias("taken_from")).agg(F.max("rank").alias("last_rank"))
     return quotas.join(last, F.expr("source <=> taken_from"), "left").drop("taken_from")
 
@@ -188,7 +188,8 @@ def _with_quota(rows: DataFrame, own: str, per_source: DataFrame, name: str) ->
 
 def _rank(doc: Column, source: Column) -> Column:
     """Random odds over inclusion odds; 0 for a document that is certain to be included."""
-    inclusion = F.least(doc["importance"] * F.try_divide(source["remainder"], source["mass"]), F.lit(1))
+    per_importance = F.try_divide(source["remainder"], source["mass"])
+    inclusion = F.least(doc["importance"] * per_importance, F.lit(1))
     return F.try_divide(doc["draw"] * (1 - inclusion), (1 - doc["draw"]) * inclusion)
 
 

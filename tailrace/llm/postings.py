@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import Lookup, bounds_of, changes, runs, scramble
-from tailrace.llm.tasks import Columns, map_groups, map_pieces, share
+from tailrace.llm.tasks import Columns, map_groups, map_pieces, share, task_count
 
 BUCKET_POSTINGS = 1_000_000
 MAX_HOT_KEYS = 100_000
@@ -74,7 +74,7 @@ def summarise_shared(
         n_postings: About how many postings there are.
         bulk: The column whose bytes bound a piece.
     """
-    buckets = max(math.ceil(n_postings / BUCKET_POSTINGS), _task_count(rows))
+    buckets = max(math.ceil(n_postings / BUCKET_POSTINGS), task_count(rows))
     hot = share(rows.sparkSession, _hot_keys(rows, post, bulk))
 
     def deal(piece: pa.RecordBatch) -> Columns:
@@ -174,7 +174,9 @@ def _pack(columns: Postings | list[np.ndarray], by: np.ndarray, buckets: int) ->
 def _unpack(bucket: pa.Table, n_columns: int) -> list[np.ndarray]:
     parts = [np.frombuffer(packed.as_buffer(), np.uint8) for packed in bucket["packed"]]
     widths = [part[:n_columns].tolist() for part in parts]
-    parts = [part[n_columns:].reshape(sum(own), -1) for part, own in zip(parts, widths, strict=True)]
+    parts = [
+        part[n_columns:].reshape(sum(own), -1) for part, own in zip(parts, widths, strict=True)
+    ]
     bounds = bounds_of([planes.shape[1] for planes in parts]).tolist()
     columns = np.zeros((n_columns, bounds[-1], 8), np.uint8)
     for planes, own, (start, end) in zip(parts, widths, pairwise(bounds), strict=True):
@@ -185,8 +187,4 @@ def _unpack(bucket: pa.Table, n_columns: int) -> list[np.ndarray]:
 
 def _by_bucket(packed: DataFrame) -> GroupedData:
     """Packed rows are much work for their size, so Spark must not merge their partitions."""
-    return packed.repartition(_task_count(packed), "bucket").groupBy("bucket")
-
-
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartition(task_count(packed), "bucket").groupBy("bucket")

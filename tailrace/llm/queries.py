@@ -105,7 +105,7 @@ def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, or else by trees that learn from their verdicts."""
+    """Allow or block every page: by `URL_RULES`, or else by trees that learn from them."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = fit_url_model(with_rules(pages, URL_RULES)).judge(pages, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")

@@ -67,6 +67,11 @@ def map_groups(
     return groups.applyInArrow(apply, schema)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session asks for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 bytes of each text; null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

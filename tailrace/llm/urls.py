@@ -37,9 +37,9 @@ class Rule(NamedTuple):
 def with_rules(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url") -> DataFrame:
     """Add `host`, `path`, and the `rule` that fits with its `verdict`, replacing such columns.
 
-    The host follows the first `://` up to a `/`, `?` or `#`, with A-Z lower-cased, and the path goes
-    on up to a `?` or `#`. Both are empty if the URL is null or has no `://`. The longest rule wins,
-    and the earlier of equally long ones. If none fits, `rule` and `verdict` are null.
+    The host follows the first `://` up to a `/`, `?` or `#`, with A-Z lower-cased, and the path
+    goes on up to a `?` or `#`. Both are empty if the URL is null or has no `://`. The longest rule
+    wins, and the earlier of equally long ones. If none fits, `rule` and `verdict` are null.
     """
     return with_fields(pages, _ruled(F.col(url_column), rules))
 
@@ -93,9 +93,9 @@ def fit_url_model(
     """Learn from all rows whose verdict is allow or block; repeated rows count each time.
 
     The `max_suffixes` most frequent suffixes get statistics of their own, and the others share the
-    overall block rate. From some URLs the statistics of their site are hidden, so that the trees also
-    learn to judge sites that they have never seen. Without labelled rows, every URL scores 0.5 and
-    is allowed.
+    overall block rate. From some URLs the statistics of their site are hidden, so that the trees
+    also learn to judge sites that they have never seen. Without labelled rows, every URL scores 0.5
+    and is allowed.
     """
     urls = labelled.where(F.col(verdict_column).isin(ALLOW, BLOCK)).select(
         F.col(url_column).alias("url"), (F.col(verdict_column) == BLOCK).alias("blocked")
@@ -113,7 +113,8 @@ def fit_url_model(
     )
     suffixes: Suffixes = {kind: {} for kind in kinds}
     for kind, suffix, n, n_blocked in frequent.take(max_suffixes):
-        suffixes[kind][suffix] = ((n_blocked + PRIOR_URLS * block_rate) / (n + PRIOR_URLS), n / total)
+        rate = (n_blocked + PRIOR_URLS * block_rate) / (n + PRIOR_URLS)
+        suffixes[kind][suffix] = (rate, n / total)
     as_if_new = F.pmod(F.xxhash64("url"), F.lit(HIDE_ONE_IN)) == 0
     features = _features(F.col("url"), block_rate, suffixes, as_if_new).alias("features")
     rows = urls.select(features, "blocked").select("features.*", "blocked")
@@ -151,7 +152,10 @@ def _ruled(url: Column, rules: Sequence[Rule]) -> Column:
         return let(
             F.coalesce(*fitting, F.lit(None).cast("array<string>")),
             lambda won: F.struct(
-                host.alias("host"), path.alias("path"), won[0].alias("rule"), won[1].alias("verdict")
+                host.alias("host"),
+                path.alias("path"),
+                won[0].alias("rule"),
+                won[1].alias("verdict"),
             ),
         )
 
@@ -175,12 +179,13 @@ def _features(url: Column, block_rate: float, suffixes: Suffixes, as_if_new: Col
     def describe(parts: Column) -> Column:
         url, host, path = parts["url"], parts["host"], parts["path"]
         query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+        digits = F.regexp_count(url, F.lit("[0-9]"))
         features = {
             "length": F.length(url),
             "host_length": F.length(host),
             "host_depth": F.regexp_count(host, F.lit("[^.]+")),
             "path_depth": F.regexp_count(path, F.lit("[^/]+")),
-            "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
+            "digit_ratio": digits / F.greatest(F.length(url), F.lit(1)),
             "entropy": entropy(url),
             "parameters": F.regexp_count(query, F.lit("[^&]+")),
         }

@@ -1,4 +1,4 @@
-"""Cuts a batch of UTF-8 texts into words, and hashes words and shingles, without loops over words."""
+"""Cuts a batch of UTF-8 texts into words and hashed shingles, without a loop over the words."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ NOT_ALPHANUMERIC = separators("".join(c for c in map(chr, range(128)) if not c.i
 
 
 def fold(text: bytes) -> bytes:
-    """Fold the case of non-ASCII text and blank its wide punctuation; a byte table does the rest."""
+    """Fold the case of non-ASCII text and blank its punctuation; byte tables do the rest."""
     if text.isascii():
         return text
     return _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").casefold()).encode()

@@ -1,4 +1,4 @@
-"""Made-up texts for the tests of the corpus operators, and plain definitions to hold them against."""
+"""Made-up texts and shared checks for the tests of the corpus operators."""
 
 from __future__ import annotations
 

@@ -51,7 +51,9 @@ def test_the_similar_windows_are_found_and_no_others(small, matching):
         if (similarity := best_similarity(own, item)) >= 0.8
     }
     rows = find_leaks(documents(small, enumerate(map(text, texts))), benchmark(small), matching)
-    found = {(row.doc_id, leak.item_id): leak.similarity for row in rows.collect() for leak in row.leaks}
+    found = {
+        (row.doc_id, leak.item_id): leak.similarity for row in rows.collect() for leak in row.leaks
+    }
     assert found == pytest.approx(expected)
     assert min(found.values()) < 0.85
 
@@ -91,4 +93,5 @@ def test_the_template_that_all_items_share_is_no_leak(small):
 
 
 def test_an_empty_benchmark_contaminates_nothing(small):
-    assert drop_contaminated(documents(small, [(1, "a b c d e")]), benchmark(small, [])).count() == 1
+    docs = documents(small, [(1, "a b c d e")])
+    assert drop_contaminated(docs, benchmark(small, [])).count() == 1

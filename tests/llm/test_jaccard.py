@@ -54,7 +54,9 @@ def hard_corpus() -> dict[int, str | None]:
     ]
     draw.shuffle(texts)
     # An excerpt is far from the pivot of its book, which comes first and holds all its shingles.
-    excerpts = [text(book[start : start + size]) for start in range(0, 900, 60) for size in (50, 55)]
+    excerpts = [
+        text(book[start : start + size]) for start in range(0, 900, 60) for size in (50, 55)
+    ]
     return dict(enumerate([text(book), *texts, *excerpts], start=-5))
 
 

@@ -21,7 +21,9 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(small):
-    rows = [(lang, prose(lang, n, 60)) for lang in LETTERS for n in range(40 if lang == "aa" else 3)]
+    rows = [
+        (lang, prose(lang, n, 60)) for lang in LETTERS for n in range(40 if lang == "aa" else 3)
+    ]
     rows += [("bb", None), ("bb", "12"), (None, "zzzz"), ("tiny", "a"), *[rows[0]] * 50]
     return fit_languages(with_clashes(labelled(small, rows)), passages=30)
 

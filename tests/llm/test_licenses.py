@@ -50,7 +50,9 @@ def every_rule(text: str) -> list[tuple]:
     def loses(first, last, number, _, priority):
         return any(
             (p > priority and a <= last and first <= b)
-            or (p == priority and a <= first and last <= b and (b - a, -n) > (last - first, -number))
+            or (
+                p == priority and a <= first and last <= b and (b - a, -n) > (last - first, -number)
+            )
             for a, b, n, _, p in found
         )
 

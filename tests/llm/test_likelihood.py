@@ -14,22 +14,27 @@ from tailrace.llm.likelihood import count_words, score_likelihood
 from tailrace.llm.queries import VOCABULARY_FILE
 from tests.llm.corpus import BLANK_TEXTS, documents, split, text, with_clashes, words
 
-VOCABULARY = Vocabulary({BOUNDARY: -1.0, f"{BOUNDARY}a": -2.0, "a": -2.0, "b": -2.5, "ab": -3.0}, -8)
+VOCABULARY = Vocabulary(
+    {BOUNDARY: -1.0, f"{BOUNDARY}a": -2.0, "a": -2.0, "b": -2.5, "ab": -3.0}, -8
+)
 TRAINING = ["a a A ab\nÉ", "b a é", "b a é", None, text(words(1, 50, "ab"))]
 
 
 @pytest.mark.parametrize(("training", "broadcast_words"), [(TRAINING, 2), (TRAINING, 99), ([], 2)])
 def test_scores_of_odd_rows_do_not_depend_on_what_is_broadcast(small, training, broadcast_words):
     rows = [*[(1, "AB ab é unseen")] * 3, (1, "é é"), (None, "É b"), (None, "a\x00b")]
-    rows += [(2, text(words(2, 300_000, "ab"))), (3, "ab" * 3_000), *enumerate(BLANK_TEXTS, start=4)]
+    rows += [
+        (2, text(words(2, 300_000, "ab"))), (3, "ab" * 3_000), *enumerate(BLANK_TEXTS, start=4)
+    ]
     counts = Counter(token for own in training for token in [*split(own), None])
     ending = (len(training) + 1) / (counts.total() + 2)
 
     def expected(doc_id, given):
         own = Counter(split(given))
-        tokens, lattice = [*own.elements(), None], VOCABULARY.log10_probabilities([w.decode() for w in own])
+        tokens = [*own.elements(), None]
+        lattice = VOCABULARY.log10_probabilities([w.decode() for w in own]) @ list(own.values())
         base = sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens)
-        score = lattice @ list(own.values()) + own.total() * math.log10(1 - ending) + math.log10(ending)
+        score = lattice + own.total() * math.log10(1 - ending) + math.log10(ending)
         return doc_id, len(tokens), sum(token in counts for token in tokens), base, score
 
     counted = count_words(documents(small, enumerate(training)))

@@ -21,7 +21,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 def run_all(spark, jobs, data_dir) -> dict:
     """Small jobs mostly wait, so they overlap."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {job: pool.submit(lambda job: job(spark, str(data_dir)).collect(), job) for job in jobs}
+        return {
+            job: pool.submit(lambda job: job(spark, str(data_dir)).collect(), job) for job in jobs
+        }
 
 
 @pytest.fixture(scope="module")
@@ -61,13 +63,17 @@ def test_a_job_agrees_with_its_sql(result, data_dir, job, sql):
 
 def test_held_out_languages(result, table):
     truth = table("documents", "lang")
-    right = [row.lang_pred == truth[row.doc_id] for row in result(queries.languages) if row.held_out]
+    right = [
+        row.lang_pred == truth[row.doc_id] for row in result(queries.languages) if row.held_out
+    ]
     assert len(right) > 200 and sum(right) >= 0.99 * len(right)
 
 
 def test_held_out_toxicity(result, table):
     truth = table("labels", "toxic")
-    held_out = [row for row in result(queries.toxicity_scores) if row.held_out and row.doc_id in truth]
+    held_out = [
+        row for row in result(queries.toxicity_scores) if row.held_out and row.doc_id in truth
+    ]
     outcomes = bag((truth[row.doc_id], row.predicted) for row in held_out)
     assert outcomes[1, 1] >= 4 * (outcomes[1, 0] + outcomes[0, 1]) and outcomes[1, 1]
 
@@ -85,7 +91,8 @@ def test_no_run_of_fifty_words_is_left_in_two_documents(result, table):
         own = split(row.text)
         assert len(own) + row.n_removed == len(split(texts[row.doc_id]))
         for start in range(len(own) - 49):
-            assert holders.setdefault(hash(tuple(own[start : start + 50])), row.doc_id) == row.doc_id
+            run = hash(tuple(own[start : start + 50]))
+            assert holders.setdefault(run, row.doc_id) == row.doc_id
 
 
 def test_every_source_comes_near_its_target(result):
@@ -106,7 +113,8 @@ def test_empty_tables_give_empty_results(small, data_dir, tmp_path):
 
 def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(small, folder, tmp_path):
     base, passage, item = words("base", 200), words("passage", 60), words("item", 30)
-    pq.write_table(arrow_table([(0, text(item))], "item_id bigint, text string"), tmp_path / "benchmark.parquet")
+    benchmark = arrow_table([(0, text(item))], "item_id bigint, text string")
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
     clean = {1: text(base, passage), 2: text(words(2, 300_000)), None: text(base), 3: "abc"}
     planted = [
         {10: None, 11: "", 12: "1234"},
@@ -114,8 +122,10 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(small, fo
         {30: text(passage)},
         {40: text(words(40, 9), item)},
     ]
-    texts = clean | {4: text(words(4, 70), passage)} | {n: own for part in planted for n, own in part.items()}
-    rows = [(n, own, "en" if n != 3 else None, None if n == 4 else "web", None) for n, own in texts.items()]
+    texts = clean | {4: text(words(4, 70), passage)}
+    texts |= {n: own for part in planted for n, own in part.items()}
+    langs, sources = {3: None}, {4: None}
+    rows = [(n, own, langs.get(n, "en"), sources.get(n, "web"), None) for n, own in texts.items()]
     docs = frame(small, [*rows, rows[0]], DOCUMENTS)
     *filters, (_, mix) = corpus_pipeline.STAGES
     for (name, stage), doomed in zip(filters, planted, strict=True):

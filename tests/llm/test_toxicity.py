@@ -28,7 +28,9 @@ def prose(seed: int, toxic: bool) -> str:
 def model(small):
     rows = [(n, prose(n, n % 5 == 0)) for n in range(400)]
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
-    rows += [*[rows[0]] * 3, *((n, rows[0][1]) for n in range(500, 700)), (None, "zork"), (400, None)]
+    rows += [
+        *[rows[0]] * 3, *((n, rows[0][1]) for n in range(500, 700)), (None, "zork"), (400, None)
+    ]
     labels += [*((n, 1) for n in range(500, 700)), (0, 0), (None, 1), (1, None), (400, 1), (999, 1)]
     docs, marks = with_clashes(documents(small, rows)), with_clashes(frame(small, labels, LABELS))
     return fit_toxicity(docs, marks, Training(sample_documents=250))

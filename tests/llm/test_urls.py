@@ -15,7 +15,7 @@ from tests.llm.corpus import assert_clashes_kept, with_clashes, words
 from tests.support import frame, plan, values
 
 RULED = [
-    ("https://WWW.Example.com/en/x?a=/b#c", "www.example.com", "/en/x", "www.example.com/en/", ALLOW),
+    ("ftp://WWW.Example.com/en/x?a=/b#c", "www.example.com", "/en/x", "www.example.com/en/", ALLOW),
     ("http://a.b.example.com/en/", "a.b.example.com", "/en/", "example.com/en/", BLOCK),
     ("http://myexample.com/en/", "myexample.com", "/en/", "com/", ALLOW),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
@@ -50,13 +50,16 @@ def test_the_longest_rule_that_fits_decides_and_the_model_judges_the_rest(small)
 def test_the_earlier_of_equally_long_rules_wins(small):
     rules = [Rule(BLOCK, "a.org"), Rule(ALLOW, "org", "/b/")]
     pages = frame(small, [("http://a.org/b/",)], "url string")
-    assert [with_rules(pages, own).first().verdict for own in (rules, rules[::-1])] == [BLOCK, ALLOW]
+    verdicts = [with_rules(pages, own).first().verdict for own in (rules, rules[::-1])]
+    assert verdicts == [BLOCK, ALLOW]
 
 
 def test_held_out_urls_are_judged_by_built_in_functions(small):
     rows = [*map(address, range(600)), (None, BLOCK), ("", ALLOW)]
     model = fit_url_model(frame(small, rows, "url string, verdict string"), boosting=Boosting(3))
-    judged = model.judge(frame(small, map(address, range(600, 800)), "url string, truth string").distinct())
+    judged = model.judge(
+        frame(small, map(address, range(600, 800)), "url string, truth string").distinct()
+    )
     assert judged.where("verdict = truth").count() >= 190
     assert not re.search("Python|Pandas|Arrow", plan(judged))
 
