@@ -1,4 +1,4 @@
-"""Jobs that derive tables from tailed ones and keep them right as corrections and stragglers come."""
+"""Jobs that derive tables from tailed ones, and keep them right as late rows come in."""
 
 from __future__ import annotations
 
@@ -37,9 +37,8 @@ def refine_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = (work.folder / "sites").save(versions.agg(F.max_by("site", recency()).alias("site")))
     fetch_size = min(max(1, math.ceil(raw.snapshot().backlog({}) / STEPS)), work.fetch_size)
     for max_fetches in (1, 1, None):
-        reader = Reader(
-            work.store, "raw", fetch_size, work.checkpoint("current"), columns=CurrentReadings.COLUMNS
-        )
+        checkpoint, columns = work.checkpoint("current"), CurrentReadings.COLUMNS
+        reader = Reader(work.store, "raw", fetch_size, checkpoint, columns=columns)
         current = CurrentReadings(work.folder / "current", reader.schema)
         reader.drain(current.write, max_fetches)
         changes = current.changes.read_stream()
@@ -72,10 +71,10 @@ def reorder_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "reorder_by_time")
     for max_fetches in (1, None):
         reader = work.reader("reading_log", fetches=STEPS)
-        order = TimeOrder(
-            work.store, "timely", reader.table.structure, "taken_at", timedelta(hours=1), reader.checkpoint
-        )
+        source, patience = reader.table.structure, timedelta(hours=1)
+        order = TimeOrder(work.store, "timely", source, "taken_at", patience, reader.checkpoint)
         reader.drain(order.write, max_fetches)
     order.finish()
-    both = order.ordered.read().unionByName(order.aside.read().drop(OFFSET), allowMissingColumns=True)
+    aside = order.aside.read().drop(OFFSET)
+    both = order.ordered.read().unionByName(aside, allowMissingColumns=True)
     return both.select(PARTITION, "source_offset", KEY, "taken_at", "route", OFFSET)

@@ -142,6 +142,8 @@ def dedupe_before_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.copy_of("reading_log")
     old_end = table.snapshot().end
     for run in WITH_A_RESTART:
-        sink = DistinctSink(work.store, "reading_log", READING_PAYLOAD, checkpoint=work.checkpoint())
+        sink = DistinctSink(
+            work.store, "reading_log", READING_PAYLOAD, checkpoint=work.checkpoint()
+        )
         run(work.arrivals_in_steps(), sink.write, sink.checkpoint)
     return table.read(old_end).select(*READING_PAYLOAD)

@@ -98,10 +98,17 @@ def share_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "share_partitions")
     fetch_size = work.fetch_size_for("reading_log", FETCHES_PER_BACKLOG)
 
-    def run(run_no: int, instances: int, cursor: Cursor, max_fetches: int | None) -> list[DataFrame]:
-        checkpoint, settings = work.checkpoint(f"run-{run_no}"), {"columns": BILLED_COLUMNS}
+    def run(
+        run_no: int, instances: int, cursor: Cursor, max_fetches: int | None
+    ) -> list[DataFrame]:
         group = ReaderGroup(
-            work.data, "reading_log", fetch_size, checkpoint, cursor, instances=instances, **settings
+            work.data,
+            "reading_log",
+            fetch_size,
+            work.checkpoint(f"run-{run_no}"),
+            cursor,
+            instances=instances,
+            columns=BILLED_COLUMNS,
         )
         feeds = [
             Feed(work.folder / f"delivered-{run_no}-{number}", reader.schema)

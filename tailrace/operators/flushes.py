@@ -74,7 +74,9 @@ class BatchArchive:
                 batched = _with_batch_no(accepted, by_writer, flush_on, spill)
                 shelf = _shelf(F.col("writer_id"), F.col("batch_no"), shelves).alias("shelf")
                 rows = batched.select(*arrivals.columns, "batch_no", "tick", "flush_count", shelf)
-                in_order = rows.sortWithinPartitions("shelf", "writer_id", "batch_no", *ARRIVAL_ORDER)
+                in_order = rows.sortWithinPartitions(
+                    "shelf", "writer_id", "batch_no", *ARRIVAL_ORDER
+                )
                 in_order.write.partitionBy("shelf").parquet(target.path)
             return rows.schema
 

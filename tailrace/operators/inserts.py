@@ -218,7 +218,11 @@ class _NumberedBatch:
         self._rows = numbered(accepted, partitions, order, spill)
 
     def commit(
-        self, table: Table, ticket: _Ticket, rows_per_file: int, before_publish: Callable[[], object]
+        self,
+        table: Table,
+        ticket: _Ticket,
+        rows_per_file: int,
+        before_publish: Callable[[], object],
     ) -> Receipt | None:
         """Append the rows. They are written again only if an insert jumps its turn.
 

@@ -94,8 +94,9 @@ def compact_files(table: Table, rows_per_file: int) -> Rewrite:
     sizes = loose.groupBy(PARTITION).agg(F.count("*"), blocks).collect()
     full_files = per_partition({code: count // rows_per_file for code, count, _ in sizes}, 0)
     filed = with_page_no(loose, rows_per_file, "_file", sum(blocks for *_, blocks in sizes))
-    kinded = filed.withColumn("_kind", F.when(F.col("_file") < full_files, PACKED).otherwise(REWRITE))
-    return survey.replace(kinded.repartition(PARTITION, "_file"), rows_per_file)
+    kind = F.when(F.col("_file") < full_files, PACKED).otherwise(REWRITE)
+    by_file = filed.withColumn("_kind", kind).repartition(PARTITION, "_file")
+    return survey.replace(by_file, rows_per_file)
 
 
 def describe_files(table: Table, *measures: Column) -> DataFrame:
@@ -129,7 +130,9 @@ def _delete(table: Table, snapshot: Snapshot, doomed: DataFrame) -> Rewrite:
     """Delete the records at the segments and offsets in `doomed`."""
     with table.folder.holding(offset_bitmaps(doomed, SEGMENT)) as bitmaps:
         sizes = bitmaps.select(*SEGMENT, F.bitmap_count("bitmap").alias("size"))
-        sizes = sizes.unionByName(snapshot.read_segments().select(*SEGMENT), allowMissingColumns=True)
+        sizes = sizes.unionByName(
+            snapshot.read_segments().select(*SEGMENT), allowMissingColumns=True
+        )
         survey = _Survey(table, snapshot, sizes, F.col("size") > 0, F.col("size"))
         affected = snapshot.read_segments().where(in_segments(survey.affected))
         survivors = without_offsets(affected, bitmaps, SEGMENT, bitmaps.count())
@@ -143,7 +146,12 @@ class _Survey:
     """
 
     def __init__(
-        self, table: Table, snapshot: Snapshot, rows: DataFrame, is_affected: Column, removed: Column
+        self,
+        table: Table,
+        snapshot: Snapshot,
+        rows: DataFrame,
+        is_affected: Column,
+        removed: Column,
     ):
         self._table, self._snapshot = table, snapshot
         hit = F.when(is_affected, F.col("_commit"))

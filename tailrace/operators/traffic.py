@@ -94,9 +94,12 @@ def traffic_report(
     until = until or date.today() + timedelta(days=1)
     is_credible = F.to_date(time).between(since, until).eqNullSafe(True)
     kind = F.when(F.col(time).isNull(), "no_time").otherwise("wrong_clock").alias("kind")
-    doubted = records.where(~is_credible).groupBy(PARTITION, hour_start(time).alias("hour_start"), kind)
+    hour = hour_start(time).alias("hour_start")
+    doubted = records.where(~is_credible).groupBy(PARTITION, hour, kind)
     anomalies = load_anomalies(observed_hours(records.where(is_credible), time))
-    return anomalies.unionByName(doubted.agg(F.count("*").alias("records")), allowMissingColumns=True)
+    return anomalies.unionByName(
+        doubted.agg(F.count("*").alias("records")), allowMissingColumns=True
+    )
 
 
 def load_anomalies(hours: DataFrame, threshold: float = 4.0, factor: float = 2.0) -> DataFrame:

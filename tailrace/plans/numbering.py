@@ -114,7 +114,9 @@ def _with_cells(
     """
     if not order:
         narrow = [field.name for field in rows.schema if isinstance(field.dataType, NARROW_TYPES)]
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        hashable = [
+            name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind
+        ]
         for columns in (narrow[:HASHED_COLUMNS], hashable):
             yield rows.withColumn("_cell", F.pmod(F.hash(*columns), F.lit(cell_count)))
         return

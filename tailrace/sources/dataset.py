@@ -117,7 +117,7 @@ class Dataset:
     def stream_in_steps(
         self, name: str, steps: int, checkpoint: object, schema: StructType | None = None
     ) -> DataFrame:
-        """Like `stream`, but what the table holds at first takes about `steps` micro-batches or more.
+        """Like `stream`, but the table's present rows take about `steps` micro-batches or more.
 
         A file stream cannot cut a file, so fewer files than that are split first. The split is
         published once under the query's `checkpoint`, where every restart finds the same files.

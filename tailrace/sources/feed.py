@@ -61,7 +61,9 @@ class Feed:
     def read_stream(self) -> DataFrame:
         """The batches as a stream, present and future, at most `batch_bytes` at a time."""
         spark = self.folder.spark
-        reader = spark.readStream.schema(self._schema).options(maxBytesPerTrigger=batch_bytes(spark))
+        reader = spark.readStream.schema(self._schema).options(
+            maxBytesPerTrigger=batch_bytes(spark)
+        )
         return reader.parquet(self.folder.path).drop(BATCH)
 
     def discard_before(self, batch_no: int) -> None:

@@ -40,7 +40,8 @@ class StoredFetches:
         backlog = head.backlog(cursor, chosen)
         if backlog <= 0:
             return []
-        if backlog > self._size or self._table.first_unread(head, cursor, chosen) < head.rewritten_at:
+        may_be_deleted = self._table.first_unread(head, cursor, chosen) < head.rewritten_at
+        if backlog > self._size or may_be_deleted:
             return page_ends(self._table.read(cursor, chosen), self._size, PAGES_PER_PLAN)
         own = {code: last for code, last in head.end.items() if chosen is None or code in chosen}
         return [{code: last for code, last in own.items() if last > cursor.get(code, BEGINNING)}]
@@ -105,7 +106,8 @@ class ExportedFetches:
         return page_ends(unread, self._size, PAGES_PER_PLAN)
 
     def _deal(self, borders: list[Cursor]) -> None:
-        backlog = scan_range(self._table.read(), borders[0], borders[-1]).select(*self._schema.names)
+        records = self._table.read().select(*self._schema.names)
+        backlog = scan_range(records, borders[0], borders[-1])
         numbered = _with_fetch_number(backlog, borders[:-1]).hint("rebalance", "_fetch")
         target = self._checkpoint / f"backlog-{len(self._checkpoint.names('backlog-')):06d}"
         with self._checkpoint.draft() as draft:

@@ -82,8 +82,8 @@ class FollowUpJoin:
             ahead, behind = self._days_in_reach(rows)
             earlier_events = narrowed(self._events.read_days(ahead, batch_no), causes, [KEY])
             earlier_causes = narrowed(self._causes.read_days(behind, batch_no), arrived, [KEY])
-            all_events = events.unionByName(earlier_events).groupBy(KEY, "at")
-            found = follow_ups(causes, all_events.agg(F.sum("events").alias("events")), self._within)
+            moments = events.unionByName(earlier_events).groupBy(KEY, "at")
+            found = follow_ups(causes, moments.agg(F.sum("events").alias("events")), self._within)
             if batch_no:
                 corrections = follow_ups(earlier_causes, events, self._within)
                 found = found.unionByName(corrections.where("events > 0"))

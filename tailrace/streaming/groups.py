@@ -1,4 +1,4 @@
-"""Several readers that share a table's partitions, and can be dealt anew when their number changes."""
+"""Readers that share a table's partitions, which can be dealt anew when their number changes."""
 
 from __future__ import annotations
 

@@ -49,7 +49,8 @@ class TimeOrder:
         patience: timedelta,
         checkpoint: Folder,
     ):
-        columns = StructType(list(source.columns)).add("source_offset", "long").add("route", "string")
+        added = StructType.fromDDL("source_offset bigint, route string")
+        columns = StructType([*source.columns, *added])
         structure = Structure(columns, KEY, source.partition_count)
         self.ordered = store.declare(table_name, structure)
         self.aside = store.declare(f"{table_name}_aside", structure)
@@ -100,8 +101,10 @@ class TimeOrder:
         )
         arrived = window.running(records, _latest=highest(moment).before())
         routed = arrived.withColumn("route", route).drop("_latest").unionByName(waiting)
-        return routed.withColumn("_waits", (F.col("route") == ORDERED) & (moment >= now - self._patience))
+        waits = (F.col("route") == ORDERED) & (moment >= now - self._patience)
+        return routed.withColumn("_waits", waits)
 
     def _append(self, table: Table, records: DataFrame, writer: str, batch_no: int) -> None:
-        rows, order = records.withColumnRenamed(OFFSET, "source_offset"), [self._time, "source_offset"]
+        rows = records.withColumnRenamed(OFFSET, "source_offset")
+        order = [self._time, "source_offset"]
         insert(table, rows, order_by=order, writer=writer, batch_no=batch_no, keep_placement=True)

@@ -163,7 +163,8 @@ class DayArchive:
         """Add one numbered batch to the days that do not have it yet."""
         with self._folder.draft() as draft:
             dated = records.withColumn("folder_day", folder_day(F.col(self._time)))
-            dated.hint("rebalance", "folder_day").write.partitionBy("folder_day").parquet(draft.path)
+            by_day = dated.hint("rebalance", "folder_day")
+            by_day.write.partitionBy("folder_day").parquet(draft.path)
             for name in draft.names("folder_day="):
                 draft.publish_part(name, self._folder / name / f"{BATCH}={batch_no}")
 

@@ -35,7 +35,8 @@ class KeyedState(ResultTable):
         """The rows that merging `records` would take away from the result and add to it."""
         summary = self.summarise(records)
         old = narrowed(self.read_stored(), summary, self.KEYS)
-        before, after = (self.finish(self.combine(rows)) for rows in (old, old.unionByName(summary)))
+        before = self.finish(self.combine(old))
+        after = self.finish(self.combine(old.unionByName(summary)))
         signed = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
         return signed.groupBy(*after.columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
@@ -52,7 +53,9 @@ class SignedTotals(ResultTable):
         self._group = StructType.fromDDL(group).names
 
     def summarise(self, records: DataFrame) -> DataFrame:
-        measures = (f"if({SIGN} > 0, {m}, -{m}) AS {m}" for m in ("readings", "amounts", "amount_total"))
+        measures = (
+            f"if({SIGN} > 0, {m}, -{m}) AS {m}" for m in ("readings", "amounts", "amount_total")
+        )
         return records.selectExpr(*self._group, f"{SIGN} AS devices", *measures)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ class CurrentReadings:
     """Keeps the latest arrival of each device's reading, and a feed of the `changes` to these."""
 
     COLUMNS = ("device_id", "reading_id", "arrived_at", "arrival_id", "taken_at", "amount")
-    _CHANGE = f"device_id bigint, reading_id bigint, on_day date, amount decimal(18,4), {SIGN} bigint"
+    _CHANGE = f"device_id long, reading_id long, on_day date, amount decimal(18,4), {SIGN} long"
 
     def __init__(self, folder: Folder, source: StructType):
         self._rows = _LatestArrivals(folder / "rows", source)
@@ -152,7 +155,8 @@ class _LatestArrivals(KeyedState):
     KEYS = ("device_id", "reading_id")
 
     def summarise(self, records: DataFrame) -> DataFrame:
-        arrival = F.struct("arrived_at", "arrival_id", F.to_date("taken_at").alias("on_day"), "amount")
+        on_day = F.to_date("taken_at").alias("on_day")
+        arrival = F.struct("arrived_at", "arrival_id", on_day, "amount")
         return records.select(*self.KEYS, arrival.alias("arrival"))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -181,4 +185,5 @@ class _DeviceDays(KeyedState):
 
 
 def _sums() -> list[Column]:
-    return [*(F.sum(name).alias(name) for name in ("readings", "amounts")), amount_total("amount_total")]
+    counts = (F.sum(name).alias(name) for name in ("readings", "amounts"))
+    return [*counts, amount_total("amount_total")]

@@ -234,7 +234,8 @@ def detect_load_anomalies(rows, tables):
     for (_, hour), count in counts.items():
         totals[hour] += count
     week, flagged = timedelta(weeks=1), {row.hour_start for row in scored}
-    for hour in [hour + week for hour in totals if min(totals[hour], totals[hour + 2 * week]) > 100]:
+    busy = [hour + week for hour in totals if min(totals[hour], totals[hour + 2 * week]) > 100]
+    for hour in busy:
         assert totals[hour] > 10 or hour in flagged
     partitions = len({code for code, _ in counts})
     assert sum(totals[row.hour_start] > 0 for row in scored) <= 0.02 * partitions * 28 * 24

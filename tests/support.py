@@ -116,7 +116,9 @@ def rows_scanned(spark: SparkSession, column: str) -> Iterator[list[int]]:
             if node.name().startswith("Scan parquet") and f"{column}#" in node.desc():
                 for metric in as_java(node.metrics()):
                     if metric.name() == "number of output rows":
-                        counts.append(int(measured.get(metric.accumulatorId(), "0").replace(",", "")))
+                        counts.append(
+                            int(measured.get(metric.accumulatorId(), "0").replace(",", ""))
+                        )
 
 
 def wait_for(condition: Callable[[], object], seconds: float = 60) -> None:

@@ -156,7 +156,9 @@ def test_a_stream_in_steps_restarts_from_its_checkpoint_alone(spark, awkward_dir
 
 
 @pytest.mark.parametrize("files", [2, 5])
-def test_a_backlog_is_taken_in_bounded_batches_that_are_read_once(spark, notes, sink, folder, files):
+def test_a_backlog_is_taken_in_bounded_batches_that_are_read_once(
+    spark, notes, sink, folder, files
+):
     rows = note_rows(spark, range(10 * files)).coalesce(1)
     rows.write.option("maxRecordsPerFile", 10).parquet(f"{folder}/data/backlog.parquet")
     frugal = with_settings(spark, {BATCH_BYTES_SETTING: "1"})
