@@ -293,11 +293,10 @@ def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
     tiled = placed.where("rim_blocks > 0").selectExpr(
         "region", "id", "copies", "home", "text", f"{block} AS block", f"explode({partners}) AS other"
     )
-    tiled = tiled.withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
+    # As one column, a tile is not kept in the task to which the join has dealt its whole region.
+    tile = F.struct("region", F.least("block", "other"), F.greatest("block", "other"))
     compared = map_groups(
-        tiled.groupBy("region", "low", "high"),
+        tiled.withColumn("tile", tile).groupBy("tile"),
         lambda tile: _compare(tile, similarity),
         "id long, links long, peer long",
     )
