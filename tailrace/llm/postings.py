@@ -3,7 +3,8 @@
 Joining holders with each other would form all pairs of a common key. Here a posting only learns
 of the first holder, so the work is linear. Postings are shuffled twice, by key and back by holder,
 packed into one row per bucket because a Spark row per posting would double their size. The number
-of buckets follows the input, which keeps each within a task's memory.
+of buckets follows the input, which keeps each within a task's memory. Where they are too many for
+rows to fill up, postings are dealt to ranges of buckets first.
 
 The most frequent keys are found beforehand. Their postings are dealt by holder instead of by key,
 and their first holders are broadcast.
@@ -12,7 +13,9 @@ and their first holders are broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,9 +25,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import Lookup, bounds_of, changes, runs, scramble
-from tailrace.llm.tasks import Columns, map_groups, map_pieces, share, task_count
+from tailrace.llm.tasks import PIECE_BYTES, Columns, map_groups, map_pieces, share, task_count
 
 BUCKET_POSTINGS = 1_000_000
+FAN_OUT = 16_384
 MAX_HOT_KEYS = 100_000
 HOT_IN_PIECE = 8
 
@@ -63,46 +67,44 @@ def summarise_shared(
     summarise: Callable[[Shared], Columns],
     schema: str,
     n_postings: int,
-    bulk: str = "text",
 ) -> DataFrame:
     """Post the keys of `rows`, and summarise for each holder those that others have too.
 
     Args:
-        post: Lists the postings of a piece of `rows`.
+        post: Lists the postings of a piece of `rows`, which is bounded by its column `text`.
         summarise: Gets all shared postings of some holders, and returns rows of `schema`. The
             first posting of a key is the one with the least holder and place.
         n_postings: About how many postings there are.
-        bulk: The column whose bytes bound a piece.
     """
     buckets = max(math.ceil(n_postings / BUCKET_POSTINGS), task_count(rows))
-    hot = share(rows.sparkSession, _hot_keys(rows, post, bulk))
+    # The larger the input, the less a key that overfills a bucket stands out in a single piece.
+    crowd = max(2, min(HOT_IN_PIECE, PIECE_BYTES // (32 * buckets)))
+    hot = share(rows.sparkSession, _hot_keys(rows, post, crowd))
 
-    def deal(piece: pa.RecordBatch) -> Columns:
-        postings = post(piece)
-        is_hot = hot.value.keys.find(postings.key) >= 0
-        return _pack(postings, np.where(is_hot, postings.holder, postings.key), buckets)
+    def key_unless_hot(key: np.ndarray, holder: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return np.where(hot.value.keys.find(key) >= 0, holder, key)
+
+    by_key = _Exchange(buckets, len(Postings._fields), key_unless_hot)
+    by_holder = _Exchange(buckets, len(Shared._fields), lambda holder, *_: holder)
 
     def answer(bucket: pa.Table) -> Columns:
-        shared = _shared(Postings(*_unpack(bucket, len(Postings._fields))), hot.value)
+        shared = _shared(Postings(*by_key.unpack(bucket)), hot.value)
         order = np.lexsort((shared.place, shared.first_holder, shared.holder))
-        return _pack([column[order] for column in shared], shared.holder[order], buckets)
+        return by_holder.pack([column[order] for column in shared])
 
-    answers = map_groups(_by_bucket(map_pieces(rows, deal, _PACKED, bulk)), answer, _PACKED)
-    return map_groups(
-        _by_bucket(answers),
-        lambda bucket: summarise(Shared(*_unpack(bucket, len(Shared._fields)))),
-        schema,
-    )
+    posted = map_pieces(rows, lambda piece: by_key.pack(post(piece)), _PACKED)
+    answers = by_holder.gather(map_groups(by_key.gather(posted), answer, _PACKED))
+    return map_groups(answers, lambda bucket: summarise(Shared(*by_holder.unpack(bucket))), schema)
 
 
-def _hot_keys(rows: DataFrame, post: Callable[[pa.RecordBatch], Postings], bulk: str) -> _HotKeys:
-    """The keys that crowd single pieces the most. Which keys these are changes no result."""
+def _hot_keys(rows: DataFrame, post: Callable[[pa.RecordBatch], Postings], crowd: int) -> _HotKeys:
+    """The keys that most often occur `crowd` times in a piece. Their choice changes no result."""
 
     def crowded(piece: pa.RecordBatch) -> Columns:
         keys, counts = np.unique(post(piece).key, return_counts=True)
-        return {"key": keys[counts >= HOT_IN_PIECE], "n": counts[counts >= HOT_IN_PIECE]}
+        return {"key": keys[counts >= crowd], "n": counts[counts >= crowd]}
 
-    counts = map_pieces(rows, crowded, "key long, n long", bulk).groupBy("key").sum("n")
+    counts = map_pieces(rows, crowded, "key long, n long").groupBy("key").sum("n")
     top = counts.orderBy(F.desc("sum(n)"), "key").limit(MAX_HOT_KEYS).toArrow()
     keys = Lookup(np.sort(top["key"].to_numpy()))
     if not len(top):
@@ -118,7 +120,7 @@ def _hot_keys(rows: DataFrame, post: Callable[[pa.RecordBatch], Postings], bulk:
             "last_holder": ordered.holder[last],
         }
 
-    found = map_pieces(rows, ends, "key long, holder long, place long, last_holder long", bulk)
+    found = map_pieces(rows, ends, "key long, holder long, place long, last_holder long")
     found = found.groupBy("key").agg(
         F.min(F.struct("holder", "place")).alias("first"), F.max("last_holder").alias("last_holder")
     )
@@ -152,39 +154,65 @@ def _by_key(postings: Postings) -> tuple[Postings, np.ndarray, np.ndarray]:
     return ordered, *runs(changes(ordered.key))
 
 
-def _pack(columns: Postings | list[np.ndarray], by: np.ndarray, buckets: int) -> Columns:
-    """One row per bucket: the width of each column in bytes, and then its bytes.
+@dataclass(frozen=True)
+class _Exchange:
+    """A shuffle of parallel 64-bit arrays into buckets, by the values that `route` picks."""
+
+    buckets: int
+    n_columns: int
+    route: Callable[..., np.ndarray]
+
+    @property
+    def spans(self) -> list[int]:
+        """How many buckets share a row in each step of the shuffle; in the last step, one."""
+        spans = [1]
+        while spans[-1] * FAN_OUT < self.buckets:
+            spans.append(spans[-1] * FAN_OUT)
+        return spans[::-1]
+
+    def pack(self, columns: Sequence[np.ndarray], step: int = 0) -> Columns:
+        """Rows that hold the width of each column in bytes, and then its bytes.
+
+        Bytes of equal significance lie together, so that neighbouring ids compress well.
+        """
+        bucket = scramble(self.route(*columns).view(np.uint64)) % self.buckets // self.spans[step]
+        order = np.argsort(bucket.astype(np.min_scalar_type(self.buckets)), kind="stable")
+        first, _ = runs(changes(bucket[order]))
+        highest = (column.view(np.uint64).max(initial=0) for column in columns)
+        widths = [np.min_scalar_type(value).itemsize for value in highest]
+        planes = np.empty((sum(widths), len(order)), np.uint8)
+        for column, (start, end) in zip(columns, pairwise(bounds_of(widths)), strict=True):
+            planes[start:end] = column[order].view(np.uint8).reshape(-1, 8).T[: end - start]
+        parts = (planes[:, start:end] for start, end in pairwise([*first, len(order)]))
+        return {
+            "bucket": bucket[order[first]].astype(np.int32),
+            "packed": [bytes(widths) + part.tobytes() for part in parts],
+        }
 
-    Bytes of equal significance lie together, so that neighbouring ids compress well.
-    """
-    bucket = (scramble(by.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    first, _ = runs(changes(bucket[order]))
-    widths = [np.min_scalar_type(each.view(np.uint64).max(initial=0)).itemsize for each in columns]
-    planes = np.empty((sum(widths), len(order)), np.uint8)
-    for column, (start, end) in zip(columns, pairwise(bounds_of(widths)), strict=True):
-        planes[start:end] = column[order].view(np.uint8).reshape(-1, 8).T[: end - start]
-    parts = (planes[:, start:end] for start, end in pairwise([*first, len(order)]))
-    return {
-        "bucket": bucket[order[first]].astype(np.int32),
-        "packed": [bytes(widths) + part.tobytes() for part in parts],
-    }
-
-
-def _unpack(bucket: pa.Table, n_columns: int) -> list[np.ndarray]:
-    parts = [np.frombuffer(packed.as_buffer(), np.uint8) for packed in bucket["packed"]]
-    widths = [part[:n_columns].tolist() for part in parts]
-    parts = [
-        part[n_columns:].reshape(sum(own), -1) for part, own in zip(parts, widths, strict=True)
-    ]
-    bounds = bounds_of([planes.shape[1] for planes in parts]).tolist()
-    columns = np.zeros((n_columns, bounds[-1], 8), np.uint8)
-    for planes, own, (start, end) in zip(parts, widths, pairwise(bounds), strict=True):
-        for column, width in zip(columns, own, strict=True):
-            column[start:end, :width], planes = planes[:width].T, planes[width:]
-    return list(columns.view(np.int64)[:, :, 0])
-
-
-def _by_bucket(packed: DataFrame) -> GroupedData:
-    """Packed rows are much work for their size, so Spark must not merge their partitions."""
-    return packed.repartition(task_count(packed), "bucket").groupBy("bucket")
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        """The arrays of all these rows, end to end."""
+        packed = [np.frombuffer(row.as_buffer(), np.uint8) for row in rows["packed"]]
+        widths = [row[: self.n_columns].tolist() for row in packed]
+        parts = [
+            row[self.n_columns :].reshape(sum(own), -1)
+            for row, own in zip(packed, widths, strict=True)
+        ]
+        bounds = bounds_of([planes.shape[1] for planes in parts]).tolist()
+        columns = np.zeros((self.n_columns, bounds[-1], 8), np.uint8)
+        for planes, own, (start, end) in zip(parts, widths, pairwise(bounds), strict=True):
+            for column, width in zip(columns, own, strict=True):
+                column[start:end, :width], planes = planes[:width].T, planes[width:]
+        return list(columns.view(np.int64)[:, :, 0])
+
+    def gather(self, packed: DataFrame) -> GroupedData:
+        """Bring each bucket together, in partitions that Spark does not merge."""
+        tasks = task_count(packed)
+        for step, span in enumerate(self.spans[:-1], start=1):
+            lane = F.spark_partition_id() % math.ceil(tasks * span / self.buckets)
+            dealt = packed.withColumn("lane", lane).repartition(tasks, "bucket", "lane")
+            refine = partial(self._repack, step)
+            packed = map_pieces(dealt.sortWithinPartitions("bucket"), refine, _PACKED, "packed")
+        return packed.repartition(tasks, "bucket").groupBy("bucket")
+
+    def _repack(self, step: int, rows: pa.RecordBatch) -> Columns:
+        return self.pack(self.unpack(rows), step)
