@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,12 +59,14 @@ def page_ends(records: DataFrame, page_size: int, max_pages: int) -> list[Cursor
     blocks = _counted_blocks(records).where(
         (first_page < max_pages) & (fills_page | F.col("is_last"))
     )
-    borders = blocks.toArrow()
-    if all(b["is_last"] and b["earlier"] + b["records"] <= page_size for b in borders.to_pylist()):
-        only_page = {block[PARTITION]: block["highest"] for block in borders.to_pylist()}
-        return [only_page] if only_page else []
+    spark = records.sparkSession
+    borders = [block.asDict() for block in blocks.take(broadcast_rows(spark) + 1)]
+    if len(borders) <= broadcast_rows(spark):
+        if all(b["is_last"] and b["earlier"] + b["records"] <= page_size for b in borders):
+            only_page = {block[PARTITION]: block["highest"] for block in borders}
+            return [only_page] if only_page else []
+        blocks = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(borders), blocks.schema))
 
-    blocks = F.broadcast(records.sparkSession.createDataFrame(borders))
     inside = records.withColumn(BLOCK, offset_block()).join(blocks, [PARTITION, BLOCK])
     bitmaps = offset_bitmaps(inside, [PARTITION, "earlier", "records", "is_last"])
     parts = _page_parts(bitmaps, page_size, max_pages).where("ends_page")

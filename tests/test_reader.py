@@ -334,6 +334,15 @@ def test_a_plain_stream_fails_rather_than_lose_discarded_records(store, notes, a
     assert elsewhere.seqs() == [2, 12]
 
 
+def test_a_plain_stream_also_misses_no_discarded_rewrite_silently(store, notes, append, folder):
+    append(range(10))
+    trim(notes, {0: 0})
+    opened = tail(store, "notes")
+    notes.discard(trim(notes, {0: 1}).replaced)
+    with pytest.raises(StreamingQueryException, match="were discarded"):
+        drain(opened, Recorder(), folder / "stream")
+
+
 def test_a_stream_of_chosen_partitions_starts_after_a_rewrite(store, notes, append, folder):
     append(range(10))
     trim(notes, {1: 1})
