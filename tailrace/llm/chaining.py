@@ -59,6 +59,21 @@ class FenwickMax:
         return found
 
 
+def covering(matches: Sequence[Match]) -> list[Match]:
+    """Leave out the matches whose words in the document are covered by their neighbours.
+
+    In periodic text, every word begins a match with the same place in the source.
+    """
+    kept: list[Match] = []
+    for match in sorted(matches, key=lambda match: (match.x, -match.length)):
+        if kept and match.x_end <= kept[-1].x_end:
+            continue
+        if len(kept) > 1 and match.x <= kept[-2].x_end:
+            kept.pop()
+        kept.append(match)
+    return kept
+
+
 def chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
     """Deal the matches into collinear chains, the best first (Abouelhoda and Ohlebusch, 2005).
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import Ragged, bounds_of, changes, covered, runs
-from tailrace.llm.chaining import Aligner, Match, chains
+from tailrace.llm.chaining import Aligner, Match, chains, covering
 from tailrace.llm.frames import identified_texts, spare_name, with_fields
 from tailrace.llm.postings import Postings, Shared, summarise_shared
 from tailrace.llm.tasks import Columns, as_bytes, map_pieces, text_function
@@ -211,7 +211,8 @@ def _chains(shared: Shared, seed_words: int, repeats: Repeats) -> dict[int, list
     matches = np.column_stack([x, y, length])
     found: dict[int, list[tuple]] = {}
     for start, end in np.column_stack([first, last + 1])[span >= repeats.min_chain_words].tolist():
-        for chain in chains([Match(*row) for row in matches[start:end].tolist()], repeats.gap_cost):
+        own = covering([Match(*row) for row in matches[start:end].tolist()])
+        for chain in chains(own, repeats.gap_cost):
             if chain[-1].x_end - chain[0].x >= repeats.min_chain_words:
                 xs, ys, _ = zip(*chain, strict=True)
                 described = (int(source[start]), xs, ys, chain[-1].x_end, chain[-1].y_end)
