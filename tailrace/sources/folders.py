@@ -29,15 +29,17 @@ from tailrace.session import work_path
 class Folder:
     """A path on any file system that Spark's Hadoop configuration can reach."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, within: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Looking up the file system takes several calls into the JVM, so subfolders share it.
+        self._within = path if isinstance(path, Folder) else within
 
     def __str__(self) -> str:
         return self.path
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     @property
     def parent(self) -> Folder:
@@ -133,10 +135,16 @@ class Folder:
 
     @cached_property
     def _location(self) -> JavaObject:
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
+
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        return self._within._path_class if self._within else self._java("org.apache.hadoop.fs.Path")
 
     @cached_property
     def _file_system(self) -> JavaObject:
+        if self._within:
+            return self._within._file_system
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _java(self, class_name: str) -> JavaClass:
@@ -150,7 +158,7 @@ class Draft(Folder):
     """
 
     def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent}/_drafts/{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent}/_drafts/{uuid.uuid4().hex}", parent)
         self._published: Folder | None = None
 
     def __enter__(self) -> Self:
