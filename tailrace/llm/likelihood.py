@@ -89,7 +89,7 @@ def score_likelihood(
     - `n_tokens`, and `n_known`: those of them that the counted corpus has.
     - `base_score`: the log10 probability of the tokens under the add-one smoothed counts.
     - `score`: the log10 probability of the text, summed over all segmentations into pieces.
-    - `perplexity`: per token, from `score`.
+    - `score_per_token`, by which texts of different lengths compare.
 
     A null or empty text is just the end. Texts and words of any length are scored whole. Ids may
     be null or repeated, other columns are ignored, and no rows give no rows. `broadcast_words` only
@@ -125,7 +125,7 @@ def score_likelihood(
         (F.col("n_known") + F.col("rare_known") + int(counts.n_texts > 0)).alias("n_known"),
         (log_counts - n_tokens * log_total).alias("base_score"),
         score.alias("score"),
-        F.pow(10, -score / n_tokens).alias("perplexity"),
+        (score / n_tokens).alias("score_per_token"),
     )
 
 

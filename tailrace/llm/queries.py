@@ -100,7 +100,7 @@ def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
-        "perplexity",
+        "score_per_token",
     )
 
 
