@@ -145,7 +145,7 @@ class ItemIndex:
         self._fingerprints = HammingIndex(_signs(np.array(tallies)), groups, matching.radius)
 
     def search(self, words: Ragged) -> Iterator[Hit]:
-        """Every window of these texts that is within the radius of an item and similar to it."""
+        """The windows of these texts that are within the radius of an item and similar to it."""
         hashed = shingles(words, self._length)
         numbers = self._known.find(hashed.values)
         known = np.flatnonzero(numbers >= 0)
@@ -163,12 +163,16 @@ class ItemIndex:
             _votes(hashed.values[part], weights), axis=0, include_initial=True
         )
         weight, known_weight = bounds_of(weights), bounds_of(weights * (numbers >= 0))
+        contents = np.cumulative_sum(hashed.values[part], include_initial=True).view(np.int64)
         for group, size in enumerate(self._sizes.tolist()):
             first = np.arange(min(len(part) - size + 1, _WINDOWS_AT_ONCE))
             last, end = first + size - 1, first + size
             unbroken = (texts[first] == texts[last]) & (places[last] - places[first] == size - 1)
             ceiling = (known_weight[end] - known_weight[first]) / (weight[end] - weight[first])
             first = first[unbroken & (ceiling >= self._threshold)]
+            # Periodic text has many windows with the same shingles, of which the first will do.
+            content = contents[first + size] - contents[first] + texts[first]
+            first = np.sort(first[np.unique(content, return_index=True)[1]])
             fingerprints = _signs(tallies[first + size] - tallies[first])
             for window, item, distance in self._fingerprints.near(fingerprints, group):
                 at = first[window]

@@ -92,6 +92,12 @@ def test_the_template_that_all_items_share_is_no_leak(small):
     assert values(found.selectExpr("leaks.item_id AS ids"), "ids") == [[], [7]]
 
 
+def test_a_periodic_item_in_a_long_periodic_text(small):
+    docs = documents(small, [(1, "oh " + "la " * 300_000), (2, "la " * 20), (3, "la " * 30)])
+    found = find_leaks(docs, benchmark(small, [(7, "la " * 30)])).collect()
+    assert [row.leaks for row in found] == [[(7, 1, 30, 0, 1.0)], [], [(7, 0, 30, 0, 1.0)]]
+
+
 def test_an_empty_benchmark_contaminates_nothing(small):
     docs = documents(small, [(1, "a b c d e")])
     assert drop_contaminated(docs, benchmark(small, [])).count() == 1
