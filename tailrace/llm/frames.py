@@ -9,6 +9,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailrace.plans.skew import sparse_join
+from tailrace.sources.folders import work_folder
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -44,16 +47,19 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Of rows that share an id, keep one that has the greatest text. Rows without an id stay.
 
-    The ids alone are checked first, so that a table with unique ids is not shuffled.
+    The ids alone are counted first, so that only the rows of repeated ids are shuffled.
     """
-    named = docs.where(F.col(id_column).isNotNull())
-    sizes = named.groupBy(F.col(id_column).alias("id")).count()
-    if sizes.where(F.col("count") > 1).isEmpty():
+    key, size, row = (spare_name(docs, stem) for stem in ("key", "size", "row"))
+    keyed = docs.withColumn(key, F.col(id_column))
+    repeated = keyed.groupBy(key).agg(F.count(key).alias(size)).where(F.col(size) > 1)
+    if repeated.isEmpty():
         return docs
-    name = spare_name(docs, "row")
+    marked = sparse_join(keyed, work_folder(docs.sparkSession, "ids").save(repeated), [key])
+    is_single = F.col(size).isNull()
+    single, several = (marked.where(part).drop(key, size) for part in (is_single, ~is_single))
     greatest = F.max_by(F.struct("*"), F.struct(text_column, F.to_json(F.struct("*"))))
-    chosen = named.groupBy(id_column).agg(greatest.alias(name)).select(f"{name}.*")
-    return chosen.union(docs.where(F.col(id_column).isNull()))
+    chosen = several.groupBy(id_column).agg(greatest.alias(row)).select(f"{row}.*")
+    return single.union(chosen)
 
 
 def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -67,7 +73,7 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 def lowest_per_class(rows: DataFrame, label: str, order: str, limit: int) -> DataFrame:
     """The `limit` rows of each `label` with the lowest `order`, a hash that is distinct in it.
 
-    Each class is first thinned to a range of hashes that holds little more than `limit` rows, so
+    Each class is first thinned to a range of hashes that holds at most about twice `limit` rows, so
     that no task ranks a large class. `rows` is read twice.
     """
     magnitude = F.ceil(F.log2(F.col(order).cast("double") + 2.0**63 + 1))

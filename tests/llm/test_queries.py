@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 
 import pyarrow.parquet as pq
 import pytest
@@ -139,3 +141,16 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(small, fo
     assert bag(docs.select("doc_id", "text", "n_chars")) == bag(kept)
     copies = bag(mix(small, with_clashes(docs), str(tmp_path)).select("doc_id"))
     assert len(copies) == len(kept) and copies[4,] == max(copies.values()) == 2
+
+
+def test_the_example_in_the_readme_runs(small):
+    own, item = text(words(1, 20)), text(words(2, 20))
+    texts = [own, own, "Licensed under CC BY-NC", f"Answer: {item}"]
+    names = {
+        "docs": frame(small, [(n, own, "en", "web", 0) for n, own in enumerate(texts)], DOCUMENTS),
+        "benchmark": frame(small, [(0, item)], "item_id bigint, text string"),
+        "weights": frame(small, [("web", 1)], "source string, weight int"),
+    }
+    readme = (resources.files("tailrace.llm") / "README.md").read_text(encoding="utf-8")
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    assert bag(names["mixed"].select("doc_id", "copy")) == bag([(0, 1)])
