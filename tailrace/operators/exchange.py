@@ -67,7 +67,8 @@ class Inboxes(Feed):
     def _store(self, rows: DataFrame, draft: Draft) -> None:
         """An inbox is one sorted file, or if it is hot, one for each run of its order."""
         addressed = rows.withColumn("consumer", key_bucket(self._consumers, "consumer"))
-        in_order = in_runs(addressed, find_groups(addressed, ["consumer"]), [OFFSET, PARTITION])
+        order = [name for name in (OFFSET, PARTITION) if name in rows.columns]
+        in_order = in_runs(addressed, find_groups(addressed, ["consumer"]), order)
         in_order.write.partitionBy("consumer").parquet(draft.path)
 
 

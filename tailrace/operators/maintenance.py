@@ -48,8 +48,8 @@ def trim(table: Table, safe: SavedCursor) -> Rewrite:
     """Delete the records at or below `safe`. No record is shuffled, nor a deleted one copied."""
     snapshot = table.snapshot()
     records, passed = snapshot.read_segments(), between({}, safe)
-    survey = _Survey(table, snapshot, records, passed, passed.cast("long"))
-    return survey.replace(survey.affected_records().where(~passed))
+    extent = _Extent(table, snapshot, records, passed, passed.cast("long"))
+    return extent.replace(extent.affected_records().where(~passed))
 
 
 def erase(table: Table, keys: DataFrame) -> Rewrite:
@@ -87,16 +87,16 @@ def compact_files(table: Table, rows_per_file: int) -> Rewrite:
     )
     judged = files.withColumn("fault", F.when(~is_sound, F.col("first_offset")))
     judged = judged.withColumn("is_loose", F.col("last_offset") >= F.min("fault").over(partition))
-    survey = _Survey(table, snapshot, judged, F.col("is_loose"), F.lit(0))
+    extent = _Extent(table, snapshot, judged, F.col("is_loose"), F.lit(0))
 
-    loose = survey.affected_records()
+    loose = extent.affected_records()
     blocks = F.least(F.count("*"), F.max(offset_block()) - F.min(offset_block()) + 1)
     sizes = loose.groupBy(PARTITION).agg(F.count("*"), blocks).collect()
     full_files = per_partition({code: count // rows_per_file for code, count, _ in sizes}, 0)
     filed = with_page_no(loose, rows_per_file, "_file", sum(blocks for *_, blocks in sizes))
     kind = F.when(F.col("_file") < full_files, PACKED).otherwise(REWRITE)
     by_file = filed.withColumn("_kind", kind).repartition(PARTITION, "_file")
-    return survey.replace(by_file, rows_per_file)
+    return extent.replace(by_file, rows_per_file)
 
 
 def describe_files(table: Table, *measures: Column) -> DataFrame:
@@ -133,13 +133,13 @@ def _delete(table: Table, snapshot: Snapshot, doomed: DataFrame) -> Rewrite:
         sizes = sizes.unionByName(
             snapshot.read_segments().select(*SEGMENT), allowMissingColumns=True
         )
-        survey = _Survey(table, snapshot, sizes, F.col("size") > 0, F.col("size"))
-        affected = snapshot.read_segments().where(in_segments(survey.affected))
+        extent = _Extent(table, snapshot, sizes, F.col("size") > 0, F.col("size"))
+        affected = snapshot.read_segments().where(in_segments(extent.affected))
         survivors = without_offsets(affected, bitmaps, SEGMENT, bitmaps.count())
-        return survey.replace(survivors.withColumn("_kind", F.lit(REWRITE)))
+        return extent.replace(survivors.withColumn("_kind", F.lit(REWRITE)))
 
 
-class _Survey:
+class _Extent:
     """Per kind and partition: the commits that hold records, and those that a rewrite affects.
 
     `rows` has the `SEGMENT` columns, and at least one row for every segment of the snapshot.

@@ -155,6 +155,24 @@ def test_narrowing_never_sheds_a_match(spark, words, most_kept):
     assert kept.total() <= most_kept
 
 
+@pytest.mark.parametrize("words", [1, 1_000])
+def test_a_sparse_join_is_a_left_join_however_full_its_filter(spark, words):
+    session = with_settings(spark, {BROADCAST_SETTING: str(words)})
+    rows = session.range(-1, 900).selectExpr("nullif(id, -1) % 450 AS id")
+    lookup = session.range(0, 600, 3).selectExpr("id", "-id AS found")
+    assert bag(skew.sparse_join(rows, lookup, ["id"])) == bag(rows.join(lookup, "id", "left"))
+
+
+def test_by_key_puts_each_key_in_stored_order(spark):
+    records = spark.range(300).selectExpr(
+        "string(id % 7) AS record_key", "0 AS partition_code", "id * 37 % 300 AS record_offset"
+    )
+    last = {}
+    for key, _, offset in by_key(records, tasks=3).collect():
+        assert last.get(key, -1) < offset
+        last[key] = offset
+
+
 def test_by_key_gives_each_key_one_task(spark):
     records = by_key(lopsided(spark, record_key="string(g)"), tasks=5)
     homes = records.select("record_key", F.spark_partition_id()).distinct().collect()
