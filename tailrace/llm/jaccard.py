@@ -87,8 +87,8 @@ def jaccard_components(
     that link with this one directly, exact copies included.
 
     Ids are integers. Rows without one are left out, and rows that share one are a single document
-    with the greatest of their texts. A null or wordless text has no shingles and links with nothing.
-    Texts of any length count whole, other columns are ignored, and no rows give no rows.
+    with the greatest of their texts. A null or wordless text has no shingles and links with
+    nothing. Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     texts = identified_texts(docs, id_column, text_column)
     folder = work_folder(docs.sparkSession, "jaccard")
@@ -146,26 +146,29 @@ def _digests(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_pieces(texts, digest, "id long, size long, digest binary")
 
 
-def _join(texts: DataFrame, points: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+def _join(
+    texts: DataFrame, points: DataFrame, similarity: Similarity, scratch: Folder
+) -> DataFrame:
     """Rows of `id`, some of its `links` to other points' documents, and a `peer` it reaches."""
-    load = F.sum((F.col("size") + MEMBER_LOAD) * F.col("copies"))
-    total = points.agg(load).first()[0] or 0
-    whole = {"region": F.lit(0).cast("long"), "home": F.lit(True), "load": F.lit(total)}
-    members, holders = points.withColumns(whole), texts.withColumn("region", whole["region"])
-    n_shingles = points.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    finished = []
+    sums = points.agg(F.sum(F.col("size") * F.col("copies")), F.sum("copies"))
+    n_shingles, n_documents = sums.fillna(0).first()
+    region, load = F.lit(0).cast("long"), F.lit(n_shingles + MEMBER_LOAD * n_documents)
+    members = points.withColumns({"region": region, "home": F.lit(True), "load": load})
+    holders, finished = texts.withColumn("region", region), []
     for depth in count():
         level = scratch / f"depth-{depth}"
         distances = _pivot_distances(members, holders, n_shingles, similarity, level)
         cells = _cells(distances, similarity, level)
-        cells = (level / "texts").save(narrowed(texts, cells, ["id"]).join(cells, "id"))
+        if not depth:
+            needed = narrowed(texts, cells, ["id"]).join(cells, "id", "left_semi")
+            texts = (scratch / "texts").save(needed)
         finished.append(cells.where("NOT divisible"))
-        members = holders = cells.where("divisible")
+        members = cells.where("divisible")
         n_shingles = members.agg(F.sum("size")).first()[0]
         if not n_shingles:
             break
-        texts = members.select("id", "text").dropDuplicates(["id"])
-    return _join_regions(reduce(DataFrame.unionByName, finished), similarity)
+        holders = (level / "holders").save(narrowed(texts, members, ["id"]).join(members, "id"))
+    return _join_regions(reduce(DataFrame.unionByName, finished), texts, similarity, scratch)
 
 
 def _pivot_distances(
@@ -229,9 +232,10 @@ def _cells(distances: DataFrame, similarity: Similarity, folder: Folder) -> Data
     """The Voronoi cells with their windows, as new regions. Those without a pair are left out.
 
     If x is at home with pivot p and y is within reach of x, the triangle inequality gives
-    d(y, p) <= d(y, y's nearest pivot) + 2 * reach and d(y, p) <= the cell's radius + reach. A radius
-    stays below 1 - reach, so y is never among the unlisted members at distance 1 from p. Whoever is
-    that far from all pivots is at home in the outer cell, with neighbours at most `reach` nearer.
+    d(y, p) <= d(y, y's nearest pivot) + 2 * reach and d(y, p) <= the cell's radius + reach. A
+    radius stays below 1 - reach, so y is never among the unlisted members at distance 1 from p.
+    Whoever is that far from all pivots is at home in the outer cell, with neighbours at most
+    `reach` nearer.
     """
     reach = 1 - similarity.threshold + _SLACK
     distance, nearest = F.col("distance"), F.col("nearest.distance")
@@ -266,7 +270,9 @@ def _cells(distances: DataFrame, similarity: Similarity, folder: Folder) -> Data
     )
 
 
-def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _join_regions(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Folder
+) -> DataFrame:
     """Link each region's core as a whole, and compare all other pairs tile by tile.
 
     The rim's blocks are numbered first, then the core's. A tile pairs a block of the rim with
@@ -285,15 +291,18 @@ def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.when(core, F.col("id"))).alias("core_id"),
     )
     placed = spread_join(members, layouts, find_groups(members, ["region"]))
+    placed = (scratch / "placed").save(placed)
     within_core = placed.where(core).selectExpr(
         "id", "IF(home, core_copies - copies, 0) AS links", "core_id AS peer"
     )
     block = "IF(core, rim_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), rim_blocks))"
     partners = "sequence(0, rim_blocks + IF(core, 0, core_blocks) - 1)"
-    tiled = placed.where("rim_blocks > 0").selectExpr(
-        "region", "id", "copies", "home", "text", f"{block} AS block", f"explode({partners}) AS other"
+    tiled = (
+        placed.where("rim_blocks > 0")
+        .join(texts, "id")
+        .withColumns({"block": F.expr(block), "other": F.explode(F.expr(partners))})
+        .select("region", "id", "copies", "home", "text", "block", "other")
     )
-    # As one column, a tile is not kept in the task to which the join has dealt its whole region.
     tile = F.struct("region", F.least("block", "other"), F.greatest("block", "other"))
     compared = map_groups(
         tiled.withColumn("tile", tile).groupBy("tile"),
