@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.arrays import Lookup, Ragged
-from tailrace.llm.frames import identified_texts, lowest_per_class, with_fields
+from tailrace.llm.frames import identified_texts, with_fields
 from tailrace.llm.kneser_ney import MAX_ORDER, TOKEN_BITS, ClassModels
 from tailrace.llm.tasks import Columns, as_bytes, map_pieces, share, text_function
 from tailrace.llm.words import Words, shingles
@@ -135,8 +135,11 @@ def _sample(texts: DataFrame, marks: DataFrame, training: Training, scratch: Fol
     drawn = map_pieces(narrowed(texts, marks, ["id"]), draw, "id long, least long").join(marks, "id")
     drawn = drawn.groupBy("label", F.xxhash64("least").alias("draw")).agg(F.min("id").alias("id"))
     drawn = (scratch / "drawn").save(drawn)
-    chosen = lowest_per_class(drawn, "label", "draw", training.sample_documents)
-    chosen = (scratch / "chosen").save(chosen.select("id", "label"))
+    ordinary, toxic = (
+        drawn.where(F.col("label") == label).orderBy("draw").limit(training.sample_documents)
+        for label in (0, 1)
+    )
+    chosen = ordinary.union(toxic)
     return (scratch / "sample").save(texts.join(F.broadcast(chosen), "id").select("label", "text"))
 
 
