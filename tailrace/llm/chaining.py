@@ -152,7 +152,7 @@ class Aligner:
                 return
 
     def _joined(self, exact: list[Match]) -> list[Alignment]:
-        """Bridge each gap that either side can pay for, so that no part falls below the identity."""
+        """Bridge the gaps that each side can pay for, so that no part falls below the identity."""
         earned, spent = 1 - self._min_identity, self._min_identity
         done: list[Alignment] = []
         for run in exact:

@@ -232,7 +232,8 @@ def _leaks_of(items: DataFrame, matching: Matching, text: Column) -> Column:
 
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"item_id {id_type}, first_word long, n_words long, distance int, similarity double"
-    return text_function(search, f"leaks array<struct<{fields}>>")(text)["leaks"]
+    searcher = text_function(items.sparkSession, search, f"leaks array<struct<{fields}>>")
+    return searcher(text)["leaks"]
 
 
 def _votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:

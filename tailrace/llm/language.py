@@ -138,6 +138,7 @@ class LanguageModel:
     def _verdict(self, docs: DataFrame, text_column: str) -> Column:
         model = share(docs.sparkSession, self)
         identify = text_function(
+            docs.sparkSession,
             lambda texts: model.value._identify(texts),
             "lang_pred string, score double, phrase_bytes double",
         )

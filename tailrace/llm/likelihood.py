@@ -96,7 +96,9 @@ def score_likelihood(
     moves work between the broadcast and the join.
     """
     model = share(docs.sparkSession, (vocabulary, _frequent(counts, vocabulary, broadcast_words)))
-    scorer = text_function(lambda texts: _score_words(texts, *model.value), _PARTIAL)
+    scorer = text_function(
+        docs.sparkSession, lambda texts: _score_words(texts, *model.value), _PARTIAL
+    )
     text = F.col(text_column).cast("string")
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
     partial = docs.select(key.alias("key"), scorer(text).alias("own")).select("key", "own.*")

@@ -88,7 +88,9 @@ def find_repeated_passages(
         n_seeds = 2 * n_words // (repeats.window + 1)
         seeded = _chained(texts, _minimizer_seeds, repeats.seed_words, n_seeds, repeats)
         seeded = (scratch / "seeded").save(seeded)
-        involved = seeded.select(F.explode(F.array_append("chains.source", F.col("id"))).alias("id"))
+        involved = seeded.select(
+            F.explode(F.array_append("chains.source", F.col("id"))).alias("id")
+        )
         words = (scratch / "words").save(_word_hashes(narrowed(texts, involved, ["id"])))
         found = (folder / "seeded").save(_aligned(seeded, words, repeats))
 
@@ -124,7 +126,8 @@ def cut_passages(
     joined = sparse_join(docs.withColumn(key, F.col(id_column).cast("long")), per_document, [key])
     text = F.col(text_column).cast("string")
     own = F.when(F.col(text_hash) == F.xxhash64(text), F.col(listed))
-    cut = text_function(_cut, "rest binary, n_removed long")(F.when(own.isNotNull(), text), own)
+    cutter = text_function(docs.sparkSession, _cut, "rest binary, n_removed long")
+    cut = cutter(F.when(own.isNotNull(), text), own)
     result = F.struct(
         F.when(own.isNull(), text).otherwise(cut["rest"].cast("string")).alias(text_column),
         cut["n_removed"].alias("n_removed"),
@@ -182,7 +185,9 @@ def _chained(
     def post(piece: pa.RecordBatch) -> Postings:
         hashes, positions = seeds(piece, repeats)
         rows, places = hashes.locate(positions)
-        return Postings(hashes.values[positions].view(np.int64), piece["id"].to_numpy()[rows], places)
+        return Postings(
+            hashes.values[positions].view(np.int64), piece["id"].to_numpy()[rows], places
+        )
 
     def summarise(shared: Shared) -> Columns:
         chained, dense = _chains(shared, seed_words, repeats), _dense(shared, seed_words, repeats)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tailrace.llm.arrays import Lookup, bounds_of, changes, runs, scramble
 from tailrace.llm.tasks import PIECE_BYTES, Columns, map_groups, map_pieces, share, task_count
 
-BUCKET_POSTINGS = 1_000_000
+BUCKET_POSTINGS = 500_000
 FAN_OUT = 16_384
 MAX_HOT_KEYS = 100_000
 HOT_IN_PIECE = 8

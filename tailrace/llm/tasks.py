@@ -1,8 +1,15 @@
-"""Runs NumPy kernels in Spark tasks, on pieces of bounded size."""
+"""Runs NumPy kernels in Spark tasks, on pieces of bounded size.
+
+Allocators keep what they once needed, in the JVM and in the Python workers that Spark reuses. So
+Arrow batches are kept small, unless the session sets their size itself, and a worker hands its free
+memory back after each large piece of work.
+"""
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -17,17 +24,21 @@ from pyspark.sql.types import StructType
 
 from tailrace.llm.arrays import changes, runs
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
 
-def text_function(kernel: Callable[..., Columns], schema: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, kernel: Callable[..., Columns], schema: str
+) -> Callable[..., Column]:
     """A column function that gives a struct of `schema` for each text.
 
     `kernel` gets a list of UTF-8 texts, in which null is empty, and then any further arguments
     as Arrow arrays. It returns one array per field.
     """
+    _keep_batches_small(spark)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -36,7 +47,9 @@ def text_function(kernel: Callable[..., Columns], schema: str) -> Callable[...,
             kernel(as_bytes(columns[0][piece]), *(column[piece] for column in columns[1:]))
             for piece in _pieces(columns[0])
         )
-        return pa.concat_arrays([_batch(result, layout).to_struct_array() for result in results])
+        structs = [_batch(result, layout).to_struct_array() for result in results]
+        _release_memory()
+        return pa.concat_arrays(structs)
 
     return F.arrow_udf(apply, fields)
 
@@ -45,12 +58,14 @@ def map_pieces(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, bulk: str = "text"
 ) -> DataFrame:
     """Apply `kernel` to pieces of `rows` that hold about `PIECE_BYTES` of the column `bulk`."""
+    _keep_batches_small(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch[bulk]):
                 yield _batch(kernel(batch[piece]), layout)
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -62,7 +77,10 @@ def map_groups(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_batch(kernel(group), layout)])
+        result = _batch(kernel(group), layout)
+        if group.nbytes > PIECE_BYTES // 4:
+            _release_memory()
+        return pa.Table.from_batches([result])
 
     return groups.applyInArrow(apply, schema)
 
@@ -92,10 +110,23 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._model),)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * PIECE_BYTES))
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _pieces(bulk: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges. A row is never cut, and even an empty one counts for some bytes."""
     sizes = pc.binary_length(bulk).fill_null(0).to_numpy() + 64
-    for first, last in zip(*runs(changes(np.cumsum(sizes) // PIECE_BYTES)), strict=True):
+    count = max(round(sizes.sum() / PIECE_BYTES), 1)
+    piece = (np.cumsum(sizes) - 1) * count // max(sizes.sum(), 1)
+    for first, last in zip(*runs(changes(piece)), strict=True):
         yield slice(first, last + 1)
 
 

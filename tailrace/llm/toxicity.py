@@ -1,7 +1,7 @@
 """Scores toxicity by comparing a text's likelihood under a toxic and an ordinary language model.
 
-Both are Kneser-Ney models with shared backoff counts (see `kneser_ney`). The difference of their log
-likelihoods, per word, becomes a probability through a fitted logistic curve.
+Both are Kneser-Ney models with shared backoff counts (see `kneser_ney`). The difference of their
+log likelihoods, per word, becomes a probability through a fitted logistic curve.
 
 A toxic text differs from an ordinary one in a few words, and chance differences in all the other
 words would drown these. So only the words whose use differs significantly between the classes are
@@ -76,7 +76,8 @@ class ToxicityModel:
         length count whole, and equal texts get equal scores.
         """
         model = share(docs.sparkSession, self)
-        scorer = text_function(lambda texts: model.value._score(texts), "log_ratio double, score double")
+        fields = "log_ratio double, score double"
+        scorer = text_function(docs.sparkSession, lambda texts: model.value._score(texts), fields)
         return with_fields(docs, scorer(F.col(text_column).cast("string")))
 
     def _score(self, texts: list[bytes]) -> Columns:
@@ -84,7 +85,9 @@ class ToxicityModel:
         marked = grams.keep(grams.values != 0)
         kinds = np.append(marked.values, 0)
         ratios = np.log(self.classes.probabilities(1, kinds) / self.classes.probabilities(0, kinds))
-        total = Ragged(ratios[:-1], marked.bounds).reduce() + ratios[-1] * (grams.sizes - marked.sizes)
+        total = Ragged(ratios[:-1], marked.bounds).reduce() + ratios[-1] * (
+            grams.sizes - marked.sizes
+        )
         log_ratio = total / grams.sizes.clip(1)
         score = _logistic(self.slope * log_ratio + self.intercept) * (grams.sizes > 0)
         return {"log_ratio": log_ratio, "score": score}
@@ -132,7 +135,9 @@ def _sample(texts: DataFrame, marks: DataFrame, training: Training, scratch: Fol
         return {"id": piece["id"].filter(has_words), "least": least[has_words]}
 
     marks = (scratch / "marks").save(marks)
-    drawn = map_pieces(narrowed(texts, marks, ["id"]), draw, "id long, least long").join(marks, "id")
+    drawn = map_pieces(
+        narrowed(texts, marks, ["id"]), draw, "id long, least long"
+    ).join(marks, "id")
     drawn = drawn.groupBy("label", F.xxhash64("least").alias("draw")).agg(F.min("id").alias("id"))
     drawn = (scratch / "drawn").save(drawn)
     ordinary, toxic = (
@@ -218,7 +223,8 @@ def _forms(texts: list[bytes]) -> list[Ragged]:
     """The hashes of the words in each of the `FORMS`. A stem never hashes like a whole word."""
     words = Words.folded(texts)
     return [
-        Ragged(words.hashes(stem).values.view(np.int64) ^ (stem or 0), words.bounds) for stem in FORMS
+        Ragged(words.hashes(stem).values.view(np.int64) ^ (stem or 0), words.bounds)
+        for stem in FORMS
     ]
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from tailrace.llm import postings
 from tailrace.llm.postings import Postings, Shared, summarise_shared
-from tests.support import bag, calls_of, frame
+from tailrace.llm.tasks import BATCH_BYTES_SETTING, map_pieces
+from tests.support import bag, calls_of, frame, with_settings
 
 
 @pytest.mark.parametrize(("fan_out", "hot_keys"), [(100, 100), (3, 1)])
@@ -36,3 +37,12 @@ def test_every_shared_posting_learns_of_the_first(small, monkeypatch, fan_out, h
     )
     assert bag(found) == bag(expected)
     assert len(listed[0].holder) == min(3, hot_keys)
+
+
+@pytest.mark.parametrize("own", [{}, {BATCH_BYTES_SETTING: "99000000"}])
+def test_pieces_are_bounded_and_a_session_keeps_its_own_batch_size(spark, own):
+    session = with_settings(spark, own)
+    texts = session.range(0, 900, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    sizes = [n for (n,) in map_pieces(texts, lambda rows: {"n": [len(rows)]}, "n long").collect()]
+    assert sum(sizes) == 900 and max(sizes) < 160
+    assert session.conf.get(BATCH_BYTES_SETTING) == own.get(BATCH_BYTES_SETTING, str(4 << 20))
