@@ -7,7 +7,7 @@ along group and order, and each run counts on from the runs before it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from tailrace.functions.arithmetic import micros
-from tailrace.plans.skew import Groups
+from tailrace.plans.skew import Groups, broadcast_if_small
 from tailrace.session import broadcast_rows
 from tailrace.sources.folders import Folder
 
@@ -42,11 +42,18 @@ def numbered(rows: DataFrame, groups: Groups, order: Sequence[str], spill: Folde
     row_no = F.row_number().over(in_order).cast("long") - 1
     if not groups.hot_sizes:
         return rows.withColumn(ROW_NO, row_no)
-    hot, runs = rows.where(groups.is_hot), run_count(rows.sparkSession, sum(groups.hot_sizes))
+    spark, group = rows.sparkSession, groups.columns
+    hot, runs = rows.where(groups.is_hot), run_count(spark, sum(groups.hot_sizes))
     counted = _by_counted_cells(hot, groups, order, runs)
     if counted is None:
-        counted = _by_written_runs(hot, groups.columns, order, runs, spill)
-    return counted.unionByName(rows.where(~groups.is_hot).withColumn(ROW_NO, row_no))
+        # There are no more pieces than listed groups plus runs, and both numbers are capped.
+        counted = _by_written_runs(hot, group, order, runs, spill / "listed", F.broadcast)
+    if groups.is_unlisted is not None:
+        further = rows.where(groups.is_unlisted)
+        runs, folder = run_count(spark, further.count()), spill / "unlisted"
+        further = _by_written_runs(further, group, order, runs, folder, broadcast_if_small)
+        counted = counted.unionByName(further.sortWithinPartitions(*group, ROW_NO))
+    return counted.unionByName(rows.where(~groups.may_be_hot).withColumn(ROW_NO, row_no))
 
 
 def in_runs(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
@@ -55,12 +62,16 @@ def in_runs(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
     Unlike Spark's range partitioning, this normally reads only narrow columns to find the borders.
     """
     spark, columns = rows.sparkSession, [*groups.columns, *order]
-    cold = rows.where(~groups.is_hot).repartition(run_count(spark, 0), *groups.columns)
+    cold = rows.where(~groups.may_be_hot).repartition(run_count(spark, 0), *groups.columns)
     if not groups.hot_sizes:
         return cold.sortWithinPartitions(*columns)
     hot, runs = rows.where(groups.is_hot), run_count(spark, sum(groups.hot_sizes))
     counted = _by_counted_cells(hot, groups, order, runs)
     hot = hot.repartitionByRange(runs, *columns) if counted is None else counted.drop(ROW_NO)
+    if groups.is_unlisted is not None:
+        further = rows.where(groups.is_unlisted)
+        runs = run_count(spark, further.count())
+        hot = hot.unionByName(further.repartitionByRange(runs, *columns))
     return hot.unionByName(cold).sortWithinPartitions(*columns)
 
 
@@ -136,12 +147,18 @@ def _with_cells(
 
 
 def _by_written_runs(
-    rows: DataFrame, group: list[str], order: Sequence[str], runs: int, spill: Folder
+    rows: DataFrame,
+    group: list[str],
+    order: Sequence[str],
+    runs: int,
+    spill: Folder,
+    hinted: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Range-sort into runs. Identical rows are parted by first dealing all rows out to tasks.
 
     The runs are written to `spill`, because their borders come from a sample and must not
-    move between counting and numbering, or when a lost task is run again.
+    move between counting and numbering, or when a lost task is run again. They are then joined
+    to one row for each piece of a group in a run, and `hinted` says how those rows travel.
     """
     written = spill.save(
         rows.repartition(4 * runs)
@@ -157,8 +174,7 @@ def _by_written_runs(
     last_row_no = F.sum("_size").over(Window.partitionBy(*group).orderBy("_run")) - 1
     shifts = pieces.select(*group, "_run", (last_row_no - F.col("_last_place")).alias("_shift"))
     row_no = (F.col("_place") + F.col("_shift")).alias(ROW_NO)
-    # There are no more pieces than hot groups plus runs, and both numbers are capped.
-    return written.join(F.broadcast(shifts), [*group, "_run"]).select(*rows.columns, row_no)
+    return written.join(hinted(shifts), [*group, "_run"]).select(*rows.columns, row_no)
 
 
 def _place_in_task() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from tailrace.session import broadcast_rows, hot_group_rows
 MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 4_096
 MAX_LOOKUP_ROWS = 100_000
+BITMAP_WORDS = 32_768
 
 
 @dataclass(frozen=True)
@@ -25,16 +27,19 @@ class Groups:
         hot_sizes: The row counts of the hot groups, or of the `MAX_HOT_GROUPS` largest.
         is_hot: True for the rows of those groups. It may be true for other rows as well,
             which costs a little time but never changes a result.
+        is_unlisted: The same for all further hot groups, and never true where `is_hot` is.
+            None if there are no further ones.
     """
 
     columns: list[str]
     hot_sizes: list[int]
     is_hot: Column
+    is_unlisted: Column | None = None
 
     @property
     def may_be_hot(self) -> Column:
-        """Like `is_hot`, but true for every row if the hot groups were too many to list."""
-        return self.is_hot if len(self.hot_sizes) < MAX_HOT_GROUPS else F.lit(True)
+        """True for the rows of all hot groups, listed or not."""
+        return self.is_hot if self.is_unlisted is None else self.is_hot | self.is_unlisted
 
     def refined(self, rows: DataFrame, *columns: str) -> Groups:
         """Divide the groups further by `columns`. Only the hot ones need to be counted again."""
@@ -48,12 +53,15 @@ def find_groups(rows: DataFrame, columns: Sequence[str], weight: Column | int =
 
     Each row counts `weight` times.
     """
-    sizes = rows.groupBy(F.expr(_hash_of(columns))).agg(F.sum(F.lit(weight)).alias("count"))
+    hashed = F.expr(_hash_of(columns))
+    sizes = rows.groupBy(hashed.alias("hash")).agg(F.sum(F.lit(weight)).alias("count"))
     hot = sizes.where(F.col("count") > hot_group_rows(rows.sparkSession))
-    found = dict(hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS))
-    hashes = ", ".join(f"{value}L" for value in found)
-    is_hot = F.expr(f"{_hash_of(columns)} IN ({hashes})" if found else "false")
-    return Groups(list(columns), list(found.values()), is_hot)
+    largest = hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS + 1)
+    listed = dict(largest[:MAX_HOT_GROUPS])
+    hashes = ", ".join(f"{value}L" for value in listed)
+    is_hot = F.expr(f"{_hash_of(columns)} IN ({hashes})" if listed else "false")
+    is_unlisted = ~is_hot & _in_bitmap(hashed, hot) if len(largest) > len(listed) else None
+    return Groups(list(columns), list(listed.values()), is_hot, is_unlisted)
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Groups) -> DataFrame:
@@ -65,8 +73,14 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Groups) -> DataFrame:
     """
     if not keys.hot_sizes:
         return rows.join(lookup, keys.columns, "left")
-    tasks_needed = math.ceil(max(keys.hot_sizes) / hot_group_rows(rows.sparkSession))
-    copies = F.when(keys.is_hot, min(8 * tasks_needed, MAX_SALTS)).otherwise(1)
+
+    def salts(size: int) -> int:
+        return min(8 * math.ceil(size / hot_group_rows(rows.sparkSession)), MAX_SALTS)
+
+    copies = F.when(keys.is_hot, salts(max(keys.hot_sizes)))
+    if keys.is_unlisted is not None:
+        copies = copies.when(keys.is_unlisted, salts(min(keys.hot_sizes)))
+    copies = copies.otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(repeated, [*keys.columns, "_salt"], "left").drop("_salt")
@@ -94,15 +108,41 @@ def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     return history.join(*_bloom_filter(batch, on), "left_semi")
 
 
+def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without a shuffle, into those that may equal one of `keys` and the others.
+
+    Rows with a null in `on` equal nothing, so however many they are, they stay among the others.
+    As in `narrowed`, the columns `on` must have the same types on both sides.
+    """
+    words, may_match = _bloom_filter(keys, on)
+    for name in on:
+        may_match &= F.col(name).isNotNull()
+    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
+
+
 def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join `rows` to a `lookup` that few of them match, without shuffling the others.
 
     Both inputs are read twice. As in `narrowed`, the columns `on` must have the same types on
     both sides, and a larger lookup only sends more rows through the shuffle.
     """
-    bloom = _bloom_filter(lookup, on)
-    joined = rows.join(*bloom, "left_semi").join(lookup, list(on), "left")
-    return rows.join(*bloom, "left_anti").unionByName(joined, allowMissingColumns=True)
+    likely, others = sifted(rows, lookup, on)
+    return others.unionByName(likely.join(lookup, list(on), "left"), allowMissingColumns=True)
+
+
+def _in_bitmap(hashed: Column, wanted: DataFrame) -> Column:
+    """True wherever `hashed` is a `hash` of `wanted`, by a constant of `BITMAP_WORDS` words."""
+
+    def place(value: Column) -> tuple[Column, Column]:
+        word = F.pmod(F.shiftright(value, 6), F.lit(BITMAP_WORDS))
+        return word.cast("int"), value.bitwiseAND(63).cast("int")
+
+    word, bit = place(F.col("hash"))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    filled = dict(wanted.groupBy(word).agg(F.bit_or(flag)).collect())
+    bitmap = json.dumps([filled.get(number, 0) for number in range(BITMAP_WORDS)])
+    word, bit = place(hashed)
+    return F.getbit(F.from_json(F.lit(bitmap), "array<bigint>")[word], bit) == 1
 
 
 def _bloom_filter(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:

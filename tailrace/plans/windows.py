@@ -2,8 +2,8 @@
 
 `Window.partitionBy(key)` gives each key to one task. Here a hot group is cut into
 consecutive slices of its order. Every slice is windowed on its own and then combined with
-what the earlier slices carry in, which takes one pre-aggregated row per slice. Other groups
-get a plain window.
+what the earlier slices carry in, which takes one pre-aggregated row per slice. Where even those
+rows are too many for a task, they are split in the same way. Other groups get a plain window.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from tailrace.plans.skew import Groups, find_groups, spread_join
 
 SLICE = "_slice"
 ASKING = "_asking"
+# The slices of a group are counted only if it has more rows than this, and so may have more slices.
+MAX_SLICES = 1_000_000
+# Slices that differ only in this many low bits form one slice of the next level.
+LEVEL_BITS = 16
 
 
 class Fold(NamedTuple):
@@ -59,7 +63,8 @@ class SplitWindow:
     Args:
         groups: None of its columns may be null; wrap nullable ones in a struct.
         order: The columns that order a group.
-        slices: Cuts a hot group into pieces that fit a task. It must not fall as `order` rises.
+        slices: A whole number that cuts a hot group into pieces that fit a task. It must not fall
+            as `order` rises.
     """
 
     def __init__(self, groups: Groups, order: Sequence[str], slices: Column):
@@ -88,13 +93,18 @@ class SplitWindow:
         summaries = sliced.groupBy(*self._group, SLICE).agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
-        carried = (
-            fold.aggregate(F.col(name))
-            .over(_frame(self._group, [SLICE], fold.before()))
-            .alias(f"_carried_{name}")
+        summaries = summaries.withColumnRenamed(SLICE, "_summed")
+        if max(self._groups.hot_sizes) > MAX_SLICES:
+            groups = find_groups(summaries, self._group)
+        else:
+            groups = Groups(self._group, [], F.lit(False))
+        earlier = {
+            f"_carried_{name}": fold.before()._replace(value=F.col(name))
             for name, fold in folds.items()
-        )
-        return summaries.select(*self._group, SLICE, *carried)
+        }
+        window = SplitWindow(groups, ["_summed"], F.shiftright("_summed", LEVEL_BITS))
+        carried = window.running(summaries, **earlier)
+        return carried.select(*self._group, F.col("_summed").alias(SLICE), *earlier)
 
 
 def as_of(

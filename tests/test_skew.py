@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tailrace import Folder
 from tailrace.operators.exchange import Inboxes, balanced_assignment, by_key
-from tailrace.plans import skew
-from tailrace.plans.numbering import ROW_NO, numbered
+from tailrace.plans import skew, windows
+from tailrace.plans.numbering import ROW_NO, in_runs, numbered
 from tailrace.plans.windows import SplitWindow, as_of, highest, lowest, total
 from tailrace.session import BROADCAST_SETTING
 from tests.expectations import assert_balanced
-from tests.support import SPLIT_EVERYTHING, bag, frame, values, with_settings
+from tests.support import SPLIT_EVERYTHING, bag, calls_of, frame, values, with_settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -121,6 +121,46 @@ def test_a_split_window_and_a_spread_join_share_out_the_hot_group(spark):
     assert largest_share_of_a_task(joined) < 0.6
 
 
+@pytest.mark.parametrize(("bitmap_words", "lookup_rows"), [(skew.BITMAP_WORDS, 1_000), (1, 1)])
+def test_hot_groups_beyond_the_listed_ones_are_split_too(
+    spark, tmp_path, monkeypatch, bitmap_words, lookup_rows
+):
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 1)
+    monkeypatch.setattr(skew, "BITMAP_WORDS", bitmap_words)
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", lookup_rows)
+    many_tasks = {"spark.sql.shuffle.partitions": "32"}
+    session = with_settings(spark, SPLIT_EVERYTHING | NO_COALESCING | many_tasks)
+    rows = lopsided(session, g="CASE WHEN id % 10 = 0 THEN id + 1 ELSE -(id % 2) END")
+    groups = skew.find_groups(rows, ["g"])
+    assert groups.hot_sizes == [1_500]
+
+    counted = numbered(rows, groups, ["id"], Folder(session, tmp_path / "spill"))
+    row_no = F.expr("row_number() OVER (PARTITION BY g ORDER BY id) - 1")
+    lookup = session.range(-1, 30).selectExpr("id AS g", "-id AS found")
+    for split, plain in [
+        (counted, rows.withColumn(ROW_NO, row_no)),
+        (in_runs(rows, groups, ["id"]), rows),
+        (skew.spread_join(rows, lookup, groups), rows.join(lookup, "g", "left")),
+    ]:
+        assert bag(split) == bag(plain)
+        assert largest_share_of_a_task(split) < 0.9
+
+
+def test_a_group_with_a_slice_for_every_row_is_carried_in_levels(skewed, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_SLICES", 100)
+    levels = calls_of(windows, "find_groups", monkeypatch)
+    rows = lopsided(skewed, v="if(id % 7 = 0, NULL, hash(id) % 100)")
+    window = SplitWindow(skew.find_groups(rows, ["g"]), ["id"], F.expr("(id - 1500) * 5000"))
+    folded = window.running(rows, so_far=total(F.col("v")), later=lowest(F.col("v")).after())
+    expected = rows.selectExpr(
+        "*",
+        "sum(v) OVER (PARTITION BY g ORDER BY id)",
+        "min(v) OVER (PARTITION BY g ORDER BY id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
+    )
+    assert bag(folded) == bag(expected)
+    assert [max(level.hot_sizes, default=0) for level in levels] == [1_050, 230, 0]
+
+
 @pytest.mark.parametrize("crowd", [0, 40])
 def test_as_of_sees_the_facts_at_or_before_each_point(either, crowd):
     draw = random.Random(3).randrange
@@ -161,6 +201,8 @@ def test_a_sparse_join_is_a_left_join_however_full_its_filter(spark, words):
     rows = session.range(-1, 900).selectExpr("nullif(id, -1) % 450 AS id")
     lookup = session.range(0, 600, 3).selectExpr("id", "-id AS found")
     assert bag(skew.sparse_join(rows, lookup, ["id"])) == bag(rows.join(lookup, "id", "left"))
+    shuffled, _ = skew.sifted(rows, lookup, ["id"])
+    assert (None,) not in bag(shuffled)
 
 
 def test_by_key_puts_each_key_in_stored_order(spark):
