@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.plans.skew import sparse_join
+from tailrace.plans.skew import sifted
 from tailrace.sources.folders import work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,16 +47,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Of rows that share an id, keep one that has the greatest text. Rows without an id stay.
 
-    The ids alone are counted first, so that only the rows of repeated ids are shuffled.
+    The ids alone are counted first, so that hardly any but the rows of repeated ids are shuffled.
+    Each task first picks its own greatest, so an id that a third of all rows share is no burden.
     """
     key, size, row = (spare_name(docs, stem) for stem in ("key", "size", "row"))
     keyed = docs.withColumn(key, F.col(id_column))
     repeated = keyed.groupBy(key).agg(F.count(key).alias(size)).where(F.col(size) > 1)
     if repeated.isEmpty():
         return docs
-    marked = sparse_join(keyed, work_folder(docs.sparkSession, "ids").save(repeated), [key])
-    is_single = F.col(size).isNull()
-    single, several = (marked.where(part).drop(key, size) for part in (is_single, ~is_single))
+    repeated = work_folder(docs.sparkSession, "ids").save(repeated)
+    several, single = (part.drop(key) for part in sifted(keyed, repeated, [key]))
     greatest = F.max_by(F.struct("*"), F.struct(text_column, F.to_json(F.struct("*"))))
     chosen = several.groupBy(id_column).agg(greatest.alias(row)).select(f"{row}.*")
     return single.union(chosen)

@@ -13,7 +13,7 @@ from tailrace.llm.arrays import GOLDEN, Ragged, bounds_of, changes, ranges, scra
 
 SPACE = ord(" ")
 # Punctuation and spaces of the Latin-1, General Punctuation and CJK blocks.
-_WIDE_PUNCTUATION = re.compile(r"[\u0080-¿ -⁯　-〄〈-〠﻿]")
+_WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\ufeff]")
 
 
 def separators(characters: str) -> bytes:
