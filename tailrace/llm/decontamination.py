@@ -1,10 +1,9 @@
 """Finds benchmark items inside documents, by SimHash over item-sized windows.
 
-A window is a run of as many word shingles as some item has, and one begins at every word. Its
-64-bit SimHash (Charikar, 2002) is looked up among the items of that size by multi-index hashing
-(Norouzi et al., 2012): of two fingerprints within the radius, one block differs in at most
-`radius // BLOCKS` bits, so probing those values of each block misses none. The candidates are then
-verified by their exact weighted Jaccard similarity.
+A window is a run of as many word shingles as some item has, and one begins at every word; a shorter
+text is one window. Its 64-bit SimHash (Charikar, 2002) is looked up among the items of that size by
+multi-index hashing (Norouzi et al., 2012), which misses no fingerprint within the radius. The
+candidates are then verified by their exact weighted Jaccard similarity.
 
 A shingle weighs more the fewer items have it, so the wording of a shared template counts for
 little. A window in which benchmark shingles weigh too little to reach the threshold with any item
@@ -23,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.llm.arrays import Lookup, Ragged, bounds_of, covered, ranges
+from tailrace.llm.arrays import Lookup, Ragged, bounds_of, changes, covered, ranges, runs
 from tailrace.llm.frames import spare_name, with_fields
 from tailrace.llm.tasks import Columns, as_bytes, share, text_function
 from tailrace.llm.words import Words, distinct, shingles
@@ -31,6 +30,7 @@ from tailrace.sources.folders import work_folder
 
 BLOCKS = 8
 _WINDOWS_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 1 << 18
 _SLACK = 1e-9
 
 
@@ -80,9 +80,10 @@ def find_leaks(
     most similar window, the first among equals: `first_word` (from 0), `n_words`, the fingerprints'
     `distance` and the `similarity`. A column `leaks` of `docs` is replaced.
 
-    Texts of any length are searched whole. Null and wordless texts hold nothing, and such items
-    match nothing. Repeated documents are each answered, repeated items are reported once, and a
-    null `item_id` is reported as it is. With an empty benchmark all lists are empty.
+    Texts of any length are searched whole, and one that is shorter than an item is compared with it
+    as it stands. Null and wordless texts hold nothing, and such items match nothing. Repeated
+    documents are each answered, repeated items are reported once, and a null `item_id` is reported
+    as it is. With an empty benchmark all lists are empty.
     """
     searched, leaks = _search(docs, benchmark, matching, text_column)
     return with_fields(searched, F.struct(F.col(leaks).alias("leaks"))).drop(leaks)
@@ -100,25 +101,37 @@ def drop_contaminated(
 
 
 class HammingIndex:
-    """Finds all fingerprints of a group that lie within a radius, by their 8-bit blocks."""
+    """Finds all fingerprints of a group that lie within a radius, by their 8-bit blocks.
+
+    Each block is probed with all values up to its allowance of flipped bits. The allowances are
+    such that one more bit in every block makes `radius + 1`, so some block finds each neighbour.
+    """
 
     def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        self._flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // BLOCKS)
+        allowances = (radius - np.arange(BLOCKS)[:, None]) // BLOCKS
+        self._blocks, self._flips = np.nonzero(np.bitwise_count(np.arange(256)) <= allowances)
         slots = self._slots(fingerprints, groups[:, None]).ravel()
         sizes = np.bincount(slots, minlength=(groups.max() + 1) * BLOCKS * 256)
         self._entries = Ragged(np.argsort(slots) // BLOCKS, bounds_of(sizes))
 
-    def near(self, fingerprints: np.ndarray, group: int) -> list[tuple[int, int, int]]:
-        """(index in `fingerprints`, index of the entry, distance) of each pair, in that order."""
-        probes = (self._slots(fingerprints, group)[:, :, None] ^ self._flips).ravel()
+    def near(self, fingerprints: np.ndarray, group: int) -> Iterator[tuple[int, int, int]]:
+        """(index in `fingerprints`, index of the entry, distance) of each pair, in that order.
+
+        The fingerprints are taken a few at a time, so memory does not grow with all their pairs.
+        """
+        probes = self._slots(fingerprints, group)[:, self._blocks] ^ self._flips
         begins = self._entries.bounds[probes]
-        met = ranges(begins, self._entries.bounds[probes + 1] - begins)
-        asked = met.spread(np.arange(len(probes))) // (BLOCKS * len(self._flips))
-        entries = self._entries.values[met.values]
-        distances = np.bitwise_count(fingerprints[asked] ^ self._fingerprints[entries])
-        pairs = np.column_stack([asked, entries, distances])[distances <= self._radius]
-        return sorted(set(map(tuple, pairs.tolist())))
+        sizes = self._entries.bounds[probes + 1] - begins
+        batches = bounds_of(sizes.sum(axis=1))[:-1] // _PAIRS_AT_ONCE
+        for first, last in zip(*runs(changes(batches)), strict=True):
+            met = ranges(begins[first : last + 1].ravel(), sizes[first : last + 1].ravel())
+            asked = met.spread(np.arange(first, last + 1).repeat(len(self._flips)))
+            entries = self._entries.values[met.values]
+            distances = np.bitwise_count(fingerprints[asked] ^ self._fingerprints[entries])
+            within = distances <= self._radius
+            pairs = (column[within].tolist() for column in (asked, entries, distances))
+            yield from sorted(set(zip(*pairs, strict=True)))
 
     @staticmethod
     def _slots(fingerprints: np.ndarray, groups: np.ndarray | int) -> np.ndarray:
@@ -164,21 +177,24 @@ class ItemIndex:
         )
         weight, known_weight = bounds_of(weights), bounds_of(weights * (numbers >= 0))
         contents = np.cumulative_sum(hashed.values[part], include_initial=True).view(np.int64)
+        starts = np.arange(min(len(part), _WINDOWS_AT_ONCE))
+        text_sizes = hashed.sizes[texts[starts]]
+        first, last = runs(changes(texts, places - np.arange(len(part))))
+        unbroken_until = np.repeat(last + 1, last - first + 1)[starts]
         for group, size in enumerate(self._sizes.tolist()):
-            first = np.arange(min(len(part) - size + 1, _WINDOWS_AT_ONCE))
-            last, end = first + size - 1, first + size
-            unbroken = (texts[first] == texts[last]) & (places[last] - places[first] == size - 1)
-            ceiling = (known_weight[end] - known_weight[first]) / (weight[end] - weight[first])
-            first = first[unbroken & (ceiling >= self._threshold)]
+            ends = starts + np.minimum(size, text_sizes)
+            first = starts[ends <= unbroken_until]
+            known = known_weight[ends[first]] - known_weight[first]
+            first = first[known >= self._threshold * (weight[ends[first]] - weight[first])]
             # Periodic text has many windows with the same shingles, of which the first will do.
-            content = contents[first + size] - contents[first] + texts[first]
+            content = contents[ends[first]] - contents[first] + texts[first]
             first = np.sort(first[np.unique(content, return_index=True)[1]])
-            fingerprints = _signs(tallies[first + size] - tallies[first])
+            fingerprints = _signs(tallies[ends[first]] - tallies[first])
             for window, item, distance in self._fingerprints.near(fingerprints, group):
                 at = first[window]
-                similarity = self._similarity(numbers[at : at + size], item)
+                similarity = self._similarity(numbers[at : ends[at]], item)
                 if similarity >= self._threshold:
-                    n_words = size + self._length - 1
+                    n_words = int(ends[at] - at) + self._length - 1
                     yield Hit(int(texts[at]), item, int(places[at]), n_words, distance, similarity)
 
     def _similarity(self, window: np.ndarray, item: int) -> float:

@@ -84,6 +84,19 @@ def test_case_punctuation_length_and_odd_rows(small):
     assert_clashes_kept(clean)
 
 
+def test_a_text_that_is_most_of_an_item_and_nothing_else_is_a_leak(small):
+    item = ITEMS[3]
+    texts = [item[:-1], item[11:], item[12:], [*item[3:-3], "more"], item[:3]]
+    found = find_leaks(documents(small, enumerate(map(text, texts))), benchmark(small)).collect()
+    assert [[(*leak[:3], leak.similarity) for leak in row.leaks] for row in found] == [
+        [(3, 0, 58, 54 / 55)],
+        [(3, 0, 48, 44 / 55)],
+        [],
+        [(3, 0, 54, 49 / 56)],
+        [],
+    ]
+
+
 def test_the_template_that_all_items_share_is_no_leak(small):
     template = words("template", 90)
     items = [(n, text(template, words(n, 8))) for n in range(30)]

@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tailrace.llm import lattice
+from tailrace.llm import decontamination, lattice
 from tailrace.llm.arrays import Ragged, bounds_of
 from tailrace.llm.chaining import Aligner, Match, chains, covering
 from tailrace.llm.decontamination import HammingIndex
@@ -112,8 +112,10 @@ def test_an_alignment_holds_its_seed_and_understates_no_edits(before, after, lea
         assert part.matches >= 0.8 * (part.matches + part.edits)
 
 
-@pytest.mark.parametrize("radius", [0, 7, 8, 15, 23])
-def test_the_hamming_index_finds_everything_within_the_radius(radius):
+@pytest.mark.parametrize("pairs_at_once", [7, 10**6])
+@pytest.mark.parametrize("radius", [0, 7, 8, 15, 19, 23])
+def test_the_hamming_index_finds_everything_within_the_radius(monkeypatch, radius, pairs_at_once):
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", pairs_at_once)
     draw = np.random.default_rng(radius)
     stored = draw.integers(0, 2**64, 60, np.uint64)
     flipped = draw.random((600, 64)) < draw.random((600, 1)) * (radius + 1) / 40
@@ -124,7 +126,16 @@ def test_the_hamming_index_finds_everything_within_the_radius(radius):
         for entry in range(1, 60, 2)
         if (distance := (fingerprint ^ int(stored[entry])).bit_count()) <= radius
     ]
-    assert expected and HammingIndex(stored, np.arange(60) % 2, radius).near(asked, 1) == expected
+    index = HammingIndex(stored, np.arange(60) % 2, radius)
+    assert expected and list(index.near(asked, 1)) == expected
+
+
+@pytest.mark.parametrize("radius", [3, 8, 19])
+def test_no_spread_of_the_differing_bits_over_the_blocks_hides_a_neighbour(radius):
+    spreads = np.array([own for own in product(range(4), repeat=8) if sum(own) == radius])
+    asked = (2**spreads - 1).astype(np.uint8).view(np.uint64).ravel()
+    index = HammingIndex(np.zeros(1, np.uint64), np.zeros(1, int), radius)
+    assert list(index.near(asked, 0)) == [(n, 0, radius) for n in range(len(asked))]
 
 
 @unhurried
