@@ -19,6 +19,7 @@ forest, never pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -33,13 +34,15 @@ from tailrace.llm.arrays import Ragged, changes, runs
 from tailrace.llm.components import component_roots
 from tailrace.llm.frames import identified_texts, one_row_per_id, spare_name
 from tailrace.llm.postings import Postings, Shared, summarise_shared
-from tailrace.llm.tasks import Columns, as_bytes, map_groups, map_pieces
+from tailrace.llm.tasks import Columns, as_bytes, map_groups, map_pieces, task_count
 from tailrace.llm.words import Words, distinct, shingles
 from tailrace.plans.skew import find_groups, narrowed, sparse_join, spread_join
 from tailrace.sources.folders import Folder, work_folder
 
 # What a member adds to a region's load besides its shingles, since it widens the pair matrix.
 MEMBER_LOAD = 1_000
+# To keep all tasks busy, a side of a tile shrinks to as little as this share of a task's load.
+LEAST_TILE_SHARE = 1 / 8
 
 _SLACK = 1e-9
 _COLUMNS_AT_ONCE = 4_096
@@ -53,8 +56,8 @@ class Similarity:
         shingle_words: Words are separated by ASCII white space, and A-Z is lower-cased. A shorter
             text is a single shingle. Shingles are compared by their 64-bit hashes.
         threshold: The least Jaccard similarity, applied in whole numbers.
-        task_load: The shingles of a region that is joined in one task, or of one side of a tile.
-            It changes no result.
+        task_load: About the most shingles of a region that is joined in one task, or of one side
+            of a tile. It changes no result.
     """
 
     shingle_words: int = 5
@@ -276,13 +279,14 @@ def _join_regions(
     """Link each region's core as a whole, and compare all other pairs tile by tile.
 
     The rim's blocks are numbered first, then the core's. A tile pairs a block of the rim with
-    itself or with a later block. A small region has no core, one block and so one tile.
+    itself or with a later block. A small region has no core, one block and so one tile. The tiles
+    of a larger one are dealt to the tasks in turn.
     """
-    core, load = F.col("core"), F.col("size") + MEMBER_LOAD
+    core, tasks = F.col("core"), task_count(members)
+    block_load = _block_load(members, similarity, tasks)
 
     def blocks(part: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(part, load).otherwise(0)) / similarity.task_load)
-        return F.least(needed, F.count_if(part))
+        return F.least(F.ceil(_load_of(part) / block_load), F.count_if(part))
 
     layouts = members.groupBy("region").agg(
         blocks(~core).alias("rim_blocks"),
@@ -297,21 +301,38 @@ def _join_regions(
     )
     block = "IF(core, rim_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), rim_blocks))"
     partners = "sequence(0, rim_blocks + IF(core, 0, core_blocks) - 1)"
+    low, high = "least(block, other)", "greatest(block, other)"
+    number = f"{low} * (rim_blocks + core_blocks) - {low} * ({low} + 1) div 2 + {high}"
     tiled = (
         placed.where("rim_blocks > 0")
         .join(texts, "id")
         .withColumns({"block": F.expr(block), "other": F.explode(F.expr(partners))})
-        .select("region", "id", "copies", "home", "text", "block", "other")
+        .selectExpr("region", "id", "copies", "home", "text", "block", "other", f"{number} AS tile")
+        .withColumn("task", F.expr(f"int((pmod(region, {tasks}) + tile) % {tasks})"))
     )
-    tile = F.struct("region", F.least("block", "other"), F.greatest("block", "other"))
     compared = map_groups(
-        tiled.withColumn("tile", tile).groupBy("tile"),
+        tiled.repartitionById(tasks, "task").groupBy("task", "region", "tile"),
         lambda tile: _compare(tile, similarity),
         "id long, links long, peer long",
     )
     return compared.unionByName(within_core)
 
 
+def _block_load(members: DataFrame, similarity: Similarity, tasks: int) -> float:
+    """The side of a square tile that is one task's share of all the pairs, if a task can hold it.
+
+    Such tiles even out the work with the least copying (Okcan and Riedewald, 2011).
+    """
+    rim, core = _load_of(~F.col("core")), _load_of(F.col("core"))
+    areas = members.groupBy("region").agg((rim * (rim / 2 + core)).alias("area"))
+    side = math.sqrt((areas.agg(F.sum("area")).first()[0] or 0) / tasks)
+    return min(max(side, LEAST_TILE_SHARE * similarity.task_load), similarity.task_load)
+
+
+def _load_of(part: Column) -> Column:
+    return F.sum(F.when(part, F.col("size") + MEMBER_LOAD).otherwise(0))
+
+
 def _compare(tile: pa.Table, similarity: Similarity) -> Columns:
     """The exact links in a tile, counted for the members that are at home."""
     tile = tile.sort_by("id")
