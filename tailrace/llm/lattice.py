@@ -3,24 +3,45 @@
 A word, with the boundary mark before it, spans a lattice with one arc for each piece of the
 vocabulary that occurs in it. The forward recursion adds up all paths in log space (Kudo, 2018). A
 character that is no piece is spelled in bytes, so every word has a probability above 0.
+The backward recursion says how often each piece is used, from which its probability is learned.
 """
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from os import PathLike
+from typing import NamedTuple
 
 import numpy as np
 
-from tailrace.llm.arrays import Lookup, bounds_of
+from tailrace.llm.arrays import GOLDEN, Lookup, bounds_of
 
 BOUNDARY = "\N{LOWER ONE EIGHTH BLOCK}"
 # The offset in Mandelbrot's form of Zipf's law: a piece's frequency falls as 1 / (rank + offset).
 ZIPF_OFFSET = 2.7
 
 _CODE_BITS = 21
+_SLOT_BITS = 20
 _CELLS_AT_ONCE = 1 << 16
+# Node 0 is the trie's root. These nodes stand for a character that is spelled in so many bytes.
+_BYTE_NODES = np.arange(1, 5)
+
+
+class _Chunk(NamedTuple):
+    """The arcs that end with some characters: each one's node, and its first and last entry.
+
+    Character i has the arcs from `bounds[i]` up to `bounds[i + 1]`. In the same way, `steps` bounds
+    the runs of characters that have the same place in their words.
+    """
+
+    nodes: np.ndarray
+    origins: np.ndarray
+    targets: np.ndarray
+    bounds: np.ndarray
+    steps: np.ndarray
 
 
 class Vocabulary:
@@ -33,7 +54,7 @@ class Vocabulary:
 
     def __init__(self, pieces: Mapping[str, float], byte_score: float):
         nodes: dict[int, int] = {}
-        scores = [-math.inf]
+        scores = [-math.inf, *(byte_score * _BYTE_NODES)]
         for piece, score in pieces.items():
             node = 0
             for character in reversed(piece):
@@ -44,7 +65,10 @@ class Vocabulary:
         edges = sorted(nodes)
         self._edges = Lookup(np.array(edges, np.int64))
         self._targets = np.array([nodes[edge] for edge in edges], np.int64)
-        self._scores, self._byte_score = np.array(scores), byte_score
+        self._scores = np.array(scores)
+        # Most edges have a slot to themselves, which saves the search for them.
+        self._edge_in_slot = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._edge_in_slot[_slots(self._edges.keys)] = np.arange(len(edges))
 
     @classmethod
     def from_sentencepiece(cls, path: str | PathLike[str]) -> Vocabulary:
@@ -53,35 +77,99 @@ class Vocabulary:
 
     def log10_probabilities(self, words: Sequence[str]) -> np.ndarray:
         """The marginal log10 probability of each word."""
+        forward, ends = self._forward(words, self._chunks(words))
+        return forward[ends] / math.log(10)
+
+    def expected_uses(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of the pieces in the words, and their uses, averaged over all segmentations."""
+        chunks = list(self._chunks(words))
+        forward, ends = self._forward(words, chunks)
+        # The chance that a word's segmentation has a cut at an entry.
+        cut = np.zeros(len(forward))
+        cut[ends] = 1
+        uses = np.zeros(len(self._scores))
+        for nodes, origins, targets, bounds, steps in reversed(chunks):
+            taken = np.exp(forward[origins] + self._scores[nodes] - forward[targets])
+            for end, start in pairwise(bounds[steps[::-1]].tolist()):
+                taken[start:end] *= cut[targets[start:end]]
+                cut[origins[start:end]] += taken[start:end]
+            uses += np.bincount(nodes, taken, len(uses))
+        nodes = np.flatnonzero(uses)
+        return nodes, uses[nodes]
+
+    def reweighted(self, nodes: np.ndarray, uses: np.ndarray) -> Vocabulary:
+        """The same pieces, with probabilities that follow their `expected_uses` and sum to 1.
+
+        The present probabilities count as one use for each piece seen (Witten and Bell, 1991), so
+        unseen pieces stay possible.
+        """
+        weights = self._scores + math.log(np.minimum(uses, 1).sum() + 1)
+        is_bytes = np.isin(nodes, _BYTE_NODES)
+        pieces = nodes[~is_bytes]
+        weights[pieces] = np.logaddexp(weights[pieces], np.log(uses[~is_bytes]))
+        per_byte = np.log((nodes * uses)[is_bytes]) - math.log(256)
+        byte_weight = np.logaddexp.reduce([weights[_BYTE_NODES[0]], *per_byte])
+        total = np.logaddexp.reduce([*np.delete(weights, _BYTE_NODES), byte_weight + math.log(256)])
+        fitted = copy.copy(self)
+        fitted._scores = weights - total
+        fitted._scores[_BYTE_NODES] = (byte_weight - total) * _BYTE_NODES
+        return fitted
+
+    def _forward(
+        self, words: Sequence[str], chunks: Iterable[_Chunk]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of all paths to each entry, and each word's last entry."""
+        # A word has one entry for its empty beginning, and then one after each character.
+        entries = bounds_of([len(word) + 2 for word in words])
+        forward = np.zeros(entries[-1])
+        for nodes, origins, targets, bounds, steps in chunks:
+            scores = self._scores[nodes]
+            for start, end in pairwise(steps.tolist()):
+                arcs, firsts = slice(bounds[start], bounds[end]), bounds[start:end]
+                paths = forward[origins[arcs]] + scores[arcs]
+                forward[targets[firsts]] = np.logaddexp.reduceat(paths, firsts - arcs.start)
+        return forward, entries[1:] - 1
+
+    def _chunks(self, words: Sequence[str]) -> Iterator[_Chunk]:
         marked = "".join(BOUNDARY + word for word in words)
         codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.int64)
         bounds = bounds_of([len(word) + 1 for word in words])
-        # A word has one entry for its empty beginning, and then one after each character.
-        forward = np.zeros(len(codes) + len(words))
         for word, place, steps in _columns(np.diff(bounds)):
-            arcs = self._arcs(codes, bounds[word] + place, place)
-            entry = bounds[word] + word + place
-            origins = (entry - np.arange(len(arcs))[:, None]).clip(0)
-            for step in steps:
-                paths = forward[origins[:, step]] + arcs[:, step]
-                likeliest = paths.max(axis=0)
-                forward[entry[step] + 1] = likeliest + np.log(np.exp(paths - likeliest).sum(axis=0))
-        return forward[bounds[1:] + np.arange(len(words))] / math.log(10)
-
-    def _arcs(self, codes: np.ndarray, last: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Row n has the scores of the pieces of n + 1 characters that end at `last`."""
-        rows, alive, nodes = [], np.arange(len(last)), np.zeros_like(last)
+            last = bounds[word] + place
+            cell, nodes, lengths = self._arcs(codes, last, place)
+            targets = (last + word + 1)[cell]
+            yield _Chunk(nodes, targets - lengths, targets, bounds_of(np.bincount(cell)), steps)
+
+    def _arcs(
+        self, codes: np.ndarray, last: np.ndarray, place: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces that end at `last`: their index there, ascending, their node and length."""
+        nodes = self._children(codes[last])
+        single = nodes.copy()
+        unknown = np.flatnonzero(self._scores[nodes] == -np.inf)
+        single[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], codes[last[unknown]], "right")
+        alive = np.arange(len(last))
+        cells, pieces = [alive], [single]
         while len(alive):
-            edge = self._edges.find(nodes << _CODE_BITS | codes[last[alive] - len(rows)])
-            alive, nodes = alive[edge >= 0], self._targets[edge[edge >= 0]]
-            rows.append(np.full(len(last), -np.inf))
-            rows[-1][alive] = self._scores[nodes]
-            inside = place[alive] >= len(rows)
-            alive, nodes = alive[inside], nodes[inside]
-        unknown = np.flatnonzero(rows[0] == -np.inf)
-        n_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], codes[last[unknown]], side="right")
-        rows[0][unknown] = self._byte_score * n_bytes
-        return np.array(rows)
+            going = np.flatnonzero((nodes > 0) & (place[alive] >= len(cells)))
+            alive = alive[going]
+            nodes = self._children(nodes[going] << _CODE_BITS | codes[last[alive] - len(cells)])
+            whole = np.flatnonzero(self._scores[nodes] > -np.inf)
+            cells.append(alive[whole])
+            pieces.append(nodes[whole])
+        lengths = np.repeat(np.arange(1, len(cells) + 1), list(map(len, cells)))
+        cell = np.concatenate(cells)
+        order = np.argsort(cell.astype(np.min_scalar_type(len(last) - 1)), kind="stable")
+        return cell[order], np.concatenate(pieces)[order], lengths[order]
+
+    def _children(self, keys: np.ndarray) -> np.ndarray:
+        """The node that each edge leads to, or the root if the trie has no such edge."""
+        if not len(self._targets):
+            return np.zeros_like(keys)
+        edge = self._edge_in_slot[_slots(keys)].astype(np.int64)
+        clashing = np.flatnonzero((edge >= 0) & (self._edges.keys[edge] != keys))
+        edge[clashing] = self._edges.find(keys[clashing])
+        return self._targets[edge] * (edge >= 0)
 
 
 def sentencepiece_scores(path: str | PathLike[str]) -> tuple[dict[str, float], float]:
@@ -103,8 +191,12 @@ def sentencepiece_scores(path: str | PathLike[str]) -> tuple[dict[str, float], f
     return dict(zip(map(model.id_to_piece, ids), scores.tolist(), strict=True)), float(scores.min())
 
 
-def _columns(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[slice]]]:
-    """All (word, place) cells in chunks of bounded size, each with its slices of equal place.
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+def _columns(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All (word, place) cells in chunks of bounded size, each with the bounds of equal places.
 
     A cell comes after the earlier ones of its word, so the words advance side by side.
     """
@@ -118,5 +210,5 @@ def _columns(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list
             bounds = bounds_of(counts)
             rank = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
             place = np.repeat(first + np.arange(len(counts)), counts)
-            yield words[rank], place, list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
+            yield words[rank], place, bounds
             first += len(counts)

@@ -2,12 +2,17 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. No piece
 reaches across a word boundary, so a text's lattice falls into one per word, and its marginal
-probability is their product (see `lattice`). The chance that a text ends is learned from the
-corpus.
+probability is their product (see `lattice`).
 
-The baseline counts every word of the corpus. The most frequent words, which would be the hot keys
-of a join, are broadcast with their counts and lattice scores. The other words get their lattice
-scores in the task that meets them, and their counts by a join.
+The corpus teaches the pieces' probabilities, the chance that a text ends, and one more arc for each
+of its words, which spans the whole word. That arc weighs the word's count less `DISCOUNT`, and the
+paths through pieces share all that was discounted. So the probabilities of all possible words sum
+to at most 1. The baseline's do not: it charges one flat price for any unseen word, however long,
+and so stays above the model on texts that have many.
+
+Every word of the corpus is counted. The most frequent words, which would be the hot keys of a join,
+are broadcast with their counts and lattice scores. The other words get their paths through pieces
+in the task that meets them, and their counts by a join.
 """
 
 from __future__ import annotations
@@ -29,8 +34,12 @@ from tailrace.llm.words import Words
 from tailrace.sources.folders import Folder, work_folder
 
 MAX_BROADCAST_WORD_BYTES = 128
+DISCOUNT = 0.75
 
-_PARTIAL = "n_words long, n_known long, log_counts double, lattice double, rare array<binary>"
+_PARTIAL = (
+    "n_words long, n_known long, log_counts double, lattice double, "
+    "rare array<struct<word binary, by_pieces double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -52,6 +61,11 @@ class WordCounts:
         """The distinct words, and the end if any text was seen."""
         return self.n_distinct_words + bool(self.n_texts)
 
+    @property
+    def left_over(self) -> float:
+        """The weight of all paths through pieces, out of `n_words + 1`."""
+        return DISCOUNT * self.n_distinct_words + 1
+
 
 class _Frequent(NamedTuple):
     words: pa.Array
@@ -76,6 +90,18 @@ def count_words(
     return WordCounts(table, corpus.count(), n_words or 0, n_distinct)
 
 
+def fit_vocabulary(vocabulary: Vocabulary, counts: WordCounts, passes: int = 3) -> Vocabulary:
+    """Learn the probabilities of the given pieces, by expectation maximisation over all words.
+
+    Each distinct word counts once, since pieces mostly spell words that are rare or new. No piece
+    is added or dropped, and one row per used piece reaches the caller.
+    """
+    fitted = vocabulary
+    for _ in range(passes):
+        fitted = vocabulary.reweighted(*_expected_uses(fitted, counts))
+    return fitted
+
+
 def score_likelihood(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -88,14 +114,16 @@ def score_likelihood(
 
     - `n_tokens`, and `n_known`: those of them that the counted corpus has.
     - `base_score`: the log10 probability of the tokens under the add-one smoothed counts.
-    - `score`: the log10 probability of the text, summed over all segmentations into pieces.
+    - `score`: the log10 probability of the text, summed over all segmentations into counted words
+      and pieces. `fit_vocabulary` suits the pieces to the corpus.
     - `score_per_token`, by which texts of different lengths compare.
 
     A null or empty text is just the end. Texts and words of any length are scored whole. Ids may
     be null or repeated, other columns are ignored, and no rows give no rows. `broadcast_words` only
     moves work between the broadcast and the join.
     """
-    model = share(docs.sparkSession, (vocabulary, _frequent(counts, vocabulary, broadcast_words)))
+    frequent = _frequent(counts, vocabulary, broadcast_words)
+    model = share(docs.sparkSession, (vocabulary, frequent, counts.left_over))
     scorer = text_function(
         docs.sparkSession, lambda texts: _score_words(texts, *model.value), _PARTIAL
     )
@@ -106,21 +134,24 @@ def score_likelihood(
 
     # Repeated rows share a key, so each of them adds its rare words to the same sums.
     copies = F.count("*") / F.first("n_rare")
+    all_paths = F.coalesce(F.log10(F.col("n") - DISCOUNT + F.pow(10.0, "by_pieces")), "by_pieces")
     rare = (
-        partial.select("key", F.size("rare").alias("n_rare"), F.explode("rare").alias("word"))
+        partial.select("key", F.size("rare").alias("n_rare"), F.inline("rare"))
         .join(counts.table, "word", "left")
         .groupBy("key")
         .agg(
             F.round(F.count("n") / copies).cast("long").alias("rare_known"),
             (F.sum(F.log10(F.col("n") + 1)) / copies).alias("rare_log_counts"),
+            (F.sum(all_paths) / copies).alias("rare_lattice"),
         )
     )
-    whole = partial.join(rare, "key", "left").fillna(0, ["rare_known", "rare_log_counts"])
+    whole = partial.join(rare, "key", "left").fillna(0, rare.columns[1:])
     n_words, n_tokens = F.col("n_words"), F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.col("rare_log_counts") + math.log10(counts.n_texts + 1)
     log_total = math.log10(counts.n_tokens + counts.n_distinct_tokens + 1)
     ending = (counts.n_texts + 1) / (counts.n_tokens + 2)
-    score = F.col("lattice") + n_words * math.log10(1 - ending) + math.log10(ending)
+    lattice = F.col("lattice") + F.col("rare_lattice") - n_words * math.log10(counts.n_words + 1)
+    score = lattice + n_words * math.log10(1 - ending) + math.log10(ending)
     return whole.select(
         F.col("key.id").alias("doc_id"),
         n_tokens.alias("n_tokens"),
@@ -131,33 +162,54 @@ def score_likelihood(
     )
 
 
+def _expected_uses(vocabulary: Vocabulary, counts: WordCounts) -> tuple[np.ndarray, np.ndarray]:
+    model = share(counts.table.sparkSession, vocabulary)
+
+    def expect(piece: pa.RecordBatch) -> Columns:
+        nodes, uses = model.value.expected_uses(_decoded(piece["word"]))
+        return {"node": nodes, "uses": uses}
+
+    partial = map_pieces(counts.table.select("word"), expect, "node long, uses double", "word")
+    total = partial.groupBy("node").agg(F.sum("uses").alias("uses")).toArrow()
+    return total["node"].to_numpy(), total["uses"].to_numpy()
+
+
 def _frequent(counts: WordCounts, vocabulary: Vocabulary, limit: int) -> _Frequent:
     short = counts.table.where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
     top = short.orderBy(F.desc("n"), "word").limit(limit).toArrow()
     words = top["word"].combine_chunks().cast(pa.large_binary())
-    return _Frequent(words, np.log10(top["n"].to_numpy() + 1), _lattice_scores(words, vocabulary))
+    n, by_pieces = top["n"].to_numpy(), _by_pieces(words, vocabulary, counts.left_over)
+    return _Frequent(words, np.log10(n + 1), np.log10(n - DISCOUNT + 10**by_pieces))
 
 
-def _score_words(texts: list[bytes], vocabulary: Vocabulary, frequent: _Frequent) -> Columns:
-    """Per text: the lattice score, the baseline's sums over frequent words, and the rare words."""
+def _score_words(
+    texts: list[bytes], vocabulary: Vocabulary, frequent: _Frequent, left_over: float
+) -> Columns:
+    """Per text: the sums over frequent words, and the rare words with their paths by pieces."""
     words = Words.split(texts)
     encoded = words.spelled().dictionary_encode()
     kinds, kind = encoded.dictionary, Ragged(encoded.indices.to_numpy(), words.bounds)
     rank = pc.index_in(kinds, frequent.words).fill_null(-1).to_numpy()
     lattice = np.append(frequent.lattice, 0)[rank]
     log_counts = np.append(frequent.log_counts, 0)[rank]
-    lattice[rank < 0] = _lattice_scores(kinds.filter(rank < 0), vocabulary)
+    lattice[rank < 0] = _by_pieces(kinds.filter(rank < 0), vocabulary, left_over)
     rare = kind.keep(rank[kind.values] < 0)
+    rare_words = pa.StructArray.from_arrays(
+        [kinds.take(rare.values), lattice[rare.values]], ["word", "by_pieces"]
+    )
     return {
         "n_words": kind.sizes,
         "n_known": kind.sizes - rare.sizes,
         "log_counts": Ragged(log_counts[kind.values], kind.bounds).reduce(),
-        "lattice": Ragged(lattice[kind.values], kind.bounds).reduce(),
-        "rare": pa.ListArray.from_arrays(rare.bounds, kinds.take(rare.values)),
+        "lattice": Ragged(np.where(rank < 0, 0, lattice)[kind.values], kind.bounds).reduce(),
+        "rare": pa.ListArray.from_arrays(rare.bounds, rare_words),
     }
 
 
-def _lattice_scores(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    return vocabulary.log10_probabilities(
-        [word.decode(errors="replace") for word in as_bytes(words)]
-    )
+def _by_pieces(words: pa.Array, vocabulary: Vocabulary, left_over: float) -> np.ndarray:
+    """The log10 of each word's share in the weight of all paths through pieces."""
+    return vocabulary.log10_probabilities(_decoded(words)) + math.log10(left_over)
+
+
+def _decoded(words: pa.Array) -> list[str]:
+    return [word.decode(errors="replace") for word in as_bytes(words)]

@@ -28,7 +28,7 @@ from tailrace.llm.language import fit_languages
 from tailrace.llm.lattice import Vocabulary
 from tailrace.llm.license_rules import RULES, Signature
 from tailrace.llm.licenses import scan_licenses
-from tailrace.llm.likelihood import count_words, score_likelihood
+from tailrace.llm.likelihood import count_words, fit_vocabulary, score_likelihood
 from tailrace.llm.mixing import Mix, plan_mix, weights_in_turn
 from tailrace.llm.passages import cut_passages, find_repeated_passages
 from tailrace.llm.toxicity import fit_toxicity
@@ -85,14 +85,14 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by its subword lattice, and by the word counts of six sevenths of them.
+    """Score every document by its subword lattice and by word counts, learning from six sevenths.
 
     The vocabulary is `VOCABULARY_FILE` in the folder that the variable TOKENIZER_DIR names.
     """
     docs = read_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.from_sentencepiece(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     counts = count_words(docs.where(~_held_out(7)))
-    return score_likelihood(docs, vocabulary, counts).select(
+    return score_likelihood(docs, fit_vocabulary(vocabulary, counts), counts).select(
         "doc_id",
         _held_out(7).alias("held_out"),
         "n_tokens",

@@ -7,12 +7,14 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tailrace.llm.lattice import BOUNDARY, Vocabulary, sentencepiece_scores
-from tailrace.llm.likelihood import count_words, score_likelihood
-from tailrace.llm.queries import VOCABULARY_FILE
+from tailrace.llm.likelihood import count_words, fit_vocabulary, score_likelihood
+from tailrace.llm.queries import VOCABULARY_FILE, likelihoods
 from tests.llm.corpus import BLANK_TEXTS, documents, split, text, with_clashes, words
+from tests.support import arrow_table
 
 VOCABULARY = Vocabulary(
     {BOUNDARY: -1.0, f"{BOUNDARY}a": -2.0, "a": -2.0, "b": -2.5, "ab": -3.0}, -8
@@ -28,11 +30,18 @@ def test_scores_of_odd_rows_do_not_depend_on_what_is_broadcast(small, training,
     ]
     counts = Counter(token for own in training for token in [*split(own), None])
     ending = (len(training) + 1) / (counts.total() + 2)
+    n_words, left_over = counts.total() - len(training), 0.75 * len(counts.keys() - {None}) + 1
+
+    def all_paths(word, by_pieces):
+        if word not in counts:
+            return by_pieces + math.log10(left_over / (n_words + 1))
+        return math.log10((counts[word] - 0.75 + left_over * 10**by_pieces) / (n_words + 1))
 
     def expected(doc_id, given):
         own = Counter(split(given))
         tokens = [*own.elements(), None]
-        lattice = VOCABULARY.log10_probabilities([w.decode() for w in own]) @ list(own.values())
+        by_pieces = VOCABULARY.log10_probabilities([w.decode() for w in own])
+        lattice = sum(own[w] * all_paths(w, p) for w, p in zip(own, by_pieces, strict=True))
         base = sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens)
         score = lattice + own.total() * math.log10(1 - ending) + math.log10(ending)
         return doc_id, len(tokens), sum(token in counts for token in tokens), base, score
@@ -46,6 +55,69 @@ def test_scores_of_odd_rows_do_not_depend_on_what_is_broadcast(small, training,
     ]
 
 
+@pytest.mark.parametrize("training", [[*TRAINING[:4], "abab ba語 aab"], []])
+def test_fitted_pieces_follow_their_uses_in_all_segmentations(small, training):
+    given = {BOUNDARY: 0.2, f"{BOUNDARY}a": 0.1, "a": 0.2, "b": 0.2, "ab": 0.1, "c": 0.1, None: 0.1}
+
+    def paths(rest, chances):
+        """Each segmentation's chance and pieces. None stands for all 256 bytes together."""
+        if not rest:
+            return [(1.0, [])]
+        heads = [(p, chances[p], [p]) for p in given if p and rest.startswith(p)]
+        if rest[0] not in given:
+            size = len(rest[0].encode())
+            heads.append((rest[0], (chances[None] / 256) ** size, [None] * size))
+        return [
+            (chance * later, used + others)
+            for head, chance, used in heads
+            for later, others in paths(rest[len(head) :], chances)
+        ]
+
+    def total(word, chances):
+        return sum(chance for chance, _ in paths(BOUNDARY + word, chances))
+
+    chances = given
+    for _ in range(3):
+        uses = Counter()
+        for word in {word.decode() for own in training for word in split(own)}:
+            for chance, used in paths(BOUNDARY + word, chances):
+                for piece in used:
+                    uses[piece] += chance / total(word, chances)
+        # Characters of two and of three bytes count as two kinds.
+        seen = sum(min(n, 1 if piece else 2) for piece, n in uses.items()) + 1
+        chances = {p: (uses[p] + seen * given[p]) / (uses.total() + seen) for p in given}
+
+    vocabulary = Vocabulary({p: math.log(given[p]) for p in given if p}, math.log(0.1 / 256))
+    fitted = fit_vocabulary(vocabulary, count_words(documents(small, enumerate(training))))
+    asked = ["a", "abab", "bba", "cab", "éx語"]
+    expected = [math.log10(total(word, chances)) for word in asked]
+    assert fitted.log10_probabilities(asked) == pytest.approx(expected)
+
+
+def test_uses_are_whole_for_a_word_longer_than_a_chunk(monkeypatch):
+    asked = ["ab" * 500, "ba", "aéb" * 20]
+    nodes, uses = VOCABULARY.expected_uses(asked)
+    monkeypatch.setattr("tailrace.llm.lattice._CELLS_AT_ONCE", 32)
+    assert VOCABULARY.expected_uses(asked) == (pytest.approx(nodes), pytest.approx(uses))
+
+
+def test_held_out_texts_profit_from_the_training_texts_and_teach_nothing(small, tmp_path):
+    def scored(name, texts):
+        (tmp_path / name).mkdir()
+        table = arrow_table(list(texts.items()), "doc_id bigint, text string")
+        pq.write_table(table, tmp_path / name / "documents.parquet")
+        return {row.doc_id: row for row in likelihoods(small, str(tmp_path / name)).collect()}
+
+    texts = {n: text(words(n % 5, 60), words(f"own {n}", 1)) for n in range(70)}
+    rows = scored("first", texts)
+    held_out = [row for row in rows.values() if row.held_out]
+    assert held_out and all(1.1 * row.base_score < row.score < 0 for row in held_out)
+
+    changed = held_out[0].doc_id
+    again = scored("second", texts | {changed: text(words("other", 500, "xyz"))})
+    assert all(again[n].score == pytest.approx(rows[n].score) for n in texts if n != changed)
+
+
 def test_a_public_vocabulary_is_a_distribution_that_prefers_real_words():
     pieces, byte_score = sentencepiece_scores(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     assert sum(map(math.exp, pieces.values())) + 256 * math.exp(byte_score) == pytest.approx(1)
